@@ -36,7 +36,7 @@ from tallyhouse.schema import (
 )
 from tallyhouse.sources.chunks import FolderReceiver
 from tallyhouse.sources.store import Tables, on_days, publish_result
-from tallyhouse.sources.workbooks import STARTS_AS_WORKBOOK, sheet_rows, typed_cells
+from tallyhouse.sources.workbooks import STARTS_AS_WORKBOOK, ingest_workbooks
 
 _LEDGER_ROW = ("user_id", "create_time", *(field.name for field in LEDGER.value_fields))
 
@@ -127,9 +127,9 @@ def payload_route(spark: SparkSession, location: str) -> DataFrame:
 def workbook_ingest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The typed cells of all landed workbooks. Unreadable files are reported at `output`."""
     workbooks = _files(spark, location).where(f"status_code = 200 AND {STARTS_AS_WORKBOOK}")
-    rows = staged(sheet_rows(spread(workbooks.select("file_id", "content"), "file_id")))
-    publish_result(rows.where("NOT readable").select("file_id"), "unreadable_files", output)
-    return typed_cells(rows, "file_id")
+    cells, unreadable = ingest_workbooks(workbooks)
+    publish_result(unreadable, "unreadable_files", output)
+    return cells
 
 
 def json_envelope_ingest(spark: SparkSession, location: str) -> DataFrame:

@@ -13,19 +13,21 @@ class Database:
     """A database whose JDBC jar is on Spark's class path.
 
     `options` are Spark's JDBC options, such as `user` and `password`. No more than `connections`
-    are open at once for a table.
+    are open at once for a table. Switch `declares_limits` off for a database, such as Derby, to
+    whose VARCHAR columns Spark cannot write nulls.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    declares_limits: bool = True
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Create the table, with the declared text limits, and load it. It must not exist yet."""
         limits = ", ".join(f"{f.name} VARCHAR({f.limit})" for f in table.fields if f.limit)
         options = {"numPartitions": str(self.connections)}
-        options |= {"createTableColumnTypes": limits} if limits else {}
+        options |= {"createTableColumnTypes": limits} if limits and self.declares_limits else {}
         writer = rows.selectExpr(*table.columns).write.options(**options | dict(self.options))
         writer.jdbc(self.url, table.name, mode="errorifexists")
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from tallyhouse.functions.cleansing import unless_blank
+from tallyhouse.plans.parallelism import spread
+from tallyhouse.plans.staging import staged
 from tallyhouse.schema import TIME
 from tallyhouse.sources.task_files import whole_file
 from tallyhouse.sources.xlsx_reader import (
@@ -92,14 +94,17 @@ def cell_kind(index: str | int) -> str:
     return f"substring(kinds, {index} + 1, 1)"
 
 
-def typed_cells(rows: DataFrame, *file_columns: str) -> DataFrame:
-    """One row per cell of `sheet_rows` that is not blank, its value in the column of its type."""
-    cells = rows.selectExpr(
-        *file_columns, "row_no", "kinds", "header", "posexplode(cells) AS (column_no, cell)"
-    )
+def ingest_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode each workbook once; return its cells that are not blank, and the unreadable files."""
+    rows = staged(sheet_rows(spread(files.select("file_id", "content"), "file_id")))
+    return _typed_cells(rows), rows.where("NOT readable").select("file_id")
+
+
+def _typed_cells(rows: DataFrame) -> DataFrame:
+    cells = rows.selectExpr("file_id", "row_no", "kinds", "header", "posexplode(cells) AS (column_no, cell)")
     kind = cell_kind("column_no")
     return cells.where(f"{unless_blank('cell')} IS NOT NULL").selectExpr(
-        *file_columns,
+        "file_id",
         "row_no",
         "column_no",
         "nullif(get(header, column_no), '') AS header",

@@ -90,6 +90,11 @@ def update_windows(tables: Tables, records: DataFrame) -> Tables:
     return tables.publish(overwrite_days={_WINDOWED.table: payments, PAYMENT_WINDOWS: windows})
 
 
+def payment_windows(tables: Tables) -> DataFrame:
+    """The current figures of every period with a payment."""
+    return tables.read(PAYMENT_WINDOWS).withColumnRenamed("create_time", "window_start")
+
+
 def update_cashout_alerts(tables: Tables, records: DataFrame) -> Tables:
     """Revise the alerts on withdrawals made within 30 minutes of the account's deposits."""
     payments, days = _merged_days(_WATCHED, tables, records)

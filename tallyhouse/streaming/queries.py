@@ -13,7 +13,7 @@ from tallyhouse.streaming.account_edits import edit_and_export
 from tallyhouse.streaming.live_totals import current_totals, update_totals
 from tallyhouse.streaming.monitors import (
     CASHOUT_ALERTS,
-    PAYMENT_WINDOWS,
+    payment_windows,
     update_cashout_alerts,
     update_windows,
 )
@@ -34,8 +34,7 @@ def stream_summary(spark: SparkSession, location: str, output: str | None = None
 
 def stream_payment_windows(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Payment volume and failures per 20 minutes, each refetched payment counted once."""
-    windows = _drain(spark, location, output, "windows", update_windows).read(PAYMENT_WINDOWS)
-    return windows.withColumnRenamed("create_time", "window_start")
+    return payment_windows(_drain(spark, location, output, "windows", update_windows))
 
 
 def stream_quick_cashouts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
