@@ -1,10 +1,13 @@
 """The spreadsheet export of all accounts."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.accounts.view import account_view
-from tallyhouse.schema import ACCOUNT_TABLES, ACCOUNT_VIEW
+from tallyhouse.plans.parallelism import cores
+from tallyhouse.schema import ACCOUNT_TABLES, ACCOUNT_VIEW, USERS
 from tallyhouse.sources.store import TableFolders, Tables
 from tallyhouse.sources.task_files import whole_file
 from tallyhouse.sources.workbooks import (
@@ -19,6 +22,7 @@ from tallyhouse.sources.xlsx_writer import write_workbook
 _WORKBOOKS = "workbooks"
 _INDEX = "workbook_index"
 _SOURCE = "exported_tables"
+_ROWS_WORTH_A_TASK = 1_000
 
 
 def export_accounts(
@@ -34,7 +38,9 @@ def export_accounts(
     # An export of no accounts is one workbook with just the header; any rows take its place.
     with whole_file(f"{folder}/{workbook_name(0, 0)}") as stream:
         write_workbook(stream, ACCOUNT_VIEW.columns, [])
-    ordered = account_view(tables).orderBy(F.desc_nulls_first("create_time"), "user_id")
+    accounts, order = tables.read(USERS).count(), (F.desc_nulls_first("create_time"), "user_id")
+    tasks = max(ceil(accounts / rows_per_workbook), min(cores(tables.spark), 1 + accounts // _ROWS_WORTH_A_TASK))
+    ordered = account_view(tables).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return export.publish(
         overwrite={_INDEX: write_workbooks(ordered, folder, rows_per_workbook)},
         filled={_WORKBOOKS: TableFolders([folder])},

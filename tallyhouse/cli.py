@@ -1,43 +1,52 @@
 """Run a job on the tables at a location. Jobs that change tables publish their next version there."""
 
 import argparse
-import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.accounts.edits import apply_requests
+from tallyhouse.accounts.edits import ANSWERS, apply_requests
 from tallyhouse.accounts.export import export_accounts, workbook_folder
 from tallyhouse.catalog import ready_made_queries
 from tallyhouse.dashboard.panels import publish_dashboard
 from tallyhouse.defaults import PACKAGE_ID
+from tallyhouse.feeds.fields import REGULAR
 from tallyhouse.feeds.landing import land_records, scan_day
 from tallyhouse.feeds.responses import envelope_fields
-from tallyhouse.feeds.sync import EveryFeedFailed, backfill, sync_replacing, sync_responses
+from tallyhouse.feeds.sync import SYNC_LOG, EveryFeedFailed, backfill, sync_replacing, sync_responses
+from tallyhouse.feeds.upserts import UPSERTS
 from tallyhouse.reports.rankings import DEFAULT_LIMIT, IDLE_DAYS, publish_reports
-from tallyhouse.roster.loading import import_folder, load_rows
-from tallyhouse.schema import ACCOUNT_REQUESTS, FEED_RECORDS, FEEDS, LANDED_FILES, ROSTER_ROWS, Table
+from tallyhouse.roster.loading import LOADED, REJECTS, import_folder, load_rows
+from tallyhouse.schema import (
+    ACCOUNT_REQUESTS,
+    FEED_RECORDS,
+    FEEDS,
+    LANDED_FILES,
+    LEDGER,
+    ROSTER_ROWS,
+    SATELLITES,
+    Table,
+)
 from tallyhouse.session import build_session
 from tallyhouse.sources.chunks import FolderReceiver
 from tallyhouse.sources.filesystem import qualified
 from tallyhouse.sources.store import Tables
 from tallyhouse.sources.workbooks import ingest_workbooks, read_files
-from tallyhouse.streaming.account_edits import edit_and_export
-from tallyhouse.streaming.live_totals import update_totals
-from tallyhouse.streaming.monitors import update_cashout_alerts, update_windows
-from tallyhouse.streaming.runner import SYNC_INTERVAL, Inbox, start
-from tallyhouse.streaming.table_sync import sync_tables
-from tallyhouse.streaming.withdrawal_history import update_history
-
-_RECORD_STREAMS = {
-    "sync": sync_tables,
-    "totals": update_totals,
-    "windows": update_windows,
-    "cashouts": update_cashout_alerts,
-    "history": update_history,
-}
+from tallyhouse.streaming.account_edits import edit_stream
+from tallyhouse.streaming.live_totals import TOTALS_STREAM
+from tallyhouse.streaming.monitors import CASHOUT_STREAM, WINDOW_STREAM
+from tallyhouse.streaming.runner import SYNC_INTERVAL, Stream
+from tallyhouse.streaming.table_sync import SYNC_STREAM
+from tallyhouse.streaming.withdrawal_history import HISTORY_STREAM
+
+_RECORD_STREAMS = {s.name: s for s in (SYNC_STREAM, TOTALS_STREAM, WINDOW_STREAM, CASHOUT_STREAM, HISTORY_STREAM)}
+
+# The synced tables are rewritten with the columns in which the sync stream keeps its marks.
+_SYNCED = (rule.in_any_order().table for rule in UPSERTS)
+_COMPACTABLE = {table.name: table for table in (*SATELLITES, *_SYNCED, SYNC_LOG, ANSWERS, LOADED, REJECTS)}
 
 # Every argument of any command. Names that start with dashes are options.
 _ARGUMENTS = {
@@ -46,11 +55,13 @@ _ARGUMENTS = {
     "output": {"help": "folder to write"},
     "stream": {"choices": list(_RECORD_STREAMS)},
     "query": {"choices": list(ready_made_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "table": {"choices": list(_COMPACTABLE)},
     "feed": {"choices": FEEDS},
     "day": {"type": date.fromisoformat},
     "--last-day": {"type": date.fromisoformat, "help": "default: only the first day"},
     "--package": {"type": int, "default": PACKAGE_ID},
     "--raw": {"action": "store_true", "help": "the input is files under feed=/package_id=/query_day="},
+    "--keep-zero": {"action": "store_true", "help": "read the number 0 as a value under every name"},
     "--start": {"type": int, "default": 0, "help": "first row, from 0"},
     "--end": {"type": int, "default": 0, "help": "first row not to load; 0 loads to the end"},
     "--max-rows": {"type": int},
@@ -59,6 +70,7 @@ _ARGUMENTS = {
     "--limit": {"type": int, "default": DEFAULT_LIMIT},
     "--every": {"default": SYNC_INTERVAL, "help": "time between batches (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "work off what has arrived, then stop"},
+    "--max-files": {"type": int, "help": "most input files in one batch"},
     "--keep": {"type": int, "default": 100, "help": "versions that stay readable"},
     "--save": {"help": "new folder for the whole result as Parquet; default: show the first rows"},
 }
@@ -95,10 +107,11 @@ def _load_roster_rows(spark, args):
     return load_rows(Tables.open(spark, args.tables), rows, args.start, args.end)
 
 
-@_command("sync tables input --package --raw")
+@_command("sync tables input --package --raw --keep-zero")
 def _sync(spark, args):
     """Upsert fetched responses into the users, the ledger and the wallets."""
-    return sync_responses(Tables.open(spark, args.tables), _responses(spark, args), args.package)
+    profile = replace(REGULAR, keeps_zero=args.keep_zero)
+    return sync_responses(Tables.open(spark, args.tables), _responses(spark, args), args.package, profile)
 
 
 @_command("backfill tables input day --last-day --package --raw")
@@ -140,16 +153,16 @@ def _reports(spark, args):
     return publish_reports(tables, args.output, args.as_of, args.idle_days, args.limit)
 
 
-@_command("stream-records stream tables input --every --once")
+@_command("stream-records stream tables input --every --once --max-files")
 def _stream_records(spark, args):
     """Follow a folder of feed records, to sync the tables or to keep a monitor current."""
-    _follow(spark, args, args.stream, _RECORD_STREAMS[args.stream], FEED_RECORDS)
+    _follow(spark, args, _RECORD_STREAMS[args.stream])
 
 
-@_command("stream-requests tables input output --every --once")
+@_command("stream-requests tables input output --every --once --max-files")
 def _stream_requests(spark, args):
     """Follow a folder of staff requests, and rebuild the export after each batch of changes."""
-    _follow(spark, args, "edits", edit_and_export(args.output), ACCOUNT_REQUESTS)
+    _follow(spark, args, edit_stream(args.output))
 
 
 @_command("land input output")
@@ -183,6 +196,12 @@ def _query(spark, args):
     return ready_made_queries()[args.query](spark, args.tables)
 
 
+@_command("compact tables table")
+def _compact(spark, args):
+    """Rewrite a table in few files; the ledger in one folder per day."""
+    return Tables.open(spark, args.tables).compact(_COMPACTABLE[args.table], by_day=args.table == LEDGER.name)
+
+
 @_command("superseded tables --keep")
 def _superseded(spark, args):
     """Print the folders that only old versions use. Nothing is deleted."""
@@ -197,9 +216,9 @@ def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_files(spark, args.input) if args.raw else _read(spark, LANDED_FILES, args.input)
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace, name: str, step, source: Table) -> None:
+def _follow(spark: SparkSession, args: argparse.Namespace, stream: Stream) -> None:
     tables, every = Tables.open(spark, args.tables), None if args.once else args.every
-    start(name, step, Inbox(args.input, source), tables, every).awaitTermination()
+    replace(stream, max_files_per_batch=args.max_files).start(tables, args.input, every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:

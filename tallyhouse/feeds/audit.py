@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds.fields import known_names
-from tallyhouse.feeds.records import IS_BALANCE, IS_VALID, STAGING_COLUMNS, normalized_json
-from tallyhouse.functions.json_values import FIELDS, json_kind, with_json
+from tallyhouse.feeds.records import IS_BALANCE, IS_PAYMENT, IS_VALID, STAGING_COLUMNS, normalized_json
+from tallyhouse.feeds.upserts import Batch
+from tallyhouse.functions.json_values import FIELDS, json_as, json_kind, with_json
 from tallyhouse.functions.measures import as_total
 from tallyhouse.functions.sql_text import literals
-from tallyhouse.schema import FEEDS
+from tallyhouse.operators.merge import Upsert, first_per_key
+from tallyhouse.payments.entries import FINAL_STATUSES
+from tallyhouse.schema import FEEDS, LEDGER
+from tallyhouse.sources.store import Tables
 
 _KINDS = ("text", "number", "null", "other")
 
@@ -16,7 +20,7 @@ _KINDS = ("text", "number", "null", "other")
 def screened(records: DataFrame) -> DataFrame:
     """One staging row per `seq` with its `reject_reason`, and the raw `record` if it has one."""
     reason = f"CASE WHEN user_id IS NULL THEN 'bad_id' WHEN NOT {IS_VALID} THEN 'bad_time' END"
-    rows = normalized_json(records).selectExpr(
+    rows = normalized_json(records, *STAGING_COLUMNS).selectExpr(
         "seq",
         "feed",
         *STAGING_COLUMNS,
@@ -28,9 +32,10 @@ def screened(records: DataFrame) -> DataFrame:
 
 def field_drift(records: DataFrame) -> DataFrame:
     """Per feed and field name: how often and as which JSON types it came, and if a sync reads it."""
+    kinds = f"transform_values({json_as(FIELDS)}, (name, json) -> {json_kind('json')}) AS kinds"
     fields = (
-        with_json(records, "fields", "record", FIELDS)
-        .selectExpr("seq", "feed", "fetched_at", f"transform_values(fields, (name, json) -> {json_kind('json')}) AS kinds")
+        with_json(records, "record")
+        .selectExpr("seq", "feed", "fetched_at", kinds)
         .dropDuplicates(["seq"])
         .selectExpr("feed", "fetched_at", "explode(kinds) AS (field, kind)")
     )
@@ -46,8 +51,8 @@ def field_drift(records: DataFrame) -> DataFrame:
 
 def stale_wallets(records: DataFrame) -> DataFrame:
     """The users whose last wallet record to arrive has no time, or an older one than another."""
-    balances = normalized_json(records.where("feed = 'wallet'")).where(IS_BALANCE)
-    compared = balances.groupBy("user_id").agg(
+    balances = normalized_json(records.where("feed = 'wallet'"), "user_id", "amount", "update_time")
+    compared = balances.where(IS_BALANCE).groupBy("user_id").agg(
         F.expr("max(struct(seq, update_time, amount)) AS applied"),
         F.expr("max(struct(update_time, seq, amount)) AS newest"),
     )
@@ -59,3 +64,51 @@ def stale_wallets(records: DataFrame) -> DataFrame:
     return compared.where("applied.update_time IS DISTINCT FROM newest.update_time").selectExpr(
         "user_id", *described, f"{as_total('applied.amount - newest.amount')} AS difference"
     )
+
+
+def corrections(tables: Tables, records: DataFrame) -> DataFrame:
+    """The stored ledger entries whose amount or status a sync of the records would overwrite.
+
+    `was_finished` marks an entry that had already completed, failed or been rejected, and
+    `is_stale` one whose new values have an older `update_time` than the stored ones, or none.
+    """
+    changing = ("amount", "status", "update_time")
+    staging_rows = normalized_json(records, "user_id", "create_time", *changing)
+    batch = Batch.of(staging_rows.where(IS_PAYMENT).select("seq", *LEDGER.key, *changing))
+    incoming = Upsert(LEDGER, last=changing).fold(batch.rows).alias("incoming")
+    return (
+        tables.read(LEDGER, batch.days)
+        .alias("stored")
+        .join(incoming, list(LEDGER.key))
+        .where("stored.amount <> incoming.amount OR stored.status IS DISTINCT FROM incoming.status")
+        .selectExpr(
+            *LEDGER.key,
+            "stored.amount AS stored_amount",
+            "incoming.amount AS new_amount",
+            "stored.status AS stored_status",
+            "incoming.status AS new_status",
+            f"coalesce(stored.status IN {FINAL_STATUSES}, false) AS was_finished",
+            "coalesce(incoming.update_time < stored.update_time, stored.update_time IS NOT NULL) AS is_stale",
+        )
+    )
+
+
+def same_second_payments(records: DataFrame) -> DataFrame:
+    """Ledger keys that stand for several real payments, and the money that a sync so loses.
+
+    The feeds carry no payment id. A key that returns in a later fetch is the same payment, but one
+    that a single fetch lists twice is two payments made in one second. The latest such fetch counts.
+    """
+    payments = normalized_json(records, "user_id", "create_time", "amount").where(IS_PAYMENT)
+    clashes = (
+        payments.select("seq", "fetched_at", *LEDGER.key, "amount")
+        .distinct()
+        .groupBy(*LEDGER.key, "fetched_at")
+        .agg(
+            F.expr("count(*) AS payments"),
+            F.expr("max_by(amount, seq) AS kept_amount"),
+            F.expr(f"{as_total('sum(amount) - max_by(amount, seq)')} AS lost_amount"),
+        )
+        .where("payments > 1")
+    )
+    return first_per_key(clashes, LEDGER.key, "fetched_at DESC")

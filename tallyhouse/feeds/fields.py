@@ -69,12 +69,17 @@ def known_names(*feeds: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Profile:
-    """How one kind of sync reads responses and their fields."""
+    """How one kind of sync reads responses and their fields.
+
+    By default the number 0 counts as no value under all but a column's last name, which loses the
+    status "under review". With `keeps_zero` it counts as a value under every name.
+    """
 
     name: str
     field_names: FieldNames
     workbooks_only: bool = False
     whole_seconds: bool = True
+    keeps_zero: bool = False
 
 
 def _names_without(unread: Mapping[str, set[str]]) -> FieldNames:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import PACKAGE_ID
 from tallyhouse.operators.ordering import row_number, running
+from tallyhouse.plans.parallelism import cores, has_few_splits
 from tallyhouse.schema import FEED_RECORDS, FEEDS
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.store import no_rows
@@ -20,8 +21,13 @@ def land_records(records: DataFrame, landing: str) -> None:
     if any(name.startswith("feed=") for name in filesystem.list_names(spark, landing)):
         landed = spark.read.schema(FEED_RECORDS.ddl).parquet(landing)
         fresh = fresh.join(landed, "seq", "left_anti")
-    # Rebalancing gives each folder few files, yet lets several tasks write a very full one.
-    fresh.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS).parquet(landing, mode="append")
+    if has_few_splits(records):
+        # The time of a small landing goes into opening its many files, which all cores can share.
+        fresh = fresh.repartition(cores(spark), *_FOLDERS)
+    else:
+        # Rebalancing gives each folder few files, yet lets several tasks write a very full one.
+        fresh = fresh.hint("rebalance", *_FOLDERS)
+    fresh.write.partitionBy(*_FOLDERS).parquet(landing, mode="append")
 
 
 def scan_day(

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import PACKAGE_ID
 from tallyhouse.feeds import audit, status
+from tallyhouse.feeds.fields import FIELD_NAMES
 from tallyhouse.feeds.landing import land_records, scan_day
-from tallyhouse.feeds.records import STAGING_COLUMNS, normalized_json
+from tallyhouse.feeds.records import ACCOUNT_COLUMNS, STAGING_COLUMNS, normalized_json
 from tallyhouse.feeds.responses import envelope_fields, routed
 from tallyhouse.feeds.sync import backfill, sync_replacing, sync_responses, synced_rows
 from tallyhouse.feeds.upserts import (
@@ -38,7 +39,7 @@ from tallyhouse.sources.chunks import FolderReceiver
 from tallyhouse.sources.store import Tables, on_days, publish_result
 from tallyhouse.sources.workbooks import STARTS_AS_WORKBOOK, ingest_workbooks
 
-_LEDGER_ROW = ("user_id", "create_time", *(field.name for field in LEDGER.value_fields))
+_LEDGER_ROW = ("user_id", "create_time", *LEDGER.value_columns)
 
 
 def feed_sync(
@@ -90,7 +91,7 @@ def sync_withdrawals(spark: SparkSession, location: str, output: str | None = No
 def sync_wallet(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Reduce the balance changes to one current wallet per user, and return all wallets."""
     tables = Tables.working_copy(spark, location, output)
-    changes = balances(normalized_json(_records(tables, WALLET)))
+    changes = balances(normalized_json(_records(tables, WALLET), *FIELD_NAMES[WALLET]))
     wallets = staged(UPSERT_WALLET.apply(tables.read(WALLETS), changes))
     tables.publish({WALLETS: wallets})
     return wallets
@@ -99,7 +100,7 @@ def sync_wallet(spark: SparkSession, location: str, output: str | None = None) -
 def discover_feed_users(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Add the users first seen in a feed, refresh known names and phones, and return all users."""
     tables = Tables.working_copy(spark, location, output)
-    seen = sightings(normalized_json(_records(tables, *FEEDS)))
+    seen = sightings(normalized_json(_records(tables, *FEEDS), *ACCOUNT_COLUMNS))
     users = staged(UPSERT_USER.apply(tables.read(USERS), seen))
     tables.publish({USERS: users})
     return users
@@ -177,6 +178,22 @@ def wallet_stale_balances(spark: SparkSession, location: str) -> DataFrame:
     return audit.stale_wallets(_records(Tables.open(spark, location), WALLET))
 
 
+def feed_coverage(spark: SparkSession, location: str, page_size: int = status.PAGE_SIZE) -> DataFrame:
+    """For each package, feed and day, whether it was fetched in full or needs a backfill."""
+    return status.coverage(_files(spark, location), page_size)
+
+
+def ledger_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """The stored payments whose amount or status the pending records would overwrite."""
+    tables = Tables.open(spark, location)
+    return audit.corrections(tables, _records(tables, DEPOSITS, WITHDRAWALS))
+
+
+def same_second_payments(spark: SparkSession, location: str) -> DataFrame:
+    """The payments that a sync would merge because one user made them in the same second."""
+    return audit.same_second_payments(_records(Tables.open(spark, location), DEPOSITS, WITHDRAWALS))
+
+
 def _files(spark: SparkSession, location: str) -> DataFrame:
     return Tables.open(spark, location).read(LANDED_FILES)
 
@@ -188,7 +205,8 @@ def _records(tables: Tables, *feeds: str) -> DataFrame:
 
 def _sync_ledger(tables: Tables, feed: str, detail: str, *measures: str) -> DataFrame:
     """Upsert one feed's records; return its ledger with `is_new` and, on touched days, `detail`."""
-    batch = Batch.of(normalized_json(_records(tables, feed)).selectExpr("seq", *LEDGER.columns))
+    staging_rows = normalized_json(_records(tables, feed), *STAGING_COLUMNS)
+    batch = Batch.of(staging_rows.selectExpr("seq", *LEDGER.columns))
     folded = UPSERT_PAYMENT.fold(batch.payments, *measures)
     touched = staged(UPSERT_PAYMENT.merge(tables.read(LEDGER, batch.days), folded, detail))
     tables.publish(overwrite_days={LEDGER: touched})

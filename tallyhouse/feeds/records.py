@@ -4,9 +4,12 @@ Both kinds are first brought to one form, a column `fields` that maps names to t
 the first of its names that has a value, where neither null nor empty text nor the number 0 is one.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.feeds.fields import (
+    FIELD_NAMES,
     NULL_WORDS,
     REGULAR,
     TIME_NAMES,
@@ -14,27 +17,24 @@ from tallyhouse.feeds.fields import (
     Profile,
     known_names,
 )
-from tallyhouse.functions.cleansing import (
-    or_default,
-    parse_field,
-    stripped,
-    unless_blank,
-    without_fraction,
-)
+from tallyhouse.functions.cleansing import is_filled, or_default, parse_field, stripped, without_fraction
 from tallyhouse.functions.json_values import (
     FIELDS,
+    json_as,
     json_kind,
     json_text,
     may_hide_its_kind,
     with_json,
 )
-from tallyhouse.functions.sql_text import literal, literals
+from tallyhouse.functions.sql_text import let, literals
+from tallyhouse.plans.staging import computed_once
 from tallyhouse.schema import FEEDS, LEDGER
 from tallyhouse.sources.workbooks import cell_kind
 from tallyhouse.sources.xlsx_reader import DATE_CELL, NUMBER_CELL
 
 # The typed columns of a staging row. A wallet record's balance is its `amount`.
 STAGING_COLUMNS = [name for name in LEDGER.columns if name != "feed"]
+ACCOUNT_COLUMNS = [f"account_{name}" for name in FIELD_NAMES[USER_FIELDS]]
 
 IS_PAYMENT = "feed <> 'wallet' AND user_id IS NOT NULL AND create_time IS NOT NULL"
 IS_BALANCE = "feed = 'wallet' AND user_id IS NOT NULL"
@@ -46,14 +46,14 @@ _NUMBER_ZERO = "''"
 _BLANK_CELL = "' '"
 
 
-def json_fields(record: str) -> str:
-    """SQL for the `fields` of a variant; null unless it is an object."""
-    json = f"try_cast({record} AS {FIELDS})[name]"
+def json_fields(record_as: Callable[[str], str]) -> str:
+    """SQL for the `fields` of a JSON record, which `record_as` reads as any SQL type."""
+    json = f"{record_as(FIELDS)}[name]"
     by_kind = f"""CASE {json_kind(json)}
         WHEN 'number' THEN coalesce(nullif({json_text(json)}, '0'), {_NUMBER_ZERO})
         WHEN 'text' THEN text
     END"""
-    return f"""transform_values(try_cast({record} AS map<string,string>), (name, text) ->
+    return f"""transform_values({record_as("map<string,string>")}, (name, text) ->
         IF(text = '0' OR {may_hide_its_kind("text")}, {by_kind}, nullif(text, '')))"""
 
 
@@ -66,63 +66,58 @@ def sheet_fields() -> str:
         WHEN {kind} = '{NUMBER_CELL}' THEN IF({cell} = '0', {_NUMBER_ZERO}, {cell})
         WHEN {kind} = '{DATE_CELL}' AND header[place] NOT IN {literals(TIME_NAMES)}
             THEN {without_fraction(cell)}
-        ELSE coalesce({unless_blank(cell)}, {_BLANK_CELL})
+        ELSE IF({is_filled(cell)}, {cell}, {_BLANK_CELL})
     END"""
     return f"map_from_entries(transform({places}, place -> struct(header[place], {text})))"
 
 
-def normalized(records: DataFrame, profile: Profile = REGULAR) -> DataFrame:
-    """Replace `fields` by the staging columns, each read under the names of the row's `feed`.
+def normalized(records: DataFrame, profile: Profile = REGULAR, columns: Iterable[str] = ()) -> DataFrame:
+    """Replace `fields` by the staging columns, or just `columns`, read under the row's `feed`.
 
     `user_id` is null unless it is a number other than 0, and a missing amount is 0. The user
     fields, if the profile reads them, come in the columns `account_<name>`.
     """
     kept = [name for name in records.columns if name != "fields"]
-    raw = {name: _per_feed(profile, name) for name in STAGING_COLUMNS}
-    for name, names in profile.field_names.get(USER_FIELDS, {}).items():
-        raw[f"account_{name}"] = _first_value(names)
-
-    # Columns that are found under the same names share one lookup, and so one parse.
-    lookups = {lookup: f"_raw{n}" for n, lookup in enumerate(dict.fromkeys(raw.values()))}
-    typed = {}
-    for name, lookup in raw.items():
-        field = LEDGER.field(name.removeprefix("account_"))
-        value = parse_field(lookups[lookup], field, profile.whole_seconds, NULL_WORDS)
-        typed[name] = or_default(value, field)
-
-    # The generator keeps filters on the keys from being pushed down and repeating all this work.
-    keys = [name for name in typed if name.endswith(("user_id", "create_time"))]
-    key_struct = ", ".join(f"{typed[name]} AS {name}" for name in keys)
-    return (
-        records.selectExpr(*kept, *(f"{stripped(sql)} AS {name}" for sql, name in lookups.items()))
-        .selectExpr(
-            *kept,
-            f"inline(array(struct({key_struct})))",
-            *(f"{value} AS {name}" for name, value in typed.items() if name not in keys),
-        )
-        .selectExpr(
-            *kept,
-            *(f"nullif({name}, 0) AS {name}" if name.endswith("user_id") else name for name in typed),
-        )
-    )
+    searches = {c: tuple(profile.field_names[feed].get(c, ()) for feed in FEEDS) for c in STAGING_COLUMNS}
+    for column, names in profile.field_names.get(USER_FIELDS, {}).items():
+        searches[f"account_{column}"] = (names,) * len(FEEDS)
+    searches = {column: searches[column] for column in columns or searches}
 
+    # Columns that are found under the same names share one search, and so one parse.
+    distinct = list(dict.fromkeys(searches.values()))
+    typed = []
+    for column, search in searches.items():
+        field = LEDGER.field(column.removeprefix("account_"))
+        value = parse_field(f"_found[{distinct.index(search)}]", field, profile.whole_seconds, NULL_WORDS)
+        typed.append(f"{or_default(value, field)} AS {column}")
 
-def normalized_json(records: DataFrame) -> DataFrame:
-    """The staging columns for rows of `feed_records`, beside the columns that they have."""
-    parsed = with_json(records, "_json", "record")
-    return normalized(parsed.selectExpr(*records.columns, f"{json_fields('_json')} AS fields"))
+    found = _first_values(distinct, profile.keeps_zero)
+    rows = records.selectExpr(*kept, f"{found} AS _found").selectExpr(*kept, *typed)
+    keys = {c: f"nullif({c}, 0)" for c in searches if c.endswith("user_id")}
+    return computed_once(rows, keys | {c: c for c in searches if c == "create_time"})
 
 
-def _per_feed(profile: Profile, column: str) -> str:
-    lookups = {feed: _first_value(profile.field_names[feed].get(column, ())) for feed in FEEDS}
-    if len(set(lookups.values())) == 1:
-        return lookups[FEEDS[0]]
-    return f"CASE feed {' '.join(f'WHEN {literal(f)} THEN {sql}' for f, sql in lookups.items())} END"
+def normalized_json(records: DataFrame, *columns: str) -> DataFrame:
+    """The staging columns, or just `columns`, for rows of `feed_records`, beside their own."""
+    fields = with_json(records, "record").selectExpr(*records.columns, f"{json_fields(json_as)} AS fields")
+    return normalized(fields, REGULAR, columns)
 
 
-def _first_value(names: tuple[str, ...]) -> str:
-    if not names:
-        return "NULL"
-    *earlier, last = (f"fields[{literal(name)}]" for name in names)
-    passed_over = " ".join(f"WHEN {value} <> {_NUMBER_ZERO} THEN {value}" for value in earlier)
-    return f"CASE {passed_over} WHEN {last} = {_NUMBER_ZERO} THEN '0' ELSE {last} END"
+def _first_values(searches: list[tuple[tuple[str, ...], ...]], keeps_zero: bool) -> str:
+    """SQL for an array with the stripped result of each search, which has its names per feed.
+
+    As a loop over data this stays small. Spelled out name by name it would make a generated
+    method too large for the JVM to compile.
+    """
+    plans = " ".join(
+        f"WHEN '{feed}' THEN array({', '.join(f'array{literals(names)}' for names in plan)})"
+        for feed, plan in zip(FEEDS, zip(*searches))
+    )
+    is_value = "found IS NOT NULL" if keeps_zero else f"found <> {_NUMBER_ZERO}"
+    results = f"""transform(CASE feed {plans} END, names -> aggregate(
+        names,
+        CAST(NULL AS string),
+        (found, name) -> IF({is_value}, found, texts[name]),
+        found -> IF(found = {_NUMBER_ZERO}, '0', {stripped("found")})
+    ))"""
+    return let("texts", "fields", results)

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds.responses import IS_FEED_FILE, routed
+from tallyhouse.functions.measures import day_of
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.operators.ordering import previous, running
 from tallyhouse.plans.staging import staged, staged_with
 from tallyhouse.schema import FEEDS
 
+# A fetch asks upstream for just one page of this many records.
+PAGE_SIZE = 5_000
+
 
 def run_status(files: DataFrame) -> DataFrame:
     """Per run, its status line, such as 'deposits: 12 synced | wallet: Error: 502: ...'."""
@@ -65,6 +69,47 @@ def outages(files: DataFrame) -> DataFrame:
     )
 
 
+def coverage(files: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """For each package, feed and day since its first, whether the day needs a backfill.
+
+    A day is 'complete' once a fetch made after its end succeeded and did not fill its page. Else it
+    is 'truncated' (the last good fetch filled the page), 'partial' (fetched only before it ended),
+    'failed' (no fetch succeeded) or 'unfetched'.
+    """
+    is_good = "error IS NULL"
+    is_final = f"{is_good} AND {day_of('fetched_at')} > query_day AND records < {int(page_size)}"
+    fetched_days = (
+        routed(files.where(IS_FEED_FILE))
+        .groupBy("package_id", "feed", "query_day")
+        .agg(
+            F.expr("count(*) AS fetches"),
+            F.expr(f"max(IF({is_good}, fetched_at, NULL)) AS last_good_fetch"),
+            F.expr(f"max_by(records, IF({is_good}, file_id, NULL)) AS records"),
+            F.expr(f"bool_or({is_final}) AS is_complete"),
+        )
+    )
+    state = f"""CASE
+        WHEN day > query_day THEN 'unfetched'
+        WHEN is_complete THEN 'complete'
+        WHEN records IS NULL THEN 'failed'
+        WHEN records >= {int(page_size)} THEN 'truncated'
+        ELSE 'partial'
+    END"""
+    next_fetched = "lead(query_day) OVER (PARTITION BY package_id, feed ORDER BY query_day)"
+    return (
+        fetched_days.selectExpr("*", f"coalesce({next_fetched} - 1, query_day) AS end_of_gap")
+        .selectExpr("*", "explode(sequence(query_day, end_of_gap)) AS day")
+        .selectExpr(
+            "package_id",
+            "feed",
+            "day",
+            f"{state} AS state",
+            "IF(day = query_day, fetches, 0) AS fetches",
+            *(f"IF(day = query_day, {name}, NULL) AS {name}" for name in ("last_good_fetch", "records")),
+        )
+    )
+
+
 def _runs(files: DataFrame) -> DataFrame:
     """One row per run: for each feed the outcome of its last file, or null, and `last_sync`."""
     outcome = "struct(fetched_at, records, error)"

@@ -4,6 +4,8 @@ A failed response is logged and changes nothing, and a bad record is skipped alo
 publishes its tables and its log in one step, and gives the same tables when run again.
 """
 
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,20 +13,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import PACKAGE_ID
 from tallyhouse.feeds.fields import BACKFILL, REGULAR, REPLACING, Profile
-from tallyhouse.feeds.records import IS_VALID, STAGING_COLUMNS
+from tallyhouse.feeds.records import IS_PAYMENT, IS_VALID, STAGING_COLUMNS
 from tallyhouse.feeds.responses import FEED_RANK, IS_FEED_FILE, response_records
-from tallyhouse.feeds.upserts import (
-    REPLACE_PAYMENT,
-    REPLACE_WALLET,
-    UPSERT_PAYMENT,
-    UPSERT_USER,
-    UPSERT_WALLET,
-    Batch,
-)
+from tallyhouse.feeds.upserts import REPLACEMENTS, UPSERTS, Batch, balances
+from tallyhouse.functions.json_values import json_object
 from tallyhouse.functions.sql_text import literal
+from tallyhouse.operators.merge import Upsert
 from tallyhouse.plans.parallelism import union_all
 from tallyhouse.schema import LEDGER, TEXT, TIME, USERS, WALLETS, Field, Table
-from tallyhouse.sources.chunks import CHUNK_ROWS, Receiver, deliver, json_object
+from tallyhouse.sources.chunks import CHUNK_ROWS, Receiver, deliver
 from tallyhouse.sources.store import Tables
 
 # What each sync did, per file or, for a stream, per feed. `version` is the one it published.
@@ -48,13 +45,15 @@ class EveryFeedFailed(RuntimeError):
     """Not one response of a sync could be read. The errors are in the sync log."""
 
 
-def sync_responses(tables: Tables, files: DataFrame, package_id: int = PACKAGE_ID) -> Tables:
+def sync_responses(
+    tables: Tables, files: DataFrame, package_id: int = PACKAGE_ID, profile: Profile = REGULAR
+) -> Tables:
     """Upsert one package's workbook and JSON responses in the order in which they arrived.
 
     The log counts all records fetched, valid or not.
     """
-    batch = _read(files, package_id, REGULAR, "file_id")
-    return _upsert_all(tables, batch, _file_log(tables, REGULAR, batch.rows, "count(record_no)"))
+    batch = _read(files, package_id, profile, "file_id")
+    return publish_sync(tables, profile.name, batch, UPSERTS, _per_file(batch.rows, "count(record_no)"))
 
 
 def backfill(
@@ -71,50 +70,47 @@ def backfill(
     """
     files = files.where(f"query_day BETWEEN {literal(first_day)} AND {literal(last_day)}")
     batch = _read(files, package_id, BACKFILL, "query_day", FEED_RANK, "file_id")
-    return _upsert_all(tables, batch, _file_log(tables, BACKFILL, batch.rows, f"count_if({IS_VALID})"))
+    return publish_sync(tables, BACKFILL.name, batch, UPSERTS, _per_file(batch.rows, f"count_if({IS_VALID})"))
 
 
-def sync_replacing(
-    tables: Tables, files: DataFrame, receiver: Receiver, package_id: int = PACKAGE_ID
-) -> Tables:
+def sync_replacing(tables: Tables, files: DataFrame, receiver: Receiver, package_id: int = PACKAGE_ID) -> Tables:
     """Deliver workbook exports to `receiver` in chunks, and replace whole rows by those it accepts.
 
     Users are not touched. The log counts accepted rows. Raises EveryFeedFailed, after logging,
     only if there were responses and all of them failed.
     """
     batch = _read(files, package_id, REPLACING, "file_id")
-    chunk = ("feed", "xxhash64(file_id) AS file_hash", f"record_no div {CHUNK_ROWS} AS chunk_no")
+    # A file's id may be a path, so its hash stands for it in a chunk's name.
+    chunked = batch.rows.selectExpr("*", "md5(string(file_id)) AS file_hash", f"record_no div {CHUNK_ROWS} AS chunk_no")
     chunk_key = ["feed", "file_hash", "chunk_no"]
     items = union_all(
-        rows.selectExpr(*chunk, "file_id", "record_no AS place", f"{json_object(columns)} AS item")
-        for rows, columns in ((batch.payments, STAGING_COLUMNS), (batch.balances, WALLETS.columns))
+        rows.selectExpr(*chunk_key, "file_id", "record_no AS place", f"{json_object(columns)} AS item")
+        for rows, columns in ((chunked.where(IS_PAYMENT), STAGING_COLUMNS), (balances(chunked), WALLETS.columns))
     )
-    receipts = deliver(items, chunk_key, receiver, "any_value(file_id) AS file_id")
+    receipts = deliver(items, chunk_key, receiver, "min(file_id) AS file_id")
 
-    refused = receipts.where("NOT accepted")
-    rows = batch.rows.selectExpr("*", *chunk[1:]).join(refused, chunk_key, "left_anti")
-    accepted = Batch(rows, batch.days)
+    accepted = replace(batch, rows=chunked.join(receipts.where("NOT accepted"), chunk_key, "left_anti"))
     outcomes = union_all([batch.rows.select("feed", "file_id", "error"), receipts])
-    synced = tables.publish(
-        overwrite={WALLETS: REPLACE_WALLET.apply(tables.read(WALLETS), accepted.balances)},
-        overwrite_days={
-            LEDGER: REPLACE_PAYMENT.apply(tables.read(LEDGER, batch.days), accepted.payments)
-        },
-        append={SYNC_LOG: _file_log(tables, REPLACING, outcomes, "coalesce(sum(accepted_rows), 0)")},
-    )
+    counts = _per_file(outcomes, "coalesce(sum(accepted_rows), 0)")
+    synced = publish_sync(tables, REPLACING.name, accepted, REPLACEMENTS, counts)
     if batch.rows.selectExpr("every(error IS NOT NULL)").first()[0]:
         raise EveryFeedFailed(f"see {SYNC_LOG.name} of version {synced.version} at {synced.location}")
     return synced
 
 
-def log_entries(tables: Tables, job: str, counts: DataFrame) -> DataFrame:
-    """Counts (feed, source, synced, error) as rows of the sync log for the next version."""
-    return counts.selectExpr(
+def publish_sync(tables: Tables, job: str, batch: Batch, rules: Iterable[Upsert], counts: DataFrame) -> Tables:
+    """Apply the batch by each rule, and log `counts` (feed, source, synced, error) in the same step."""
+    whole, by_day = {}, {}
+    for rule in rules:
+        changes, days = (by_day, batch.days) if rule.table.name == LEDGER.name else (whole, None)
+        changes[rule.table] = rule.apply(tables.read(rule.table, days), batch.rows_for(rule.table))
+    log = counts.selectExpr(
         f"CAST({tables.version + 1} AS bigint) AS version",
         f"{literal(job)} AS job",
         f"{literal(datetime.now(UTC))} AS synced_at",
         "*",
     )
+    return tables.publish(overwrite=whole, overwrite_days=by_day, append={SYNC_LOG: log})
 
 
 def synced_rows(tables: Tables, with_users: bool = True) -> DataFrame:
@@ -125,8 +121,7 @@ def synced_rows(tables: Tables, with_users: bool = True) -> DataFrame:
     ]
     if with_users:
         parts.append(tables.read(USERS).selectExpr("'users' AS target", "*"))
-    key = ("target", "user_id", "create_time")
-    return union_all(parts).selectExpr(*key, *(field.name for field in LEDGER.value_fields))
+    return union_all(parts).selectExpr("target", "user_id", "create_time", *LEDGER.value_columns)
 
 
 def _read(files: DataFrame, package_id: int, profile: Profile, *file_order: str) -> Batch:
@@ -135,19 +130,6 @@ def _read(files: DataFrame, package_id: int, profile: Profile, *file_order: str)
     return Batch.of(response_records(files, profile).selectExpr("*", seq))
 
 
-def _upsert_all(tables: Tables, batch: Batch, log: DataFrame) -> Tables:
-    return tables.publish(
-        overwrite={
-            USERS: UPSERT_USER.apply(tables.read(USERS), batch.sightings),
-            WALLETS: UPSERT_WALLET.apply(tables.read(WALLETS), batch.balances),
-        },
-        overwrite_days={LEDGER: UPSERT_PAYMENT.apply(tables.read(LEDGER, batch.days), batch.payments)},
-        append={SYNC_LOG: log},
-    )
-
-
-def _file_log(tables: Tables, profile: Profile, rows: DataFrame, synced: str) -> DataFrame:
-    counts = rows.groupBy("feed", F.expr("CAST(file_id AS string) AS source"), "error").agg(
-        F.expr(f"IF(error IS NULL, {synced}, NULL) AS synced")
-    )
-    return log_entries(tables, profile.name, counts)
+def _per_file(rows: DataFrame, synced: str) -> DataFrame:
+    files = rows.groupBy("feed", F.expr("CAST(file_id AS string) AS source"), "error")
+    return files.agg(F.expr(f"IF(error IS NULL, {synced}, NULL) AS synced"))

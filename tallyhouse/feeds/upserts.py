@@ -16,16 +16,16 @@ from tallyhouse.feeds.records import IS_BALANCE, IS_PAYMENT
 from tallyhouse.functions.measures import day_of
 from tallyhouse.operators.merge import Upsert
 from tallyhouse.plans.staging import staged_with
-from tallyhouse.schema import LEDGER, MONEY, USERS, WALLETS
+from tallyhouse.schema import LEDGER, MONEY, USERS, WALLETS, Table
 
 UPSERT_USER = Upsert(USERS, last=("update_time",), last_known=("username", "phone"))
 UPSERT_PAYMENT = Upsert(
     LEDGER, first=("username", "phone", "channel"), last=("amount", "status", "update_time")
 )
 UPSERT_WALLET = Upsert(WALLETS, first=("username", "phone"), last=("balance", "update_time"))
+UPSERTS = (UPSERT_USER, UPSERT_PAYMENT, UPSERT_WALLET)
 
-REPLACE_PAYMENT = Upsert(LEDGER, last=tuple(field.name for field in LEDGER.value_fields))
-REPLACE_WALLET = Upsert(WALLETS, last=tuple(field.name for field in WALLETS.value_fields))
+REPLACEMENTS = tuple(Upsert(table, last=tuple(table.value_columns)) for table in (LEDGER, WALLETS))
 
 
 @dataclass(frozen=True)
@@ -48,13 +48,11 @@ class Batch:
     def payments(self) -> DataFrame:
         return self.rows.where(IS_PAYMENT)
 
-    @property
-    def balances(self) -> DataFrame:
-        return balances(self.rows)
-
-    @property
-    def sightings(self) -> DataFrame:
-        return sightings(self.rows)
+    def rows_for(self, table: Table) -> DataFrame:
+        """The records that bear on the users, the ledger or the wallets, in that table's columns."""
+        if table.name == LEDGER.name:
+            return self.payments
+        return sightings(self.rows) if table.name == USERS.name else balances(self.rows)
 
 
 def balances(staging_rows: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Reading raw text as typed values. Nothing here fails: what cannot be read is null.
 
-The parsers take text that is already `stripped` and name it several times, so pass them a
-column or a lambda variable rather than a costly expression.
+The parsers take text that is already `stripped`. All builders name their argument several times,
+so pass them a column or a lambda variable rather than a costly expression.
 """
 
-from tallyhouse.functions.sql_text import literal, literals
+import string
+
+from tallyhouse.functions.sql_text import let, literal, literals
 from tallyhouse.schema import MONEY, TEXT, TIME, USER_ID, Field
 
 # The characters with the Unicode White_Space property.
@@ -21,6 +23,7 @@ def _whole_text(pattern: str) -> str:
     return literal(rf"\A(?:{pattern})\z")
 
 
+_DIGITS = _whole_text(r"[+-]?\d++")
 _PLAIN_NUMBER = _whole_text(r"[+-]?\d++(?:\.\d*+)?")
 # Groups: sign, whole digits, fraction digits, exponent. Exponents are kept below 10,000 because
 # rounding takes time in proportion to them; beyond that a number is zero or too large.
@@ -42,12 +45,14 @@ _ANY_TIME_AS_ISO = literal("$1$4$9-$2$5$7-$3$6$8$10")
 
 def stripped(text: str) -> str:
     """The text without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    # Trimming takes time in proportion to the list, and most text can hold only its ASCII part.
+    is_ascii = f"octet_length({text}) = length({text})"
+    return f"btrim({text}, IF({is_ascii}, {literal(string.whitespace)}, {literal(WHITE_SPACE)}))"
 
 
-def unless_blank(cell: str) -> str:
-    """The cell's text, or null if it is one of the spellings of an empty cell."""
-    return f"IF({cell} IN {literals(BLANK_CELLS)}, NULL, {cell})"
+def is_filled(cell: str) -> str:
+    """Whether the cell holds text other than the spellings of an empty cell; null if it is null."""
+    return f"{cell} NOT IN {literals(BLANK_CELLS)}"
 
 
 def parse_text(text: str, limit: int, null_words: tuple[str, ...] = ()) -> str:
@@ -57,21 +62,24 @@ def parse_text(text: str, limit: int, null_words: tuple[str, ...] = ()) -> str:
 
 def parse_number(text: str, sql_type: str) -> str:
     """A number in plain or exponent notation, rounded half away from zero to `sql_type`."""
-    exact_type = MONEY if sql_type == MONEY else "decimal(19,0)"
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE {_NUMBER} THEN try_cast({text} AS {exact_type})
-        WHEN {text} RLIKE {_ZERO} OR {text} RLIKE {_VANISHING} THEN 0
-    END AS {sql_type})"""
+    rounded = text if sql_type == MONEY else f"try_cast({text} AS decimal(19,0))"
+    return f"""CASE
+        WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS {sql_type})
+        WHEN {text} RLIKE {_NUMBER} THEN try_cast({rounded} AS {sql_type})
+        WHEN {text} RLIKE {_ZERO} OR {text} RLIKE {_VANISHING} THEN CAST(0 AS {sql_type})
+    END"""
 
 
 def _split_at_point(text: str) -> tuple[str, str]:
     """The signed whole part and the fraction digits of a number, found without rounding."""
-    sign, whole, fraction, exponent = (
-        f"regexp_extract({text}, {_NUMBER}, {group})" for group in (1, 2, 3, 4)
-    )
+    parts = f"split(regexp_replace({text}, {_NUMBER}, {literal('$1 $2 $3 $4')}), ' ')"
+    sign, whole, fraction, exponent = (f"part[{index}]" for index in range(4))
     digits = f"concat({whole}, {fraction})"
     point = f"greatest(length({whole}) + coalesce(try_cast({exponent} AS int), 0), 0)"
-    return f"concat({sign}, '0', rpad({digits}, {point}, '0'))", f"substr({digits}, {point} + 1)"
+    return (
+        let("part", parts, f"concat({sign}, '0', rpad({digits}, {point}, '0'))"),
+        let("part", parts, f"substr({digits}, {point} + 1)"),
+    )
 
 
 def parse_id(text: str) -> str:
@@ -88,7 +96,7 @@ def parse_whole_number(text: str) -> str:
     """A number as a bigint if it is whole (`3.0` and `3e2` are), else null."""
     whole, fraction = _split_at_point(text)
     return f"""try_cast(CASE
-        WHEN {text} RLIKE {_whole_text(r"[+-]?\d++")} THEN {text}
+        WHEN {text} RLIKE {_DIGITS} THEN {text}
         WHEN {text} RLIKE {_NUMBER} AND btrim({fraction}, '0') = '' THEN {whole}
         WHEN {text} RLIKE {_ZERO} THEN '0'
     END AS bigint)"""

@@ -4,18 +4,24 @@ Variants keep the number 0 apart from the text "0", names that differ only in ca
 each other, and every digit of a decimal number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 FIELDS = "map<string,variant>"
 
 _END_MARK = "end of the JSON text"
+_IS_WHOLE = f"try_variant_get(_json, '$[1]', 'string') = '{_END_MARK}'"
 # Enough optional decimals to write the smallest double without an exponent.
 _PLAIN_DOUBLE = "concat('0.', repeat('#', 340))"
+_JSON_OPTIONS = """map('ignoreNullFields', 'false',
+                       'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
+
+IS_VALID_JSON = f"coalesce({_IS_WHOLE}, false)"
 
 
-def with_json(rows: DataFrame, name: str, text: str, sql_type: str = "variant") -> DataFrame:
-    """Add column `name`: the JSON `text` as `sql_type`, null if it is broken or of another type.
+def with_json(rows: DataFrame, text: str) -> DataFrame:
+    """Parse the JSON `text` of each row once, for `json_as` and `IS_VALID_JSON` to read.
 
     Of a repeated name the last counts, which this switches on for the session. Spark's parser
     stops after the first value, so the text is parsed inside an array that ends in a mark: text
@@ -23,11 +29,14 @@ def with_json(rows: DataFrame, name: str, text: str, sql_type: str = "variant")
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    value = f"""IF(try_variant_get(_marked, '$[1]', 'string') = '{_END_MARK}',
-                   try_variant_get(_marked, '$[0]', '{sql_type}'), NULL)"""
     # The generator keeps later filters from being pushed below the parse and repeating it.
-    parsed = rows.selectExpr("*", f"explode(array({marked})) AS _marked")
-    return parsed.withColumn(name, F.expr(value)).drop("_marked")
+    return rows.selectExpr("*", f"explode(array({marked})) AS _json")
+
+
+def json_as(sql_type: str, key: str | None = None) -> str:
+    """The parsed value, or its `key`, as `sql_type`; null if it is broken or of another type."""
+    path = f"$[0].{key}" if key else "$[0]"
+    return f"IF({_IS_WHOLE}, try_variant_get(_json, '{path}', '{sql_type}'), NULL)"
 
 
 def json_kind(value: str) -> str:
@@ -51,5 +60,10 @@ def may_hide_its_kind(text: str) -> str:
     Any other text is a string or an exact number just as `json_text` gives it. Asking a variant
     for its type is slow, and this cheap test spares nearly all values from it.
     """
-    return f"""({text} IN ('true', 'false') OR ascii({text}) IN (ascii('['), ascii('{{'))
-        OR ascii({text}) <= ascii('9') AND (contains({text}, 'E') OR endswith({text}, '.0')))"""
+    return f"""({text} IN ('true', 'false') OR startswith({text}, '[') OR startswith({text}, '{{')
+        OR {text} < 'A' AND (contains({text}, 'E') OR endswith({text}, '.0')))"""
+
+
+def json_object(columns: Sequence[str]) -> str:
+    """SQL for the columns as one JSON object, with nulls and fractions of a second included."""
+    return f"to_json(struct({', '.join(columns)}), {_JSON_OPTIONS})"

@@ -1,4 +1,4 @@
-"""Python values as Spark SQL literals."""
+"""Small pieces of Spark SQL text: literals and local names."""
 
 import re
 from collections.abc import Iterable
@@ -25,3 +25,8 @@ def literal(value: str | int | float | Decimal | date | None) -> str:
 def literals(values: Iterable[str | int | date]) -> str:
     """The values as a parenthesised SQL list, for `IN` or `array`."""
     return "(" + ", ".join(literal(value) for value in values) + ")"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `name` standing for `value`, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"

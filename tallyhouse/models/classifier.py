@@ -1,26 +1,51 @@
-"""Training a logistic regression on past examples, and publishing it with its scores."""
+"""Training a logistic regression on past examples, and publishing it with its scores.
 
+The model is a short table of weights. Analysts can read it, and scoring with it is one compiled
+SQL expression.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql_text import literal
 from tallyhouse.plans.staging import staged_with
-from tallyhouse.sources.store import TableFolders, Tables
+from tallyhouse.sources.store import Tables
 
-# Hashing needs no dictionary of the categories, however many of them dirty data holds.
-_HASHED_FEATURES = 4_096
-# The weight of the prior that pulls coefficients to 0. It counts for less the more examples there are.
+# However many categories dirty data holds, only a feature's commonest get a weight of their own.
+_CATEGORIES_PER_FEATURE = 12
+# The precision of the prior that pulls weights to 0, which matters only while examples are few.
 _PRIOR_STRENGTH = 4.0
 
 
+class Term(NamedTuple):
+    """What a weight multiplies: a numeric feature, one category of a text feature, or just 1."""
+
+    feature: str | None = None
+    category: str | None = None
+
+    @property
+    def sql(self) -> str:
+        if self.category is not None:
+            return f"IF({self.feature} = {literal(self.category)}, 1D, 0D)"
+        return f"coalesce(CAST({self.feature} AS double), 0D)" if self.feature else "1D"
+
+
+INTERCEPT = Term()
+Weights = Mapping[Term, float]
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """Predicts the boolean column `label`. Text `features` are categories; none may be NaN."""
+    """Predicts the boolean column `label` from numeric and text `features`."""
 
     name: str
     key: tuple[str, ...]
@@ -28,53 +53,64 @@ class Classifier:
     features: tuple[str, ...]
 
     def train_and_score(self, examples: DataFrame, output: Tables) -> DataFrame:
-        """Fit on the rows where `is_training`, score the others, and publish model and scores.
-
-        Until both outcomes have occurred there is nothing to fit, and all rows get the same
-        smoothed base rate.
-        """
-        columns = dict.fromkeys((*self.key, self.label, "is_training", *self.features))
+        """Fit on the rows where `is_training`, score the others, and publish weights and scores."""
+        is_text = {name: dict(examples.dtypes)[name] == "string" for name in self.features}
         examples, seen = staged_with(
-            examples.selectExpr(*columns),
-            rows="count_if(is_training)",
-            positives=f"count_if(is_training AND {self.label})",
+            examples.selectExpr(*self.key, self.label, "is_training", *self.features),
+            _examples="count_if(is_training)",
+            _positives=f"count_if(is_training AND {self.label})",
+            **{name: _variety(name, is_text[name]) for name in self.features},
         )
-        unseen, saved = examples.where("NOT is_training"), TableFolders()
-        if 0 < seen["positives"] < seen["rows"]:
-            folder = output.new_folder(self._model_name)
-            self._fit(examples.where("is_training"), seen["rows"]).save(folder)
-            # The fitted model still holds the session, which cannot be sent to tasks.
-            scored, saved = score(PipelineModel.load(folder), unseen), TableFolders([folder])
-        else:
-            scored = unseen.withColumn("score", F.lit((seen["positives"] + 1) / (seen["rows"] + 2)))
-        scores = {f"{self.name}_scores": scored.select(*self.key, self.label, "score")}
-        return output.publish(scores, filled={self._model_name: saved}).result(*scores)
-
-    def saved_model(self, output: Tables) -> PipelineModel | None:
-        """The model that gave the scores published at `output`, if one could be fitted."""
-        folders = output.folders[self._model_name].whole
-        return PipelineModel.load(folders[0]) if folders else None
-
-    @property
-    def _model_name(self) -> str:
-        return f"{self.name}_model"
-
-    def _fit(self, examples: DataFrame, count: int) -> PipelineModel:
-        hasher = FeatureHasher(
-            inputCols=list(self.features), outputCol="features", numFeatures=_HASHED_FEATURES
+        weights = self._fit(examples.where("is_training"), seen)
+        rows = ", ".join(f"({literal(t.feature)}, {literal(t.category)}, {w}D)" for t, w in weights.items())
+        model = output.spark.sql(
+            f"SELECT string(col1) AS feature, string(col2) AS category, col3 AS weight FROM VALUES {rows}"
+        )
+        scores = examples.where("NOT is_training").selectExpr(*self.key, self.label, f"{score(weights)} AS score")
+        published = output.publish({f"{self.name}_model": model.coalesce(1), f"{self.name}_scores": scores})
+        return published.result(f"{self.name}_scores")
+
+    def saved_weights(self, output: Tables) -> Weights:
+        """The model published at `output`, for scoring new examples with `score`."""
+        return {Term(*term): weight for *term, weight in output.result(f"{self.name}_model").collect()}
+
+    def _fit(self, examples: DataFrame, seen: Mapping[str, Any]) -> Weights:
+        count, positives = seen["_examples"], seen["_positives"]
+        rate = (positives + 1) / (count + 2)
+        terms = [term for name in self.features for term in _varying_terms(name, seen[name], count)]
+        if not terms or positives in (0, count):
+            return {INTERCEPT: math.log(rate / (1 - rate))}
+
+        # Reweighted least squares needs about five passes where gradient methods need dozens.
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=_PRIOR_STRENGTH / (count * rate * (1 - rate)), tol=0.01
         )
-        regression = LogisticRegression(
-            regParam=_PRIOR_STRENGTH / count, standardization=False, maxIter=60, tol=1e-4
+        values = F.expr(f"array({', '.join(term.sql for term in terms)})")
+        fitted = regression.fit(
+            examples.select(F.expr(f"double({self.label}) AS label"), array_to_vector(values).alias("features"))
         )
-        labelled = examples.selectExpr("*", f"CAST({self.label} AS double) AS label")
-        return Pipeline(stages=[hasher, regression]).fit(labelled)
+        return {INTERCEPT: fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))}
 
 
-def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """The examples with `score`, the model's probability that their label is true."""
-    return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias("score"))
+def score(weights: Weights) -> str:
+    """SQL for the probability that an example's label is true."""
+    return f"1 / (1 + exp(-({' + '.join(f'{weight}D * {term.sql}' for term, weight in weights.items())})))"
 
 
 def log_scale(value: str) -> str:
     """SQL for ln(1 + value), taking null and negative values as 0."""
     return f"log1p(greatest(CAST({value} AS double), 0D))"
+
+
+def _variety(feature: str, is_text: bool) -> str:
+    """Aggregate: a text feature's commonest values in training, or whether a numeric one varies."""
+    trained_on = f"IF(is_training, {feature}, NULL)"
+    if is_text:
+        return f"approx_top_k({trained_on}, {_CATEGORIES_PER_FEATURE})"
+    return f"min({trained_on}) < max({trained_on})"
+
+
+def _varying_terms(feature: str, variety: list | bool | None, count: int) -> list[Term]:
+    if isinstance(variety, list):
+        return sorted(Term(feature, value) for value, times in variety if value is not None and times < count)
+    return [Term(feature)] if variety else []

@@ -27,12 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if merges and not seen["edges"]:
             break
         lowest = f"IF(xxhash64(a, {salt}) < xxhash64(b, {salt}), a, b) AS lower"
-        leaders = (
+        chosen = (
             edges.selectExpr("explode(array(a, b)) AS node", lowest)
+            .where("node IS NOT NULL")
             .groupBy("node")
-            .agg(F.expr(f"min_by(lower, xxhash64(lower, {salt})) AS component"))
+            .agg(F.expr(f"min_by(lower, xxhash64(lower, {salt})) AS choice"))
         )
-        leaders = broadcast_if_few(staged(leaders), 2 * seen["edges"])
+        # Following the choice's own choice costs one join and saves about every third pass.
+        onward = broadcast_if_few(chosen.toDF("choice", "component"), 2 * seen["edges"])
+        leaders = staged(chosen.join(onward, "choice").select("node", "component"))
+        leaders = broadcast_if_few(leaders, 2 * seen["edges"])
         merges.append(leaders)
         edges = (
             edges.join(leaders.toDF("a", "leader_a"), "a")

@@ -6,6 +6,7 @@ of the batch is reduced before the shuffle, and the join with the stored rows is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -97,7 +98,7 @@ def _seq_if_known(name: str) -> str:
     return f"IF({name} IS NOT NULL, seq, NULL)"
 
 
-def first_per_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """The first row of each key. Spark keeps one row per key in each task before it shuffles."""
-    place = f"row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) AS _place"
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}) AS _place"
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")

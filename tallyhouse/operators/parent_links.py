@@ -1,9 +1,10 @@
-"""Graphs in which each node has at most one parent, traversed by pointer doubling.
+"""Graphs in which each node has at most one parent, traversed by pointer jumping.
 
-Every pass replaces "the ancestor n links up" by that ancestor's own, so a chain of depth d takes
-about log2(d) passes, each with at most one row per node. No pass lists pairs of ancestors and
-descendants, and each is checkpointed. All functions take rows (`node`, `parent`), where the parent
-is another row's node or null.
+Every node points at its ancestor n links up. A pass follows a few such pointers in a row, which
+multiplies n, so the passes needed grow only with the logarithm of the depth. A pass has at most one
+row per node, never one per pair of ancestor and descendant, and each is checkpointed.
+
+All functions take rows (`node`, `parent`), where the parent is another row's node or null.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.parallelism import broadcast_if_few, union_all
 from tallyhouse.plans.staging import staged_with
 
+# A pass makes pointers this many times longer. Its joins share one shuffle of the pointers.
+_STRIDE = 4
+
 
 def loop_members(links: DataFrame, nodes: int) -> tuple[DataFrame, int]:
     """The nodes that are their own ancestors, and their number, in a graph of `nodes` rows.
@@ -21,51 +25,50 @@ def loop_members(links: DataFrame, nodes: int) -> tuple[DataFrame, int]:
     but loops. When a pass drops no node and finds no smaller one, only loops are left.
     """
     rest = links.where("parent IS NOT NULL").selectExpr("node", "parent AS up", "node AS loop", "0L AS place")
-    reach, count = 1, None
+    reach, count = 1, nodes
     while True:
-        ahead = rest.selectExpr("node AS up", "up AS next", "loop AS low", f"place + {reach} AS low_place")
+        ahead = rest.toDF("up", "next", "low", "low_place").where("next IS NOT NULL")
         reached = rest.selectExpr("up AS node").distinct()
-        bound = nodes if count is None else count
-        jumped = (
-            rest.join(broadcast_if_few(reached, bound), "node", "left_semi")
-            .join(broadcast_if_few(ahead, bound), "up")
-            .selectExpr(
+        jumped = rest.join(broadcast_if_few(reached, count), "node", "left_semi")
+        for jump in range(1, _STRIDE):
+            jumped = jumped.join(broadcast_if_few(ahead, count), "up").selectExpr(
                 "node",
                 "next AS up",
-                "low < loop AS lowered",
                 "least(loop, low) AS loop",
-                "IF(low < loop, low_place, place) AS place",
+                f"IF(low < loop, low_place + {jump * reach}, place) AS place",
             )
-        )
-        rest, seen = staged_with(jumped, count="count(*)", lowered="count_if(lowered)")
+        rest, seen = staged_with(jumped, count="count(*)", lowered=f"count_if(place >= {reach})")
         if seen["count"] in (0, count) and not seen["lowered"]:
-            return rest.select("node", "loop", "place"), seen["count"]
-        reach, count = 2 * reach, seen["count"]
+            return rest.drop("up"), seen["count"]
+        reach, count = _STRIDE * reach, seen["count"]
 
 
 def roots(forest: DataFrame, nodes: int) -> DataFrame:
     """Each node's `root` and its `depth` below it, in a graph of `nodes` rows without loops."""
-    start = forest.selectExpr(
+    state = forest.selectExpr(
         "node", "coalesce(parent, node) AS root", "IF(parent IS NULL, 0, 1) AS depth", "parent IS NULL AS done"
     )
-    finished, climbing, left = [start.where("done")], start.where("NOT done"), nodes
+    finished, left = [], nodes
     while left:
-        ahead = union_all([*finished, climbing]).toDF("root", "next", "further", "arrived")
-        jumped = climbing.join(broadcast_if_few(ahead, nodes), "root").selectExpr(
-            "node", "next AS root", "depth + further AS depth", "arrived AS done"
-        )
-        jumped, seen = staged_with(jumped, left="count_if(NOT done)")
-        finished.append(jumped.where("done"))
-        climbing, left = jumped.where("NOT done"), seen["left"]
-    return union_all(finished).drop("done")
+        ahead = union_all([*finished, state]).toDF("root", "next", "further", "arrived")
+        ahead = broadcast_if_few(ahead.where("next IS NOT NULL"), nodes)
+        finished.append(state.where("done"))
+        jumped = state.where("NOT done")
+        for _ in range(1, _STRIDE):
+            jumped = jumped.join(ahead, "root").selectExpr(
+                "node", "next AS root", "depth + further AS depth", "done OR arrived AS done"
+            )
+        state, seen = staged_with(jumped, left="count_if(NOT done)")
+        left = seen["left"]
+    return union_all([*finished, state]).drop("done")
 
 
 def subtree_totals(forest: DataFrame, nodes: int) -> DataFrame:
     """Per node of a graph without loops, totals over the node and everything below it.
 
     `size` and `weight` are summed. `height` is the greatest of their heights, each raised by its
-    distance. After k passes a node holds the totals of all nodes under 2^k links away, and passes
-    them to its ancestor exactly 2^k links up; the sums are formed before the shuffle.
+    distance. A node that points n links up holds the totals of all nodes under n links below it,
+    and hands them to each ancestor that it jumps over; the sums are formed before the shuffle.
     """
     totals = [F.expr("sum(size) AS size"), F.expr("sum(weight) AS weight"), F.expr("max(height) AS height")]
     state = forest.selectExpr("node", "parent AS up", "size", "weight", "height")
@@ -73,10 +76,20 @@ def subtree_totals(forest: DataFrame, nodes: int) -> DataFrame:
     while left:
         settled.append(state.where("up IS NULL"))
         climbing = state.where("up IS NOT NULL")
-        ahead = broadcast_if_few(climbing.selectExpr("node AS up", "up AS next"), left)
-        jumped = climbing.join(ahead, "up", "left").selectExpr("node", "next AS up", "size", "weight", "height")
-        passed_up = climbing.selectExpr("up AS node", "size", "weight", f"height + {reach} AS height")
-        merged = union_all([jumped, passed_up]).groupBy("node").agg(F.expr("max(up) AS up"), *totals)
+        ahead = broadcast_if_few(climbing.selectExpr("node AS at", "up AS next"), left)
+        jumped = climbing.selectExpr("array(node) AS path", "up", "size", "weight", "height")
+        for _ in range(1, _STRIDE):
+            # Rows that have passed their root join on their own node, lest all nulls meet in one task.
+            jumped = jumped.selectExpr("*", "coalesce(up, path[0]) AS at").join(ahead, "at", "left")
+            jumped = jumped.selectExpr(
+                "array_append(path, up) AS path", "IF(up IS NULL, NULL, next) AS up", "size", "weight", "height"
+            )
+        handed_up = (
+            jumped.selectExpr("*", "posexplode(path) AS (jump, node)")
+            .where("node IS NOT NULL")
+            .selectExpr("node", "IF(jump = 0, up, NULL) AS up", "size", "weight", f"height + jump * {reach}L AS height")
+        )
+        merged = handed_up.groupBy("node").agg(F.expr("max(up) AS up"), *totals)
         state, seen = staged_with(merged, left="count(up)")
-        reach, left = 2 * reach, seen["left"]
+        reach, left = _STRIDE * reach, seen["left"]
     return union_all([*settled, state]).groupBy("node").agg(*totals)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_values import json_object
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.operators.ordering import row_number, running
 from tallyhouse.schema import LEDGER
-from tallyhouse.sources.chunks import CHUNK_ROWS, Receiver, deliver, json_object
+from tallyhouse.sources.chunks import CHUNK_ROWS, Receiver, deliver
 
 
 def deliver_ledgers(ledger: DataFrame, receiver: Receiver, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

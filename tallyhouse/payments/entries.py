@@ -3,6 +3,7 @@
 COMPLETED = "status = '2'"
 REJECTED = "status = '3'"
 UNSUCCESSFUL = "status IN ('3', '4')"
+FINAL_STATUSES = "('2', '3', '4')"
 COMPLETED_DEPOSIT = f"(feed = 'deposits' AND {COMPLETED})"
 COMPLETED_WITHDRAWAL = f"(feed = 'withdrawals' AND {COMPLETED})"
 # A null status is mostly a 0, "under review", that was lost on its way through the feed.

@@ -11,14 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_ROWS = 500_000
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether the files are so small that reading them leaves some cores idle."""
+    return scan.rdd.getNumPartitions() < cores(scan.sparkSession)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a scan among all cores before costly per-row work, if it has fewer splits than cores.
 
     A few megabytes of compressed JSON or workbooks are one split but seconds of parsing.
     Large inputs have splits enough and are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores(rows.sparkSession), key) if has_few_splits(rows) else rows
 
 
 def broadcast_if_few(rows: DataFrame, counted_rows: int) -> DataFrame:

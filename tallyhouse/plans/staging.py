@@ -1,6 +1,7 @@
-"""Intermediate results kept in the cluster's shared folder, where they outlive any executor."""
+"""Computing intermediate results once, and keeping them where they outlive any executor."""
 
 import tempfile
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,3 +39,15 @@ def staged_with(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[st
     observation = Observation()
     columns = [F.expr(measure).alias(name) for name, measure in measures.items()]
     return staged(rows.observe(observation, *columns)), observation.get
+
+
+def computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The rows with each named column set to its SQL, in such a way that filters on it stay above.
+
+    Spark pushes a filter below the projection that computes its column by copying the expression
+    into it, which for parsed input would repeat all parsing. It never does so through a generator.
+    """
+    held = ", ".join(f"{sql} AS _held_{name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({held})))").selectExpr(
+        *(f"_held_{name} AS {name}" if name in columns else name for name in rows.columns)
+    )

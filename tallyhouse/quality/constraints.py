@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleansing import parse_id
+from tallyhouse.functions.json_values import json_object
 from tallyhouse.functions.sql_text import literals
 from tallyhouse.plans.parallelism import union_all
 from tallyhouse.roster.cells import bare_cell
 from tallyhouse.schema import AGENTS, ROSTER_ROWS, STORED_TABLES, USER_ID, USERS, Table
-from tallyhouse.sources.chunks import json_object
 from tallyhouse.sources.store import Tables
 
 # An incoming roster, seen as the ids in its first cells.

@@ -14,6 +14,7 @@ from tallyhouse.functions.measures import as_total, day_of, money_mean, money_su
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.operators.ordering import numbered, top
 from tallyhouse.operators.top_matches import top_matches, with_details
+from tallyhouse.plans.parallelism import concurrently
 from tallyhouse.schema import AGENTS, DEVICES, FINANCIALS, USERS
 from tallyhouse.sources.store import Tables
 
@@ -144,17 +145,19 @@ def publish_reports(
     limit: int = DEFAULT_LIMIT,
 ) -> Tables:
     """Write one table per report; they replace the previous reports only when all are complete."""
-    reports = {
-        "top_depositors": top_depositors(tables, limit),
-        "top_withdrawals": top_withdrawals(tables, limit),
-        "high_balance_users": high_balance_users(tables, limit),
-        "inactive_users": inactive_users(tables, as_of, idle_days),
-        "zero_deposit_users": zero_deposit_users(tables),
-        "agent_performance": agent_performance(tables),
-        "channel_performance": channel_performance(tables),
-        "city_financials": city_financials(tables),
-        "new_users_summary": new_users_summary(tables),
+    arguments = {
+        top_depositors: [limit],
+        top_withdrawals: [limit],
+        high_balance_users: [limit],
+        inactive_users: [as_of, idle_days],
+        zero_deposit_users: [],
+        agent_performance: [],
+        channel_performance: [],
+        city_financials: [],
+        new_users_summary: [],
     }
+    results = concurrently(tables.spark, lambda report: report(tables, *arguments[report]), list(arguments))
+    reports = {report.__name__: result for report, result in zip(arguments, results)}
     return Tables.open(tables.spark, output).publish(reports, notes={"as_of": as_of.isoformat()})
 
 

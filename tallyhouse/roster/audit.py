@@ -51,7 +51,7 @@ def drift(tables: Tables, rows: DataFrame) -> DataFrame:
     An id's first row counts, and a table without a row for the id is not compared.
     """
     accounts = typed_rows(rows, "row_no").where("user_id IS NOT NULL")
-    compared = first_per_key(accounts, "user_id", "row_no")
+    compared = first_per_key(accounts, ["user_id"], "row_no")
     differences = []
     for table in ACCOUNT_TABLES:
         stored = tables.read(table).selectExpr("user_id", f"struct(*) AS {table.name}")

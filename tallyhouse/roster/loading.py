@@ -70,7 +70,7 @@ def _load(tables: Tables, rows: DataFrame) -> Tables:
     bits = {table: 1 << n for n, table in enumerate(ACCOUNT_TABLES)}
     held = union_all(tables.read(t).selectExpr("user_id", f"{bit} AS bit") for t, bit in bits.items())
     held = held.groupBy("user_id").agg(F.expr("bit_or(bit) AS held_by"))
-    firsts = first_per_key(accounts.where("user_id IS NOT NULL"), "user_id", "file_id", "row_no")
+    firsts = first_per_key(accounts.where("user_id IS NOT NULL"), ["user_id"], "file_id", "row_no")
     lacked = {table: f"coalesce(held_by, 0) & {bit} = 0" for table, bit in bits.items()}
     new = staged(firsts.join(held, "user_id", "left").where(" OR ".join(lacked.values())))
 

@@ -43,6 +43,10 @@ class Table:
     def value_fields(self) -> list[Field]:
         return [field for field in self.fields if field.name not in self.key]
 
+    @property
+    def value_columns(self) -> list[str]:
+        return [field.name for field in self.value_fields]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -20,9 +20,6 @@ CHUNK_ROWS = 200
 # fails the task, which Spark then retries; to skip a chunk it returns False.
 Receiver = Callable[[str, str], bool]
 
-_JSON_OPTIONS = """map('ignoreNullFields', 'false',
-                       'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
-
 
 @dataclass(frozen=True)
 class FolderReceiver:
@@ -39,11 +36,6 @@ class FolderReceiver:
         return True
 
 
-def json_object(columns: Sequence[str]) -> str:
-    """SQL for the columns as one JSON object, with nulls and fractions of a second included."""
-    return f"to_json(struct({', '.join(columns)}), {_JSON_OPTIONS})"
-
-
 def deliver(
     rows: DataFrame, chunk_key: Sequence[str], receiver: Receiver, *measures: str
 ) -> DataFrame:

@@ -87,8 +87,13 @@ class Tables:
             return target
         return replace(cls.open(spark, source), location=target.location, version=0)._save({}, {})
 
+    def plain_path(self, table: Table) -> str:
+        """Where the table lies until a job publishes it."""
+        return f"{self.origin}/{table.name}.parquet"
+
     def has(self, table: Table) -> bool:
-        return table.name in self.folders or filesystem.exists(self.spark, self._plain(table))
+        """Whether the table has been published or lies at its plain path."""
+        return table.name in self.folders or filesystem.exists(self.spark, self.plain_path(table))
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table with its declared schema; with `days`, only the rows created on those dates."""
@@ -142,6 +147,18 @@ class Tables:
         changed = dict(concurrently(self.spark, run, writes))
         return self._save({**changed, **(filled or {})}, notes or {})
 
+    def compact(self, table: Table, by_day: bool = False) -> Tables:
+        """Publish the table's rows anew in few files, in one folder or in one per day.
+
+        Worth doing for a table that many jobs have appended to, and once for a large plain ledger,
+        so that later syncs open only the days that they touch.
+        """
+        emptied = replace(self, folders={**self.folders, table.name: TableFolders()})
+        rows = self.read(table)
+        if by_day:
+            return emptied.publish(overwrite_days={table: rows})
+        return emptied.publish({table: rows.hint("rebalance")})
+
     def new_folder(self, name: str) -> str:
         """An unused folder for the next version of `name`."""
         return f"{self.location}/{name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -149,7 +166,8 @@ class Tables:
     def history(self) -> Iterator[Tables]:
         """This version and all earlier ones, newest first."""
         yield self
-        for version in reversed(range(self.version)):
+        oldest = 0 if self.origin == self.location else 1
+        for version in reversed(range(oldest, self.version)):
             yield Tables.open(self.spark, self.location, version)
 
     def reverted(self, earlier: Tables, tables: Collection[Table], notes: Collection[str]) -> Tables:
@@ -177,13 +195,10 @@ class Tables:
         own = tuple(f"{self.location}/{name}/v" for name in self.folders)
         return sorted(folder for folder in earlier - needed if folder.startswith(own))
 
-    def _plain(self, table: Table) -> str:
-        return f"{self.origin}/{table.name}.parquet"
-
     def _folders_of(self, table: Table) -> TableFolders:
         if table.optional and not self.has(table):
             return TableFolders()
-        return self.folders.get(table.name, TableFolders([self._plain(table)]))
+        return self.folders.get(table.name, TableFolders([self.plain_path(table)]))
 
     def _overwrite(self, table: Table | str, rows: DataFrame, folder: str) -> TableFolders:
         if isinstance(table, Table):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
-from tallyhouse.functions.cleansing import unless_blank
+from tallyhouse.functions.cleansing import is_filled
 from tallyhouse.plans.parallelism import spread
 from tallyhouse.plans.staging import staged
 from tallyhouse.schema import TIME
@@ -103,7 +103,7 @@ def ingest_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _typed_cells(rows: DataFrame) -> DataFrame:
     cells = rows.selectExpr("file_id", "row_no", "kinds", "header", "posexplode(cells) AS (column_no, cell)")
     kind = cell_kind("column_no")
-    return cells.where(f"{unless_blank('cell')} IS NOT NULL").selectExpr(
+    return cells.where(is_filled("cell")).selectExpr(
         "file_id",
         "row_no",
         "column_no",

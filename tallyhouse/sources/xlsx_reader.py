@@ -21,6 +21,7 @@ Row = tuple[list[str | None], str]
 
 # Larger workbooks are read twice, to check and then to stream, instead of being held in memory.
 _BUFFERED_BYTES = 8 << 20
+_PIECE_BYTES = 16 << 10
 # The built-in number formats that show a date or a time (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -89,13 +90,13 @@ class _FirstSheet:
         _, self.path = links[link_id]
         self.strings = []
         if "sharedStrings" in parts:
-            self.strings = [self._text(item) for item in self._each(parts["sharedStrings"], "si")]
+            self.strings = [self._text(item) for item in self._each(parts["sharedStrings"], "sst", "si")]
         self.date_styles = self._date_styles(parts["styles"]) if "styles" in parts else set()
 
     def rows(self) -> Iterator[Row]:
         """Every row up to the last one stored; a row that the file skips has no cells."""
         columns, done = _ColumnIndexes(), 0
-        for row in self._each(self.path, "row"):
+        for row in self._each(self.path, "sheetData", "row"):
             number = int(row.get("r", done + 1))
             if not done < number <= MAX_ROWS:
                 raise ValueError(f"row {number} is out of place")
@@ -104,7 +105,7 @@ class _FirstSheet:
             done = number
 
     def _cells(self, row: ElementTree.Element, columns: _ColumnIndexes) -> Row:
-        texts, kinds, value_tag = [], "", f"{self.ns}v"
+        texts, kinds, value_tag, inline_tag = [], "", f"{self.ns}v", f"{self.ns}is"
         for cell in row.findall(f"{self.ns}c"):
             if place := cell.get("r"):
                 if skipped := columns[place.rstrip("0123456789")] - len(texts):
@@ -120,7 +121,7 @@ class _FirstSheet:
                     text, kind = _number_text(value), NUMBER_CELL
             elif stored_as == "s" and value:
                 text, kind = self.strings[int(value)], TEXT_CELL
-            elif stored_as == "inlineStr" and (item := cell.find(f"{self.ns}is")) is not None:
+            elif stored_as == "inlineStr" and (item := cell.find(inline_tag)) is not None:
                 text, kind = self._text(item), TEXT_CELL
             else:
                 text, kind = _unescaped(value) if stored_as == "str" and value else None, TEXT_CELL
@@ -158,14 +159,18 @@ class _FirstSheet:
     def _xml(self, path: str) -> ElementTree.Element:
         return ElementTree.fromstring(self.archive.read(path))
 
-    def _each(self, path: str, name: str) -> Iterator[ElementTree.Element]:
-        """The elements of one name, each emptied after use so that a large part never piles up."""
-        tag = self.ns + name
+    def _each(self, path: str, parent: str, name: str) -> Iterator[ElementTree.Element]:
+        """The elements `name` in `parent`, parsed piece by piece so that a large part never piles up."""
+        builder = ElementTree.TreeBuilder()
+        so_far, parser = builder.start("part", {}), ElementTree.XMLParser(target=builder)
         with self.archive.open(path) as part:
-            for _, element in ElementTree.iterparse(part):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while piece := part.read(_PIECE_BYTES):
+                parser.feed(piece)
+                if (items := so_far.find(f".//{self.ns}{parent}")) is not None:
+                    yield from (item for item in items[:-1] if item.tag == self.ns + name)
+                    del items[:-1]
+        parser.close()
+        yield from so_far.iterfind(f".//{self.ns}{parent}/{self.ns}{name}")
 
 
 def _unescaped(text: str) -> str:

@@ -1,21 +1,15 @@
-"""The step that applies a stream of staff requests and keeps the spreadsheet export current."""
-
-from pyspark.sql import DataFrame
+"""The stream that applies staff requests and keeps the spreadsheet export current."""
 
 from tallyhouse.accounts.edits import apply_requests
 from tallyhouse.accounts.export import export_if_changed
-from tallyhouse.sources.store import Tables
-from tallyhouse.streaming.runner import Step
+from tallyhouse.schema import ACCOUNT_REQUESTS
+from tallyhouse.streaming.runner import Stream
 
 
-def edit_and_export(export_folder: str) -> Step:
-    """A step that rebuilds the export after each batch that changes an account.
+def edit_stream(export_folder: str) -> Stream:
+    """A stream that rebuilds the export after each batch that changes an account.
 
     The export records which tables it shows. So after a stop between publishing the tables and
     exporting them, the repeated batch applies nothing but still brings the export up to date.
     """
-
-    def step(tables: Tables, requests: DataFrame) -> None:
-        export_if_changed(apply_requests(tables, requests), export_folder)
-
-    return step
+    return Stream("edits", apply_requests, ACCOUNT_REQUESTS, lambda tables: export_if_changed(tables, export_folder))

@@ -1,4 +1,4 @@
-"""The step that keeps the dashboard's headline totals current, without rewriting the tables.
+"""The stream that keeps the dashboard's headline totals current, without rewriting the tables.
 
 The stored tables are summed once. After that each batch adds only what it changes: for every key
 whose newest record it holds, the new value less the one that counted until then.
@@ -13,6 +13,7 @@ from tallyhouse.operators.merge import Upsert
 from tallyhouse.plans.parallelism import spread, union_all
 from tallyhouse.schema import LEDGER, MONEY_TOTAL, USER_ID, USERS, WALLETS, Field, Table
 from tallyhouse.sources.store import Tables
+from tallyhouse.streaming.runner import Stream
 
 LIVE_TOTALS = Table(
     "live_totals",
@@ -53,13 +54,14 @@ def current_totals(tables: Tables) -> DataFrame:
 def update_totals(tables: Tables, records: DataFrame) -> Tables:
     """Publish the totals after the records. A correction replaces a value and never adds to it."""
     base = Tables.open(tables.spark, tables.location, tables.notes.get(_BASE_VERSION, tables.version))
-    batch = Batch.of(normalized_json(spread(records, "seq")).select("seq", *LEDGER.key, "amount"))
+    amounts = normalized_json(spread(records, "seq"), "user_id", "create_time", "amount")
+    batch = Batch.of(amounts.select("seq", *LEDGER.key, "amount"))
 
     payments, paid = _overridden(
         _PAYMENTS, tables.read(_PAYMENTS.table, batch.days), batch.payments, base.read(LEDGER, batch.days)
     )
     wallets = base.read(WALLETS).withColumnRenamed("balance", "amount")
-    balances, moved = _overridden(_BALANCES, tables.read(_BALANCES.table), batch.balances, wallets)
+    held, moved = _overridden(_BALANCES, tables.read(_BALANCES.table), batch.rows_for(WALLETS), wallets)
     known = base.read(USERS).select("user_id").union(tables.read(_NEW_USERS))
     seen = batch.rows.where("user_id IS NOT NULL").select("user_id").distinct()
     new_users = seen.join(known, "user_id", "left_anti")
@@ -76,7 +78,7 @@ def update_totals(tables: Tables, records: DataFrame) -> Tables:
     ]
     totals = (f"CAST(sum({f.name}) AS {f.type}) AS {f.name}" for f in LIVE_TOTALS.fields)
     return tables.publish(
-        overwrite={LIVE_TOTALS: union_all(steps).selectExpr(*totals), _BALANCES.table: balances},
+        overwrite={LIVE_TOTALS: union_all(steps).selectExpr(*totals), _BALANCES.table: held},
         overwrite_days={_PAYMENTS.table: payments},
         append={_NEW_USERS: new_users},
         notes={_BASE_VERSION: base.version},
@@ -95,3 +97,6 @@ def _overridden(
         "coalesce(streamed, kept) IS NULL AS is_first",
     )
     return merged, changes
+
+
+TOTALS_STREAM = Stream("totals", update_totals)

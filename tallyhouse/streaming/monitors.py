@@ -1,4 +1,4 @@
-"""Steps that watch the payments in a stream of feed records.
+"""Streams that watch the payments among the feed records.
 
 Each keeps what it has learned per day of `create_time`. A batch merges its records into the days
 that they belong to, however old, and recomputes the results of just those days.
@@ -31,6 +31,7 @@ from tallyhouse.schema import (
     Table,
 )
 from tallyhouse.sources.store import Tables, on_days
+from tallyhouse.streaming.runner import Stream
 
 WINDOW_MINUTES = 20
 CASHOUT_MINUTES = 30
@@ -142,9 +143,10 @@ def quick_cashouts(payments: DataFrame) -> DataFrame:
 
 
 def payment_batch(records: DataFrame, feeds: Iterable[str], *columns: str) -> Batch:
-    """The valid payments of the feeds among the records, with their key, `seq` and `columns`."""
-    payments = normalized_json(spread(records.where(f"feed IN {literals(feeds)}"), "seq"))
-    return Batch.of(payments.where(IS_PAYMENT).select("seq", *LEDGER.key, *columns))
+    """The valid payments of the feeds among the records, with their key and the staging `columns`."""
+    records = spread(records.where(f"feed IN {literals(feeds)}"), "seq")
+    payments = normalized_json(records, "user_id", "create_time", *columns).where(IS_PAYMENT)
+    return Batch.of(payments.select("seq", "fetched_at", *LEDGER.key, *columns))
 
 
 def _merged_days(rule: Upsert, tables: Tables, records: DataFrame) -> tuple[DataFrame, list[date]]:
@@ -156,3 +158,7 @@ def _merged_days(rule: Upsert, tables: Tables, records: DataFrame) -> tuple[Data
 def _shifted(days: Iterable[date], by: int) -> set[date]:
     last_in_direction = date.max if by > 0 else date.min
     return {day + timedelta(days=by) for day in days if day != last_in_direction}
+
+
+WINDOW_STREAM = Stream("windows", update_windows)
+CASHOUT_STREAM = Stream("cashouts", update_cashout_alerts)

@@ -7,61 +7,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.accounts.export import export_if_changed, read_export
 from tallyhouse.feeds.sync import synced_rows
-from tallyhouse.schema import ACCOUNT_REQUESTS, FEED_RECORDS, Table
+from tallyhouse.plans.staging import output_folder
 from tallyhouse.sources.store import Tables
-from tallyhouse.streaming.account_edits import edit_and_export
-from tallyhouse.streaming.live_totals import current_totals, update_totals
-from tallyhouse.streaming.monitors import (
-    CASHOUT_ALERTS,
-    payment_windows,
-    update_cashout_alerts,
-    update_windows,
-)
-from tallyhouse.streaming.runner import Inbox, Step, run_once
-from tallyhouse.streaming.table_sync import sync_tables
-from tallyhouse.streaming.withdrawal_history import WITHDRAWAL_HISTORY, update_history
+from tallyhouse.streaming.account_edits import edit_stream
+from tallyhouse.streaming.live_totals import TOTALS_STREAM, current_totals
+from tallyhouse.streaming.monitors import CASHOUT_ALERTS, CASHOUT_STREAM, WINDOW_STREAM, payment_windows
+from tallyhouse.streaming.runner import Stream
+from tallyhouse.streaming.table_sync import SYNC_STREAM
+from tallyhouse.streaming.withdrawal_history import HISTORY_STREAM, WITHDRAWAL_HISTORY
 
 
 def continuous_sync(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Stream the feed records into the users, ledgers and wallets, and list those."""
-    return synced_rows(_drain(spark, location, output, "sync", sync_tables))
+    return synced_rows(_worked_off(SYNC_STREAM, spark, location, output))
 
 
 def stream_summary(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The headline totals, kept current while feed records add and correct what they count."""
-    return current_totals(_drain(spark, location, output, "totals", update_totals))
+    return current_totals(_worked_off(TOTALS_STREAM, spark, location, output))
 
 
 def stream_payment_windows(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Payment volume and failures per 20 minutes, each refetched payment counted once."""
-    return payment_windows(_drain(spark, location, output, "windows", update_windows))
+    return payment_windows(_worked_off(WINDOW_STREAM, spark, location, output))
 
 
 def stream_quick_cashouts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Alerts on withdrawals requested within 30 minutes of the same account's deposits."""
-    return _drain(spark, location, output, "cashouts", update_cashout_alerts).read(CASHOUT_ALERTS)
+    return _worked_off(CASHOUT_STREAM, spark, location, output).read(CASHOUT_ALERTS)
 
 
 def stream_withdrawal_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Each withdrawal's statuses over time, with finished ones that changed again flagged."""
-    return _drain(spark, location, output, "history", update_history).read(WITHDRAWAL_HISTORY)
+    return _worked_off(HISTORY_STREAM, spark, location, output).read(WITHDRAWAL_HISTORY)
 
 
 def refresh_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Stream the staff requests, export after each batch of changes, and return the last export."""
-    output = Tables.working_copy(spark, location, output).location
+    output = output_folder(spark, output)
     export_folder = f"{output}/export"
-    tables = _drain(spark, location, output, "edits", edit_and_export(export_folder), ACCOUNT_REQUESTS)
+    tables = _worked_off(edit_stream(export_folder), spark, location, output)
     return read_export(export_if_changed(tables, export_folder)).drop("position")
 
 
-def _drain(
-    spark: SparkSession,
-    location: str,
-    output: str | None,
-    name: str,
-    step: Step,
-    source: Table = FEED_RECORDS,
-) -> Tables:
-    inbox = Inbox(f"{location}/{source.name}.parquet", source)
-    return run_once(name, step, inbox, Tables.working_copy(spark, location, output))
+def _worked_off(stream: Stream, spark: SparkSession, location: str, output: str | None) -> Tables:
+    tables = Tables.working_copy(spark, location, output)
+    return stream.run_once(tables, tables.plain_path(stream.source))

@@ -6,54 +6,59 @@ read by day rather than in a state store.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.schema import Table
+from tallyhouse.schema import FEED_RECORDS, Table
 from tallyhouse.sources.store import Tables
 
 SYNC_INTERVAL = "20 minutes"
 
-# Takes the current tables and a batch of input rows, and publishes the next version. Spark gives
-# the last batch again after a stop, so a step must change nothing for rows that it has seen.
-Step = Callable[[Tables, DataFrame], object]
-
 
 @dataclass(frozen=True)
-class Inbox:
-    """Where a stream's input arrives, and how much of it one batch may take."""
-
-    path: str
-    table: Table
-    max_files_per_batch: int | None = None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.table.ddl)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # Old modification times must not hide a file, and a glob also matches a single file.
-        folder, _, name = self.path.rstrip("/").rpartition("/")
-        return reader.option("maxFileAge", "36500d").parquet(f"{folder or '.'}/{{{name}}}")
+class Stream:
+    """A streaming job over rows of `source`.
 
-
-def start(name: str, step: Step, inbox: Inbox, tables: Tables, every: str | None = None) -> StreamingQuery:
-    """Apply `step` to new input `every` so often, or with None to what is there and then stop.
-
-    Progress is kept under `name` beside the tables, so starting again continues where it stopped.
+    `step` takes the current tables and a batch, and publishes the next version. The batch's number
+    is published with it, so a batch that Spark offers again after a stop is not applied again.
+    `afterwards` runs after every batch, applied or not. A backlog is worked off in batches of
+    `max_files_per_batch`, or else in one.
     """
-    spark, location = tables.spark, tables.location
-
-    def on_batch(rows: DataFrame, _batch_id: int) -> None:
-        step(Tables.open(rows.sparkSession, location), rows)
 
-    writer = inbox.read(spark).writeStream.foreachBatch(on_batch)
-    writer = writer.option("checkpointLocation", f"{location}/_streams/{name}")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    name: str
+    step: Callable[[Tables, DataFrame], Tables]
+    source: Table = FEED_RECORDS
+    afterwards: Callable[[Tables], object] | None = None
+    max_files_per_batch: int | None = None
 
+    def start(self, tables: Tables, inbox: str, every: str | None = SYNC_INTERVAL) -> StreamingQuery:
+        """Take new input from `inbox` `every` so often, or with None what is there and then stop.
 
-def run_once(name: str, step: Step, inbox: Inbox, tables: Tables) -> Tables:
-    """Apply `step` to all input that has arrived, and return the tables as they are then."""
-    start(name, step, inbox, tables).awaitTermination()
-    return Tables.open(tables.spark, tables.location)
+        Progress is kept beside the tables, so starting again continues where the stream stopped.
+        """
+        reader = tables.spark.readStream.schema(self.source.ddl)
+        if self.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        # An old modification time must not hide a file, and as a glob the path may be a single file.
+        folder, _, name = inbox.rstrip("/").rpartition("/")
+        rows = reader.option("maxFileAge", "36500d").parquet(f"{folder or '.'}/{{{name}}}")
+
+        writer = rows.writeStream.foreachBatch(lambda batch, number: self._apply(tables.location, batch, number))
+        writer = writer.option("checkpointLocation", f"{tables.location}/_streams/{self.name}")
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+    def run_once(self, tables: Tables, inbox: str) -> Tables:
+        """Work off all input that has arrived, and return the tables as they are then."""
+        self.start(tables, inbox, every=None).awaitTermination()
+        return Tables.open(tables.spark, tables.location)
+
+    def _apply(self, location: str, batch: DataFrame, number: int) -> None:
+        tables, note = Tables.open(batch.sparkSession, location), f"last_batch_of_{self.name}"
+        # Batches count from 0 again if the stream's progress is reset, but then under a new id.
+        mark = f"{tables.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+        if tables.notes.get(note) != mark:
+            tables = self.step(replace(tables, notes={**tables.notes, note: mark}), batch)
+        if self.afterwards:
+            self.afterwards(tables)

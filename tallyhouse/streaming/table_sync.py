@@ -1,4 +1,4 @@
-"""The step that keeps the users, ledger and wallets current from a stream of feed records.
+"""The stream that keeps the users, ledger and wallets current from feed records.
 
 Rows remember the `seq` that each value came from, so neither the order of delivery nor repeats
 nor the cut into batches affect the result.
@@ -7,31 +7,24 @@ nor the cut into batches affect the result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds.records import normalized_json
-from tallyhouse.feeds.sync import SYNC_LOG, log_entries
-from tallyhouse.feeds.upserts import UPSERT_PAYMENT, UPSERT_USER, UPSERT_WALLET, Batch
+from tallyhouse.feeds.records import ACCOUNT_COLUMNS, normalized_json
+from tallyhouse.feeds.sync import publish_sync
+from tallyhouse.feeds.upserts import UPSERTS, Batch
 from tallyhouse.plans.parallelism import spread
+from tallyhouse.schema import LEDGER
 from tallyhouse.sources.store import Tables
-
-_USERS = UPSERT_USER.in_any_order()
-_PAYMENTS = UPSERT_PAYMENT.in_any_order()
-_WALLETS = UPSERT_WALLET.in_any_order()
+from tallyhouse.streaming.runner import Stream
 
 
 def sync_tables(tables: Tables, records: DataFrame) -> Tables:
     """Upsert the records into the users, the ledger and the wallets, and log the count per feed."""
-    batch = Batch.of(normalized_json(spread(records, "seq")).drop("record"))
+    batch = Batch.of(normalized_json(spread(records, "seq")).selectExpr("seq", *LEDGER.columns, *ACCOUNT_COLUMNS))
     counts = batch.rows.groupBy("feed").agg(
         F.expr("count(*) AS synced"),
         F.expr("concat('seq ', min(seq), ' to ', max(seq)) AS source"),
         F.expr("CAST(NULL AS string) AS error"),
     )
-    ledger = tables.read(_PAYMENTS.table, batch.days)
-    return tables.publish(
-        overwrite={
-            _USERS.table: _USERS.apply(tables.read(_USERS.table), batch.sightings),
-            _WALLETS.table: _WALLETS.apply(tables.read(_WALLETS.table), batch.balances),
-        },
-        overwrite_days={_PAYMENTS.table: _PAYMENTS.apply(ledger, batch.payments)},
-        append={SYNC_LOG: log_entries(tables, "stream", counts)},
-    )
+    return publish_sync(tables, "stream", batch, [rule.in_any_order() for rule in UPSERTS], counts)
+
+
+SYNC_STREAM = Stream("sync", sync_tables)

@@ -1,4 +1,4 @@
-"""The step that keeps the status history of each withdrawal, which the ledger overwrites.
+"""The stream that keeps the status history of each withdrawal, which the ledger overwrites.
 
 A late record can split a version that was already written, so every sighting is kept, and a batch
 derives the history of the days that it touches anew.
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import previous, running_counted, running_sum
+from tallyhouse.payments.entries import FINAL_STATUSES
 from tallyhouse.plans.staging import staged_with
 from tallyhouse.schema import TEXT, TIME, USER_ID, WITHDRAWALS, Field, Table
 from tallyhouse.sources.store import Tables
 from tallyhouse.streaming.monitors import payment_batch
+from tallyhouse.streaming.runner import Stream
 
 _WITHDRAWAL = (USER_ID, Field("create_time", TIME))
 _KEY = [field.name for field in _WITHDRAWAL]
@@ -42,7 +44,7 @@ _SIGHTINGS = Table(
 
 def update_history(tables: Tables, records: DataFrame) -> Tables:
     """Revise the history of the withdrawals on the days that the records touch."""
-    batch = payment_batch(records, [WITHDRAWALS], "fetched_at", "status")
+    batch = payment_batch(records, [WITHDRAWALS], "status")
     # A null status is mostly a 0 that was lost on its way through the feed.
     arrived = batch.rows.fillna({"status": "0"}).select(*_SIGHTINGS.columns)
     sightings = arrived.unionByName(tables.read(_SIGHTINGS, batch.days)).distinct()
@@ -71,6 +73,9 @@ def _versions(sightings: DataFrame, count: int) -> DataFrame:
             F.expr(f"min_by(fetched_at, {own_seq}) AS valid_from"),
             F.expr("max(IF(is_own, NULL, fetched_at)) AS valid_to"),
             F.expr("count_if(is_own) AS records"),
-            F.expr(f"min_by(coalesce(before IN ('2', '3', '4'), false), {own_seq}) AS reopened"),
+            F.expr(f"min_by(coalesce(before IN {FINAL_STATUSES}, false), {own_seq}) AS reopened"),
         )
     )
+
+
+HISTORY_STREAM = Stream("history", update_history)

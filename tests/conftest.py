@@ -14,6 +14,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving time, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

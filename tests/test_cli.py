@@ -40,7 +40,8 @@ def test_a_new_site_from_rosters_to_export(spark, tmp_path, capsys):
 
 
 def test_landing_and_scanning_a_day(spark, tmp_path, capsys):
-    inputs = write_tables(tmp_path / "inputs", feed_records=[record(1, "wallet", "first"), record(2, "wallet", "second")])
+    records = [record(1, "wallet", "first"), record(2, "wallet", "second")]
+    inputs = write_tables(tmp_path / "inputs", feed_records=records)
     assert run("land", f"{inputs}/feed_records.parquet", tmp_path / "landing") == 0
     assert run("scan-day", tmp_path / "landing", "wallet", "2024-02-01", "--max-rows", 1) == 0
     shown = capsys.readouterr().out

@@ -23,7 +23,15 @@ from tests.support.values import parsed_json
 
 
 @pytest.mark.parametrize(
-    "query", [queries.sync_withdrawals, queries.feed_field_drift, queries.wallet_stale_balances, queries.feed_day_scan]
+    "query",
+    [
+        queries.sync_withdrawals,
+        queries.feed_field_drift,
+        queries.wallet_stale_balances,
+        queries.ledger_corrections,
+        queries.same_second_payments,
+        queries.feed_day_scan,
+    ],
 )
 def test_matches_sql(spark, sample, query):
     assert_matches_sql(spark, query, sample)
@@ -109,6 +117,17 @@ def test_within_one_second_the_first_record_names_the_route_and_the_last_the_amo
     assert shown == [(20, "A", None, None, True, 2), (0, "kept", None, None, False, 1)]
 
 
+def test_only_a_key_listed_twice_in_one_fetch_is_two_payments(spark, tmp_path):
+    def deposit(seq, user_id, fetched_at):
+        fields = {"UserId": user_id, "createTime": "2024-02-01 10:00", "amount": seq}
+        return record(seq, "deposits", fields, fetched_at=f"2024-02-01 {fetched_at}")
+
+    twice_in_one = [deposit(1, 1, "10:20"), deposit(2, 1, "10:20")]
+    refetched = [deposit(3, 2, "10:20"), deposit(3, 2, "10:20"), deposit(4, 2, "10:40")]
+    clashes = queries.same_second_payments(spark, write_tables(tmp_path, feed_records=twice_in_one + refetched))
+    assert values_of(clashes, "user_id", "payments", "kept_amount", "lost_amount") == [(1, 2, 2, 1)]
+
+
 def test_landing_twice_keeps_one_copy_and_a_scan_reads_only_its_day(spark, tmp_path):
     landing, day = str(tmp_path / "landing"), date(2024, 2, 1)
     first = [record(5, "wallet", "b"), record(5, "wallet", "b"), record(6, "wallet", "x", package_id=11)]

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import groupby
@@ -6,7 +7,8 @@ from itertools import groupby
 import pytest
 
 from tallyhouse.feeds import queries
-from tallyhouse.feeds.sync import SYNC_LOG, EveryFeedFailed, backfill, sync_replacing, synced_rows
+from tallyhouse.feeds.fields import REGULAR
+from tallyhouse.feeds.sync import SYNC_LOG, EveryFeedFailed, backfill, sync_replacing, sync_responses, synced_rows
 from tallyhouse.schema import FEEDS, LANDED_FILES, LEDGER, USERS, WALLETS
 from tallyhouse.sources.chunks import FolderReceiver
 from tallyhouse.sources.store import Tables
@@ -45,7 +47,9 @@ def odd_site(tmp_path_factory) -> str:
         landed(11, "deposits", workbook(["UserId", "createTime", "amount"], [1, moment, 99])),
         *(
             landed(12 + n, "withdrawals", content)
-            for n, content in enumerate([None, b"1", b"12", b"null", b"[]x", b'["\xff"]', b"x PK\x05\x06", b'{"data":[],"rows":[1]}'])
+            for n, content in enumerate(
+                [None, b"1", b"12", b"null", b"[]x", b'["\xff"]', b"x PK\x05\x06", b'{"data":[],"rows":[1]}']
+            )
         ),
     ]
     return write_tables(
@@ -68,8 +72,12 @@ def responses(folder: str) -> list[dict]:
     return [file | dict(zip(("route", "records"), read_response(file))) for file in files if file["feed"] in FEEDS]
 
 
+def is_zip(file: dict) -> bool:
+    return (file["content"] or b"").startswith(b"PK")
+
+
 def plain_workbook_records(file: dict) -> list[dict]:
-    return file["records"] or [] if file["package_id"] == 10 and (file["content"] or b"")[:2] == b"PK" else []
+    return (file["records"] or []) if file["package_id"] == 10 and is_zip(file) else []
 
 
 def count(file: dict) -> int | None:
@@ -79,7 +87,7 @@ def count(file: dict) -> int | None:
 def test_routes(spark, site):
     expected = [
         {"file_id": file["file_id"], "route": file["route"], "records": count(file)}
-        | {"strict_route": file["route"] if file["status_code"] != 200 or (file["content"] or b"")[:2] == b"PK" else "not_workbook"}
+        | {"strict_route": file["route"] if file["status_code"] != 200 or is_zip(file) else "not_workbook"}
         for file in responses(site)
     ]
     assert_same_rows(queries.payload_route(spark, site), expected)
@@ -89,7 +97,9 @@ def test_json_fields(spark, site):
     def described(value):
         if isinstance(value, Decimal):
             return {"kind": "number", "number_value": float(value)}
-        return {"kind": "text", "text_value": value} if isinstance(value, str) else {"kind": "null" if value is None else "other"}
+        if isinstance(value, str):
+            return {"kind": "text", "text_value": value}
+        return {"kind": "null" if value is None else "other"}
 
     expected = [
         {"file_id": file["file_id"], "record_no": record_no, "field": name, "envelope": key} | described(value)
@@ -114,7 +124,8 @@ def test_sync_matches_one_record_at_a_time_and_logs_every_file(spark, site, tmp_
     assert_same_rows(written.read(USERS), list(model.users.values()))
     assert_same_rows(written.read(WALLETS), list(model.wallets.values()))
     log = written.read(SYNC_LOG).selectExpr("source", "synced", "error IS NOT NULL AS failed")
-    assert_same_rows(log, [{"source": str(f["file_id"]), "synced": count(f), "failed": f["records"] is None} for f in files])
+    logged = [{"source": str(f["file_id"]), "synced": count(f), "failed": f["records"] is None} for f in files]
+    assert_same_rows(log, logged)
 
 
 def test_backfill_matches_one_day_at_a_time(spark, site):
@@ -198,11 +209,16 @@ def test_status_lines(spark, site):
 
 
 def test_health(spark, site):
+    def health(file):
+        if file is None:
+            return {"state": "missing"}
+        return {"state": "error" if count(file) is None else "ok", "records": count(file)}
+
     all_runs = runs(site)
     latest = max(all_runs, key=lambda run_id: (last_sync(all_runs[run_id]), run_id))
     expected = [
-        {"run_id": run_id, "feed": feed, "last_sync": last_sync(files), "is_latest": run_id == latest, "state": "missing"}
-        | ({"state": "error" if count(files[feed]) is None else "ok", "records": count(files[feed])} if feed in files else {})
+        {"run_id": run_id, "feed": feed, "last_sync": last_sync(files), "is_latest": run_id == latest}
+        | health(files.get(feed))
         for run_id, files in all_runs.items()
         for feed in FEEDS
     ]
@@ -223,3 +239,27 @@ def test_outages(spark, site, as_if_large):
             elif outage:
                 outage["recovered_at"], outage = file["fetched_at"], None
     assert_same_rows(queries.feed_outages(spark, site), expected)
+
+
+def test_coverage_tells_which_days_need_a_backfill(spark, tmp_path):
+    fetches = [
+        ("01", "01 23:40", b"[1]", 200),
+        ("01", "02 00:00", b"[1]", 200),
+        ("02", "02 23:40", b"[1]", 200),
+        ("02", "03 00:00", None, 500),
+        ("05", "06 00:00", b"[1, 2]", 200),
+        ("06", "07 00:00", b"PK", 200),
+    ]
+    files = [
+        landed(n, "wallet", content, query_day=f"2024-02-{day}", fetched_at=f"2024-02-{time}", status_code=code)
+        for n, (day, time, content, code) in enumerate(fetches)
+    ]
+    days = queries.feed_coverage(spark, write_tables(tmp_path, landed_files=files), page_size=2).orderBy("day")
+    assert values_of(days, "state") == ["complete", "partial", "unfetched", "unfetched", "truncated", "failed"]
+
+
+def test_a_sync_can_be_told_to_keep_the_number_zero(spark, tmp_path):
+    content = b'[{"UserId": 1, "createTime": "2024-02-01", "status": 0, "RechargeAmount": 0, "amount": 7}]'
+    tables = Tables.open(spark, write_tables(tmp_path, landed_files=[landed(1, "deposits", content)]))
+    synced = sync_responses(tables, tables.read(LANDED_FILES), profile=replace(REGULAR, keeps_zero=True))
+    assert values_of(synced.read(LEDGER), "status", "amount") == [("0", 0)]

@@ -6,6 +6,7 @@ from tallyhouse.network import queries
 from tallyhouse.network.shared_identity import PLACEHOLDER_DEVICE
 from tests.support.tables import assert_matches_sql, values_of, write_tables
 
+SIGNUP_TIMES = [None, "2024-01-01", "2024-01-02"]
 QUERIES = [
     queries.user_referrals,
     queries.referral_roots,
@@ -38,7 +39,7 @@ def odd_site(tmp_path_factory) -> str:
         user_agents=[{"user_id": n, "inviter_user_id": inviter} | levels() for n, inviter in zip(ids, inviters)],
         user_financials=[{"user_id": n, "total_deposits": draw.choice([None, -3, n])} for n in ids[::2]],
         users=[
-            {"user_id": n, "phone": phone, "user_status": n % 3, "create_time": draw.choice([None, "2024-01-01", "2024-01-02"])}
+            {"user_id": n, "phone": phone, "user_status": n % 3, "create_time": draw.choice(SIGNUP_TIMES)}
             for n, phone in zip(ids[:-30], phones)
         ],
         user_devices=[{"user_id": n, "device_id": device} for n, device in zip(ids, devices)],
@@ -58,7 +59,7 @@ def test_matches_sql_on_loops_and_chains_without_broadcasts(spark, odd_site, as_
 def test_one_inviters_invitees(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        users=[{"user_id": 1, "create_time": "2024-01-01"}, {"user_id": 2, "create_time": "2024-01-02"}, {"user_id": 3}, {"user_id": 4}],
+        users=[{"user_id": n, "create_time": SIGNUP_TIMES[n % 3]} for n in (1, 2, 3, 4)],
         user_agents=[{"user_id": n, "inviter_user_id": 9 if n < 4 else 8} for n in (1, 2, 3, 4)],
     )
     invitees = queries.user_referrals(spark, folder, inviter_user_id=9).orderBy("position")

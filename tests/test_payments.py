@@ -40,7 +40,7 @@ def odd_site(tmp_path_factory) -> str:
             Decimal(draw.randrange(-500, 9000)) / 100,
             draw.choice(["2", "2", "2", "2 ", "0", "1", "3", "4", None]),
             channel=draw.choice(["card", "Card", None]),
-            update_time=draw.choice([None, *(created + timedelta(seconds=s) for s in (-1, 0, 1.5, draw.randrange(99)))]),
+            update_time=draw.choice([None, *(created + timedelta(0, s) for s in (-1, 0, 1.5, draw.randrange(99)))]),
         )
     users = [
         {"user_id": n, "create_time": datetime(2023, 12, 20) + timedelta(days=9 * n), "is_test": [0, None, 1][n % 3]}
@@ -50,7 +50,9 @@ def odd_site(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("odd"),
         ledger_entries=list(entries.values()),
         users=[*users, {"user_id": 7, "user_status": 1}],
-        user_financials=[{"user_id": n, "total_deposits": 0, "total_withdrawals": 0, "balance": 5} for n in (1, 20, 21)],
+        user_financials=[
+            {"user_id": n, "total_deposits": 0, "total_withdrawals": 0, "balance": 5} for n in (1, 20, 21)
+        ],
         wallet_details=[{"user_id": n, "balance": 5} for n in (20, 22)],
     )
 
@@ -91,14 +93,16 @@ def test_payer_estimates_are_within_5_percent(spark, large_sample):
             count(DISTINCT user_id) FILTER (age < 7) AS payers_7d, count(DISTINCT user_id) AS payers_30d
         FROM (SELECT *, unnest(range(30)) AS age FROM paid) GROUP BY date HAVING entries > 0 ORDER BY date""",
     )
-    for found, true in zip(rows_of(queries.approx_active_payers(spark, large_sample).orderBy("date")), exact, strict=True):
+    estimates = rows_of(queries.approx_active_payers(spark, large_sample).orderBy("date"))
+    for found, true in zip(estimates, exact, strict=True):
         assert (found.pop("date"), found["entries"]) == (true.pop("date"), true["entries"])
         assert found == pytest.approx(true, rel=0.05, abs=2)
 
 
 def test_percentiles_are_amounts_of_nearly_the_right_rank(spark, large_sample, odd_site):
     for folder in (large_sample, odd_site):
-        routes = "SELECT feed, channel, list(amount ORDER BY amount) AS a FROM ledger_entries WHERE status = '2' GROUP BY ALL"
+        routes = """SELECT feed, channel, list(amount ORDER BY amount) AS a
+            FROM ledger_entries WHERE status = '2' GROUP BY ALL"""
         exact = {(row["feed"], row["channel"]): row["a"] for row in sql_rows(folder, routes)}
         for row in rows_of(queries.approx_amount_percentiles(spark, folder)):
             amounts = exact.pop((row["feed"], row["channel"]))

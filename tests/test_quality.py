@@ -21,7 +21,7 @@ from tests.support.tables import (
 
 def nine_tables(folder: str) -> dict:
     entries = read_rows(folder, LEDGER)
-    ledgers = {t: [{name: row[name] for name in t.columns} for row in entries if row["feed"] == t.name] for t in LEDGERS}
+    ledgers = {t: [{c: row[c] for c in t.columns} for row in entries if row["feed"] == t.name] for t in LEDGERS}
     return {table: read_rows(folder, table) for table in (*ACCOUNT_TABLES, WALLETS)} | ledgers
 
 
@@ -55,7 +55,8 @@ def test_integrity_of_the_sample(spark, sample):
 def test_broken_keys_are_counted_and_reported(spark, broken_site, tmp_path):
     counts = queries.integrity_check(spark, broken_site, str(tmp_path / "out"))
     assert_same_rows(counts, expected_by_sql(queries.integrity_check, broken_site))
-    report = values_of(Tables.open(spark, str(tmp_path / "out")).result("violations"), "table_name", "rule", "key", "rows")
+    written = Tables.open(spark, str(tmp_path / "out")).result("violations")
+    report = values_of(written, "table_name", "rule", "key", "rows")
     assert ("users", "duplicate_key", '{"user_id":1}', 2) in report
     assert ("user_agents", "unknown_inviter", '{"user_id":7}', 2) in report
 
@@ -75,7 +76,7 @@ def test_profiles_of_a_copy_match_the_source(spark, sample, awkward_site):
 def test_bad_keys_and_long_text_stop_a_copy_before_it_writes(spark, broken_site, tmp_path):
     with pytest.raises(ConstraintViolation) as refusal:
         queries.table_io(spark, broken_site, str(tmp_path / "out"))
-    for problem in ("users: duplicate_key in 2", "users: null_key in 1", "users: over-long phone", "deposits: null_key"):
+    for problem in ("users: duplicate_key in 2", "users: null_key in 1", "over-long phone", "deposits: null_key"):
         assert problem in str(refusal.value)
     assert not (tmp_path / "out").exists()
 
@@ -83,7 +84,8 @@ def test_bad_keys_and_long_text_stop_a_copy_before_it_writes(spark, broken_site,
 def test_every_value_survives_a_relational_database(spark, awkward_site, tmp_path):
     # Derby ships with Spark and runs inside its JVM, in memory.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    database = Database(spark, url, connections=2, declares_limits=False)
     expected = nine_tables(awkward_site)
     for table, rows in copy_tables(Tables.open(spark, awkward_site), database).items():
         assert_same_rows(rows, expected[table])

@@ -75,7 +75,8 @@ def test_a_folder_is_loaded_in_name_order_and_loading_it_again_adds_nothing(spar
         (1, "from feed", None, None, 5),
     ]
     rejects = tables.read(REJECTS).where("run = 1").selectExpr("right(source, 6) AS file", "row_no", "reason")
-    assert sorted(values_of(rejects, *rejects.columns)) == [("a.xlsx", 2, "missing_id"), ("c.xlsx", None, "unreadable_file")]
+    reported = sorted(values_of(rejects, *rejects.columns))
+    assert reported == [("a.xlsx", 2, "missing_id"), ("c.xlsx", None, "unreadable_file")]
 
 
 def cell_class(cell, field) -> str:
@@ -90,7 +91,8 @@ def test_cell_quality_matches_classing_one_cell_at_a_time(spark, sample, tmp_pat
     for folder in (sample, write_tables(tmp_path)):
         rows = [dict(enumerate(row["cells"])) for row in read_rows(folder, ROSTER_ROWS)]
         expected = [
-            {"position": position, "field": name, "blank_cells": 0, "unreadable_cells": 0, "cut_cells": 0, "good_cells": 0}
+            {"position": position, "field": name}
+            | dict.fromkeys(["blank_cells", "unreadable_cells", "cut_cells", "good_cells"], 0)
             | Counter(cell_class(cells.get(position), ACCOUNT_VIEW.field(name)) for cells in rows)
             for name, position in ROSTER_POSITIONS.items()
         ]
@@ -107,7 +109,8 @@ def test_drift_matches_comparing_one_field_at_a_time(spark, sample, roster):
     first_rows = {account["user_id"]: account for account in reversed(roster.values())}
     expected = [
         {"user_id": user_id, "field": field.name}
-        | {"stored_value": shown(stored[field.name], field), "roster_value": shown(first_rows[user_id][field.name], field)}
+        | {"stored_value": shown(stored[field.name], field)}
+        | {"roster_value": shown(first_rows[user_id][field.name], field)}
         for table, rows in Accounts(sample).tables.items()
         for user_id, stored in rows.items()
         for field in table.fields

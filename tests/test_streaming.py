@@ -1,22 +1,21 @@
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.accounts.edits import apply_requests
 from tallyhouse.accounts.export import read_export
 from tallyhouse.feeds.sync import SYNC_LOG, synced_rows
 from tallyhouse.schema import ACCOUNT_REQUESTS, FEED_RECORDS, USERS, WALLETS
 from tallyhouse.sources.store import Tables
 from tallyhouse.streaming import queries
-from tallyhouse.streaming.account_edits import edit_and_export
-from tallyhouse.streaming.live_totals import current_totals, update_totals
-from tallyhouse.streaming.monitors import CASHOUT_ALERTS, payment_windows, update_cashout_alerts, update_windows
-from tallyhouse.streaming.runner import Inbox, run_once, start
-from tallyhouse.streaming.table_sync import sync_tables
-from tallyhouse.streaming.withdrawal_history import WITHDRAWAL_HISTORY, update_history
+from tallyhouse.streaming.account_edits import edit_stream
+from tallyhouse.streaming.live_totals import TOTALS_STREAM, current_totals
+from tallyhouse.streaming.monitors import CASHOUT_ALERTS, CASHOUT_STREAM, WINDOW_STREAM, payment_windows
+from tallyhouse.streaming.table_sync import SYNC_STREAM
+from tallyhouse.streaming.withdrawal_history import HISTORY_STREAM, WITHDRAWAL_HISTORY
 from tests.support.account_model import Accounts
 from tests.support.inputs import entry, record, request
 from tests.support.tables import (
@@ -30,11 +29,11 @@ from tests.support.tables import (
 )
 
 STREAMS = {
-    queries.continuous_sync: (sync_tables, synced_rows),
-    queries.stream_summary: (update_totals, current_totals),
-    queries.stream_payment_windows: (update_windows, payment_windows),
-    queries.stream_quick_cashouts: (update_cashout_alerts, lambda tables: tables.read(CASHOUT_ALERTS)),
-    queries.stream_withdrawal_history: (update_history, lambda tables: tables.read(WITHDRAWAL_HISTORY)),
+    queries.continuous_sync: (SYNC_STREAM, synced_rows),
+    queries.stream_summary: (TOTALS_STREAM, current_totals),
+    queries.stream_payment_windows: (WINDOW_STREAM, payment_windows),
+    queries.stream_quick_cashouts: (CASHOUT_STREAM, lambda tables: tables.read(CASHOUT_ALERTS)),
+    queries.stream_withdrawal_history: (HISTORY_STREAM, lambda tables: tables.read(WITHDRAWAL_HISTORY)),
 }
 
 
@@ -43,18 +42,18 @@ def test_matches_sql(spark, sample, query):
     assert_matches_sql(spark, query, sample)
 
 
-def arrive(inbox: Inbox, rows: list[dict]) -> None:
-    pq.write_to_dataset(arrow_table(inbox.table, rows), inbox.path)
+def arrive(inbox: str, rows: list[dict], table=FEED_RECORDS) -> None:
+    pq.write_to_dataset(arrow_table(table, rows), inbox)
 
 
-def then_stop(step):
-    """A step that stops the stream after publishing, before Spark can note the batch as done."""
+def run_and_stop(stream, tables: Tables, inbox: str) -> None:
+    """Stop the stream after it has published a batch, before Spark can note that batch as done."""
 
-    def stopping(tables, rows):
-        step(tables, rows)
+    def stop(_):
         raise RuntimeError("stopped on purpose")
 
-    return stopping
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        replace(stream, afterwards=stop).run_once(tables, inbox)
 
 
 def deliveries() -> list[list[dict]]:
@@ -71,14 +70,15 @@ def deliveries() -> list[list[dict]]:
             "amount": seq,
             "balance": seq,
         }
-        (late if created < midnight else early).append(record(seq, draw.choice(["deposits", "withdrawals", "wallet"]), fields))
+        feed = draw.choice(["deposits", "withdrawals", "wallet"])
+        (late if created < midnight else early).append(record(seq, feed, fields))
     draw.shuffle(early)
     return [early[:120] + early[:9], early[100:], late]
 
 
 @pytest.mark.parametrize("query", STREAMS)
 def test_order_repeats_batches_and_a_stop_do_not_matter(spark, tmp_path, query, as_if_large):
-    step, result = STREAMS[query]
+    stream, result = STREAMS[query]
     site = write_tables(
         tmp_path / "site",
         feed_records=sum(deliveries(), []),
@@ -86,21 +86,21 @@ def test_order_repeats_batches_and_a_stop_do_not_matter(spark, tmp_path, query,
         wallet_details=[{"user_id": n, "balance": 7, "total_deposits": 0, "total_withdrawals": 0} for n in (1, 9)],
         ledger_entries=[entry(n, "deposits", "2024-02-02", 5, username="stored") for n in (1, 9)],
     )
-    tables, inbox = Tables.open(spark, site), Inbox(str(tmp_path / "inbox"), FEED_RECORDS, max_files_per_batch=1)
+    tables, inbox = Tables.open(spark, site), str(tmp_path / "inbox")
     first, *others = deliveries()
     arrive(inbox, first)
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        run_once("test", then_stop(step), inbox, tables)
+    run_and_stop(stream, tables, inbox)
     for delivery in others:
         arrive(inbox, delivery)
-        tables = run_once("test", step, inbox, tables)
+        tables = stream.run_once(tables, inbox)
+    assert tables.version == len(deliveries())
     assert_same_rows(result(tables), expected_by_sql(query, site))
 
 
 def test_a_timed_sync_adds_new_users_and_wallets_with_defaults_and_logs_them(spark, tmp_path):
-    tables, inbox = Tables.create(spark, str(tmp_path / "site")), Inbox(str(tmp_path / "inbox"), FEED_RECORDS)
+    tables, inbox = Tables.create(spark, str(tmp_path / "site")), str(tmp_path / "inbox")
     arrive(inbox, [record(1, "wallet", {"UserId": 4, "balance": 3}), record(2, "wallet", None)])
-    stream = start("sync", sync_tables, inbox, tables, every="1 second")
+    stream = SYNC_STREAM.start(tables, inbox, every="1 second")
     stream.processAllAvailable()
     stream.stop()
     synced = Tables.open(spark, tables.location)
@@ -118,13 +118,12 @@ def test_the_refreshed_export_shows_the_sample_requests_applied_in_turn(spark, s
 
 def test_a_stop_before_the_export_neither_repeats_a_request_nor_skips_the_export(spark, tmp_path):
     tables, export = Tables.create(spark, str(tmp_path / "site")), str(tmp_path / "export")
-    inbox = Inbox(str(tmp_path / "inbox"), ACCOUNT_REQUESTS)
-    arrive(inbox, [request(1, "create", body={"username": "once"})])
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        run_once("edits", then_stop(apply_requests), inbox, tables)
+    inbox = str(tmp_path / "inbox")
+    arrive(inbox, [request(1, "create", body={"username": "once"})], ACCOUNT_REQUESTS)
+    run_and_stop(edit_stream(export), tables, inbox)
 
-    arrive(inbox, [request(2, "delete", 404)])
-    run_once("edits", edit_and_export(export), inbox, tables)
+    arrive(inbox, [request(2, "delete", 404)], ACCOUNT_REQUESTS)
+    edit_stream(export).run_once(tables, inbox)
     exported = Tables.open(spark, export)
     assert values_of(read_export(exported), "user_id", "username") == [(100_001, "once")]
     assert exported.version == 1
