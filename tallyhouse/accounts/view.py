@@ -4,8 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.parallelism import broadcast_if_few
-from tallyhouse.plans.staging import staged_with
+from tallyhouse.plans.parallelism import lookup_side
 from tallyhouse.schema import ACCOUNT_TABLES, SATELLITES, USERS, Table
 from tallyhouse.sources.store import Tables
 
@@ -28,9 +27,7 @@ def account_details(tables: Tables, wanted: DataFrame) -> DataFrame:
     Unknown ids give no row. Each table is narrowed to the wanted accounts before the tables are
     joined, so a modest look-up shuffles none of them whole.
     """
-    ids = wanted.select("user_id").where("user_id IS NOT NULL").distinct()
-    ids, counted = staged_with(ids, rows="count(*)")
-    ids = broadcast_if_few(ids, counted["rows"])
+    ids = lookup_side(wanted.select("user_id").where("user_id IS NOT NULL").distinct())
     view = _joined(tables.read(table).join(ids, "user_id", "left_semi") for table in ACCOUNT_TABLES)
     return view.drop("agent_user_id", "direct_parent")
 

@@ -16,7 +16,7 @@ from tallyhouse.defaults import PACKAGE_ID
 from tallyhouse.feeds.fields import REGULAR
 from tallyhouse.feeds.landing import land_records, scan_day
 from tallyhouse.feeds.responses import envelope_fields
-from tallyhouse.feeds.sync import SYNC_LOG, EveryFeedFailed, backfill, sync_replacing, sync_responses
+from tallyhouse.feeds.sync import SYNC_LOG, EveryFeedFailed, backfill, last_sync, sync_replacing, sync_responses
 from tallyhouse.feeds.upserts import UPSERTS
 from tallyhouse.reports.rankings import DEFAULT_LIMIT, IDLE_DAYS, publish_reports
 from tallyhouse.roster.loading import LOADED, REJECTS, import_folder, load_rows
@@ -128,6 +128,12 @@ def _sync_replacing(spark, args):
     return sync_replacing(Tables.open(spark, args.tables), _responses(spark, args), receiver, args.package)
 
 
+@_command("status tables --save")
+def _status(spark, args):
+    """Show how the latest sync went for each feed."""
+    return last_sync(Tables.open(spark, args.tables))
+
+
 @_command("apply-requests tables input")
 def _apply_requests(spark, args):
     """Answer a log of staff requests to create, update and delete accounts."""

@@ -9,34 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import PACKAGE_ID
 from tallyhouse.feeds import audit, status
-from tallyhouse.feeds.fields import FIELD_NAMES
 from tallyhouse.feeds.landing import land_records, scan_day
-from tallyhouse.feeds.records import ACCOUNT_COLUMNS, STAGING_COLUMNS, normalized_json
+from tallyhouse.feeds.record_sync import sync_ledger, sync_users, sync_wallets
+from tallyhouse.feeds.records import STAGING_COLUMNS
 from tallyhouse.feeds.responses import envelope_fields, routed
 from tallyhouse.feeds.sync import backfill, sync_replacing, sync_responses, synced_rows
-from tallyhouse.feeds.upserts import (
-    UPSERT_PAYMENT,
-    UPSERT_USER,
-    UPSERT_WALLET,
-    Batch,
-    balances,
-    sightings,
-)
-from tallyhouse.plans.parallelism import spread, union_all
-from tallyhouse.plans.staging import output_folder, staged
-from tallyhouse.schema import (
-    DEPOSITS,
-    FEED_RECORDS,
-    FEEDS,
-    LANDED_FILES,
-    LEDGER,
-    USERS,
-    WALLET,
-    WALLETS,
-    WITHDRAWALS,
-)
+from tallyhouse.plans.parallelism import spread
+from tallyhouse.plans.staging import output_folder
+from tallyhouse.schema import DEPOSITS, FEED_RECORDS, FEEDS, LANDED_FILES, LEDGER, WALLET, WITHDRAWALS
 from tallyhouse.sources.chunks import FolderReceiver
-from tallyhouse.sources.store import Tables, on_days, publish_result
+from tallyhouse.sources.store import Tables, publish_result
 from tallyhouse.sources.workbooks import STARTS_AS_WORKBOOK, ingest_workbooks
 
 _LEDGER_ROW = ("user_id", "create_time", *LEDGER.value_columns)
@@ -71,52 +53,35 @@ def feed_sync_replace(spark: SparkSession, location: str, output: str | None = N
 
 def sync_deposits(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Upsert the deposit records, and return that ledger with the number applied to each entry."""
-    ledger = _sync_ledger(
-        Tables.working_copy(spark, location, output),
-        DEPOSITS,
-        "batch.records",
-        "count(DISTINCT seq) AS records",
-    )
-    return ledger.selectExpr(*_LEDGER_ROW, "is_new", "coalesce(records, 0) AS records")
+    tables = Tables.working_copy(spark, location, output)
+    return sync_ledger(tables, _records(tables, DEPOSITS), DEPOSITS).select(*_LEDGER_ROW, "is_new", "records")
 
 
 def sync_withdrawals(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Upsert the withdrawal records, and return that ledger with each entry's earlier status."""
     tables = Tables.working_copy(spark, location, output)
-    ledger = _sync_ledger(tables, WITHDRAWALS, "struct(stored.status) AS before")
-    stored_status = "IF(before IS NULL, status, before.status) AS stored_status"
-    return ledger.selectExpr(*_LEDGER_ROW, "is_new", stored_status)
+    ledger = sync_ledger(tables, _records(tables, WITHDRAWALS), WITHDRAWALS)
+    return ledger.select(*_LEDGER_ROW, "is_new", "stored_status")
 
 
 def sync_wallet(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Reduce the balance changes to one current wallet per user, and return all wallets."""
     tables = Tables.working_copy(spark, location, output)
-    changes = balances(normalized_json(_records(tables, WALLET), *FIELD_NAMES[WALLET]))
-    wallets = staged(UPSERT_WALLET.apply(tables.read(WALLETS), changes))
-    tables.publish({WALLETS: wallets})
-    return wallets
+    return sync_wallets(tables, _records(tables, WALLET))
 
 
 def discover_feed_users(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Add the users first seen in a feed, refresh known names and phones, and return all users."""
     tables = Tables.working_copy(spark, location, output)
-    seen = sightings(normalized_json(_records(tables, *FEEDS), *ACCOUNT_COLUMNS))
-    users = staged(UPSERT_USER.apply(tables.read(USERS), seen))
-    tables.publish({USERS: users})
-    return users
+    return sync_users(tables, _records(tables, *FEEDS))
 
 
 def normalize_feed_records(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Type every record, write the accepted ones per feed and the rejects, and return them all."""
-    rows = staged(audit.screened(_records(Tables.open(spark, location), *FEEDS)))
-    accepted = rows.where("reject_reason IS NULL")
-    parts = {
-        f"staged_{feed}": accepted.where(f"feed = '{feed}'").selectExpr("seq", *STAGING_COLUMNS)
-        for feed in FEEDS
-    }
-    parts["rejected_records"] = rows.where("reject_reason IS NOT NULL")
-    Tables.open(spark, output_folder(spark, output)).publish(parts)
-    return rows.drop("record")
+    rows = audit.screened(_records(Tables.open(spark, location), *FEEDS))
+    filed = rows.selectExpr("*", "IF(reject_reason IS NULL, 'accepted', 'rejected') AS outcome")
+    written = publish_result(filed, "staging_rows", output, partition_by=("outcome", "feed"))
+    return written.selectExpr("seq", "feed", *STAGING_COLUMNS, "reject_reason")
 
 
 def payload_route(spark: SparkSession, location: str) -> DataFrame:
@@ -201,14 +166,3 @@ def _files(spark: SparkSession, location: str) -> DataFrame:
 def _records(tables: Tables, *feeds: str) -> DataFrame:
     records = tables.read(FEED_RECORDS)
     return spread(records.where(records.feed.isin(*feeds)), "seq")
-
-
-def _sync_ledger(tables: Tables, feed: str, detail: str, *measures: str) -> DataFrame:
-    """Upsert one feed's records; return its ledger with `is_new` and, on touched days, `detail`."""
-    staging_rows = normalized_json(_records(tables, feed), *STAGING_COLUMNS)
-    batch = Batch.of(staging_rows.selectExpr("seq", *LEDGER.columns))
-    folded = UPSERT_PAYMENT.fold(batch.payments, *measures)
-    touched = staged(UPSERT_PAYMENT.merge(tables.read(LEDGER, batch.days), folded, detail))
-    tables.publish(overwrite_days={LEDGER: touched})
-    untouched = tables.read(LEDGER).where(f"NOT {on_days(batch.days)}")
-    return union_all([touched, untouched.selectExpr("*", "false AS is_new")]).where(f"feed = '{feed}'")

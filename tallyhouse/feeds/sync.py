@@ -113,6 +113,20 @@ def publish_sync(tables: Tables, job: str, batch: Batch, rules: Iterable[Upsert]
     return tables.publish(overwrite=whole, overwrite_days=by_day, append={SYNC_LOG: log})
 
 
+def last_sync(tables: Tables) -> DataFrame:
+    """Per feed of the latest sync: when it ran, the records it `synced`, and what failed."""
+    log = tables.read(SYNC_LOG)
+    return (
+        log.where(F.col("version") == log.selectExpr("max(version)").scalar())
+        .groupBy("job", "synced_at", "feed")
+        .agg(
+            F.expr("coalesce(sum(synced), 0) AS synced"),
+            F.expr("count(error) AS failed_files"),
+            F.expr("max(error) AS example_error"),
+        )
+    )
+
+
 def synced_rows(tables: Tables, with_users: bool = True) -> DataFrame:
     """The synced tables as one list, each row with its `target`; `amount` is a wallet's balance."""
     parts = [

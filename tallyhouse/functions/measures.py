@@ -56,11 +56,6 @@ def epoch_seconds(time: str) -> str:
     return whole_seconds_between(_EPOCH, time)
 
 
-def epoch_micros(time: str) -> str:
-    """The microseconds since the start of 1970."""
-    return f"CAST({seconds_between(_EPOCH, time)} * 1000000 AS bigint)"
-
-
 def newest_first(time: str) -> str:
     """A key whose ascending order is the time's descending order, nulls first."""
     return f"({_EPOCH} - {time})"

@@ -15,6 +15,7 @@ from tallyhouse.functions.sql_text import literal
 from tallyhouse.models.classifier import log_scale
 from tallyhouse.operators.ordering import row_number, running
 from tallyhouse.payments.entries import UNSUCCESSFUL
+from tallyhouse.plans.parallelism import lookup_side
 from tallyhouse.plans.staging import staged
 
 RECENT_DAYS = 30
@@ -75,7 +76,7 @@ def rank_anomalies(ledger: DataFrame, profiles: DataFrame, as_of: datetime) -> D
     length = f"sqrt({' + '.join(f'{name} * {name}' for name in SIGNALS)})"
     strongest = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
     scored = (
-        accounts.join(norms, "peers")
+        accounts.join(lookup_side(norms), "peers")
         .selectExpr("user_id", *evidence, *(f"round(greatest({z}, 0D), 4) AS {n}" for n, z in SIGNALS.items()))
         .selectExpr(
             "user_id",

@@ -31,10 +31,17 @@ def signup_examples(users: DataFrame, ledger: DataFrame, start: datetime, end: d
     signups = users.where(
         f"create_time < {literal(start - week)} OR create_time >= {literal(start)} AND create_time < {literal(end)}"
     )
-    deposits = ledger.where(COMPLETED_DEPOSIT).selectExpr("user_id", "create_time AS paid_at")
+    # A first week cannot lie between two deposits of one calendar week, so only the first and the
+    # last of each are needed, and no account has more rows in the join than there are weeks.
+    week_no = F.expr(f"floor(unix_date({day_of('create_time')}) / {CONVERSION_DAYS}) AS week_no")
+    paying_weeks = (
+        ledger.where(COMPLETED_DEPOSIT)
+        .groupBy("user_id", week_no)
+        .agg(F.expr("min(create_time) AS earliest"), F.expr("max(create_time) AS latest"))
+    )
     converts = (
-        deposits.join(signups.select("user_id", "create_time"), "user_id")
-        .where(f"paid_at >= create_time AND paid_at < create_time + INTERVAL {CONVERSION_DAYS} DAYS")
+        paying_weeks.join(signups.select("user_id", "create_time"), "user_id")
+        .where(f"latest >= create_time AND earliest < create_time + INTERVAL {CONVERSION_DAYS} DAYS")
         .groupBy("user_id")
         .agg(F.expr("true AS paid"))
     )

@@ -16,7 +16,6 @@ from tallyhouse.models.forecast import forecast_deposits
 from tallyhouse.models.profiles import account_profiles
 from tallyhouse.models.rejection_risk import REJECTION, withdrawal_examples
 from tallyhouse.models.segments import segment_depositors
-from tallyhouse.plans.staging import output_folder
 from tallyhouse.schema import DEVICES, LEDGER, USERS
 from tallyhouse.sources.store import Tables, publish_result
 
@@ -30,7 +29,7 @@ def churn_prediction(
     """The chance that each depositor of the 30 days before `cutoff` makes none in the next 30."""
     tables = Tables.open(spark, location)
     examples = churn_examples(tables.read(LEDGER), tables.read(USERS), cutoff)
-    return CHURN.train_and_score(examples, _results(spark, output))
+    return CHURN.train_and_score(examples, Tables.results(spark, output))
 
 
 def first_deposit_propensity(
@@ -43,7 +42,7 @@ def first_deposit_propensity(
     """The chance that each account created from `start` up to `end` deposits in its first week."""
     tables = Tables.open(spark, location)
     examples = signup_examples(tables.read(USERS), tables.read(LEDGER), start, end)
-    return FIRST_DEPOSIT.train_and_score(examples, _results(spark, output))
+    return FIRST_DEPOSIT.train_and_score(examples, Tables.results(spark, output))
 
 
 def withdrawal_rejection_risk(
@@ -55,7 +54,7 @@ def withdrawal_rejection_risk(
     """The chance of rejection for each decided withdrawal from `cutoff` on."""
     tables = Tables.open(spark, location)
     examples = withdrawal_examples(tables.read(LEDGER), _profiles(tables), cutoff)
-    return REJECTION.train_and_score(examples, _results(spark, output))
+    return REJECTION.train_and_score(examples, Tables.results(spark, output))
 
 
 def player_segments(
@@ -63,7 +62,7 @@ def player_segments(
 ) -> DataFrame:
     """Each depositor's recency, frequency and amount, and which of five segments it falls in."""
     ledger = Tables.open(spark, location).read(LEDGER)
-    return segment_depositors(ledger, as_of, _results(spark, output))
+    return segment_depositors(ledger, as_of, Tables.results(spark, output))
 
 
 def deposit_forecast(
@@ -82,7 +81,3 @@ def payment_anomalies(spark: SparkSession, location: str, as_of: datetime = AS_O
 
 def _profiles(tables: Tables) -> DataFrame:
     return account_profiles(tables.read(USERS), tables.read(DEVICES))
-
-
-def _results(spark: SparkSession, output: str | None) -> Tables:
-    return Tables.open(spark, output_folder(spark, output))

@@ -9,6 +9,7 @@ from tallyhouse.functions.sql_text import literal
 from tallyhouse.models.classifier import Classifier, log_scale
 from tallyhouse.operators.ordering import running, running_sum
 from tallyhouse.payments.entries import COMPLETED, REJECTED
+from tallyhouse.plans.parallelism import lookup_side
 
 _DECIDED = f"feed = 'withdrawals' AND ({COMPLETED} OR {REJECTED})"
 
@@ -48,7 +49,7 @@ def withdrawal_examples(ledger: DataFrame, profiles: DataFrame, cutoff: datetime
     )
     return (
         history.where(_DECIDED)
-        .join(profiles, "user_id", "left")
+        .join(lookup_side(profiles.drop("reg_channel")), "user_id", "left")
         .selectExpr("*", f"{days_between('signed_up', 'create_time')} AS age_days")
         .selectExpr(
             "user_id",

@@ -1,6 +1,7 @@
 """Who invited whom. Inviters are typed in by hand, so chains can be very deep and can loop."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import as_total, money_sum, newest_first
 from tallyhouse.operators.ordering import row_number, running, running_counted, running_max
 from tallyhouse.operators.parent_links import loop_members, roots, subtree_totals
-from tallyhouse.plans.parallelism import broadcast_if_few, union_all
+from tallyhouse.plans.parallelism import broadcast_if_few, lookup_side, union_all
 from tallyhouse.plans.staging import staged, staged_with
 from tallyhouse.schema import AGENTS, FINANCIALS, USERS
 from tallyhouse.sources.store import Tables
@@ -51,7 +52,7 @@ def invitation_roots(agents: DataFrame) -> DataFrame:
 
 def downlines(agents: DataFrame, financials: DataFrame) -> DataFrame:
     """Per account that others reach through their inviters: how many, how deep, and their deposits."""
-    graph = _Invitations.of(agents.join(financials, "user_id", "left"), "total_deposits")
+    graph = _Invitations.of(agents, financials.select("user_id", "total_deposits"))
 
     # Invitees are first summed per inviter. That leaves out all who invited nobody, who are most.
     own = graph.forest.selectExpr("node", "parent", "loop", "place", "total_deposits AS own_deposits")
@@ -100,7 +101,7 @@ def _around_loops(members: DataFrame, count: int) -> DataFrame:
     lower = running_max("place + height", include_row=False)
     return (
         running_counted(members, count, ["loop"], ["place"], farthest_lower=lower)
-        .join(broadcast_if_few(loops, count), "loop")
+        .join(lookup_side(loops), "loop")
         .selectExpr(
             "node",
             "direct + IF(length > 1, 1, 0) AS direct",
@@ -121,13 +122,18 @@ class _Invitations:
     loop_members: int
 
     @classmethod
-    def of(cls, agents: DataFrame, *kept: str) -> "_Invitations":
-        # An inviter that is null, 0 or deleted is no link.
-        invited = agents.where("inviter_user_id <> 0").selectExpr("user_id AS node", "inviter_user_id", *kept)
-        known = agents.selectExpr("user_id AS inviter_user_id", "user_id AS parent")
-        uninvited = agents.where("coalesce(inviter_user_id, 0) = 0").selectExpr("user_id AS node", *kept)
-        links = union_all([invited.join(known, "inviter_user_id", "left"), uninvited])
-        links, counted = staged_with(links.select("node", "parent", *kept), accounts="count(*)")
+    def of(cls, agents: DataFrame, figures: DataFrame | None = None) -> Self:
+        """The graph of the agents' rows, each with its columns in `figures`, if it has any."""
+        accounts = agents.select("user_id", "inviter_user_id")
+        accounts = accounts if figures is None else accounts.join(figures, "user_id", "left")
+        kept = accounts.columns[2:]
+        # An inviter that is null, 0 or deleted is no link. Rows that name nobody look up their own
+        # id instead, which keeps them from all meeting in one task.
+        looked_up = accounts.selectExpr("*", "IF(inviter_user_id <> 0, inviter_user_id, user_id) AS sought")
+        links = looked_up.join(agents.selectExpr("user_id AS sought", "true AS is_known"), "sought", "left").selectExpr(
+            "user_id AS node", "IF(is_known, nullif(inviter_user_id, 0), NULL) AS parent", *kept
+        )
+        links, counted = staged_with(links, accounts="count(*)")
 
         loops, members = loop_members(links, counted["accounts"])
         loops = broadcast_if_few(loops, members)

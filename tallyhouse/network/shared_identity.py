@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.plans.parallelism import lookup_side
 from tallyhouse.plans.staging import staged
 
 # What the app reports when it may not read the device's id.
@@ -25,9 +26,10 @@ def linked_groups(users: DataFrame, devices: DataFrame) -> DataFrame:
         marks.groupBy("kind", "mark")
         .agg(F.expr("min(user_id) AS first_user"), F.expr("count(*) AS sharers"))
         .where("sharers > 1")
+        .drop("sharers")
     )
     linked = staged(
-        marks.join(shared, ["kind", "mark"])
+        marks.join(lookup_side(shared), ["kind", "mark"])
         .groupBy("user_id", "user_status")
         .agg(F.expr("min(first_user) AS a"), F.expr("max(first_user) AS b"))
     )
@@ -40,4 +42,4 @@ def linked_groups(users: DataFrame, devices: DataFrame) -> DataFrame:
         F.expr("count(*) AS group_size"),
         F.expr("count_if(user_status = 1) AS banned_in_group"),
     )
-    return members.join(groups, "component").select("user_id", *groups.columns[1:])
+    return members.join(lookup_side(groups), "component").select("user_id", *groups.columns[1:])

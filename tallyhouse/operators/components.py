@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.parallelism import broadcast_if_few
-from tallyhouse.plans.staging import staged, staged_with
+from tallyhouse.plans.staging import staged, staged_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,21 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for salt in count():
-        distinct = edges.where("a <> b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
-        edges, seen = staged_with(distinct.distinct().toDF("a", "b"), edges="count(*)")
-        if merges and not seen["edges"]:
+        distinct = edges.where("a <> b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high").distinct()
+        edges, seen = staged_pass(distinct.toDF("a", "b"), nodes_at_most="2 * count(*)")
+        if merges and not seen["nodes_at_most"]:
             break
-        lowest = f"IF(xxhash64(a, {salt}) < xxhash64(b, {salt}), a, b) AS lower"
-        chosen = (
-            edges.selectExpr("explode(array(a, b)) AS node", lowest)
-            .where("node IS NOT NULL")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(lower, xxhash64(lower, {salt})) AS choice"))
-        )
-        # Following the choice's own choice costs one join and saves about every third pass.
-        onward = broadcast_if_few(chosen.toDF("choice", "component"), 2 * seen["edges"])
-        leaders = staged(chosen.join(onward, "choice").select("node", "component"))
-        leaders = broadcast_if_few(leaders, 2 * seen["edges"])
+        leaders = _leaders(edges, salt, seen["nodes_at_most"])
         merges.append(leaders)
         edges = (
             edges.join(leaders.toDF("a", "leader_a"), "a")
@@ -51,3 +41,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", "coalesce(final, component) AS component"
         )
     return labels
+
+
+def _leaders(edges: DataFrame, salt: int, nodes: int) -> DataFrame:
+    """Each `node` with the one that it merges into: the choice of its choice among its neighbours."""
+    lower = f"IF(xxhash64(a, {salt}) < xxhash64(b, {salt}), a, b) AS lower"
+    chosen = staged(
+        edges.selectExpr("explode(array(a, b)) AS node", lower)
+        .groupBy("node")
+        .agg(F.expr(f"min_by(lower, xxhash64(lower, {salt})) AS choice"))
+    )
+    onward = broadcast_if_few(chosen.toDF("choice", "component"), nodes)
+    return broadcast_if_few(chosen.join(onward, "choice").select("node", "component"), nodes)

@@ -2,7 +2,7 @@
 
 Every node points at its ancestor n links up. A pass follows a few such pointers in a row, which
 multiplies n, so the passes needed grow only with the logarithm of the depth. A pass has at most one
-row per node, never one per pair of ancestor and descendant, and each is checkpointed.
+row per node, never one per pair of ancestor and descendant, and each is written to the shared folder.
 
 All functions take rows (`node`, `parent`), where the parent is another row's node or null.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.parallelism import broadcast_if_few, union_all
-from tallyhouse.plans.staging import staged_with
+from tallyhouse.plans.staging import staged_pass
 
 # A pass makes pointers this many times longer. Its joins share one shuffle of the pointers.
 _STRIDE = 4
@@ -37,7 +37,7 @@ def loop_members(links: DataFrame, nodes: int) -> tuple[DataFrame, int]:
                 "least(loop, low) AS loop",
                 f"IF(low < loop, low_place + {jump * reach}, place) AS place",
             )
-        rest, seen = staged_with(jumped, count="count(*)", lowered=f"count_if(place >= {reach})")
+        rest, seen = staged_pass(jumped, count="count(*)", lowered=f"count_if(place >= {reach})")
         if seen["count"] in (0, count) and not seen["lowered"]:
             return rest.drop("up"), seen["count"]
         reach, count = _STRIDE * reach, seen["count"]
@@ -58,7 +58,7 @@ def roots(forest: DataFrame, nodes: int) -> DataFrame:
             jumped = jumped.join(ahead, "root").selectExpr(
                 "node", "next AS root", "depth + further AS depth", "done OR arrived AS done"
             )
-        state, seen = staged_with(jumped, left="count_if(NOT done)")
+        state, seen = staged_pass(jumped, left="count_if(NOT done)")
         left = seen["left"]
     return union_all([*finished, state]).drop("done")
 
@@ -90,6 +90,6 @@ def subtree_totals(forest: DataFrame, nodes: int) -> DataFrame:
             .selectExpr("node", "IF(jump = 0, up, NULL) AS up", "size", "weight", f"height + jump * {reach}L AS height")
         )
         merged = handed_up.groupBy("node").agg(F.expr("max(up) AS up"), *totals)
-        state, seen = staged_with(merged, left="count(up)")
+        state, seen = staged_pass(merged, left="count(up)")
         reach, left = _STRIDE * reach, seen["left"]
     return union_all([*settled, state]).groupBy("node").agg(*totals)

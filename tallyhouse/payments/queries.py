@@ -9,7 +9,6 @@ from tallyhouse.payments import estimates, trends
 from tallyhouse.payments.delivery import accepted_per_feed, deliver_ledgers, has_negative_amount
 from tallyhouse.payments.reconciliation import reconcile
 from tallyhouse.payments.statements import review_queue, statements
-from tallyhouse.plans.staging import output_folder
 from tallyhouse.schema import LEDGER, USERS
 from tallyhouse.sources.chunks import FolderReceiver, Receiver
 from tallyhouse.sources.store import Tables
@@ -69,7 +68,7 @@ def batched_sink(
 
     Unless the caller brings a receiver, it is a folder at `output` that refuses negative amounts.
     """
-    report = Tables.open(spark, output_folder(spark, output))
+    report = Tables.results(spark, output)
     receiver = receiver or FolderReceiver(f"{report.location}/delivered", has_negative_amount)
     receipts = deliver_ledgers(_ledger(spark, location), receiver)
     report.publish({"accepted_per_feed": accepted_per_feed(receipts)})

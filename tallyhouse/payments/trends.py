@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import as_total, day_of, money_sum, month_of, whole_seconds_between
 from tallyhouse.operators.ordering import running, running_sum
 from tallyhouse.payments.entries import COMPLETED, COMPLETED_DEPOSIT, UNSUCCESSFUL
-from tallyhouse.plans.parallelism import broadcast_if_few, union_all
+from tallyhouse.plans.parallelism import broadcast_if_few, lookup_side, union_all
 from tallyhouse.plans.staging import staged, staged_with
 
 
@@ -50,39 +50,39 @@ def route_performance(ledger: DataFrame) -> DataFrame:
 
     The median is read off a histogram of whole seconds, which is built before the shuffle.
     """
-    route = ["feed", "month", "channel"]
+    histogram = staged(_completion_histogram(ledger))
+    totals = histogram.groupBy("route").agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in ("entries", "completed", "unsuccessful")),
+        F.expr(f"{money_sum('amount')} AS completed_amount"),
+        F.expr("try_divide(sum(completed), sum(completed + unsuccessful)) AS success_rate"),
+        F.expr("(sum(timed) + 1) div 2 AS middle"),
+    )
+    bars = running(histogram.select("route", "seconds", "timed"), ["route"], ["seconds"], up_to=running_sum("timed"))
+    # A route without any timed entry has just one bar, whose seconds are null.
+    return (
+        bars.join(lookup_side(totals), "route")
+        .where("middle = 0 OR middle > up_to - timed AND middle <= up_to")
+        .selectExpr("route.*", *totals.drop("route", "middle").columns, "seconds AS median_seconds")
+    )
+
+
+def _completion_histogram(ledger: DataFrame) -> DataFrame:
+    """Entries counted per `route` and `seconds` to complete, which are null where they are unknown."""
     took = whole_seconds_between("create_time", "update_time")
-    histogram = (
-        ledger.selectExpr(
-            "*",
-            f"{month_of('create_time')} AS month",
-            f"IF({COMPLETED} AND update_time >= create_time, {took}, NULL) AS seconds",
-        )
-        .groupBy(*route, "seconds")
+    seconds = F.expr(f"IF({COMPLETED} AND update_time >= create_time, {took}, NULL) AS seconds")
+    return (
+        ledger.groupBy("feed", F.expr(f"{month_of('create_time')} AS month"), "channel", seconds)
         .agg(
             F.expr("count(*) AS entries"),
-            F.expr("count(seconds) AS timed"),
             F.expr(f"count_if({COMPLETED}) AS completed"),
             F.expr(f"count_if({UNSUCCESSFUL}) AS unsuccessful"),
             F.expr(f"{money_sum('amount', where=COMPLETED)} AS amount"),
         )
-    )
-    histogram = staged(histogram)
-    totals = histogram.groupBy(*route).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("entries", "completed", "unsuccessful")),
-        F.expr(f"{money_sum('amount')} AS completed_amount"),
-        F.expr("try_divide(sum(completed), sum(completed + unsuccessful)) AS success_rate"),
-        F.expr("(sum(timed) + 1) div 2 AS middle"),
-    )
-    bars = histogram.where("timed > 0").select(*route, "seconds", "timed")
-    bars = running(bars, route, ["seconds"], up_to=running_sum("timed"))
-    same_route = " AND ".join(f"totals.{name} <=> bars.{name}" for name in route)
-    holds_middle = F.expr(f"{same_route} AND middle > up_to - timed AND middle <= up_to")
-    return (
-        totals.alias("totals")
-        .join(bars.alias("bars"), holds_middle, "left")
-        .selectExpr("totals.*", "seconds AS median_seconds")
-        .drop("middle")
+        .selectExpr(
+            "struct(feed, month, channel) AS route",
+            "IF(seconds IS NULL, 0, entries) AS timed",
+            "* EXCEPT (feed, month, channel)",
+        )
     )
 
 

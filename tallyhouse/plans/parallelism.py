@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.staging import staged_with
+
 # Rows of a few numbers each that may be copied to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -34,6 +36,17 @@ def broadcast_if_few(rows: DataFrame, counted_rows: int) -> DataFrame:
     return rows.hint("broadcast") if counted_rows <= BROADCAST_ROWS else rows
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Narrow rows with a unique key, made fit to be joined to rows in which one key may dominate.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which the result of
+    an aggregation or a join on the same key does not. Staged rows do, and as staging counts them,
+    they are broadcast instead if they are few.
+    """
+    rows, counted = staged_with(rows, rows="count(*)")
+    return broadcast_if_few(rows, counted["rows"])
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts by column name, null where a part lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -36,9 +36,25 @@ def staged(rows: DataFrame) -> DataFrame:
 
 def staged_with(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `staged`, and compute small SQL aggregates of the rows in the same pass."""
+    rows, observation = _observed(rows, measures)
+    return staged(rows), observation.get
+
+
+def staged_pass(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `staged_with` for the state of an iteration, which is kept as a written table.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. After ten passes
+    of self-joins that number has millions of digits and planning takes minutes. Files have a size.
+    """
+    spark, (rows, observation) = rows.sparkSession, _observed(rows, measures)
+    folder = f"{output_folder(spark, None)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), observation.get
+
+
+def _observed(rows: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    columns = [F.expr(measure).alias(name) for name, measure in measures.items()]
-    return staged(rows.observe(observation, *columns)), observation.get
+    return rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items())), observation
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import epoch_micros
 from tallyhouse.plans.parallelism import union_all
 from tallyhouse.quality.constraints import require_valid
 from tallyhouse.schema import (
@@ -29,6 +28,8 @@ LEDGERS = tuple(
     for feed in (DEPOSITS, WITHDRAWALS)
 )
 
+_SLOTS = {TEXT: "text", "bigint": "whole_number", MONEY: "money", TIME: "time"}
+
 
 def copy_tables(tables: Tables, target: str | Database) -> dict[Table, DataFrame]:
     """Write the nine tables to a folder or a database, and return them as read back from there.
@@ -53,23 +54,17 @@ def column_profiles(contents: Mapping[Table, DataFrame]) -> DataFrame:
     plan for many distinct counts would instead pad each cell to the width of the whole table.
     """
     columns = [(table, field) for table in contents for field in table.fields]
-    numbers = {column: number for number, column in enumerate(columns)}
     cells = union_all(
-        rows.selectExpr(
-            f"inline(array({', '.join(_cell(numbers[table, f], f) for f in table.fields)}))"
-        )
+        rows.selectExpr(f"inline(array({', '.join(_cell(columns.index((table, f)), f) for f in table.fields)}))")
         for table, rows in contents.items()
     )
-    counts = (
-        cells.groupBy("column_no", "text", "number")
-        .count()
-        .selectExpr("column_no", "count", "text IS NULL AND number IS NULL AS is_null")
-    )
-    spark = cells.sparkSession
-    names = ", ".join(f"('{t.name}', '{f.name}', {t.fields.index(f) + 1})" for t, f in columns)
-    every_column = spark.sql(f"SELECT explode(sequence(0, {len(columns) - 1})) AS column_no, 0L AS count")
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in _SLOTS.values())
+    values = cells.groupBy(*cells.columns).count().selectExpr("column_no", "count", f"{is_null} AS is_null")
+    # Every column has a row, even in an empty table.
+    every_column = cells.sparkSession.sql(f"SELECT explode(sequence(0, {len(columns) - 1})) AS column_no, 0L AS count")
+    names = ", ".join(f"('{table.name}', '{f.name}', {table.fields.index(f) + 1})" for table, f in columns)
     return (
-        union_all([counts, every_column])
+        union_all([values, every_column])
         .groupBy("column_no")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -84,11 +79,7 @@ def column_profiles(contents: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def _cell(column_no: int, field: Field) -> str:
-    """A value as text or as a whole number (cents, microseconds) that is equal only for equals."""
-    number = {
-        TEXT: "NULL",
-        MONEY: f"{field.name} * 100",
-        TIME: epoch_micros(field.name),
-    }.get(field.type, field.name)
-    text = field.name if field.type == TEXT else "NULL"
-    return f"struct({column_no} AS column_no, CAST({text} AS string) AS text, CAST({number} AS bigint) AS number)"
+    """A struct with the field's value in the slot of its type, and nulls in the others."""
+    own_type = field.type if field.type in _SLOTS else "bigint"
+    slots = (f"CAST({field.name if t == own_type else 'NULL'} AS {t}) AS {slot}" for t, slot in _SLOTS.items())
+    return f"struct({column_no} AS column_no, {', '.join(slots)})"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.accounts.view import account_view
 from tallyhouse.plans.parallelism import spread
-from tallyhouse.plans.staging import output_folder, staged
+from tallyhouse.plans.staging import staged
 from tallyhouse.roster import audit
 from tallyhouse.roster.cells import per_table, typed_rows
 from tallyhouse.roster.loading import LOADED, import_workbooks, load_rows
@@ -41,7 +41,7 @@ def split_roster(spark: SparkSession, location: str, output: str | None = None)
     """Cleanse the roster rows that have an id, write one output per account table, return them."""
     accounts = staged(typed_rows(_roster_rows(spark, location), "row_no").where("user_id IS NOT NULL"))
     parts = {f"roster_{table.name}": rows for table, rows in per_table(accounts, "row_no").items()}
-    Tables.open(spark, output_folder(spark, output)).publish(parts)
+    Tables.results(spark, output).publish(parts)
     return accounts
 
 

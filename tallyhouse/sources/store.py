@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -59,9 +60,7 @@ class Tables:
         """The latest version at `location`, or the one named. Version 0 is the plain files."""
         location = filesystem.qualified(spark, location)
         if version is None:
-            names = filesystem.list_names(spark, f"{location}/_versions")
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            version = max(numbers, default=0)
+            version = _latest_version(spark, location)
         if version == 0:
             return cls(spark, location, origin=location)
         saved = json.loads(filesystem.read_text(spark, _version_file(location, version)))
@@ -75,6 +74,11 @@ class Tables:
         missing = {table.name: TableFolders() for table in STORED_TABLES if not tables.has(table)}
         return tables._save(missing, {}) if missing else tables
 
+    @classmethod
+    def results(cls, spark: SparkSession, output: str | None = None) -> Tables:
+        """Where to publish results: at `output`, or else for as long as the application lasts."""
+        return cls.open(spark, output_folder(spark, output))
+
     @classmethod
     def working_copy(cls, spark: SparkSession, source: str, output: str | None = None) -> Tables:
         """Tables that start as those at `source` and publish their changes to `output`.
@@ -82,7 +86,7 @@ class Tables:
         Nothing is copied and `source` is never written. An `output` that already holds versions
         is continued. Without one the changes last only as long as the application.
         """
-        target = cls.open(spark, output_folder(spark, output))
+        target = cls.results(spark, output)
         if target.version:
             return target
         return replace(cls.open(spark, source), location=target.location, version=0)._save({}, {})
@@ -204,7 +208,7 @@ class Tables:
         if isinstance(table, Table):
             rows = rows.selectExpr(*table.columns)
         rows.write.parquet(folder)
-        return TableFolders([folder], ddl=", ".join(" ".join(column) for column in rows.dtypes))
+        return TableFolders([folder], ddl=_ddl_of(rows))
 
     def _append(self, table: Table, rows: DataFrame, folder: str) -> TableFolders:
         rows.selectExpr(*table.columns).write.parquet(folder)
@@ -238,6 +242,18 @@ def _version_file(location: str, version: int) -> str:
     return f"{location}/_versions/{version:08d}.json"
 
 
+def _latest_version(spark: SparkSession, location: str) -> int:
+    """Versions have no gaps, so a few probes find the last without listing years of them."""
+
+    def is_missing(version: int) -> bool:
+        return not filesystem.exists(spark, _version_file(location, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
 def on_days(days: Collection[date]) -> str:
     """SQL for whether a row was created on one of the days."""
     return f"({_DAY} IN {literals(sorted(days))})" if days else "false"
@@ -249,7 +265,15 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
-def publish_result(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
+def publish_result(
+    rows: DataFrame, name: str, output: str | None = None, partition_by: Collection[str] = ()
+) -> DataFrame:
     """Publish one result table at `output`, replacing the previous one, and read it back."""
-    spark = rows.sparkSession
-    return Tables.open(spark, output_folder(spark, output)).publish({name: rows}).result(name)
+    results = Tables.results(rows.sparkSession, output)
+    folder = results.new_folder(name)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return results.publish(filled={name: TableFolders([folder], ddl=_ddl_of(rows))}).result(name)
+
+
+def _ddl_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)

@@ -16,6 +16,9 @@ from tallyhouse.sources.store import Tables
 
 SYNC_INTERVAL = "20 minutes"
 
+# How often a batch is redone on newer tables because another job published first.
+_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -54,11 +57,16 @@ class Stream:
         self.start(tables, inbox, every=None).awaitTermination()
         return Tables.open(tables.spark, tables.location)
 
-    def _apply(self, location: str, batch: DataFrame, number: int) -> None:
+    def _apply(self, location: str, batch: DataFrame, number: int, attempts: int = _ATTEMPTS) -> None:
         tables, note = Tables.open(batch.sparkSession, location), f"last_batch_of_{self.name}"
         # Batches count from 0 again if the stream's progress is reset, but then under a new id.
         mark = f"{tables.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
         if tables.notes.get(note) != mark:
-            tables = self.step(replace(tables, notes={**tables.notes, note: mark}), batch)
+            try:
+                tables = self.step(replace(tables, notes={**tables.notes, note: mark}), batch)
+            except FileExistsError:
+                if attempts == 1:
+                    raise
+                return self._apply(location, batch, number, attempts - 1)
         if self.afterwards:
             self.afterwards(tables)

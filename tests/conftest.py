@@ -19,8 +19,11 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # Tests run each plan once, so the JVM's optimizing compiler would only cost time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Checksum files and a second commit phase would double the time of writing tiny tables.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

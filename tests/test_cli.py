@@ -29,6 +29,8 @@ def test_a_new_site_from_rosters_to_export(spark, tmp_path, capsys):
     assert run("init", site) == 0
     assert run("import-rosters", site, tmp_path / "rosters") == 0
     assert run("sync", site, tmp_path / "fetched", "--raw") == 0
+    assert run("status", site, "--save", tmp_path / "status") == 0
+    assert pq.read_table(tmp_path / "status")["synced"].to_pylist() == [1, 1]
     assert run("apply-requests", site, f"{inputs}/account_requests.parquet") == 0
     assert run("query", "summary", site, "--save", tmp_path / "summary") == 0
     (totals,) = pq.read_table(tmp_path / "summary").to_pylist()

@@ -57,12 +57,13 @@ def test_syncing_deposits_leaves_the_withdrawals_of_the_same_days(spark, sample,
 def test_normalizing_writes_accepted_and_rejected_rows(spark, sample, tmp_path):
     expected = expected_by_sql(queries.normalize_feed_records, sample)
     assert_same_rows(queries.normalize_feed_records(spark, sample, str(tmp_path)), expected)
-    written = Tables.open(spark, str(tmp_path))
+    written = Tables.open(spark, str(tmp_path)).result("staging_rows")
     raw = {row["seq"]: row["record"] for row in read_rows(sample, FEED_RECORDS)}
     rejects = [row | {"record": raw[row["seq"]]} for row in expected if row["reject_reason"]]
-    assert_same_rows(written.result("rejected_records"), rejects)
+    assert_same_rows(written.where("outcome = 'rejected'").drop("outcome"), rejects)
+    (accepted_wallets,) = tmp_path.glob("staging_rows/*/outcome=accepted/feed=wallet")
     wallets = [row["seq"] for row in expected if row["feed"] == "wallet" and not row["reject_reason"]]
-    assert sorted(values_of(written.result("staged_wallet"), "seq")) == sorted(wallets)
+    assert sorted(values_of(spark.read.parquet(str(accepted_wallets)), "seq")) == sorted(wallets)
 
 
 def test_odd_records(spark, tmp_path):

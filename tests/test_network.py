@@ -4,6 +4,8 @@ import pytest
 
 from tallyhouse.network import queries
 from tallyhouse.network.shared_identity import PLACEHOLDER_DEVICE
+from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.parent_links import roots
 from tests.support.tables import assert_matches_sql, values_of, write_tables
 
 SIGNUP_TIMES = [None, "2024-01-01", "2024-01-02"]
@@ -64,3 +66,11 @@ def test_one_inviters_invitees(spark, tmp_path):
     )
     invitees = queries.user_referrals(spark, folder, inviter_user_id=9).orderBy("position")
     assert values_of(invitees, "user_id") == [3, 2, 1]
+
+
+def test_a_chain_thousands_deep(spark):
+    length = 5_000
+    chain = spark.range(length).selectExpr("id AS node", "nullif(id - 1, -1) AS parent")
+    assert roots(chain, length).where("root = 0 AND depth = node").count() == length
+    parts = connected_components(chain.toDF("a", "b")).groupBy("component").count()
+    assert values_of(parts, "count") == [length]

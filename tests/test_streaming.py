@@ -14,6 +14,7 @@ from tallyhouse.streaming import queries
 from tallyhouse.streaming.account_edits import edit_stream
 from tallyhouse.streaming.live_totals import TOTALS_STREAM, current_totals
 from tallyhouse.streaming.monitors import CASHOUT_ALERTS, CASHOUT_STREAM, WINDOW_STREAM, payment_windows
+from tallyhouse.streaming.runner import Stream
 from tallyhouse.streaming.table_sync import SYNC_STREAM
 from tallyhouse.streaming.withdrawal_history import HISTORY_STREAM, WITHDRAWAL_HISTORY
 from tests.support.account_model import Accounts
@@ -109,6 +110,17 @@ def test_a_timed_sync_adds_new_users_and_wallets_with_defaults_and_logs_them(spa
     assert values_of(synced.read(SYNC_LOG), "feed", "synced") == [("wallet", 2)]
 
 
+def test_a_batch_is_redone_if_another_job_publishes_first(spark, tmp_path):
+    def overtaken_once(tables, _):
+        if "other" not in tables.notes:
+            Tables.open(spark, tables.location).publish(notes={"other": True})
+        return tables.publish(notes={"own": True})
+
+    arrive(str(tmp_path / "inbox"), [record(1, "wallet", None)])
+    tables = Stream("test", overtaken_once).run_once(Tables.open(spark, str(tmp_path)), str(tmp_path / "inbox"))
+    assert tables.notes["other"] and tables.notes["own"]
+
+
 def test_the_refreshed_export_shows_the_sample_requests_applied_in_turn(spark, sample):
     accounts = Accounts(sample)
     for row in sorted(read_rows(sample, ACCOUNT_REQUESTS), key=lambda row: row["request_id"]):
