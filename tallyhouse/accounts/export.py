@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.accounts.view import account_view
-from tallyhouse.plans.parallelism import cores
+from tallyhouse.plans.parallelism import cores, spread
 from tallyhouse.schema import ACCOUNT_TABLES, ACCOUNT_VIEW, USERS
 from tallyhouse.sources.store import TableFolders, Tables
 from tallyhouse.sources.task_files import whole_file
@@ -40,7 +40,8 @@ def export_accounts(
         write_workbook(stream, ACCOUNT_VIEW.columns, [])
     accounts, order = tables.read(USERS).count(), (F.desc_nulls_first("create_time"), "user_id")
     tasks = max(ceil(accounts / rows_per_workbook), min(cores(tables.spark), 1 + accounts // _ROWS_WORTH_A_TASK))
-    ordered = account_view(tables).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    view = account_view(tables, users=spread(tables.read(USERS), "user_id"))
+    ordered = view.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return export.publish(
         overwrite={_INDEX: write_workbooks(ordered, folder, rows_per_workbook)},
         filled={_WORKBOOKS: TableFolders([folder])},

@@ -24,7 +24,7 @@ from tallyhouse.accounts.view import account_details, account_view
 from tallyhouse.defaults import AS_OF
 from tallyhouse.plans.parallelism import spread, union_all
 from tallyhouse.plans.staging import output_folder
-from tallyhouse.schema import ACCOUNT_REQUESTS, ACCOUNT_TABLES, ACCOUNT_VIEW, AGENTS
+from tallyhouse.schema import ACCOUNT_REQUESTS, ACCOUNT_TABLES, ACCOUNT_VIEW, AGENTS, USERS
 from tallyhouse.sources.store import Tables
 
 # The saved searches and filters that run when the caller brings none.
@@ -113,7 +113,7 @@ def create_users(spark: SparkSession, location: str, output: str | None = None)
         "request_id", "outcome", "account_id AS user_id"
     )
     refused = answers.where("outcome <> 'created'").select("request_id", "outcome")
-    outcomes = union_all([account_view(after, of=created), refused])
+    outcomes = union_all([account_view(after, users=after.read(USERS).join(created, "user_id")), refused])
     return outcomes.selectExpr("request_id", "outcome", *ACCOUNT_VIEW.columns)
 
 

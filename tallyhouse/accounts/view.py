@@ -9,16 +9,12 @@ from tallyhouse.schema import ACCOUNT_TABLES, SATELLITES, USERS, Table
 from tallyhouse.sources.store import Tables
 
 
-def account_view(
-    tables: Tables, satellites: Iterable[Table] = SATELLITES, of: DataFrame | None = None
-) -> DataFrame:
-    """Every user, with nulls (not defaults) where a satellite has no row.
+def account_view(tables: Tables, satellites: Iterable[Table] = SATELLITES, users: DataFrame | None = None) -> DataFrame:
+    """Every user, or the given `users` rows, with nulls (not defaults) where a satellite has no row.
 
-    With `of`, only the users that it names, and its columns too. All joins are on `user_id`, so
-    each table is shuffled once.
+    All joins are on `user_id`, so each table is shuffled once.
     """
-    users = tables.read(USERS) if of is None else tables.read(USERS).join(of, "user_id")
-    return _joined([users, *map(tables.read, satellites)])
+    return _joined([tables.read(USERS) if users is None else users, *map(tables.read, satellites)])
 
 
 def account_details(tables: Tables, wanted: DataFrame) -> DataFrame:

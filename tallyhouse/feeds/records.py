@@ -8,24 +8,9 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.feeds.fields import (
-    FIELD_NAMES,
-    NULL_WORDS,
-    REGULAR,
-    TIME_NAMES,
-    USER_FIELDS,
-    Profile,
-    known_names,
-)
+from tallyhouse.feeds.fields import FIELD_NAMES, NULL_WORDS, REGULAR, TIME_NAMES, USER_FIELDS, Profile, known_names
 from tallyhouse.functions.cleansing import is_filled, or_default, parse_field, stripped, without_fraction
-from tallyhouse.functions.json_values import (
-    FIELDS,
-    json_as,
-    json_kind,
-    json_text,
-    may_hide_its_kind,
-    with_json,
-)
+from tallyhouse.functions.json_values import FIELDS, json_as, json_kind, json_text, may_hide_its_kind, with_json
 from tallyhouse.functions.sql_text import let, literals
 from tallyhouse.plans.staging import computed_once
 from tallyhouse.schema import FEEDS, LEDGER
@@ -45,21 +30,26 @@ IS_VALID = f"({IS_PAYMENT} OR {IS_BALANCE})"
 _NUMBER_ZERO = "''"
 _BLANK_CELL = "' '"
 
+_KNOWN_NAMES = literals(known_names(*FEEDS))
+
+# The names to try for one column: a tuple of them for each feed.
+_Search = tuple[tuple[str, ...], ...]
+
 
 def json_fields(record_as: Callable[[str], str]) -> str:
     """SQL for the `fields` of a JSON record, which `record_as` reads as any SQL type."""
-    json = f"{record_as(FIELDS)}[name]"
-    by_kind = f"""CASE {json_kind(json)}
-        WHEN 'number' THEN coalesce(nullif({json_text(json)}, '0'), {_NUMBER_ZERO})
+    by_kind = f"""CASE {json_kind("json")}
+        WHEN 'number' THEN IF(text IN ('0', '0.0', '-0.0'), {_NUMBER_ZERO}, {json_text("json")})
         WHEN 'text' THEN text
     END"""
+    kind_matters = f"(text = '0' OR {may_hide_its_kind('text')}) AND name IN {_KNOWN_NAMES}"
     return f"""transform_values({record_as("map<string,string>")}, (name, text) ->
-        IF(text = '0' OR {may_hide_its_kind("text")}, {by_kind}, nullif(text, '')))"""
+        IF({kind_matters}, {let("json", f"{record_as(FIELDS)}[name]", by_kind)}, nullif(text, '')))"""
 
 
 def sheet_fields() -> str:
     """SQL for the `fields` of a row of `sheet_rows`. Of a repeated header the first counts."""
-    names = f"array_intersect(header, array{literals(known_names(*FEEDS))})"
+    names = f"array_intersect(header, array{_KNOWN_NAMES})"
     places = f"transform({names}, name -> CAST(array_position(header, name) AS int) - 1)"
     cell, kind = "get(cells, place)", cell_kind("place")
     text = f"""CASE
@@ -78,10 +68,7 @@ def normalized(records: DataFrame, profile: Profile = REGULAR, columns: Iterable
     fields, if the profile reads them, come in the columns `account_<name>`.
     """
     kept = [name for name in records.columns if name != "fields"]
-    searches = {c: tuple(profile.field_names[feed].get(c, ()) for feed in FEEDS) for c in STAGING_COLUMNS}
-    for column, names in profile.field_names.get(USER_FIELDS, {}).items():
-        searches[f"account_{column}"] = (names,) * len(FEEDS)
-    searches = {column: searches[column] for column in columns or searches}
+    searches = _searches(profile, columns)
 
     # Columns that are found under the same names share one search, and so one parse.
     distinct = list(dict.fromkeys(searches.values()))
@@ -103,7 +90,15 @@ def normalized_json(records: DataFrame, *columns: str) -> DataFrame:
     return normalized(fields, REGULAR, columns)
 
 
-def _first_values(searches: list[tuple[tuple[str, ...], ...]], keeps_zero: bool) -> str:
+def _searches(profile: Profile, columns: Iterable[str]) -> dict[str, _Search]:
+    names = profile.field_names
+    searches = {column: tuple(names[feed].get(column, ()) for feed in FEEDS) for column in STAGING_COLUMNS}
+    for column, in_any_feed in names.get(USER_FIELDS, {}).items():
+        searches[f"account_{column}"] = (in_any_feed,) * len(FEEDS)
+    return {column: searches[column] for column in columns or searches}
+
+
+def _first_values(searches: list[_Search], keeps_zero: bool) -> str:
     """SQL for an array with the stripped result of each search, which has its names per feed.
 
     As a loop over data this stays small. Spelled out name by name it would make a generated

@@ -102,8 +102,11 @@ def publish_sync(tables: Tables, job: str, batch: Batch, rules: Iterable[Upsert]
     """Apply the batch by each rule, and log `counts` (feed, source, synced, error) in the same step."""
     whole, by_day = {}, {}
     for rule in rules:
-        changes, days = (by_day, batch.days) if rule.table.name == LEDGER.name else (whole, None)
-        changes[rule.table] = rule.apply(tables.read(rule.table, days), batch.rows_for(rule.table))
+        table, records = rule.table, batch.rows_for(rule.table)
+        if table.name == LEDGER.name:
+            by_day[table] = rule.apply(tables.read(table, batch.days), records)
+        else:
+            whole[table] = rule.apply_counted(tables.read(table), records, batch.size)
     log = counts.selectExpr(
         f"CAST({tables.version + 1} AS bigint) AS version",
         f"{literal(job)} AS job",

@@ -37,12 +37,13 @@ class Batch:
 
     rows: DataFrame
     days: list[date]
+    size: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Batch:
         days = f"collect_set(IF({IS_PAYMENT}, {day_of('create_time')}, NULL))"
-        rows, seen = staged_with(rows, days=days)
-        return cls(rows, seen["days"])
+        rows, seen = staged_with(rows, days=days, size="count(*)")
+        return cls(rows, **seen)
 
     @property
     def payments(self) -> DataFrame:

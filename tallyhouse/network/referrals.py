@@ -40,7 +40,7 @@ def invitation_roots(agents: DataFrame) -> DataFrame:
     graph = _Invitations.of(agents)
     return (
         roots(graph.forest, graph.accounts)
-        .join(graph.few_loops.withColumnRenamed("node", "root"), "root", "left")
+        .join(graph.loops.withColumnRenamed("node", "root"), "root", "left")
         .selectExpr(
             "node AS user_id",
             "CASE WHEN loop IS NULL THEN 'rooted' WHEN depth = 0 THEN 'in_loop' ELSE 'below_loop' END AS state",
@@ -71,7 +71,7 @@ def downlines(agents: DataFrame, financials: DataFrame) -> DataFrame:
     )
     direct = inviters.selectExpr("node", "loop", "place", "own_deposits", "size AS direct")
     trees = staged(subtree_totals(inviters, counted["inviters"]).join(direct, "node"))
-    around_loops = _around_loops(trees.where("loop IS NOT NULL"), graph.loop_members)
+    around_loops = _around_loops(trees.where("loop IS NOT NULL"), graph.accounts_in_loops)
     return (
         union_all([trees.where("loop IS NULL"), around_loops])
         .where("size > 0")
@@ -117,9 +117,9 @@ class _Invitations:
     """The invitation graph as a `forest` in which the members of loops are roots."""
 
     forest: DataFrame
-    few_loops: DataFrame
+    loops: DataFrame
     accounts: int
-    loop_members: int
+    accounts_in_loops: int
 
     @classmethod
     def of(cls, agents: DataFrame, figures: DataFrame | None = None) -> Self:

@@ -31,9 +31,14 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores(rows.sparkSession), key) if has_few_splits(rows) else rows
 
 
+def are_few(counted_rows: int) -> bool:
+    """Whether this many narrow rows may be broadcast."""
+    return counted_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, counted_rows: int) -> DataFrame:
     """Broadcast a narrow join side whose counted size allows it; leave a larger one to shuffle."""
-    return rows.hint("broadcast") if counted_rows <= BROADCAST_ROWS else rows
+    return rows.hint("broadcast") if are_few(counted_rows) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:

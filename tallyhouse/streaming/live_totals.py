@@ -40,7 +40,7 @@ _BALANCES = Upsert(
 ).in_any_order()
 _NEW_USERS = Table("live_new_users", ("user_id",), (USER_ID,), optional=True)
 
-# The version of the stored tables that the totals started from.
+# The version of the stored tables that the totals started from. Its folders must be kept.
 _BASE_VERSION = "live_totals_base_version"
 
 

@@ -1,7 +1,8 @@
 """The stream that keeps the users, ledger and wallets current from feed records.
 
 Rows remember the `seq` that each value came from, so neither the order of delivery nor repeats
-nor the cut into batches affect the result.
+nor the cut into batches affect the result. Another job that rewrites rows drops their marks, and
+they then count as older than any record.
 """
 
 from pyspark.sql import DataFrame

@@ -4,8 +4,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tallyhouse.cli import main
+from tallyhouse.sources.store import Tables
 from tests.support.inputs import landed, record, request
-from tests.support.tables import write_tables
+from tests.support.tables import values_of, write_tables
 from tests.support.workbooks import sheet_values, workbook
 
 
@@ -50,6 +51,20 @@ def test_landing_and_scanning_a_day(spark, tmp_path, capsys):
     assert "first" in shown and "second" not in shown
 
 
+def test_reading_folders_of_workbooks_and_of_json(spark, tmp_path):
+    # The two damaged files are made up for the test.
+    files = {"a.xlsx": workbook(["id"], [7]), "b.xlsx": b"PK", "c.json": b'{"rows": [{"id": 8}]}', "d.json": b"[{"}
+    for name, content in files.items():
+        put(tmp_path / "files" / name, content)
+    assert run("read-workbooks", tmp_path / "files", tmp_path / "cells") == 0
+    assert run("read-json", tmp_path / "files", "--save", tmp_path / "fields") == 0
+
+    published = Tables.open(spark, str(tmp_path / "cells"))
+    assert values_of(published.result("cells"), "header", "number_value") == [("id", 7)]
+    assert [Path(file).name for file in values_of(published.result("unreadable_files"), "file_id")] == ["b.xlsx"]
+    assert pq.read_table(tmp_path / "fields")["number_value"].to_pylist() == [8]
+
+
 def test_a_sync_in_which_every_feed_fails_exits_with_1(spark, tmp_path):
     site = write_tables(tmp_path / "site", landed_files=[landed(1, "wallet", None, status_code=500)])
     assert run("sync-replacing", site, f"{site}/landed_files.parquet", tmp_path / "delivered") == 1

@@ -5,8 +5,12 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse.payments import queries
+from tallyhouse.payments.delivery import deliver_ledgers
+from tallyhouse.schema import LEDGER
+from tallyhouse.sources.chunks import FolderReceiver
 from tallyhouse.sources.store import Tables
 from tests.support.inputs import entry
 from tests.support.tables import (
@@ -84,6 +88,22 @@ def test_delivering_twice_leaves_each_accepted_chunk_once(spark, sample, tmp_pat
     assert sum(row["accepted_rows"] for row in report) == sum(row["row_count"] for row in accepted.values())
 
 
+def test_tasks_that_fail_half_way_lose_and_double_no_chunk(spark, odd_site, tmp_path):
+    folder = FolderReceiver(str(tmp_path))
+
+    def fails_at_first(name, payload):
+        folder(name, payload)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost on purpose")
+        return True
+
+    ledger = Tables.open(spark, odd_site).read(LEDGER)
+    receipts = rows_of(deliver_ledgers(ledger, fails_at_first, chunk_rows=25))
+    chunks = [json.loads(file.read_text()) for file in tmp_path.glob("*/*")]
+    assert len(chunks) == len(receipts)
+    assert sum(map(len, chunks)) == sum(receipt["accepted_rows"] for receipt in receipts) == ledger.count()
+
+
 def test_payer_estimates_are_within_5_percent(spark, large_sample):
     exact = sql_rows(
         large_sample,
