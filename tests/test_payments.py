@@ -104,41 +104,45 @@ def test_tasks_that_fail_half_way_lose_and_double_no_chunk(spark, odd_site, tmp_
     assert sum(map(len, chunks)) == sum(receipt["accepted_rows"] for receipt in receipts) == ledger.count()
 
 
-def test_payer_estimates_are_within_5_percent(spark, large_sample):
+@pytest.fixture(params=["large_sample", "odd_site"])
+def site(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_payer_estimates_are_within_5_percent(spark, site):
     exact = sql_rows(
-        large_sample,
+        site,
         """WITH paid AS (SELECT create_time::DATE AS day, user_id, count(*) AS n FROM ledger_entries GROUP BY ALL)
         SELECT day + age::INTEGER AS date, sum(n) FILTER (age = 0) AS entries,
             count(DISTINCT user_id) FILTER (age < 1) AS payers_1d,
             count(DISTINCT user_id) FILTER (age < 7) AS payers_7d, count(DISTINCT user_id) AS payers_30d
         FROM (SELECT *, unnest(range(30)) AS age FROM paid) GROUP BY date HAVING entries > 0 ORDER BY date""",
     )
-    estimates = rows_of(queries.approx_active_payers(spark, large_sample).orderBy("date"))
+    estimates = rows_of(queries.approx_active_payers(spark, site).orderBy("date"))
     for found, true in zip(estimates, exact, strict=True):
         assert (found.pop("date"), found["entries"]) == (true.pop("date"), true["entries"])
         assert found == pytest.approx(true, rel=0.05, abs=2)
 
 
-def test_percentiles_are_amounts_of_nearly_the_right_rank(spark, large_sample, odd_site):
-    for folder in (large_sample, odd_site):
-        routes = """SELECT feed, channel, list(amount ORDER BY amount) AS a
-            FROM ledger_entries WHERE status = '2' GROUP BY ALL"""
-        exact = {(row["feed"], row["channel"]): row["a"] for row in sql_rows(folder, routes)}
-        for row in rows_of(queries.approx_amount_percentiles(spark, folder)):
-            amounts = exact.pop((row["feed"], row["channel"]))
-            assert row["entries"] == len(amounts)
-            for percent in (50, 90, 99):
-                first, last = bisect_left(amounts, row[f"p{percent}"]) + 1, bisect_right(amounts, row[f"p{percent}"])
-                slack = 0.005 * len(amounts) + 1
-                assert first <= last and first - slack <= percent / 100 * len(amounts) <= last + slack
-        assert not exact
+def test_percentiles_are_amounts_of_nearly_the_right_rank(spark, site):
+    routes = """SELECT feed, channel, list(amount ORDER BY amount) AS a
+        FROM ledger_entries WHERE status = '2' GROUP BY ALL"""
+    exact = {(row["feed"], row["channel"]): row["a"] for row in sql_rows(site, routes)}
+    for row in rows_of(queries.approx_amount_percentiles(spark, site)):
+        amounts = exact.pop((row["feed"], row["channel"]))
+        assert row["entries"] == len(amounts)
+        for percent in (50, 90, 99):
+            first, last = bisect_left(amounts, row[f"p{percent}"]) + 1, bisect_right(amounts, row[f"p{percent}"])
+            slack = 0.005 * len(amounts) + 1
+            assert first <= last and first - slack <= percent / 100 * len(amounts) <= last + slack
+    assert not exact
 
 
-def test_busy_accounts_are_all_found_and_counted_closely(spark, large_sample):
+def test_busy_accounts_are_all_found_and_counted_closely(spark, site):
     counts = """SELECT feed, date_trunc('month', create_time)::DATE AS month, user_id, count(*) AS n,
         sum(n) OVER (PARTITION BY feed, month) AS total FROM ledger_entries GROUP BY feed, month, user_id"""
-    found = {tuple(row.values())[:3]: row for row in rows_of(queries.approx_busiest_accounts(spark, large_sample))}
-    for true in sql_rows(large_sample, counts):
+    found = {tuple(row.values())[:3]: row for row in rows_of(queries.approx_busiest_accounts(spark, site))}
+    for true in sql_rows(site, counts):
         if row := found.pop(tuple(true.values())[:3], None):
             assert row["month_entries"] == true["total"] and true["n"] >= 0.005 * true["total"]
             assert abs(row["estimated_entries"] - true["n"]) <= 0.005 * true["total"]

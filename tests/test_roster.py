@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -10,49 +11,71 @@ from tallyhouse.schema import ACCOUNT_TABLES, ACCOUNT_VIEW, LANDED_FILES, MONEY,
 from tallyhouse.sources.store import Tables
 from tests.support import values
 from tests.support.account_model import ROSTER_POSITIONS, Accounts, roster_account
+from tests.support.inputs import landed
 from tests.support.tables import assert_same_rows, read_rows, values_of, write_tables
 from tests.support.workbooks import sheet_values, workbook
 
 
+def sheet_row(**cells) -> list:
+    by_position = {ROSTER_POSITIONS[name]: value for name, value in cells.items()}
+    return [by_position.get(position) for position in range(max(by_position) + 1)]
+
+
 @pytest.fixture(scope="module")
-def roster(sample) -> dict[int, dict]:
-    """The sample's roster as accounts by row number, those without an id included."""
-    rows = sorted(read_rows(sample, ROSTER_ROWS), key=lambda row: row["row_no"])
+def odd_site(tmp_path_factory) -> str:
+    """Short and long rows, repeated and unusable ids, and any kind of cell in any column."""
+    draw = random.Random(9)
+    ids = ["1", " 2.9", "0", "3", "9007199254740993", "-4", "1e30", "", "User Id"]
+    cells = [None, " ", "N/A", " N/A", "NaT", "2.5", "-1e3", "99999", "é" * 600, "02/29/2024", "2024-03-10T02:30:00.5Z"]
+    rows = [[draw.choice(ids), *draw.choices(cells, k=draw.choice([0, 20, 55, 60]))] for _ in range(30)] + [[]]
+    return write_tables(
+        tmp_path_factory.mktemp("odd"),
+        roster_rows=[{"row_no": 7 * n, "cells": row} for n, row in enumerate([*rows, ["5"]])],
+        landed_files=[landed(2, "roster", workbook(*rows[:9])), landed(1, "roster", workbook(*rows), status_code=500)],
+        users=[{"user_id": 1}, {"user_id": 2, "username": "2.5", "user_status": 3}],
+        user_financials=[{"user_id": 2, "balance": "2.50"}],
+    )
+
+
+@pytest.fixture(params=["sample", "odd_site"])
+def site(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def roster(site) -> dict[int, dict]:
+    """The site's roster as accounts by row number, those without an id included."""
+    rows = sorted(read_rows(site, ROSTER_ROWS), key=lambda row: row["row_no"])
     return {row["row_no"]: roster_account(dict(enumerate(row["cells"]))) for row in rows}
 
 
-def test_split_types_every_row_and_writes_six_outputs(spark, sample, roster, tmp_path):
+def test_split_types_every_row_and_writes_six_outputs(spark, site, roster, tmp_path):
     expected = [account | {"row_no": n} for n, account in roster.items() if account["user_id"] is not None]
-    assert_same_rows(queries.split_roster(spark, sample, str(tmp_path)), expected)
+    assert_same_rows(queries.split_roster(spark, site, str(tmp_path)), expected)
     for table in ACCOUNT_TABLES:
         written = Tables.open(spark, str(tmp_path)).result(f"roster_{table.name}")
         assert_same_rows(written, [{name: row[name] for name in ("row_no", *table.columns)} for row in expected])
 
 
-def test_import_matches_loading_one_row_at_a_time(spark, sample):
-    accounts = Accounts(sample)
-    for file in sorted(read_rows(sample, LANDED_FILES), key=lambda file: file["file_id"]):
+def test_import_matches_loading_one_row_at_a_time(spark, site):
+    accounts = Accounts(site)
+    for file in sorted(read_rows(site, LANDED_FILES), key=lambda file: file["file_id"]):
         for cells in (sheet_values(file["content"]) or [])[1:] if file["feed"] == "roster" else []:
             accounts.load(roster_account(cells))
-    assert_same_rows(queries.roster_import(spark, sample), list(accounts.view().values()))
+    assert_same_rows(queries.roster_import(spark, site), list(accounts.view().values()))
 
 
-def test_a_resumed_load_ends_like_one_full_load(spark, sample, roster, tmp_path):
-    accounts, middle = Accounts(sample), 1 + max(roster) // 2
+def test_a_resumed_load_ends_like_one_full_load(spark, site, roster, tmp_path):
+    accounts, middle = Accounts(site), 1 + max(roster) // 2
     expected = [
         {"target": target, "user_id": account["user_id"], "row_no": n, "run": 1 if n < middle else 2}
         for n, account in roster.items()
         for target in accounts.load(account)
     ]
-    assert_same_rows(queries.roster_import_resume(spark, sample, str(tmp_path)), expected)
+    assert_same_rows(queries.roster_import_resume(spark, site, str(tmp_path)), expected)
     assert_same_rows(account_view(Tables.open(spark, str(tmp_path))), list(accounts.view().values()))
 
 
-def sheet_row(**cells) -> list:
-    by_position = {ROSTER_POSITIONS[name]: value for name, value in cells.items()}
-    return [by_position.get(position) for position in range(max(by_position) + 1)]
-
-
 def test_a_folder_is_loaded_in_name_order_and_loading_it_again_adds_nothing(spark, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30, 0, 250000)
     first = workbook(
@@ -87,8 +110,8 @@ def cell_class(cell, field) -> str:
     return "unreadable_cells" if values.typed(cell, field) is None else "good_cells"
 
 
-def test_cell_quality_matches_classing_one_cell_at_a_time(spark, sample, tmp_path):
-    for folder in (sample, write_tables(tmp_path)):
+def test_cell_quality_matches_classing_one_cell_at_a_time(spark, site, tmp_path):
+    for folder in (site, write_tables(tmp_path)):
         rows = [dict(enumerate(row["cells"])) for row in read_rows(folder, ROSTER_ROWS)]
         expected = [
             {"position": position, "field": name}
@@ -105,15 +128,15 @@ def shown(value, field) -> str | None:
     return None if value is None else f"{value:.2f}" if field.type == MONEY else str(value)
 
 
-def test_drift_matches_comparing_one_field_at_a_time(spark, sample, roster):
+def test_drift_matches_comparing_one_field_at_a_time(spark, site, roster):
     first_rows = {account["user_id"]: account for account in reversed(roster.values())}
     expected = [
         {"user_id": user_id, "field": field.name}
         | {"stored_value": shown(stored[field.name], field)}
         | {"roster_value": shown(first_rows[user_id][field.name], field)}
-        for table, rows in Accounts(sample).tables.items()
+        for table, rows in Accounts(site).tables.items()
         for user_id, stored in rows.items()
         for field in table.fields
         if user_id in first_rows and stored[field.name] != first_rows[user_id][field.name]
     ]
-    assert_same_rows(queries.roster_drift(spark, sample), expected)
+    assert_same_rows(queries.roster_drift(spark, site), expected)
