@@ -96,16 +96,21 @@ def previous(value: str) -> RunningMeasure:
 
 
 def running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: RunningMeasure
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    slice_rows: int | None = None,
+    **measures: RunningMeasure,
 ) -> DataFrame:
     """Add each measure, taken along `order` within each `group`, as a column of its name.
 
     `group` names columns, in which null is a value like any other; with none, all rows are one
     group. `order` holds SQL expressions that sort ascending, nulls first, and together tell the
     rows of a group apart. The rows are shuffled once but scanned three times, twice for a few
-    columns only, so stage an input that is costly to compute.
+    columns only, so stage an input that is costly to compute. Wide rows spread more evenly with
+    a `slice_rows` below the default of `SLICE_ROWS`.
     """
-    sliced = _with_slice(rows, group, order)
+    sliced = _with_slice(rows, group, order, slice_rows or SLICE_ROWS)
     slice_key = [*group, "_slice"]
 
     earlier = _BEFORE.format(window=_window(group, ["_slice"]))
@@ -153,7 +158,20 @@ def running_counted(
     )
 
 
-def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_cuts_passed(rows: DataFrame, name: str, value: str, cuts: str, most_cuts: int) -> DataFrame:
+    """Add as `name` how many elements of the sorted array `cuts` are at or before `value`.
+
+    It is a binary search, unrolled for up to `most_cuts` elements so that Spark compiles it.
+    """
+    steps, found = [], "0"
+    for bit in reversed(range(most_cuts.bit_length())):
+        probe = f"{found} + {1 << bit}"
+        steps.append(f"IF(try_element_at({cuts}, {probe}) <= {value}, {probe}, {found}) AS _at_{bit}")
+        found = f"_at_{bit}"
+    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{found} AS {name}")
+
+
+def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
     """Add `_slice`, which never falls along a group's order, and `_is_cut` for split groups.
 
     Rows become cuts by their hash, so a group is cut in proportion to its size and a task that is
@@ -166,7 +184,7 @@ def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     draw = f"xxhash64({', '.join([*group, *order])})"
     cuts = (
         placed.selectExpr(
-            f"pmod({draw}, {tickets * SLICE_ROWS}L) AS _ticket",
+            f"pmod({draw}, {tickets * slice_rows}L) AS _ticket",
             f"struct({', '.join([draw, *group])}, _place) AS _cut",
         )
         .where(f"_ticket < {tickets}")
@@ -177,15 +195,8 @@ def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
     )
     sliced = _join_few(placed, cuts, group) if group else placed.withColumn("_cuts", cuts.scalar())
-
-    # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
-    steps, found = [], "0"
-    for bit in reversed(range(tickets.bit_length())):
-        probe = f"{found} + {1 << bit}"
-        steps.append(f"IF(try_element_at(_cuts, {probe}) <= _place, {probe}, {found}) AS _at_{bit}")
-        found = f"_at_{bit}"
-    return sliced.selectExpr("*", *steps).selectExpr(
-        *placed.columns, f"{found} AS _slice", "_cuts IS NOT NULL AS _is_cut"
+    return with_cuts_passed(sliced, "_slice", "_place", "_cuts", tickets).selectExpr(
+        *placed.columns, "_slice", "_cuts IS NOT NULL AS _is_cut"
     )
 
 
