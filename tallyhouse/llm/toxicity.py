@@ -3,7 +3,8 @@
 After Rendle, "Factorization machines" (ICDM 2010). Besides its own weight, each term has a short
 vector, and every pair of terms in a text adds the dot product of their vectors to its score. So the
 model can learn that a word is harmless alone and an insult next to the mention of a group, which no
-sum of weights can express. A term is the hash of a word or of its stem, and is present or absent.
+sum of weights can express. A term is the hash of a word or of one of its stems, so that the forms
+of a word share what is learned. Its value grows with its first few occurrences in the text.
 """
 
 from collections.abc import Iterator
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import mixed, owners
 from tallyhouse.llm.tables import bounded_sample, written_with
-from tallyhouse.llm.words import Words, slices, small_batches, whole_text
+from tallyhouse.llm.words import Words, slices, small_batches, utf8, whole_text
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
+# The value of a term by its occurrences. More than these add nothing.
+_VALUES = np.sqrt(np.arange(5))
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _STEPS, _EXAMPLES_PER_STEP, _LEARNING_RATE = 1200, 256, 0.1
-# Penalties on the absolute weights and the squared factors, in units of one example's log loss.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.1, 1.0
+# Penalties on the weights, absolute and squared, and on the squared factors, in units of one example's loss.
+_LASSO, _RIDGE, _FACTOR_PENALTY = 0.1, 0.3, 5.0
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,13 @@ class ToxicityModel:
     factors: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        present = _presence(*_terms(Words.alphanumeric(texts)), len(texts), self.terms)
-        return _logistic(self.log_odds(present.astype(np.float64))).round(12)
+        occurrences = _occurrences(*_terms(Words.alphanumeric(texts)), len(texts), self.terms)
+        return _logistic(self.log_odds(_VALUES[occurrences])).round(12)
 
-    def log_odds(self, present: np.ndarray) -> np.ndarray:
+    def log_odds(self, values: np.ndarray) -> np.ndarray:
         """All pairs in linear time: the square of a sum, less the sum of the squares."""
-        pairs = ((present @ self.factors) ** 2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)
-        return self.bias + present @ self.weights + pairs / 2
+        pairs = ((values @ self.factors) ** 2).sum(axis=1) - values**2 @ (self.factors**2).sum(axis=1)
+        return self.bias + values @ self.weights + pairs / 2
 
 
 def learn_toxicity(
@@ -54,13 +57,13 @@ def learn_toxicity(
     label_column: str = "toxic",
     rank: int = 8,
     max_examples: int = 50_000,
-    max_terms: int = 4096,
+    max_terms: int = 2048,
 ) -> ToxicityModel:
     """Fit a model with `rank` factors per term to the documents that `labels` marks 0 or 1.
 
     It learns from at most `max_examples` labelled documents, chosen by the hash of their id. Spark
     counts all their terms and keeps the `max_terms` most clearly associated with the label, so the
-    fit itself holds no more than `max_examples * max_terms` bits. Copies and most near copies count
+    fit itself holds no more than `max_examples * max_terms` bytes. Copies and most near copies count
     once; otherwise every rare word of a much-copied toxic text would look toxic.
 
     Null labels and ids are ignored, and an id with both labels is toxic. If the examples are all of
@@ -87,10 +90,10 @@ def learn_toxicity(
         return ToxicityModel(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, rank)))
 
     terms = _telling_terms(examples, seen["toxic"], seen["all"], max_terms)
-    table = examples.mapInArrow(lambda batches: _as_bits(batches, terms), "family bigint, toxic boolean, bits binary")
+    table = examples.mapInArrow(lambda batches: _as_rows(batches, terms), "family bigint, toxic boolean, row binary")
     table = table.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(table), (len(terms) + 7) // 8)
-    return _fitted(terms, bits, table["toxic"].to_numpy(), rank)
+    rows = np.frombuffer(utf8(table["row"].combine_chunks())[0], np.uint8).reshape(len(table), len(terms))
+    return _fitted(terms, rows, table["toxic"].to_numpy(), rank)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -112,21 +115,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For every word and every stem, the number of its text and its 32-bit hash."""
-    hashes = np.concatenate([words.hashes(), mixed(words.stems(_STEM_BYTES).hashes())])
-    return np.tile(owners(words.bounds), 2), hashes.astype(np.int32)
+    stems = [words.stems(size) for size in _STEM_BYTES]
+    hashes = np.concatenate([words.hashes(), *(mixed(stem.hashes()) for stem in stems)])
+    return np.concatenate([owners(kind.bounds) for kind in (words, *stems)]), hashes.astype(np.int32)
 
 
-def _presence(text: np.ndarray, term: np.ndarray, texts: int, known: np.ndarray) -> np.ndarray:
-    """A row per text that says which of the known terms it has."""
+def _occurrences(text: np.ndarray, term: np.ndarray, texts: int, known: np.ndarray) -> np.ndarray:
+    """A row per text that says how often it has each known term, as far as that matters."""
     column = pc.index_in(pa.array(term), pa.array(known)).fill_null(-1).to_numpy()
     found = np.flatnonzero(column >= 0)
-    present = np.zeros((texts, len(known)), bool)
-    present[text[found], column[found]] = True
-    return present
+    cells, counts = np.unique(text[found] * len(known) + column[found], return_counts=True)
+    occurrences = np.zeros((texts, len(known)), np.uint8)
+    occurrences.flat[cells] = counts.clip(max=len(_VALUES) - 1)
+    return occurrences
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct terms, and as its `family` the least hash of its shingles, which copies share."""
+    """Each text's terms, and as its `family` the least hash of its shingles, which copies share."""
     for batch in small_batches(batches):
         words = Words.alphanumeric(batch["text"])
         shingles, bounds = words.shingle_hashes(5)
@@ -134,7 +139,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(family, owners(bounds), shingles.view(np.int64))
         text, term = _terms(words)
         pairs = np.sort(text << 32 | term.view(np.uint32))
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        most = len(_VALUES) - 1
+        pairs = np.append(pairs[:most], pairs[most:][pairs[most:] != pairs[:-most]])
         bounds = np.searchsorted(pairs >> 32, np.arange(len(batch) + 1))
         terms = pa.ListArray.from_arrays(bounds, pairs.astype(np.int32))
         yield pa.record_batch({"family": family, "toxic": batch["toxic"], "terms": terms})
@@ -149,7 +155,7 @@ def _telling_terms(examples: DataFrame, toxic: int, total: int, at_most: int) ->
 
     apart = f"{log_likelihood('hits', 'holders')} + {log_likelihood(f'{toxic} - hits', f'{total} - holders')}"
     chosen = (
-        examples.selectExpr("explode(terms) AS term", "toxic")
+        examples.selectExpr("explode(array_distinct(terms)) AS term", "toxic")
         .groupBy("term")
         .agg(F.expr("count_if(toxic) AS hits"), F.expr("count(*) AS holders"))
         .selectExpr("term", f"2 * ({apart} - ({log_likelihood(str(toxic), str(total))})) AS evidence")
@@ -160,14 +166,14 @@ def _telling_terms(examples: DataFrame, toxic: int, total: int, at_most: int) ->
     return chosen.toArrow()["term"].to_numpy()
 
 
-def _as_bits(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _as_rows(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text, term = pc.list_parent_indices(batch["terms"]).to_numpy(), batch["terms"].flatten().to_numpy()
-        bits = pa.array(map(bytes, np.packbits(_presence(text, term, len(batch), known), axis=1)), pa.binary())
-        yield batch.drop_columns("terms").append_column("bits", bits)
+        rows = pa.array(map(bytes, _occurrences(text, term, len(batch), known)), pa.binary())
+        yield batch.drop_columns("terms").append_column("row", rows)
 
 
-def _fitted(terms: np.ndarray, bits: np.ndarray, toxic: np.ndarray, rank: int) -> ToxicityModel:
+def _fitted(terms: np.ndarray, occurrences: np.ndarray, toxic: np.ndarray, rank: int) -> ToxicityModel:
     """Minimise the penalised log loss with Adam, at a rate that falls to zero."""
     random, count = np.random.default_rng(0), len(terms)
     prior = np.log(toxic.mean() / (1 - toxic.mean()))
@@ -180,8 +186,7 @@ def _fitted(terms: np.ndarray, bits: np.ndarray, toxic: np.ndarray, rank: int) -
 
     for step in range(1, _STEPS + 1):
         chosen = random.choice(len(toxic), min(len(toxic), _EXAMPLES_PER_STEP), replace=False)
-        present = np.unpackbits(bits[chosen], axis=1, count=count).astype(np.float64)
-        gradient = _gradient(model(), present, toxic[chosen], len(toxic))
+        gradient = _gradient(model(), _VALUES[occurrences[chosen]], toxic[chosen], len(toxic))
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
@@ -189,12 +194,11 @@ def _fitted(terms: np.ndarray, bits: np.ndarray, toxic: np.ndarray, rank: int) -
     return model()
 
 
-def _gradient(model: ToxicityModel, present: np.ndarray, toxic: np.ndarray, examples: int) -> np.ndarray:
-    error = (_logistic(model.log_odds(present)) - toxic) / len(toxic)
-    by_term = error @ present
-    weights = by_term + _WEIGHT_PENALTY / examples * np.sign(model.weights)
-    factors = present.T @ (error[:, None] * (present @ model.factors))
-    factors += (_FACTOR_PENALTY / examples - by_term[:, None]) * model.factors
+def _gradient(model: ToxicityModel, values: np.ndarray, toxic: np.ndarray, examples: int) -> np.ndarray:
+    error = (_logistic(model.log_odds(values)) - toxic) / len(toxic)
+    weights = error @ values + (_LASSO * np.sign(model.weights) + _RIDGE * model.weights) / examples
+    factors = values.T @ (error[:, None] * (values @ model.factors))
+    factors += (_FACTOR_PENALTY / examples - error @ values**2)[:, None] * model.factors
     return np.concatenate([[error.sum()], weights, factors.ravel()])
 
 

@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -87,8 +87,9 @@ class Words:
         return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
 
     def stems(self, size: int) -> "Words":
-        """The first `size` bytes of each word."""
-        return replace(self, ends=np.minimum(self.ends, self.starts + size))
+        """The first `size` bytes of each word that has as many."""
+        long = np.flatnonzero(self.ends - self.starts >= size)
+        return Words(self.data, self.starts[long], self.starts[long] + size, np.searchsorted(long, self.bounds))
 
     def passage(self, first: int, end: int) -> list[bytes]:
         """The words from number `first` up to `end`."""
