@@ -21,6 +21,7 @@ from tallyhouse.llm.tables import bounded_sample
 from tallyhouse.llm.words import whole_text
 
 _LANDMARKS = FURNITURE_TAGS | CONTENT_TAGS
+_ROOT_TAGS = {"html", "body"}
 # Phrases of the small print that surrounds articles.
 _SMALL_PRINT = re.compile(r"©|all rights|copyright|cookies|privacy|subscribe|sign (in|up)|log ?in|sponsored|advertis")
 _SHORT_CHARS = 200
@@ -94,25 +95,34 @@ def _surest_region(blocks: list[Block]) -> Region:
 
 
 def _features(blocks: list[Block], sees_landmarks: bool = True) -> Features:
+    """Each block's features, with weights of their own for each kind of region.
+
+    A long paragraph is likely to be the article on an unmarked page, but not among the comments.
+    """
     if not blocks:
         return []
     surest = _surest_region(blocks)
-    wordiest = max((block.element.parent or block.element for block in blocks), key=lambda element: element.text_chars)
+    regions = [_region_kind(block.element.region, surest) if sees_landmarks else "unmarked" for block in blocks]
+    eligible = [block for block, region in zip(blocks, regions) if region != "furniture"] or blocks
+    wordiest = max((block.element.parent or block.element for block in eligible), key=lambda parent: parent.text_chars)
     return [
-        _markup_features(block.element, surest, sees_landmarks) + _text_features(block, wordiest) for block in blocks
+        [region + name for name in _tag_features(block.element, sees_landmarks) + _text_features(block, wordiest)]
+        for block, region in zip(blocks, regions)
     ]
 
 
-def _markup_features(element: Element, surest: Region, sees_landmarks: bool) -> list[str]:
-    if not sees_landmarks or element.region == surest == Region.UNMARKED:
-        region = "unmarked"
-    elif element.region < Region.UNMARKED:
-        region = "furniture"
-    else:
-        region = "content" if element.region == surest else "beside content"
+def _region_kind(region: Region, surest: Region) -> str:
+    if region < Region.UNMARKED:
+        return "furniture"
+    if region == surest:
+        return "unmarked" if region == Region.UNMARKED else "content"
+    return "beside content"
+
+
+def _tag_features(element: Element, sees_landmarks: bool) -> list[str]:
     tags = element.ancestor_tags if sees_landmarks else element.ancestor_tags - _LANDMARKS
     own = element.tag if element.tag in tags else "div"
-    return ["bias", f"region {region}", f"tag {own}", *(f"inside {tag}" for tag in sorted(tags))]
+    return [": any", f": tag {own}", *(f": inside {tag}" for tag in sorted(tags - _ROOT_TAGS))]
 
 
 def _text_features(block: Block, wordiest: Element) -> list[str]:
@@ -121,11 +131,11 @@ def _text_features(block: Block, wordiest: Element) -> list[str]:
     while element is not None and element is not wordiest and levels < 4:
         element, levels = element.parent, levels + 1
     features = [
-        f"words {min(text.count(' '), 127).bit_length()}",
-        f"links {int(3 * block.link_share + 0.9)}",
-        f"below wordiest {levels if element is wordiest else 'no'}",
-        "ends sentence" if text[-1] in '.!?…。"”' else "ends open",
+        f": words {min(text.count(' '), 127).bit_length()}",
+        f": links {int(3 * block.link_share + 0.9)}",
+        f": below wordiest {levels if element is wordiest else 'no'}",
+        ": ends sentence" if text[-1] in '.!?…。"”' else ": ends open",
     ]
     if len(text) < _SHORT_CHARS and _SMALL_PRINT.search(text.lower()):
-        features.append("small print")
+        features.append(": small print")
     return features

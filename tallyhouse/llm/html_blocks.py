@@ -38,6 +38,7 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Names such as `has-sidebar` or `tag-social` tell about an element, not what it is.
 _DESCRIBING_NAME = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -73,7 +74,7 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space reduced to single spaces.
 
-    Any string is accepted: open elements end with the page, and end tags without a start are ignored.
+    Any string is accepted: open elements end with the page, and stray or cut-off tags are ignored.
     """
     reader = _BlockReader()
     reader.feed(html)
@@ -151,7 +152,8 @@ class _BlockReader(HTMLParser):
             self._link_chars += len(data) if self._depths["a"] else 0
 
     def close(self) -> None:
-        super().close()
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _close(self, tag: str) -> None:
