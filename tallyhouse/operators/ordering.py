@@ -168,7 +168,8 @@ def with_cuts_passed(rows: DataFrame, name: str, value: str, cuts: str, most_cut
         probe = f"{found} + {1 << bit}"
         steps.append(f"IF(try_element_at({cuts}, {probe}) <= {value}, {probe}, {found}) AS _at_{bit}")
         found = f"_at_{bit}"
-    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{found} AS {name}")
+    # The generator keeps the optimizer from inlining the steps, which would triple the plan with each.
+    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"explode(array({found})) AS {name}")
 
 
 def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
