@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.words import utf8
 
 # Bounds the memory for remembered words at about 60 MB for each Python worker.
 _REMEMBERED_BYTES = 60 << 20
-_ENCODINGS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 256
 _IDS = pa.large_list(pa.uint32())
 
 _ENDS_ANYWHERE = re.compile("[\n。！？]$")
@@ -36,7 +37,10 @@ class Encoder:
         self._by_word = _splits_at_words(json.loads(definition))
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
-        ids = range(max(self._tokenizer.get_vocab().values()) + 1)
+        ids, added = range(max(self._tokenizer.get_vocab().values()) + 1), self._tokenizer.get_added_tokens_decoder()
+        # A byte-level vocabulary spells each byte with one character.
+        tokens = (added[n].content.encode() if n in added else self._tokenizer.id_to_token(n) or "" for n in ids)
+        self._bytes = np.array(list(map(len, tokens)))
         spellings = self._tokenizer.decode_batch([[number] for number in ids])
         self._ends_anywhere = np.array([bool(_ENDS_ANYWHERE.search(text)) for text in spellings])
         self._may_end = self._ends_anywhere | [bool(_ENDS_BEFORE_SPACE.search(text)) for text in spellings]
@@ -58,12 +62,17 @@ class Encoder:
         return last[self._ends_anywhere[ids[last]] | self._follows_space[ids[last + 1]]] + 1
 
     def _encoded(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _IDS)]
-        for first in range(0, len(texts), _ENCODINGS_AT_ONCE):
-            strings = texts[first : first + _ENCODINGS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+        # One text at a time, which keeps the tokenizer from starting threads beside the task's one core.
+        encode = self._tokenizer.encode_batch_fast
+        return pa.array([encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()], _IDS)
+
+    def _encoded_words(self, words: pa.Array) -> pa.Array:
+        """Encode words in long strings, which halves the time, and part the ids again by their bytes."""
+        data, bounds = utf8(words)
+        ends_string = ~_starts_word(data)[bounds]
+        ends_string[::_WORDS_AT_ONCE] = True
+        ids = self._encoded(_cut(data, bounds[ends_string])).flatten()
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._bytes[ids.to_numpy()]), bounds), ids)
 
     def _recalled(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, of which only the new ones are encoded."""
@@ -74,7 +83,7 @@ class Encoder:
         new = np.flatnonzero(place < 0)
         place[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encoded(words.take(new))])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encoded_words(words.take(new))])
         lists = self._word_ids.take(place)
         # The words that were met first tend to be the frequent ones.
         while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
@@ -85,26 +94,38 @@ class Encoder:
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether the ids of a text are always those of its words, each taken with the white space before it."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and model["type"] == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and set(ByteLevel.alphabet()) <= set(model["vocab"])
         and not any(token["rstrip"] or re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     )
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts before each space or line break that certainly follows no white space."""
+    """The words of all texts, each with the white space before it, and the bounds of each text's."""
     data, text_bounds = utf8(texts)
+    is_start = _starts_word(data)
+    is_start[text_bounds] = True
+    starts = np.flatnonzero(is_start)
+    return _cut(data, starts), np.searchsorted(starts, text_bounds)
+
+
+def _starts_word(data: bytes) -> np.ndarray:
+    """For each byte and the end, whether it is a space or line break that certainly follows no white space."""
     code = np.frombuffer(data, np.uint8)
     gaps = np.flatnonzero(((code[1:] == ord(" ")) | (code[1:] == ord("\n"))) & (code[:-1] > ord(" "))) + 1
     doubtful = gaps[code[gaps - 1] > 127]
     is_start = np.zeros(len(code) + 1, bool)
     is_start[gaps] = True
     is_start[doubtful[np.isin(code[doubtful - 2], _IN_WIDE_SPACE)]] = False
-    is_start[text_bounds] = True
-    starts = np.flatnonzero(is_start)
-    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
-    return words, np.searchsorted(starts, text_bounds)
+    return is_start
+
+
+def _cut(data: bytes, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
