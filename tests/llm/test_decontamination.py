@@ -40,15 +40,14 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     probes = [draw.choice(stored) ^ flipped for flipped in flips]
     batches = HammingIndex(np.array(stored, np.uint64), radius).near(np.array(probes, np.uint64))
     found = {pair for batch in batches for pair in zip(*batch)}
-    near = {(p, s) for p, probe in enumerate(probes) for s, own in enumerate(stored) if (probe ^ own).bit_count() <= radius}
-    assert found == near
+    assert found == {(p, s) for p in range(3_000) for s in range(40) if (probes[p] ^ stored[s]).bit_count() <= radius}
 
 
 def test_items_of_every_length_are_found_wherever_they_stand_and_in_any_block(spark):
     draw = random.Random(2)
     items = [prose(draw, length, 10**9) for length in (*range(1, 70), 300)]
     before = [draw.choice([0, 1, 50]) for _ in items]
-    texts = [" ".join(prose(draw, skipped) + item + prose(draw, draw.choice([0, 9]))) for item, skipped in zip(items, before)]
+    texts = [" ".join(prose(draw, n) + item + prose(draw, draw.choice([0, 9]))) for item, n in zip(items, before)]
     found = quotations(spark, texts, list(enumerate(map(" ".join, items))), block_words=1_000)
     assert found == [
         [{"item_id": number, "similarity": 1, "first_word": skipped, "n_words": len(item)}]
@@ -76,8 +75,8 @@ def test_a_template_that_all_items_share_weighs_little(spark):
 
 
 def test_the_query_flags_exactly_the_documents_that_contain_an_item(spark, sample):
-    items = [" ".join(text.lower().split()) for text in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()]
-    docs = pq.read_table(f"{sample}/documents.parquet").to_pylist()
+    docs, benchmark = (pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in ("documents", "benchmark"))
+    items = [" ".join(item["text"].lower().split()) for item in benchmark]
     expected = {doc["doc_id"]: any(item in " ".join(doc["text"].lower().split()) for item in items) for doc in docs}
     assert any(expected.values())
     assert dict(values_of(queries.benchmark_contamination(spark, sample), "doc_id", "contaminated")) == expected
@@ -86,7 +85,8 @@ def test_the_query_flags_exactly_the_documents_that_contain_an_item(spark, sampl
 def test_odd_rows(spark):
     item = "Which river flows through the old town of Zürich?"
     restyled = "WHICH river — flows through\nthe “old town” of ZÜRICH"
-    texts = [None, "", "Which river flows through", "the old town of Zürich", f"{restyled} {item}", "x " * 1_500_000 + item]
+    texts = [None, "", "Which river flows through", "the old town of Zürich"]
+    texts += [f"{restyled} {item}", "x " * 1_500_000 + item]
     found = quotations(spark, texts, [(1, item), (1, item), (None, item), (2, None), (3, "?!")])
     places = [[(match["item_id"], match["first_word"]) for match in matches] for matches in found]
     assert places == [[], [], [], [], [(None, 0), (1, 0)], [(None, 1_500_000), (1, 1_500_000)]]

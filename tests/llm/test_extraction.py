@@ -57,13 +57,14 @@ def test_viterbi_and_forward_backward_equal_trying_every_labelling(seed):
     numbers = np.random.default_rng(seed)
     scores, transitions = numbers.normal(0, 2, 1 + seed), numbers.normal(0, 2, (2, 2))
     labellings = np.array(list(product([0, 1], repeat=len(scores))))
-    steps = np.array([[list(pairwise(labels)).count(step) for step in product([0, 1], [0, 1])] for labels in labellings])
+    steps = np.array([[[*pairwise(own)].count(step) for step in product([0, 1], [0, 1])] for own in labellings])
     weight = np.exp(labellings @ scores + steps @ transitions.ravel())
+    chance, best = weight / weight.sum(), labellings[weight.argmax()].tolist()
 
     chain = ChainModel({str(at): score for at, score in enumerate(scores.tolist())}, transitions.tolist())
-    assert chain.best_labels([[str(at), "unknown"] for at in range(len(scores))]) == labellings[weight.argmax()].tolist()
+    assert chain.best_labels([[str(at), "unknown"] for at in range(len(scores))]) == best
     yes, pairs = marginals(scores, transitions)
-    assert np.allclose(yes, weight @ labellings / weight.sum()) and np.allclose(pairs.ravel(), weight @ steps / weight.sum())
+    assert np.allclose(yes, chance @ labellings) and np.allclose(pairs.ravel(), chance @ steps)
 
 
 def test_the_query_gives_the_article_of_pages_beyond_its_sample(spark, large_sample):

@@ -96,7 +96,8 @@ def test_odd_rows_under_a_saved_model(spark, tmp_path):
     learn_katz(with_clashes(documents(spark, [*training, None]))).save(str(tmp_path / "model"))
     plain = PlainKatz([*training, ""], 2)
     rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "É new"), (None, "c " * 1_000_000)]
-    scored = score_texts(with_clashes(documents(spark, rows), "n_tokens"), KatzModel.load(spark, str(tmp_path / "model")))
+    model = KatzModel.load(spark, str(tmp_path / "model"))
+    scored = score_texts(with_clashes(documents(spark, rows), "n_tokens"), model)
     *short, long = values_of(scored.orderBy(scored.doc_id.asc_nulls_last()), "doc_id", "n_tokens", "n_known", "score")
     assert [row[:3] for row in short] == [(1, 1, 1), (2, 1, 1), (3, 3, 3), (3, 3, 3), (4, 3, 1)]
     assert [row[3] for row in short] == pytest.approx([plain.score(text or "") for _, text in rows[:-1]])

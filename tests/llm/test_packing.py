@@ -98,7 +98,8 @@ def test_the_query_holds_every_id_once_with_little_padding(spark, sample, tokeni
 
 def test_cuts_fall_between_documents_before_sentences_and_sentences_before_words(spark, tokenizer):
     sentence = " one two three four five six."
-    pieces = in_order(pack_documents(documents(spark, [sentence * 3, sentence * 3, sentence * 6]), queries.tokenizer_file(), SMALL), 32)
+    docs = documents(spark, [sentence * 3, sentence * 3, sentence * 6])
+    pieces = in_order(pack_documents(docs, queries.tokenizer_file(), SMALL), 32)
     texts = [tokenizer.decode(np.frombuffer(piece["ids"], "<u4").tolist()) for piece in pieces]
     assert all(text.startswith(" one") and text.rstrip("!").endswith("six.") for text in texts)
     whole = in_order(pack_documents(documents(spark, [sentence * 3] * 2), queries.tokenizer_file(), SMALL), 32)

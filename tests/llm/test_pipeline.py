@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tests.llm.support import documents
 from tests.support.tables import values_of
 
 # Besides those of documents, columns named like the ones that the operators add.
 COLUMNS = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "lang_pred", "toxicity", "document"], pa.string())}
+LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 
 def site(folder: Path, texts: list[tuple], toxic: list[tuple], items: list[str]) -> str:
@@ -19,7 +21,7 @@ def site(folder: Path, texts: list[tuple], toxic: list[tuple], items: list[str])
     docs = [dict(zip(COLUMNS, (doc_id, text, "xx", "own", "own", "own"))) for doc_id, text in texts]
     pq.write_table(pa.Table.from_pylist(docs, pa.schema(COLUMNS)), folder / "documents.parquet")
     labels = [{"doc_id": doc_id, "toxic": label} for doc_id, label in toxic]
-    pq.write_table(pa.Table.from_pylist(labels, pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})), folder / "labels.parquet")
+    pq.write_table(pa.Table.from_pylist(labels, LABELS), folder / "labels.parquet")
     benchmark = {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())}
     pq.write_table(pa.table(benchmark), folder / "benchmark.parquet")
     return str(folder)
@@ -52,8 +54,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
 
 
 def test_a_text_in_none_of_the_languages_is_dropped(spark, sample):
-    docs = spark.sql("VALUES (1, 'Быстрая бурая лиса прыгает через собаку'), (2, 'the thing of that') AS docs(doc_id, text)")
-    assert values_of(corpus_pipeline.keep_known_languages(spark, docs, sample), "doc_id") == [2]
+    docs = documents(spark, ["Быстрая бурая лиса прыгает через собаку", "the thing of that"])
+    assert values_of(corpus_pipeline.keep_known_languages(spark, docs, sample), "doc_id") == [1]
 
 
 @pytest.mark.parametrize("texts", [[], [(None, None)]])

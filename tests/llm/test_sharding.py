@@ -25,7 +25,8 @@ def test_the_permutation_holds_for_more_rows_than_an_int(spark):
     size = 10**11 + 1
     permutation = FeistelPermutation(size)
     shuffled = spark.range(size - 500, size).withColumn("position", permutation.forward(F.col("id")))
-    assert shuffled.where((permutation.backward(F.col("position")) == F.col("id")) & (F.col("position") < size)).count() == 500
+    comes_back = permutation.backward(F.col("position")) == F.col("id")
+    assert shuffled.where(comes_back & (F.col("position") < size)).count() == 500
 
 
 def test_the_query_fills_forty_even_shards_without_python(spark, sample, capsys):
@@ -33,7 +34,7 @@ def test_the_query_fills_forty_even_shards_without_python(spark, sample, capsys)
     result.explain()
     assert not any(word in capsys.readouterr().out for word in ("Python", "Arrow"))
     rows = sorted(rows_of(result), key=lambda row: row["doc_id"])
-    texts = [text.encode() for text in pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id")["text"].to_pylist()]
+    texts = pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id")["text"].cast("binary").to_pylist()
     assert [(row["size"], row["text_crc32"]) for row in rows] == [(len(text) + 16, zlib.crc32(text)) for text in texts]
     positions = [row["slot"] * 40 + row["shard"] for row in rows]
     assert sorted(positions) == list(range(1000))

@@ -17,12 +17,11 @@ def searched(spark, asked, vectors, k, **options):
 
 
 def brute_force(asked, vectors, k):
-    return [
-        (query_id, rank, vec_id, -negated)
-        for query_id, query in asked
-        for scores in [[(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]]
-        for rank, (negated, vec_id) in enumerate(sorted(scores)[:k], 1)
-    ]
+    best = []
+    for query_id, query in asked:
+        scores = sorted((-sum(map(int.__mul__, query, own)), vec_id) for vec_id, own in vectors if vec_id != query_id)
+        best += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(scores[:k], 1)]
+    return best
 
 
 def test_the_query_matches_sql(spark, sample):
