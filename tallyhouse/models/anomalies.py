@@ -1,8 +1,9 @@
-"""Accounts whose recent payments stand out, for fraud and player-protection checks.
+"""Accounts whose payments stand out, for fraud and player-protection checks.
 
-Each signal says by how many standard deviations the last 30 days exceed what the account's own
-past or its peers lead one to expect. Peers share its acquisition channel and its account age.
-Playing less is never suspicious, so a signal is at least 0.
+The whole ledger is cut into periods, and every period in which an account paid is scored. Each signal
+says by how many standard deviations the period exceeds what the account's own earlier periods or its
+peers lead one to expect. Peers share its acquisition channel and its account age. Playing less is
+never suspicious, so a signal is at least 0.
 """
 
 from datetime import datetime
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import days_between, money_sum
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.models.classifier import log_scale
+from tallyhouse.operators.merge import first_per_key
 from tallyhouse.operators.ordering import row_number, running
 from tallyhouse.payments.entries import UNSUCCESSFUL
 from tallyhouse.plans.parallelism import lookup_side
 from tallyhouse.plans.staging import staged
 
-RECENT_DAYS = 30
+PERIOD_DAYS = 30
 
 # An account's own past counts for little until it is longer than this many deposits and days.
 _PRIOR_DEPOSITS = 3
@@ -31,52 +33,63 @@ _SHARED_MARK_WEIGHT = 1.25
 
 # What is compared with the peers.
 _PEER_MEASURES = {
-    "volume": log_scale("recent_deposits"),
-    "cash_out": f"{log_scale('recent_withdrawals')} - {log_scale('all_deposits')}",
-    "failures": "ln((failed + 0.5) / (recent_payments - failed + 3))",
-    "night_play": "ln((at_night + 0.5) / (recent_payments - at_night + 3))",
+    "volume": log_scale("deposited"),
+    "cash_out": log_scale("withdrawn / greatest(deposited + earlier_deposited, 1)"),
+    "failures": "ln((failed + 0.5) / (payments - failed + 3))",
+    "night_play": "ln((at_night + 0.5) / (payments - at_night + 3))",
 }
 
-_EXPECTED = f"(earlier_payments + 1) * {RECENT_DAYS} / (oldest - {RECENT_DAYS} + {_PRIOR_DAYS})"
-_SIZE_VARIANCE = f"(earlier_count * earlier_variance + {_PRIOR_DEPOSITS}) / (earlier_count + {_PRIOR_DEPOSITS})"
+# A deposit's size is the logarithm of its amount.
+_EARLIER_SIZE = "try_divide(earlier_sizes, earlier_sized)"
+_SIZE_VARIANCE = f"""(earlier_squares - earlier_sizes * {_EARLIER_SIZE} + {_PRIOR_DEPOSITS})
+    / (earlier_sized + {_PRIOR_DEPOSITS})"""
 SIGNALS = {
-    "larger_deposits": f"""(recent_size - earlier_size)
-        / sqrt({_SIZE_VARIANCE} * (try_divide(1, recent_count) + try_divide(1, earlier_count)))""",
-    "faster_pace": f"""IF(earlier_payments > 0,
-        2 * (sqrt(recent_payments) - sqrt({_EXPECTED})) / sqrt({_BURSTINESS}), 0)""",
+    "larger_deposits": f"""(try_divide(sizes, sized) - {_EARLIER_SIZE})
+        / sqrt({_SIZE_VARIANCE} * (try_divide(1, sized) + try_divide(1, earlier_sized)))""",
+    "faster_pace": f"IF(earlier_payments > 0, 2 * (sqrt(payments) - sqrt(expected)) / sqrt({_BURSTINESS}), 0)",
     **{
-        f"{name}_vs_peers": f"({name} - {name}_mean) / greatest({name}_spread, {_MIN_SPREAD})"
+        f"{name}_vs_peers": f"({name} - {name}_usual) / greatest({name}_spread, {_MIN_SPREAD})"
         for name in _PEER_MEASURES
     },
 }
 
 
-def rank_anomalies(ledger: DataFrame, profiles: DataFrame, as_of: datetime) -> DataFrame:
-    """Every account with recent payments by `score`, with its signals and the strongest as `reason`.
+def rank_anomalies(
+    ledger: DataFrame, profiles: DataFrame, as_of: datetime, period_days: int = PERIOD_DAYS
+) -> DataFrame:
+    """Every account that paid before `as_of`, by the `score` of its most unusual period.
 
-    The score is the length of the vector of signals, raised by a quarter for an account that
-    shares its phone or device with another.
+    A row has that period's end, its signals and the strongest of them as `reason`. The score is the
+    length of the vector of signals, raised by a quarter for an account that shares its phone or
+    device with another. Of equal periods the latest is shown.
     """
-    age = days_between("signed_up", literal(as_of))
-    accounts = staged(
-        _activity(ledger, as_of)
+    if period_days < 1:
+        raise ValueError("a period has at least one day")
+    age = days_between("signed_up", "period_end")
+    periods = staged(
+        _periods(ledger, as_of, period_days)
         .join(profiles, "user_id", "left")
         .selectExpr(
             "*",
-            f"struct(reg_channel, {age} > {RECENT_DAYS} AS is_established) AS peers",
+            f"struct(reg_channel, {age} > {period_days} AS is_established) AS peers",
             "coalesce(shares_phone OR shares_device, false) AS is_linked",
             *(f"{sql} AS {name}" for name, sql in _PEER_MEASURES.items()),
         )
     )
-    norms = accounts.groupBy("peers").agg(
-        *(F.expr(f"avg({name}) AS {name}_mean") for name in _PEER_MEASURES),
-        *(F.expr(f"stddev_pop({name}) AS {name}_spread") for name in _PEER_MEASURES),
+    # From percentiles, because the outliers themselves would widen a standard deviation and so hide each other.
+    norms = periods.groupBy("peers").agg(
+        *(F.expr(f"percentile_approx({name}, array(0.5, 0.977)) AS {name}") for name in _PEER_MEASURES)
     )
-    evidence = ("recent_payments", "recent_deposits", "recent_withdrawals", "is_linked")
+    norms = norms.selectExpr(
+        "peers",
+        *(f"{name}[0] AS {name}_usual" for name in _PEER_MEASURES),
+        *(f"({name}[1] - {name}[0]) / 2 AS {name}_spread" for name in _PEER_MEASURES),
+    )
+    evidence = ("period_end", "payments", "deposited", "withdrawn", "is_linked")
     length = f"sqrt({' + '.join(f'{name} * {name}' for name in SIGNALS)})"
     strongest = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
     scored = (
-        accounts.join(lookup_side(norms), "peers")
+        periods.join(lookup_side(norms), "peers")
         .selectExpr("user_id", *evidence, *(f"round(greatest({z}, 0D), 4) AS {n}" for n, z in SIGNALS.items()))
         .selectExpr(
             "user_id",
@@ -86,37 +99,43 @@ def rank_anomalies(ledger: DataFrame, profiles: DataFrame, as_of: datetime) -> D
             *evidence,
         )
     )
-    ranked = running(staged(scored), [], ["-score", "user_id"], position=row_number())
-    return ranked.select("position", *scored.columns)
+    worst = first_per_key(scored, ["user_id"], "score DESC", "period_end DESC")
+    return running(staged(worst), [], ["-score", "user_id"], position=row_number()).select("position", *scored.columns)
 
 
-def _activity(ledger: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per account with recent payments, summing up those and the earlier ones."""
-    size = "IF(feed = 'deposits' AND amount > 0, ln(amount), NULL)"
+def _periods(ledger: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """One row per account and period with payments, with its own totals and those of all earlier ones."""
+    totals = {
+        "payments": "count(*)",
+        "deposited": money_sum("amount", "feed = 'deposits'"),
+        "sized": "count(size)",
+        "sizes": "sum(size)",
+        "squares": "sum(size * size)",
+    }
+    # An account has one row per period here, however many payments it made.
+    earlier = "OVER (PARTITION BY user_id ORDER BY periods_ago DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    days_before = f"max(oldest) {earlier} - {days} * (periods_ago + 1)"
     return (
         ledger.where(f"create_time < {literal(as_of)}")
         .selectExpr(
             "*",
             f"{days_between('create_time', literal(as_of))} AS days_ago",
-            f"days_ago <= {RECENT_DAYS} AS is_recent",
-            f"IF(is_recent, {size}, NULL) AS recent",
-            f"IF(is_recent, NULL, {size}) AS earlier",
+            f"int(ceil(days_ago / {days}) - 1) AS periods_ago",
+            "IF(feed = 'deposits' AND amount > 0, ln(amount), NULL) AS size",
         )
-        .groupBy("user_id")
+        .groupBy("user_id", "periods_ago")
         .agg(
-            F.expr("count_if(is_recent) AS recent_payments"),
-            F.expr("count_if(NOT is_recent) AS earlier_payments"),
+            *(F.expr(f"{sql} AS {name}") for name, sql in totals.items()),
+            F.expr(f"""{money_sum("amount", "feed = 'withdrawals'")} AS withdrawn"""),
             F.expr("max(days_ago) AS oldest"),
-            F.expr(f"""{money_sum("amount", "is_recent AND feed = 'deposits'")} AS recent_deposits"""),
-            F.expr(f"""{money_sum("amount", "is_recent AND feed = 'withdrawals'")} AS recent_withdrawals"""),
-            F.expr(f"""{money_sum("amount", "feed = 'deposits'")} AS all_deposits"""),
-            F.expr(f"count_if(is_recent AND {UNSUCCESSFUL}) AS failed"),
-            F.expr("count_if(is_recent AND hour(create_time) < 6) AS at_night"),
-            F.expr("count(recent) AS recent_count"),
-            F.expr("avg(recent) AS recent_size"),
-            F.expr("count(earlier) AS earlier_count"),
-            F.expr("avg(earlier) AS earlier_size"),
-            F.expr("var_pop(earlier) AS earlier_variance"),
+            F.expr(f"count_if({UNSUCCESSFUL}) AS failed"),
+            F.expr("count_if(hour(create_time) < 6) AS at_night"),
+        )
+        .selectExpr(
+            "*",
+            f"{literal(as_of)} - make_dt_interval({days} * periods_ago) AS period_end",
+            f"{days_before} AS days_before",
+            *(f"coalesce(sum({name}) {earlier}, 0) AS earlier_{name}" for name in totals),
         )
-        .where("recent_payments > 0")
+        .selectExpr("*", f"(earlier_payments + 1) * {days} / (days_before + {_PRIOR_DAYS}) AS expected")
     )

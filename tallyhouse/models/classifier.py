@@ -1,15 +1,14 @@
 """Training a logistic regression on past examples, and publishing it with its scores.
 
-The model is a short table of weights. Analysts can read it, and scoring with it is one compiled
-SQL expression.
+The model is a table of weights that analysts can read: one for each numeric feature, and one for
+every category of each text feature, however many there are. A category enters the regression as its
+own smoothed log odds, so a rare one moves a score little and an unseen one not at all.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any, NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -17,30 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import literal
-from tallyhouse.plans.staging import staged_with
+from tallyhouse.plans.parallelism import broadcast_if_few, union_all
+from tallyhouse.plans.staging import staged, staged_with
 from tallyhouse.sources.store import Tables
 
-# However many categories dirty data holds, only a feature's commonest get a weight of their own.
-_CATEGORIES_PER_FEATURE = 12
 # The precision of the prior that pulls weights to 0, which matters only while examples are few.
 _PRIOR_STRENGTH = 4.0
-
-
-class Term(NamedTuple):
-    """What a weight multiplies: a numeric feature, one category of a text feature, or just 1."""
-
-    feature: str | None = None
-    category: str | None = None
-
-    @property
-    def sql(self) -> str:
-        if self.category is not None:
-            return f"IF({self.feature} = {literal(self.category)}, 1D, 0D)"
-        return f"coalesce(CAST({self.feature} AS double), 0D)" if self.feature else "1D"
-
-
-INTERCEPT = Term()
-Weights = Mapping[Term, float]
+# A category's odds are smoothed as if it had this many more examples of the usual kind.
+_PRIOR_EXAMPLES = 20
+# An example gets its categories' odds from the other folds, so that it never sees its own label.
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -54,47 +39,81 @@ class Classifier:
 
     def train_and_score(self, examples: DataFrame, output: Tables) -> DataFrame:
         """Fit on the rows where `is_training`, score the others, and publish weights and scores."""
-        is_text = {name: dict(examples.dtypes)[name] == "string" for name in self.features}
         examples, seen = staged_with(
             examples.selectExpr(*self.key, self.label, "is_training", *self.features),
-            _examples="count_if(is_training)",
-            _positives=f"count_if(is_training AND {self.label})",
-            **{name: _variety(name, is_text[name]) for name in self.features},
-        )
-        weights = self._fit(examples.where("is_training"), seen)
-        rows = ", ".join(f"({literal(t.feature)}, {literal(t.category)}, {w}D)" for t, w in weights.items())
-        model = output.spark.sql(
-            f"SELECT string(col1) AS feature, string(col2) AS category, col3 AS weight FROM VALUES {rows}"
+            count="count_if(is_training)",
+            positives=f"count_if(is_training AND {self.label})",
         )
-        scores = examples.where("NOT is_training").selectExpr(*self.key, self.label, f"{score(weights)} AS score")
-        published = output.publish({f"{self.name}_model": model.coalesce(1), f"{self.name}_scores": scores})
+        model = staged(self._fit(examples.where("is_training"), **seen))
+        scores = self.score(examples.where("NOT is_training"), model)
+        published = output.publish({f"{self.name}_model": model, f"{self.name}_scores": scores})
         return published.result(f"{self.name}_scores")
 
-    def saved_weights(self, output: Tables) -> Weights:
-        """The model published at `output`, for scoring new examples with `score`."""
-        return {Term(*term): weight for *term, weight in output.result(f"{self.name}_model").collect()}
-
-    def _fit(self, examples: DataFrame, seen: Mapping[str, Any]) -> Weights:
-        count, positives = seen["_examples"], seen["_positives"]
-        rate = (positives + 1) / (count + 2)
-        terms = [term for name in self.features for term in _varying_terms(name, seen[name], count)]
-        if not terms or positives in (0, count):
-            return {INTERCEPT: math.log(rate / (1 - rate))}
-
-        # Reweighted least squares needs about five passes where gradient methods need dozens.
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=_PRIOR_STRENGTH / (count * rate * (1 - rate)), tol=0.01
+    def saved_model(self, output: Tables) -> DataFrame:
+        """The published `feature`, `category` and `weight` rows. The one without a feature is the intercept."""
+        return output.result(f"{self.name}_model")
+
+    def score(self, examples: DataFrame, model: DataFrame) -> DataFrame:
+        """Each example's key and label, and as `score` the probability that the label is true."""
+        numeric, categories = model.selectExpr(
+            "collect_list(IF(category IS NULL, struct(feature, weight), NULL))", "count(category)"
+        ).first()
+        terms = sorted(f"{weight}D * {_number(feature or '1')}" for feature, weight in numeric)
+        for name in self._text_features(examples):
+            weights = model.where(f"feature = '{name}'").selectExpr(f"category AS {name}", f"weight AS _{name}")
+            examples = examples.join(broadcast_if_few(weights, categories), name, "left")
+            terms.append(_number(f"_{name}"))
+        return examples.selectExpr(*self.key, self.label, f"1 / (1 + exp(-({' + '.join(terms)}))) AS score")
+
+    def _text_features(self, examples: DataFrame) -> list[str]:
+        return [name for name, sql_type in examples.dtypes if name in self.features and sql_type == "string"]
+
+    def _fit(self, examples: DataFrame, count: int, positives: int) -> DataFrame:
+        rate, texts = (positives + 1) / (count + 2), self._text_features(examples)
+        examples = examples.selectExpr("*", f"pmod(hash({', '.join(self.key)}), {_FOLDS}) AS _fold")
+        odds, seen = staged_with(self._category_odds(examples, texts, rate), categories="count(*)")
+        for name in texts:
+            own = odds.where(f"feature = '{name}'").selectExpr(f"category AS {name}", "without_fold")
+            examples = examples.join(broadcast_if_few(own, seen["categories"]), name, "left")
+            examples = examples.withColumn(name, F.expr("without_fold[_fold]")).drop("without_fold")
+        spreads = {name: f"min({_number(name)}) < max({_number(name)})" for name in self.features}
+        examples, varies = staged_with(examples, **spreads)
+
+        weights = {None: math.log(rate / (1 - rate))}
+        if 0 < positives < count and (used := [name for name in self.features if varies[name]]):
+            # Reweighted least squares needs about five passes where gradient methods need dozens.
+            regression = GeneralizedLinearRegression(
+                family="binomial", regParam=_PRIOR_STRENGTH / (count * rate * (1 - rate)), tol=0.01
+            )
+            values = array_to_vector(F.expr(f"array({', '.join(map(_number, used))})")).alias("features")
+            fitted = regression.fit(examples.select(F.expr(f"double({self.label}) AS label"), values))
+            weights = {None: fitted.intercept, **dict(zip(used, fitted.coefficients.toArray().tolist()))}
+
+        by_category = [
+            odds.where(f"feature = '{name}'").selectExpr("feature", "category", f"log_odds * {factor}D AS weight")
+            for name in texts
+            if (factor := max(weights.pop(name, 0), 0))
+        ]
+        rows = ", ".join(f"(string({literal(name)}), string(NULL), {weight}D)" for name, weight in weights.items())
+        numeric = examples.sparkSession.sql(f"VALUES {rows} AS model(feature, category, weight)")
+        return union_all([numeric, *by_category])
+
+    def _category_odds(self, examples: DataFrame, texts: list[str], rate: float) -> DataFrame:
+        """Per feature and category, how far its log odds exceed the usual: overall, and without each fold."""
+
+        def log_odds(counted: str) -> str:
+            positives = f"count_if({counted} AND {self.label}) / {rate}D + {_PRIOR_EXAMPLES}"
+            negatives = f"count_if({counted} AND NOT {self.label}) / {1 - rate}D + {_PRIOR_EXAMPLES}"
+            return f"ln(({positives}) / ({negatives}))"
+
+        by_feature = ", ".join(f"'{name}', {name}" for name in texts)
+        without_fold = ", ".join(log_odds(f"_fold <> {fold}") for fold in range(_FOLDS))
+        return (
+            examples.selectExpr(self.label, "_fold", f"explode(map({by_feature})::map<string,string>)")
+            .where("value IS NOT NULL")
+            .groupBy(F.expr("key AS feature"), F.expr("value AS category"))
+            .agg(F.expr(f"{log_odds('true')} AS log_odds"), F.expr(f"array({without_fold}) AS without_fold"))
         )
-        values = F.expr(f"array({', '.join(term.sql for term in terms)})")
-        fitted = regression.fit(
-            examples.select(F.expr(f"double({self.label}) AS label"), array_to_vector(values).alias("features"))
-        )
-        return {INTERCEPT: fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))}
-
-
-def score(weights: Weights) -> str:
-    """SQL for the probability that an example's label is true."""
-    return f"1 / (1 + exp(-({' + '.join(f'{weight}D * {term.sql}' for term, weight in weights.items())})))"
 
 
 def log_scale(value: str) -> str:
@@ -102,15 +121,5 @@ def log_scale(value: str) -> str:
     return f"log1p(greatest(CAST({value} AS double), 0D))"
 
 
-def _variety(feature: str, is_text: bool) -> str:
-    """Aggregate: a text feature's commonest values in training, or whether a numeric one varies."""
-    trained_on = f"IF(is_training, {feature}, NULL)"
-    if is_text:
-        return f"approx_top_k({trained_on}, {_CATEGORIES_PER_FEATURE})"
-    return f"min({trained_on}) < max({trained_on})"
-
-
-def _varying_terms(feature: str, variety: list | bool | None, count: int) -> list[Term]:
-    if isinstance(variety, list):
-        return sorted(Term(feature, value) for value, times in variety if value is not None and times < count)
-    return [Term(feature)] if variety else []
+def _number(feature: str) -> str:
+    return f"coalesce(CAST({feature} AS double), 0D)"

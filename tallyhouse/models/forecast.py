@@ -2,7 +2,8 @@
 
 Deposits follow a strong weekly rhythm that all routes share, on a slowly moving level. The rhythm
 is estimated from all routes together, which steadies the small ones, and each route's level and
-trend by weighted least squares on its own counts with the rhythm taken out.
+trend by weighted least squares on its own counts with the rhythm taken out. All history counts,
+with a weight that halves every six weeks.
 """
 
 from datetime import date
@@ -14,7 +15,7 @@ from tallyhouse.functions.measures import day_of
 from tallyhouse.functions.sql_text import literal
 
 HORIZON_DAYS = 14
-HISTORY_DAYS = 84
+HALF_LIFE_DAYS = 42
 
 # Shrinks the slope of a route with a short history; it halves that of one with about four weeks.
 _SLOPE_PENALTY = 2_000
@@ -22,8 +23,7 @@ _SLOPE_PENALTY = 2_000
 
 def forecast_deposits(ledger: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
     """Per route in use before `start` and each of `days` dates: the `forecast` and the `actual`."""
-    # Days count from `start`. All days before the history are merged into one that marks the route.
-    day = f"greatest(datediff({day_of('create_time')}, {literal(start)}), {-HISTORY_DAYS - 1})"
+    day = f"datediff({day_of('create_time')}, {literal(start)})"
     calendar = (
         ledger.where("feed = 'deposits' AND channel IS NOT NULL")
         .selectExpr("channel", f"{day} AS day")
@@ -32,34 +32,31 @@ def forecast_deposits(ledger: DataFrame, start: date, days: int = HORIZON_DAYS)
         .count()
         .groupBy("channel")
         .agg(
-            F.expr(f"greatest(min(day), {-HISTORY_DAYS}) AS first_day"),
+            F.expr("min(day) AS first_day"),
             F.expr("map_from_entries(collect_list(struct(day, count))) AS counts"),
         )
         .where("first_day < 0")
         .selectExpr("*", f"explode(sequence(first_day, {days - 1})) AS day")
         .selectExpr("channel", "day", "pmod(day, 7) AS weekday", "coalesce(counts[day], 0) AS actual")
+        .selectExpr("*", f"pow(2, day / {HALF_LIFE_DAYS}) AS weight")
     )
     rhythm = (
         calendar.where("day < 0")
-        .selectExpr("*", "avg(actual) OVER (PARTITION BY channel) AS usual")
+        .selectExpr("*", f"{_past_sum('actual')} / {_past_sum('1')} AS usual")
         .groupBy("weekday")
-        .agg(F.expr("(sum(actual) + 1) / (sum(usual) + 1) AS factor"))
+        .agg(F.expr("(sum(weight * actual) + 1) / (sum(weight * usual) + 1) AS factor"))
     )
-
-    def past_sum(value: str) -> str:
-        return f"sum(IF(day < 0, {value}, NULL)) OVER (PARTITION BY channel)"
-
     fitted = (
         calendar.join(rhythm.hint("broadcast"), "weekday", "left")
         .fillna({"factor": 1.0})
         .selectExpr(
             "*",
-            f"{past_sum('actual')} / {past_sum('factor')} AS level",
-            f"day - {past_sum('factor * day')} / {past_sum('factor')} AS offset",
+            f"{_past_sum('actual')} / {_past_sum('factor')} AS level",
+            f"day - {_past_sum('factor * day')} / {_past_sum('factor')} AS offset",
         )
         .selectExpr(
             "*",
-            f"{past_sum('actual * offset')} / ({past_sum('factor * offset * offset')} + {_SLOPE_PENALTY}) AS slope",
+            f"{_past_sum('actual * offset')} / ({_past_sum('factor * offset * offset')} + {_SLOPE_PENALTY}) AS slope",
         )
     )
     return fitted.where("day >= 0").selectExpr(
@@ -68,3 +65,8 @@ def forecast_deposits(ledger: DataFrame, start: date, days: int = HORIZON_DAYS)
         "actual",
         "round(greatest(level + slope * offset, 0) * factor, 6) AS forecast",
     )
+
+
+def _past_sum(value: str) -> str:
+    """SQL for the weighted sum of the value over all earlier days of the row's route."""
+    return f"sum(IF(day < 0, weight * {value}, NULL)) OVER (PARTITION BY channel)"

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import AS_OF
-from tallyhouse.models.anomalies import rank_anomalies
+from tallyhouse.models.anomalies import PERIOD_DAYS, rank_anomalies
 from tallyhouse.models.churn import CHURN, churn_examples
 from tallyhouse.models.first_deposit import FIRST_DEPOSIT, signup_examples
 from tallyhouse.models.forecast import forecast_deposits
@@ -73,10 +73,12 @@ def deposit_forecast(
     return publish_result(forecasts, "deposit_forecasts", output)
 
 
-def payment_anomalies(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Accounts ranked by how far their recent payments depart from their past and their peers."""
+def payment_anomalies(
+    spark: SparkSession, location: str, as_of: datetime = AS_OF, period_days: int = PERIOD_DAYS
+) -> DataFrame:
+    """All paying accounts, ranked by how far any period of theirs departs from their past and their peers."""
     tables = Tables.open(spark, location)
-    return rank_anomalies(tables.read(LEDGER), _profiles(tables), as_of)
+    return rank_anomalies(tables.read(LEDGER), _profiles(tables), as_of, period_days)
 
 
 def _profiles(tables: Tables) -> DataFrame:
