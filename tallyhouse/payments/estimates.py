@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import day_of, month_of
 from tallyhouse.payments.entries import COMPLETED
+from tallyhouse.schema import MONEY
 
 PAYER_WINDOWS = (1, 7, 30)
 PERCENTILES = (50, 90, 99)
@@ -12,8 +13,8 @@ BUSY_SHARE = 0.01
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A percentile's rank is off by at most this fraction's inverse of its group.
-_RANK_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a percentile by under 0.1% of its group, with 99% confidence.
+_SKETCH_SIZE = 4_000
 # Tracking this many accounts per busy one keeps counts within a seventh of the busy share.
 _TRACKED_PER_BUSY = 20
 
@@ -36,17 +37,22 @@ def active_payers(ledger: DataFrame) -> DataFrame:
 
 
 def amount_percentiles(ledger: DataFrame) -> DataFrame:
-    """The typical and the extreme completed amounts on each feed and payment route."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTILES)
+    """The typical and the extreme completed amounts on each feed and payment route.
+
+    The sketches hold whole cents, so each percentile is an amount that occurs, to its last digit.
+    """
     routes = (
         ledger.where(COMPLETED)
         .groupBy("feed", "channel")
         .agg(
             F.expr("count(*) AS entries"),
-            F.expr(f"percentile_approx(amount, array({fractions}), {_RANK_ACCURACY}) AS amounts"),
+            F.expr(f"kll_sketch_agg_bigint(CAST(amount * 100 AS bigint), {_SKETCH_SIZE}) AS cents"),
         )
     )
-    columns = (f"amounts[{index}] AS p{percent}" for index, percent in enumerate(PERCENTILES))
+    columns = (
+        f"CAST(kll_sketch_get_quantile_bigint(cents, {percent / 100}D) * 0.01 AS {MONEY}) AS p{percent}"
+        for percent in PERCENTILES
+    )
     return routes.selectExpr("feed", "channel", "entries", *columns)
 
 
