@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
-    # Split a skewed join even where that costs a later aggregation another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop the checkpoints of finished steps, which matters for long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch compiles more than the default 100 classes, and the next batch needs them again.
@@ -26,3 +26,9 @@ def build_session(
     """Get or create the session. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def expect_hot_keys(spark: SparkSession) -> None:
+    """Have Spark split a skewed join even where that costs another shuffle, unless the caller chose otherwise."""
+    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
