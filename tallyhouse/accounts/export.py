@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.accounts.view import account_view
 from tallyhouse.plans.parallelism import cores, spread
+from tallyhouse.plans.staging import staged_with
 from tallyhouse.schema import ACCOUNT_TABLES, ACCOUNT_VIEW, USERS
 from tallyhouse.sources.store import TableFolders, Tables
 from tallyhouse.sources.task_files import whole_file
@@ -38,9 +39,10 @@ def export_accounts(
     # An export of no accounts is one workbook with just the header; any rows take its place.
     with whole_file(f"{folder}/{workbook_name(0, 0)}") as stream:
         write_workbook(stream, ACCOUNT_VIEW.columns, [])
-    accounts, order = tables.read(USERS).count(), (F.desc_nulls_first("create_time"), "user_id")
+    # Staged, because choosing the ranges samples the rows, which would run the joins a second time.
+    view, seen = staged_with(account_view(tables, users=spread(tables.read(USERS), "user_id")), accounts="count(*)")
+    accounts, order = seen["accounts"], (F.desc_nulls_first("create_time"), "user_id")
     tasks = max(ceil(accounts / rows_per_workbook), min(cores(tables.spark), 1 + accounts // _ROWS_WORTH_A_TASK))
-    view = account_view(tables, users=spread(tables.read(USERS), "user_id"))
     ordered = view.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return export.publish(
         overwrite={_INDEX: write_workbooks(ordered, folder, rows_per_workbook)},

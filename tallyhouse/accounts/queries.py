@@ -9,9 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.accounts.bulk_search import search_in_bulk, searches_for_creates
 from tallyhouse.accounts.edits import ANSWERS, apply_requests
 from tallyhouse.accounts.export import export_accounts, read_export
 from tallyhouse.accounts.followups import due_followups
+from tallyhouse.accounts.history import EDIT_HISTORY
+from tallyhouse.accounts.replay import accounts_with_origin, replay
 from tallyhouse.accounts.search import (
     DEFAULT_PAGE_SIZE,
     AccountFilter,
@@ -22,9 +25,9 @@ from tallyhouse.accounts.search import (
 from tallyhouse.accounts.validation import validated
 from tallyhouse.accounts.view import account_details, account_view
 from tallyhouse.defaults import AS_OF
-from tallyhouse.plans.parallelism import spread, union_all
+from tallyhouse.plans.parallelism import lookup_side, spread, union_all
 from tallyhouse.plans.staging import output_folder
-from tallyhouse.schema import ACCOUNT_REQUESTS, ACCOUNT_TABLES, ACCOUNT_VIEW, AGENTS, USERS
+from tallyhouse.schema import ACCOUNT_REQUESTS, ACCOUNT_TABLES, ACCOUNT_VIEW, AGENTS, LANDED_FILES, USERS
 from tallyhouse.sources.store import Tables
 
 # The saved searches and filters that run when the caller brings none.
@@ -78,6 +81,15 @@ def user_page(
     return account_page(Tables.open(spark, location), chosen, page, page_size)
 
 
+def bulk_account_search(
+    spark: SparkSession, location: str, page: int = 1, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """For each requested new account, how many stored ones match its name and profile, and the newest of them."""
+    tables = Tables.open(spark, location)
+    searches = searches_for_creates(spread(tables.read(ACCOUNT_REQUESTS), "request_id"))
+    return search_in_bulk(tables, searches, "request_id", page, page_size)
+
+
 def user_detail(spark: SparkSession, location: str) -> DataFrame:
     """The full stored record of every account that a pending staff request names."""
     tables = Tables.open(spark, location)
@@ -105,6 +117,20 @@ def apply_account_requests(spark: SparkSession, location: str, output: str | Non
     return answers.selectExpr("request_id", "operation", "account_id AS user_id", "outcome")
 
 
+def account_edit_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Apply the whole log of requests, and return every value that they changed, old and new."""
+    tables = Tables.working_copy(spark, location, output)
+    return apply_requests(tables, tables.read(ACCOUNT_REQUESTS), with_history=True).read(EDIT_HISTORY)
+
+
+def back_office_replay(
+    spark: SparkSession, location: str, output: str | None = None, until: datetime = datetime.max
+) -> DataFrame:
+    """Apply rosters, feed responses and requests in time order, and return every account with its origin."""
+    tables = Tables.working_copy(spark, location, output)
+    return accounts_with_origin(replay(tables, tables.read(LANDED_FILES), tables.read(ACCOUNT_REQUESTS), until))
+
+
 def create_users(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Apply only the creates, and return each one's outcome with the account as written."""
     _, after = _apply_only(spark, location, output, "create")
@@ -139,7 +165,8 @@ def delete_users(spark: SparkSession, location: str, output: str | None = None)
             after.read(AGENTS).selectExpr("inviter_user_id AS user_id", "false AS own"),
         ]
     )
-    counts = traces.groupBy("user_id").agg(
+    ids = lookup_side(answers.where("outcome = 'deleted'").select("user_id"))
+    counts = traces.join(ids, "user_id", "left_semi").groupBy("user_id").agg(
         F.expr("CAST(count_if(own) AS int) AS rows_removed"),
         F.expr("count_if(NOT own) AS invitees_left"),
     )

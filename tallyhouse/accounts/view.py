@@ -1,6 +1,6 @@
 """An account as one wide row: the user with the columns of its five satellites."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +28,22 @@ def account_details(tables: Tables, wanted: DataFrame) -> DataFrame:
     return view.drop("agent_user_id", "direct_parent")
 
 
+def stored_rows(
+    tables: Tables, ids: DataFrame, wanted: Iterable[Table] = ACCOUNT_TABLES, ranges: Collection[int] | None = None
+) -> DataFrame:
+    """Each of the distinct `ids` with its row of each table, as a struct named like the table, or null.
+
+    Each table is narrowed to the ids before it is joined, and read only in their `ranges` if those are known.
+    """
+    narrowed = (
+        tables.read(table, ranges=ranges)
+        .join(ids, "user_id", "left_semi")
+        .selectExpr("user_id", f"struct(*) AS {table.name}")
+        for table in wanted
+    )
+    return _joined([ids, *narrowed])
+
+
 def _joined(parts: Iterable[DataFrame]) -> DataFrame:
     accounts, *satellites = parts
     for satellite in satellites:

@@ -3,33 +3,39 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.accounts.edits import ANSWERS, apply_requests
 from tallyhouse.accounts.export import export_accounts, workbook_folder
+from tallyhouse.accounts.history import EDIT_HISTORY
+from tallyhouse.accounts.replay import REPLAY_LOG, replay
+from tallyhouse.accounts.search import DEFAULT_PAGE_SIZE, AccountFilter, account_page, page_positions
+from tallyhouse.accounts.view import account_details
 from tallyhouse.catalog import ready_made_queries
 from tallyhouse.dashboard.panels import publish_dashboard
 from tallyhouse.defaults import PACKAGE_ID
 from tallyhouse.feeds.fields import REGULAR
 from tallyhouse.feeds.landing import land_records, scan_day
 from tallyhouse.feeds.responses import envelope_fields
-from tallyhouse.feeds.sync import SYNC_LOG, EveryFeedFailed, backfill, last_sync, sync_replacing, sync_responses
-from tallyhouse.feeds.upserts import UPSERTS
+from tallyhouse.feeds.sync import (
+    STATUS_LINES,
+    SYNC_LOG,
+    EveryFeedFailed,
+    backfill,
+    last_sync,
+    sync_replacing,
+    sync_responses,
+)
+from tallyhouse.feeds.upserts import with_marks
+from tallyhouse.network.referrals import direct_invitees
+from tallyhouse.operators.merge import first_per_key
 from tallyhouse.reports.rankings import DEFAULT_LIMIT, IDLE_DAYS, publish_reports
 from tallyhouse.roster.loading import LOADED, REJECTS, import_folder, load_rows
-from tallyhouse.schema import (
-    ACCOUNT_REQUESTS,
-    FEED_RECORDS,
-    FEEDS,
-    LANDED_FILES,
-    LEDGER,
-    ROSTER_ROWS,
-    SATELLITES,
-    Table,
-)
+from tallyhouse.schema import ACCOUNT_REQUESTS, FEED_RECORDS, FEEDS, LANDED_FILES, ROSTER_ROWS, STORED_TABLES, Table
 from tallyhouse.session import build_session
 from tallyhouse.sources.chunks import FolderReceiver
 from tallyhouse.sources.filesystem import qualified
@@ -44,9 +50,8 @@ from tallyhouse.streaming.withdrawal_history import HISTORY_STREAM
 
 _RECORD_STREAMS = {s.name: s for s in (SYNC_STREAM, TOTALS_STREAM, WINDOW_STREAM, CASHOUT_STREAM, HISTORY_STREAM)}
 
-# The synced tables are rewritten with the columns in which the sync stream keeps its marks.
-_SYNCED = (rule.in_any_order().table for rule in UPSERTS)
-_COMPACTABLE = {table.name: table for table in (*SATELLITES, *_SYNCED, SYNC_LOG, ANSWERS, LOADED, REJECTS)}
+_LOGS = (SYNC_LOG, STATUS_LINES, ANSWERS, EDIT_HISTORY, REPLAY_LOG, LOADED, REJECTS)
+_COMPACTABLE = {table.name: with_marks(table) for table in (*STORED_TABLES, *_LOGS)}
 
 # Every argument of any command. Names that start with dashes are options.
 _ARGUMENTS = {
@@ -58,6 +63,21 @@ _ARGUMENTS = {
     "table": {"choices": list(_COMPACTABLE)},
     "feed": {"choices": FEEDS},
     "day": {"type": date.fromisoformat},
+    "requests": {"help": "log of staff requests"},
+    "user_id": {"type": int},
+    "--day": {"type": date.fromisoformat, "help": "only the responses that asked for this day"},
+    "--until": {"type": datetime.fromisoformat, "default": datetime.max, "help": "default: all input"},
+    "--history": {"action": "store_true", "help": "also record every changed value"},
+    "--search": {"help": "text in the username or phone; %% is any run of characters and _ any one"},
+    "--city": {},
+    "--user-status": {"type": int},
+    "--agent-status": {"type": int},
+    "--reg-channel": {},
+    "--reg-source": {},
+    "--min-deposit": {"type": Decimal},
+    "--max-deposit": {"type": Decimal},
+    "--page": {"type": int, "default": 1},
+    "--page-size": {"type": int, "default": DEFAULT_PAGE_SIZE},
     "--last-day": {"type": date.fromisoformat, "help": "default: only the first day"},
     "--package": {"type": int, "default": PACKAGE_ID},
     "--raw": {"action": "store_true", "help": "the input is files under feed=/package_id=/query_day="},
@@ -107,11 +127,11 @@ def _load_roster_rows(spark, args):
     return load_rows(Tables.open(spark, args.tables), rows, args.start, args.end)
 
 
-@_command("sync tables input --package --raw --keep-zero")
+@_command("sync tables input --package --day --raw --keep-zero")
 def _sync(spark, args):
-    """Upsert fetched responses into the users, the ledger and the wallets."""
+    """Upsert the responses that no sync has read yet into the users, the ledger and the wallets."""
     profile = replace(REGULAR, keeps_zero=args.keep_zero)
-    return sync_responses(Tables.open(spark, args.tables), _responses(spark, args), args.package, profile)
+    return sync_responses(Tables.open(spark, args.tables), _responses(spark, args), args.package, profile, args.day)
 
 
 @_command("backfill tables input day --last-day --package --raw")
@@ -134,10 +154,45 @@ def _status(spark, args):
     return last_sync(Tables.open(spark, args.tables))
 
 
-@_command("apply-requests tables input")
+@_command("status-lines tables --save")
+def _status_lines(spark, args):
+    """Show the last status line that each kind of batch sync saved."""
+    return first_per_key(Tables.open(spark, args.tables).read(STATUS_LINES), ["profile"], "version DESC", "run_id DESC")
+
+
+@_command("apply-requests tables input --history")
 def _apply_requests(spark, args):
     """Answer a log of staff requests to create, update and delete accounts."""
-    return apply_requests(Tables.open(spark, args.tables), _read(spark, ACCOUNT_REQUESTS, args.input))
+    return apply_requests(Tables.open(spark, args.tables), _read(spark, ACCOUNT_REQUESTS, args.input), args.history)
+
+
+@_command("replay tables input requests --until --package")
+def _replay(spark, args):
+    """Apply landed rosters and responses and staff requests together, in the order in which they happened."""
+    inputs = _read(spark, LANDED_FILES, args.input), _read(spark, ACCOUNT_REQUESTS, args.requests)
+    return replay(Tables.open(spark, args.tables), *inputs, args.until, args.package)
+
+
+@_command(
+    """search tables --search --city --user-status --agent-status --reg-channel --reg-source
+    --min-deposit --max-deposit --page --page-size --save"""
+)
+def _search(spark, args):
+    """List one page of the accounts that match a term and filters, newest first."""
+    chosen = AccountFilter(**{field.name: getattr(args, field.name) for field in fields(AccountFilter)})
+    return account_page(Tables.open(spark, args.tables), chosen, args.page, args.page_size)
+
+
+@_command("show tables user_id --save")
+def _show(spark, args):
+    """Show the full record of one account."""
+    return account_details(Tables.open(spark, args.tables), spark.sql(f"SELECT {args.user_id}L AS user_id"))
+
+
+@_command("referrals tables user_id --save")
+def _referrals(spark, args):
+    """List the accounts that one account invited, newest first."""
+    return direct_invitees(Tables.open(spark, args.tables), args.user_id).orderBy("position")
 
 
 @_command("export tables output")
@@ -204,8 +259,8 @@ def _query(spark, args):
 
 @_command("compact tables table")
 def _compact(spark, args):
-    """Rewrite a table in few files; the ledger in one folder per day."""
-    return Tables.open(spark, args.tables).compact(_COMPACTABLE[args.table], by_day=args.table == LEDGER.name)
+    """Rewrite a table in few files; the ledger in a folder per day, and the others per range of ids."""
+    return Tables.open(spark, args.tables).compact(_COMPACTABLE[args.table])
 
 
 @_command("superseded tables --keep")
@@ -240,7 +295,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if "page" in args:
+        try:
+            page_positions(args.page, args.page_size)
+        except ValueError as refusal:
+            parser.error(str(refusal))
     try:
         result = args.job(build_session(), args)
     except EveryFeedFailed as failure:
@@ -251,7 +312,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     elif isinstance(result, DataFrame) and args.save:
         result.write.parquet(args.save)
     elif isinstance(result, DataFrame):
-        result.show(truncate=40)
+        result.show(getattr(args, "page_size", DEFAULT_PAGE_SIZE), truncate=120, vertical=args.job is _show)
     elif result:
         print(result)
     return 0

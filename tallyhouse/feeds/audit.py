@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds.fields import known_names
 from tallyhouse.feeds.records import IS_BALANCE, IS_PAYMENT, IS_VALID, STAGING_COLUMNS, normalized_json
 from tallyhouse.feeds.upserts import Batch
-from tallyhouse.functions.json_values import FIELDS, json_as, json_kind, with_json
+from tallyhouse.functions.json_values import FIELD_KINDS, with_json_object
 from tallyhouse.functions.measures import as_total
 from tallyhouse.functions.sql_text import literals
 from tallyhouse.operators.merge import Upsert, first_per_key
@@ -32,10 +32,9 @@ def screened(records: DataFrame) -> DataFrame:
 
 def field_drift(records: DataFrame) -> DataFrame:
     """Per feed and field name: how often and as which JSON types it came, and if a sync reads it."""
-    kinds = f"transform_values({json_as(FIELDS)}, (name, json) -> {json_kind('json')}) AS kinds"
     fields = (
-        with_json(records, "record")
-        .selectExpr("seq", "feed", "fetched_at", kinds)
+        with_json_object(records, "record")
+        .selectExpr("seq", "feed", "fetched_at", f"{FIELD_KINDS} AS kinds")
         .dropDuplicates(["seq"])
         .selectExpr("feed", "fetched_at", "explode(kinds) AS (field, kind)")
     )
@@ -97,18 +96,23 @@ def same_second_payments(records: DataFrame) -> DataFrame:
     """Ledger keys that stand for several real payments, and the money that a sync so loses.
 
     The feeds carry no payment id. A key that returns in a later fetch is the same payment, but one
-    that a single fetch lists twice is two payments made in one second. The latest such fetch counts.
+    that a single fetch lists with different contents is several `payments` made in one second. Records
+    that are the same to the letter may be one payment listed twice, so they are counted apart as
+    `repeats` and are no lost money. The latest fetch with either counts.
     """
+    fetch = ("fetched_at", "package_id", "query_day")
     payments = normalized_json(records, "user_id", "create_time", "amount").where(IS_PAYMENT)
     clashes = (
-        payments.select("seq", "fetched_at", *LEDGER.key, "amount")
-        .distinct()
-        .groupBy(*LEDGER.key, "fetched_at")
+        payments.selectExpr("seq", *fetch, *LEDGER.key, "amount", "md5(record) AS content")
+        .groupBy(*LEDGER.key, *fetch, "content", "amount")
+        .agg(F.expr("max(seq) AS last_seq"), F.expr("count(DISTINCT seq) AS listings"))
+        .groupBy(*LEDGER.key, *fetch)
         .agg(
             F.expr("count(*) AS payments"),
-            F.expr("max_by(amount, seq) AS kept_amount"),
-            F.expr(f"{as_total('sum(amount) - max_by(amount, seq)')} AS lost_amount"),
+            F.expr("sum(listings - 1) AS repeats"),
+            F.expr("max_by(amount, last_seq) AS kept_amount"),
+            F.expr(f"{as_total('sum(amount) - max_by(amount, last_seq)')} AS lost_amount"),
         )
-        .where("payments > 1")
+        .where("payments + repeats > 1")
     )
-    return first_per_key(clashes, LEDGER.key, "fetched_at DESC")
+    return first_per_key(clashes, LEDGER.key, *(f"{name} DESC" for name in fetch))

@@ -72,14 +72,21 @@ class Profile:
     """How one kind of sync reads responses and their fields.
 
     By default the number 0 counts as no value under all but a column's last name, which loses the
-    status "under review". With `keeps_zero` it counts as a value under every name.
+    status "under review". With `keeps_zero` it counts as a value under every name. A sync with a
+    `no_workbook_error` takes nothing but workbooks. An error page is quoted in the status line.
     """
 
     name: str
     field_names: FieldNames
-    workbooks_only: bool = False
     whole_seconds: bool = True
     keeps_zero: bool = False
+    no_workbook_error: str | None = None
+    http_error_prefix: str = ""
+    quoted_characters: int = 200
+
+    @property
+    def workbooks_only(self) -> bool:
+        return self.no_workbook_error is not None
 
 
 def _names_without(unread: Mapping[str, set[str]]) -> FieldNames:
@@ -107,7 +114,9 @@ BACKFILL = Profile(
             USER_FIELDS: set(),
         }
     ),
-    workbooks_only=True,
+    no_workbook_error="Response was not an Excel file",
+    http_error_prefix="HTTP ",
+    quoted_characters=300,
 )
 
 # The replacing sync reads only the exports' main names, keeps fractions of a second and leaves
@@ -122,6 +131,7 @@ REPLACING = Profile(
             WALLET: _NOT_IN_REPLACING,
         }
     ),
-    workbooks_only=True,
     whole_seconds=False,
+    no_workbook_error="Not Excel (<size> bytes)",
+    http_error_prefix="HTTP ",
 )

@@ -15,12 +15,16 @@ _FOLDERS = ("feed", "package_id", "query_day")
 
 
 def land_records(records: DataFrame, landing: str) -> None:
-    """Add the records to the landing folder. Each `seq` lands once, however often it is sent."""
+    """Add the records to the landing folder. Each `seq` lands once, however often it is sent.
+
+    A copy belongs in the same folder as its original, so only the records' own folders are searched.
+    """
     spark = records.sparkSession
     fresh = records.dropDuplicates(["seq"])
     if any(name.startswith("feed=") for name in filesystem.list_names(spark, landing)):
-        landed = spark.read.schema(FEED_RECORDS.ddl).parquet(landing)
-        fresh = fresh.join(landed, "seq", "left_anti")
+        own = records.selectExpr("feed", "package_id", "string(query_day)").distinct().collect()
+        if folders := [folder for names in own if filesystem.exists(spark, folder := _folder(landing, *names))]:
+            fresh = fresh.join(spark.read.schema("seq bigint").parquet(*folders), "seq", "left_anti")
     if has_few_splits(records):
         # The time of a small landing goes into opening its many files, which all cores can share.
         fresh = fresh.repartition(cores(spark), *_FOLDERS)
@@ -44,7 +48,7 @@ def scan_day(
     """
     if feed not in FEEDS:
         raise ValueError(f"the feeds are {', '.join(FEEDS)}, not {feed!r}")
-    folder = f"{landing}/feed={feed}/package_id={package_id}/query_day={day.isoformat()}"
+    folder = _folder(landing, feed, package_id, day.isoformat())
     if filesystem.exists(spark, folder):
         records = spark.read.schema(FEED_RECORDS.ddl).parquet(folder)
     else:
@@ -52,3 +56,7 @@ def scan_day(
     ordered = running(records.select("seq", "fetched_at", "record"), [], ["seq"], position=row_number())
     ordered = ordered.select("seq", "position", "fetched_at", "record")
     return ordered if max_rows is None else ordered.where(f"position <= {int(max_rows)}")
+
+
+def _folder(landing: str, feed: str, package_id: int, day: str) -> str:
+    return f"{landing}/feed={feed}/package_id={package_id}/query_day={day}"

@@ -3,7 +3,7 @@
 They leave `location` as it is and publish what they write at `output`.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +13,11 @@ from tallyhouse.feeds.landing import land_records, scan_day
 from tallyhouse.feeds.record_sync import sync_ledger, sync_users, sync_wallets
 from tallyhouse.feeds.records import STAGING_COLUMNS
 from tallyhouse.feeds.responses import envelope_fields, routed
-from tallyhouse.feeds.sync import backfill, sync_replacing, sync_responses, synced_rows
+from tallyhouse.feeds.sync import backfill, sync_replacing, sync_responses, synced_rows, traced_rows
+from tallyhouse.functions.sql_text import literal
 from tallyhouse.plans.parallelism import spread
 from tallyhouse.plans.staging import output_folder
-from tallyhouse.schema import DEPOSITS, FEED_RECORDS, FEEDS, LANDED_FILES, LEDGER, WALLET, WITHDRAWALS
+from tallyhouse.schema import DEPOSITS, FEED_RECORDS, FEEDS, LANDED_FILES, LEDGER, PAGED_FILES, WALLET, WITHDRAWALS
 from tallyhouse.sources.chunks import FolderReceiver
 from tallyhouse.sources.store import Tables, publish_result
 from tallyhouse.sources.workbooks import STARTS_AS_WORKBOOK, ingest_workbooks
@@ -32,6 +33,28 @@ def feed_sync(
     return synced_rows(sync_responses(tables, tables.read(LANDED_FILES), package_id))
 
 
+def incremental_sync(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    package_id: int = PACKAGE_ID,
+    first_run_at: datetime = datetime(2024, 2, 8),
+) -> DataFrame:
+    """Sync a landing folder three times as it grows, and list the tables with each row's last file and run.
+
+    The files fetched before `first_run_at` land first, except those of the first 20 minutes of an
+    hour, which land late with all the others. The third run finds nothing new.
+    """
+    tables, landing = Tables.working_copy(spark, location, output), output_folder(spark, None)
+    files = tables.read(LANDED_FILES).where(f"package_id = {literal(package_id)}")
+    is_early = f"fetched_at < {literal(first_run_at)} AND minute(fetched_at) >= 20"
+    for arriving in (is_early, f"NOT ({is_early})", None):
+        if arriving:
+            files.where(arriving).write.parquet(landing, mode="append")
+        tables = sync_responses(tables, spark.read.schema(LANDED_FILES.ddl).parquet(landing), package_id)
+    return traced_rows(tables)
+
+
 def feed_backfill(
     spark: SparkSession,
     location: str,
@@ -123,6 +146,11 @@ def sync_status(spark: SparkSession, location: str, output: str | None = None) -
     return publish_result(status.run_status(_files(spark, location)), "sync_status", output)
 
 
+def workbook_sync_status(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write and return, for every run, the status lines of the backfill and of the replacing sync."""
+    return publish_result(status.workbook_run_status(_files(spark, location)), "workbook_sync_status", output)
+
+
 def feed_health(spark: SparkSession, location: str) -> DataFrame:
     """For every sync run, whether each feed was fine, failed or missing."""
     return status.run_health(_files(spark, location))
@@ -143,9 +171,16 @@ def wallet_stale_balances(spark: SparkSession, location: str) -> DataFrame:
     return audit.stale_wallets(_records(Tables.open(spark, location), WALLET))
 
 
-def feed_coverage(spark: SparkSession, location: str, page_size: int = status.PAGE_SIZE) -> DataFrame:
+def feed_coverage(
+    spark: SparkSession, location: str, page_size: int = status.PAGE_SIZE, as_of: date | None = None
+) -> DataFrame:
     """For each package, feed and day, whether it was fetched in full or needs a backfill."""
-    return status.coverage(_files(spark, location), page_size)
+    return status.coverage(_files(spark, location), page_size, as_of)
+
+
+def paged_feed_coverage(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    """`feed_coverage` for the responses that record their own page size, which a backfill raises."""
+    return status.coverage(Tables.open(spark, location).read(PAGED_FILES), as_of=as_of)
 
 
 def ledger_corrections(spark: SparkSession, location: str) -> DataFrame:

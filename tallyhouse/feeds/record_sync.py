@@ -1,7 +1,8 @@
 """Syncing one table at a time from feed records, with an account of what happened to each row.
 
-Each function publishes its table and returns it as written. The extra columns that describe the
-sync are stored beside the declared ones, where other readers do not see them.
+Each function publishes the parts of its table that the records touch, and returns the whole table.
+The extra columns that describe the sync are stored beside the declared ones, where other readers do
+not see them.
 """
 
 from pyspark.sql import DataFrame
@@ -11,21 +12,23 @@ from tallyhouse.feeds.records import ACCOUNT_COLUMNS, STAGING_COLUMNS, normalize
 from tallyhouse.feeds.upserts import UPSERT_PAYMENT, UPSERT_USER, UPSERT_WALLET, Batch, balances, sightings
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.operators.merge import Upsert
-from tallyhouse.schema import LEDGER, TEXT, WALLET, Field
-from tallyhouse.sources.store import Tables, on_days
+from tallyhouse.plans.staging import staged_with
+from tallyhouse.schema import LEDGER, TEXT, USERS, WALLET, WALLETS, Field, Table
+from tallyhouse.sources.parts import id_range, in_ranges, on_days
+from tallyhouse.sources.store import Ranges, Tables
 
 _IS_NEW = Field("is_new", "boolean")
-_TRACED_LEDGER = LEDGER.with_fields(_IS_NEW, Field("records", "bigint"), Field("stored_status", TEXT))
+_TRACES = (_IS_NEW, Field("records", "bigint"), Field("stored_status", TEXT))
 
 
 def sync_users(tables: Tables, records: DataFrame) -> DataFrame:
     """Add the users first seen in the records, marked `is_new`, and refresh the known ones."""
-    return _sync_whole(tables, UPSERT_USER, sightings(normalized_json(records, *ACCOUNT_COLUMNS)))
+    return _sync_per_user(tables, USERS, UPSERT_USER, sightings(normalized_json(records, *ACCOUNT_COLUMNS)))
 
 
 def sync_wallets(tables: Tables, records: DataFrame) -> DataFrame:
     """Set each user's wallet to its last balance; wallets that were not stored are `is_new`."""
-    return _sync_whole(tables, UPSERT_WALLET, balances(normalized_json(records, *FIELD_NAMES[WALLET])))
+    return _sync_per_user(tables, WALLETS, UPSERT_WALLET, balances(normalized_json(records, *FIELD_NAMES[WALLET])))
 
 
 def sync_ledger(tables: Tables, records: DataFrame, feed: str) -> DataFrame:
@@ -34,19 +37,23 @@ def sync_ledger(tables: Tables, records: DataFrame, feed: str) -> DataFrame:
     Each entry says whether it `is_new`, how many distinct `records` were applied to it, and its
     `stored_status` before.
     """
-    of_feed = f"feed = {literal(feed)}"
+    of_feed, traced = f"feed = {literal(feed)}", UPSERT_PAYMENT.table.with_fields(*_TRACES)
     batch = Batch.of(normalized_json(records.where(of_feed), *STAGING_COLUMNS).selectExpr("seq", *LEDGER.columns))
     touched = UPSERT_PAYMENT.merge(
-        tables.read(LEDGER, batch.days),
+        tables.read(UPSERT_PAYMENT.table, batch.days),
         UPSERT_PAYMENT.fold(batch.payments.distinct(), "count(*) AS records"),
         "coalesce(batch.records, 0) AS records",
         "stored.status AS stored_status",
     )
-    touched = tables.publish(overwrite_days={_TRACED_LEDGER: touched}).read(_TRACED_LEDGER, batch.days)
+    touched = tables.publish(overwrite_days={traced: touched}).read(LEDGER.with_fields(*_TRACES), batch.days)
     untouched = tables.read(LEDGER).where(f"NOT {on_days(batch.days)}")
     return touched.union(untouched.selectExpr("*", "false", "0L", "status")).where(of_feed)
 
 
-def _sync_whole(tables: Tables, rule: Upsert, rows: DataFrame) -> DataFrame:
-    traced = rule.table.with_fields(_IS_NEW)
-    return tables.publish({traced: rule.apply(tables.read(rule.table), rows)}).read(traced)
+def _sync_per_user(tables: Tables, table: Table, rule: Upsert, rows: DataFrame) -> DataFrame:
+    folded, seen = staged_with(rule.fold(rows), ranges=f"collect_set({id_range()})")
+    ranges = seen["ranges"]
+    merged = Ranges(ranges, rule.merge(tables.read(rule.table, ranges=ranges), folded))
+    synced = tables.publish(overwrite_ranges={rule.table.with_fields(_IS_NEW): merged})
+    untouched = tables.read(table).where(f"NOT {in_ranges(ranges)}")
+    return synced.read(table.with_fields(_IS_NEW), ranges=ranges).union(untouched.selectExpr("*", "false"))

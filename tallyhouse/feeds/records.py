@@ -4,13 +4,13 @@ Both kinds are first brought to one form, a column `fields` that maps names to t
 the first of its names that has a value, where neither null nor empty text nor the number 0 is one.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.feeds.fields import FIELD_NAMES, NULL_WORDS, REGULAR, TIME_NAMES, USER_FIELDS, Profile, known_names
 from tallyhouse.functions.cleansing import is_filled, or_default, parse_field, stripped, without_fraction
-from tallyhouse.functions.json_values import FIELDS, json_as, json_kind, json_text, may_hide_its_kind, with_json
+from tallyhouse.functions.json_values import FIELD_TEXTS, field_kind, may_be_other, with_json_object
 from tallyhouse.functions.sql_text import let, literals
 from tallyhouse.plans.staging import computed_once
 from tallyhouse.schema import FEEDS, LEDGER
@@ -36,15 +36,11 @@ _KNOWN_NAMES = literals(known_names(*FEEDS))
 _Search = tuple[tuple[str, ...], ...]
 
 
-def json_fields(record_as: Callable[[str], str]) -> str:
-    """SQL for the `fields` of a JSON record, which `record_as` reads as any SQL type."""
-    by_kind = f"""CASE {json_kind("json")}
-        WHEN 'number' THEN IF(text IN ('0', '0.0', '-0.0'), {_NUMBER_ZERO}, {json_text("json")})
-        WHEN 'text' THEN text
-    END"""
-    kind_matters = f"(text = '0' OR {may_hide_its_kind('text')}) AND name IN {_KNOWN_NAMES}"
-    return f"""transform_values({record_as("map<string,string>")}, (name, text) ->
-        IF({kind_matters}, {let("json", f"{record_as(FIELDS)}[name]", by_kind)}, nullif(text, '')))"""
+def json_fields() -> str:
+    """SQL for the `fields` of a row's JSON object."""
+    by_kind = f"CASE {field_kind('name')} WHEN 'number' THEN {_NUMBER_ZERO} WHEN 'text' THEN text END"
+    kind_matters = f"(text = '0' OR {may_be_other('text')}) AND name IN {_KNOWN_NAMES}"
+    return f"transform_values({FIELD_TEXTS}, (name, text) -> IF({kind_matters}, {by_kind}, nullif(text, '')))"
 
 
 def sheet_fields() -> str:
@@ -86,7 +82,7 @@ def normalized(records: DataFrame, profile: Profile = REGULAR, columns: Iterable
 
 def normalized_json(records: DataFrame, *columns: str) -> DataFrame:
     """The staging columns, or just `columns`, for rows of `feed_records`, beside their own."""
-    fields = with_json(records, "record").selectExpr(*records.columns, f"{json_fields(json_as)} AS fields")
+    fields = with_json_object(records, "record").selectExpr(*records.columns, f"{json_fields()} AS fields")
     return normalized(fields, REGULAR, columns)
 
 

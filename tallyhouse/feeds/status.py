@@ -1,39 +1,78 @@
 """How the fetches went, for the operators who watch the feeds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds.responses import IS_FEED_FILE, routed
+from tallyhouse.feeds.fields import BACKFILL, REPLACING, Profile
+from tallyhouse.feeds.records import IS_VALID
+from tallyhouse.feeds.responses import IS_FEED_FILE, refusal, response_records, routed
 from tallyhouse.functions.measures import day_of
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.operators.ordering import previous, running
+from tallyhouse.plans.parallelism import union_all
 from tallyhouse.plans.staging import staged, staged_with
-from tallyhouse.schema import FEEDS
+from tallyhouse.schema import FEEDS, TIME
 
 # A fetch asks upstream for just one page of this many records.
 PAGE_SIZE = 5_000
 
+_FEED_LINES = (f"'{feed}: ' || coalesce('Error: ' || {feed}.error, {feed}.records || ' synced')" for feed in FEEDS)
+_STATUS_LINE = f"concat_ws(' | ', {', '.join(_FEED_LINES)})"
+_ALL_FAILED = " AND ".join(f"{feed}.records IS NULL" for feed in FEEDS)
+
 
 def run_status(files: DataFrame) -> DataFrame:
-    """Per run, its status line, such as 'deposits: 12 synced | wallet: Error: 502: ...'."""
-    lines = (
-        f"concat('{feed}: ', coalesce('Error: ' || {feed}.error, {feed}.records || ' synced'))"
-        for feed in FEEDS
-    )
+    """Per run, the regular sync's status line, such as 'deposits: 12 synced | wallet: Error: 502: ...'."""
     failed = " + ".join(f"IF({feed}.error IS NULL, 0, 1)" for feed in FEEDS)
-    none_synced = " AND ".join(f"{feed}.records IS NULL" for feed in FEEDS)
-    return _runs(files).selectExpr(
+    return _runs(routed(files.where(IS_FEED_FILE))).selectExpr(
         "run_id",
         "last_sync",
-        f"concat_ws(' | ', {', '.join(lines)}) AS last_status",
+        f"{_STATUS_LINE} AS last_status",
         f"{failed} AS failed_feeds",
-        f"{none_synced} AS all_failed",
+        f"{_ALL_FAILED} AS all_failed",
+    )
+
+
+def workbook_run_status(files: DataFrame) -> DataFrame:
+    """Per run, the status lines of the backfill and of the replacing sync, if no chunk is refused.
+
+    Both take only workbooks and find a record's key under the same names, so one count serves both.
+    """
+    profiles = (BACKFILL, REPLACING)
+    refusals = [f"{profile.name}_refusal" for profile in profiles]
+    files = files.where(IS_FEED_FILE).withColumns(dict(zip(refusals, (F.expr(refusal(p)) for p in profiles))))
+    counted = staged(
+        response_records(files, REPLACING)
+        .groupBy("run_id", "feed", "file_id", "fetched_at", "error", *refusals)
+        .agg(F.expr(f"IF(error IS NULL, count_if({IS_VALID}), NULL) AS records"))
+    )
+    return union_all(
+        status_lines(counted.withColumn("error", F.coalesce(own, "error")), profile)
+        for own, profile in zip(refusals, profiles)
+    )
+
+
+def status_lines(outcomes: DataFrame, profile: Profile) -> DataFrame:
+    """Per run, one sync's status line from the `records` or the `error` of each file.
+
+    The replacing sync dates its line by the day, and is the only one whose run can fail.
+    """
+    is_replacing = profile.name == REPLACING.name
+    return _runs(outcomes).selectExpr(
+        "run_id",
+        f"{literal(profile.name)} AS profile",
+        f"CAST({day_of('last_sync') if is_replacing else 'last_sync'} AS {TIME}) AS last_sync",
+        f"{_STATUS_LINE} AS last_status",
+        f"{_ALL_FAILED if is_replacing else 'false'} AS run_failed",
     )
 
 
 def run_health(files: DataFrame) -> DataFrame:
     """Per run and feed, whether it was 'ok', an 'error' or 'missing'; the latest run is marked."""
-    runs, newest = staged_with(_runs(files), run="max_by(run_id, struct(last_sync, run_id))")
+    runs = _runs(routed(files.where(IS_FEED_FILE)))
+    runs, newest = staged_with(runs, run="max_by(run_id, struct(last_sync, run_id))")
     per_feed = ", ".join(f"'{feed}', {feed}" for feed in FEEDS)
     return runs.selectExpr("*", f"stack({len(FEEDS)}, {per_feed}) AS (feed, file)").selectExpr(
         "run_id",
@@ -69,35 +108,43 @@ def outages(files: DataFrame) -> DataFrame:
     )
 
 
-def coverage(files: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """For each package, feed and day since its first, whether the day needs a backfill.
+def coverage(files: DataFrame, page_size: int = PAGE_SIZE, as_of: date | None = None) -> DataFrame:
+    """For each package, feed and day from its first up to `as_of`, whether the day needs a backfill.
 
-    A day is 'complete' once a fetch made after its end succeeded and did not fill its page. Else it
-    is 'truncated' (the last good fetch filled the page), 'partial' (fetched only before it ended),
-    'failed' (no fetch succeeded) or 'unfetched'.
+    A fetch is good if it brought a workbook or JSON, which a cut-off body or a login page is not.
+    A day is 'complete' once a good fetch made after its end did not fill its page. Else it is
+    'truncated' (the last good fetch filled the page), 'partial' (fetched only before it ended),
+    'failed' (no fetch was good) or 'unfetched'. Files may have their own `page_size`. `as_of` is by
+    default the last day that any feed was asked for, so that a feed that stopped stands out.
     """
-    is_good = "error IS NULL"
-    is_final = f"{is_good} AND {day_of('fetched_at')} > query_day AND records < {int(page_size)}"
-    fetched_days = (
+    if "page_size" not in files.columns:
+        files = files.withColumn("page_size", F.lit(page_size))
+    is_good = "route IN ('workbook', 'json')"
+    is_final = f"{is_good} AND {day_of('fetched_at')} > query_day AND records < page_size"
+    fetched_days, seen = staged_with(
         routed(files.where(IS_FEED_FILE))
         .groupBy("package_id", "feed", "query_day")
         .agg(
             F.expr("count(*) AS fetches"),
             F.expr(f"max(IF({is_good}, fetched_at, NULL)) AS last_good_fetch"),
             F.expr(f"max_by(records, IF({is_good}, file_id, NULL)) AS records"),
+            F.expr(f"max_by(records >= page_size, IF({is_good}, file_id, NULL)) AS is_full"),
             F.expr(f"bool_or({is_final}) AS is_complete"),
-        )
+        ),
+        last_day="string(max(query_day))",
     )
-    state = f"""CASE
+    last_day = f"CAST({literal(as_of or seen['last_day'])} AS date)"
+    state = """CASE
         WHEN day > query_day THEN 'unfetched'
         WHEN is_complete THEN 'complete'
         WHEN records IS NULL THEN 'failed'
-        WHEN records >= {int(page_size)} THEN 'truncated'
+        WHEN is_full THEN 'truncated'
         ELSE 'partial'
     END"""
     next_fetched = "lead(query_day) OVER (PARTITION BY package_id, feed ORDER BY query_day)"
     return (
-        fetched_days.selectExpr("*", f"coalesce({next_fetched} - 1, query_day) AS end_of_gap")
+        fetched_days.selectExpr("*", f"least({next_fetched} - 1, {last_day}) AS end_of_gap")
+        .where("query_day <= end_of_gap")
         .selectExpr("*", "explode(sequence(query_day, end_of_gap)) AS day")
         .selectExpr(
             "package_id",
@@ -110,10 +157,10 @@ def coverage(files: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def _runs(files: DataFrame) -> DataFrame:
+def _runs(outcomes: DataFrame) -> DataFrame:
     """One row per run: for each feed the outcome of its last file, or null, and `last_sync`."""
     outcome = "struct(fetched_at, records, error)"
     latest = (F.expr(f"max_by({outcome}, IF(feed = '{feed}', file_id, NULL)) AS {feed}") for feed in FEEDS)
-    runs = routed(files.where(IS_FEED_FILE)).groupBy("run_id").agg(*latest)
+    runs = outcomes.groupBy("run_id").agg(*latest)
     fetch_times = ", ".join(f"{feed}.fetched_at" for feed in FEEDS)
     return runs.selectExpr("*", f"greatest({fetch_times}) AS last_sync")

@@ -1,7 +1,7 @@
 """The batch syncs, which bring fetched responses into the users, ledger and wallet tables.
 
 A failed response is logged and changes nothing, and a bad record is skipped alone. Each sync
-publishes its tables and its log in one step, and gives the same tables when run again.
+publishes its tables, its log and its status line in one step, and gives the same tables when run again.
 """
 
 from collections.abc import Iterable
@@ -15,16 +15,20 @@ from tallyhouse.defaults import PACKAGE_ID
 from tallyhouse.feeds.fields import BACKFILL, REGULAR, REPLACING, Profile
 from tallyhouse.feeds.records import IS_PAYMENT, IS_VALID, STAGING_COLUMNS
 from tallyhouse.feeds.responses import FEED_RANK, IS_FEED_FILE, response_records
-from tallyhouse.feeds.upserts import REPLACEMENTS, UPSERTS, Batch, balances
+from tallyhouse.feeds.status import status_lines
+from tallyhouse.feeds.upserts import FILE_SEQ, FILE_UPSERTS, REPLACEMENTS, UPSERTS, Batch, balances, with_marks
 from tallyhouse.functions.json_values import json_object
+from tallyhouse.functions.measures import epoch_microseconds
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.operators.merge import Upsert
-from tallyhouse.plans.parallelism import union_all
+from tallyhouse.plans.parallelism import broadcast_if_few, lookup_side, union_all
+from tallyhouse.plans.staging import staged_with
 from tallyhouse.schema import LEDGER, TEXT, TIME, USERS, WALLETS, Field, Table
 from tallyhouse.sources.chunks import CHUNK_ROWS, Receiver, deliver
 from tallyhouse.sources.store import Tables
 
-# What each sync did, per file or, for a stream, per feed. `version` is the one it published.
+# What each sync did, per file or, for a stream, per feed. `version` is the one it published, and
+# `run` counts the syncs of its `job`.
 SYNC_LOG = Table(
     "sync_log",
     ("version", "feed", "source"),
@@ -36,24 +40,54 @@ SYNC_LOG = Table(
         Field("source", TEXT),
         Field("synced", "bigint"),
         Field("error", TEXT),
+        Field("fetched_at", TIME),
+        Field("run", "int"),
     ),
     optional=True,
 )
 
+# The status line of each run of fetches, as the sync that read its files saved it.
+STATUS_LINES = Table(
+    "sync_status_lines",
+    ("version", "run_id"),
+    (
+        Field("version", "bigint"),
+        Field("run_id", "bigint"),
+        Field("profile", TEXT),
+        Field("last_sync", TIME),
+        Field("last_status", TEXT),
+        Field("run_failed", "boolean"),
+    ),
+    optional=True,
+)
+
+_FILE = ("feed", "run_id", "file_id", "arrival", "fetched_at")
+
 
 class EveryFeedFailed(RuntimeError):
     """Not one response of a sync could be read. The errors are in the sync log."""
 
 
 def sync_responses(
-    tables: Tables, files: DataFrame, package_id: int = PACKAGE_ID, profile: Profile = REGULAR
+    tables: Tables,
+    files: DataFrame,
+    package_id: int = PACKAGE_ID,
+    profile: Profile = REGULAR,
+    day: date | None = None,
 ) -> Tables:
-    """Upsert one package's workbook and JSON responses in the order in which they arrived.
+    """Upsert one package's new workbook and JSON responses, or only those that asked for one `day`.
 
-    The log counts all records fetched, valid or not.
+    Files that the log shows are not read again, and without new files nothing is published. A file
+    that lands late takes its place in the order of arrival: it overrides no later file's update, yet
+    may hold a key's first record. The log counts all records fetched, valid or not.
     """
-    batch = _read(files, package_id, profile, "file_id")
-    return publish_sync(tables, profile.name, batch, UPSERTS, _per_file(batch.rows, "count(record_no)"))
+    files = _feed_files(files if day is None else files.where(f"query_day = {literal(day)}"), package_id)
+    if (files := _unread(tables, files, profile.name)) is None:
+        return tables
+    batch = _read(files, profile, f"CAST(struct(arrival, name, record_no) AS {FILE_SEQ})")
+    if not batch.size:
+        return tables
+    return _publish_files(tables, profile, batch, FILE_UPSERTS, _per_file(batch.rows, "count(record_no)"))
 
 
 def backfill(
@@ -69,8 +103,8 @@ def backfill(
     late that was fetched. The log counts valid records.
     """
     files = files.where(f"query_day BETWEEN {literal(first_day)} AND {literal(last_day)}")
-    batch = _read(files, package_id, BACKFILL, "query_day", FEED_RANK, "file_id")
-    return publish_sync(tables, BACKFILL.name, batch, UPSERTS, _per_file(batch.rows, f"count_if({IS_VALID})"))
+    batch = _read(_feed_files(files, package_id), BACKFILL, f"struct(query_day, {FEED_RANK}, arrival, name, record_no)")
+    return _publish_files(tables, BACKFILL, batch, UPSERTS, _per_file(batch.rows, f"count_if({IS_VALID})"))
 
 
 def sync_replacing(tables: Tables, files: DataFrame, receiver: Receiver, package_id: int = PACKAGE_ID) -> Tables:
@@ -79,7 +113,7 @@ def sync_replacing(tables: Tables, files: DataFrame, receiver: Receiver, package
     Users are not touched. The log counts accepted rows. Raises EveryFeedFailed, after logging,
     only if there were responses and all of them failed.
     """
-    batch = _read(files, package_id, REPLACING, "file_id")
+    batch = _read(_feed_files(files, package_id), REPLACING, "struct(arrival, name, record_no)")
     # A file's id may be a path, so its hash stands for it in a chunk's name.
     chunked = batch.rows.selectExpr("*", "md5(string(file_id)) AS file_hash", f"record_no div {CHUNK_ROWS} AS chunk_no")
     chunk_key = ["feed", "file_hash", "chunk_no"]
@@ -90,30 +124,32 @@ def sync_replacing(tables: Tables, files: DataFrame, receiver: Receiver, package
     receipts = deliver(items, chunk_key, receiver, "min(file_id) AS file_id")
 
     accepted = replace(batch, rows=chunked.join(receipts.where("NOT accepted"), chunk_key, "left_anti"))
-    outcomes = union_all([batch.rows.select("feed", "file_id", "error"), receipts])
+    delivered = receipts.groupBy("file_id").agg(F.sum("accepted_rows").alias("accepted_rows"))
+    outcomes = batch.rows.select(*_FILE, "error").distinct().join(delivered, "file_id", "left")
     counts = _per_file(outcomes, "coalesce(sum(accepted_rows), 0)")
-    synced = publish_sync(tables, REPLACING.name, accepted, REPLACEMENTS, counts)
+    synced = _publish_files(tables, REPLACING, accepted, REPLACEMENTS, counts)
     if batch.rows.selectExpr("every(error IS NOT NULL)").first()[0]:
         raise EveryFeedFailed(f"see {SYNC_LOG.name} of version {synced.version} at {synced.location}")
     return synced
 
 
-def publish_sync(tables: Tables, job: str, batch: Batch, rules: Iterable[Upsert], counts: DataFrame) -> Tables:
-    """Apply the batch by each rule, and log `counts` (feed, source, synced, error) in the same step."""
-    whole, by_day = {}, {}
-    for rule in rules:
-        table, records = rule.table, batch.rows_for(rule.table)
-        if table.name == LEDGER.name:
-            by_day[table] = rule.apply(tables.read(table, batch.days), records)
-        else:
-            whole[table] = rule.apply_counted(tables.read(table), records, batch.size)
-    log = counts.selectExpr(
-        f"CAST({tables.version + 1} AS bigint) AS version",
-        f"{literal(job)} AS job",
-        f"{literal(datetime.now(UTC))} AS synced_at",
-        "*",
-    )
-    return tables.publish(overwrite=whole, overwrite_days=by_day, append={SYNC_LOG: log})
+def publish_sync(
+    tables: Tables,
+    job: str,
+    batch: Batch,
+    rules: Iterable[Upsert],
+    counts: DataFrame,
+    lines: DataFrame | None = None,
+) -> Tables:
+    """Apply the batch by each rule, and save the log's `counts` and any status `lines` in the same step."""
+    version, runs = f"CAST({tables.version + 1} AS bigint) AS version", f"runs_of_{job}"
+    run = tables.notes.get(runs, 0) + 1
+    stamp = (version, f"{run} AS run", f"{literal(job)} AS job", f"{literal(datetime.now(UTC))} AS synced_at")
+    logs = {SYNC_LOG: counts.selectExpr(*stamp, "*")}
+    if lines is not None:
+        logs[STATUS_LINES] = lines.selectExpr(version, "*")
+    days, ranges = batch.applied(tables, rules)
+    return tables.publish(overwrite_days=days, overwrite_ranges=ranges, append=logs, notes={runs: run})
 
 
 def last_sync(tables: Tables) -> DataFrame:
@@ -132,21 +168,67 @@ def last_sync(tables: Tables) -> DataFrame:
 
 def synced_rows(tables: Tables, with_users: bool = True) -> DataFrame:
     """The synced tables as one list, each row with its `target`; `amount` is a wallet's balance."""
+    return _listed(tables, with_users).drop("file_last_seq")
+
+
+def traced_rows(tables: Tables) -> DataFrame:
+    """`synced_rows` with the `last_file_id` that upserted each, and the `sync_run` that read that file."""
+    log = tables.read(SYNC_LOG).where(f"job = {literal(REGULAR.name)}")
+    runs = lookup_side(log.selectExpr("try_cast(source AS bigint) AS last_file_id", "run AS sync_run"))
+    rows = _listed(tables).selectExpr("* EXCEPT (file_last_seq)", "file_last_seq.arrival AS last_file_id")
+    touched = rows.where("last_file_id IS NOT NULL").join(runs, "last_file_id", "left")
+    return union_all([rows.where("last_file_id IS NULL"), touched])
+
+
+def _listed(tables: Tables, with_users: bool = True) -> DataFrame:
     parts = [
-        tables.read(LEDGER).selectExpr("feed AS target", "*"),
-        tables.read(WALLETS).selectExpr("'wallet' AS target", "balance AS amount", "*"),
+        tables.read(with_marks(LEDGER)).selectExpr("feed AS target", "*"),
+        tables.read(with_marks(WALLETS)).selectExpr("'wallet' AS target", "balance AS amount", "*"),
     ]
     if with_users:
-        parts.append(tables.read(USERS).selectExpr("'users' AS target", "*"))
-    return union_all(parts).selectExpr("target", "user_id", "create_time", *LEDGER.value_columns)
+        parts.append(tables.read(with_marks(USERS)).selectExpr("'users' AS target", "*"))
+    return union_all(parts).selectExpr("target", "user_id", "create_time", *LEDGER.value_columns, "file_last_seq")
+
 
+def _feed_files(files: DataFrame, package_id: int) -> DataFrame:
+    """One package's responses, ordered by `arrival` and then `name`.
 
-def _read(files: DataFrame, package_id: int, profile: Profile, *file_order: str) -> Batch:
+    Landed files arrive in the order of their ids. The files of a raw folder have their path for an
+    id, arrive by their modification time, and count as one run.
+    """
     files = files.where(f"{IS_FEED_FILE} AND package_id = {literal(package_id)}")
-    seq = f"struct({', '.join(file_order)}, record_no) AS seq"
-    return Batch.of(response_records(files, profile).selectExpr("*", seq))
+    if "run_id" in files.columns:
+        return files.selectExpr("*", "file_id AS arrival", "'' AS name")
+    return files.selectExpr("*", "0L AS run_id", f"{epoch_microseconds('fetched_at')} AS arrival", "file_id AS name")
+
+
+def _unread(tables: Tables, files: DataFrame, job: str) -> DataFrame | None:
+    """The files that the job has not logged, or None if there are none.
+
+    They are found without their content. The earliest of them then bounds the scan that reads it.
+    """
+    if not tables.has(SYNC_LOG):
+        return files
+    key, files = ["source", "fetched_at"], files.selectExpr("*", "string(file_id) AS source")
+    logged = tables.read(SYNC_LOG).where(f"job = {literal(job)}")
+    unread, seen = staged_with(
+        files.select(*key).join(logged, key, "left_anti"), files="count(*)", since="string(min(fetched_at))"
+    )
+    if not seen["files"]:
+        return None
+    recent = files.where(f"fetched_at >= TIMESTAMP_NTZ{literal(seen['since'])}")
+    return recent.join(broadcast_if_few(unread, seen["files"]), key, "left_semi").drop("source")
+
+
+def _read(files: DataFrame, profile: Profile, seq: str) -> Batch:
+    return Batch.of(response_records(files, profile).selectExpr("*", f"{seq} AS seq"))
 
 
 def _per_file(rows: DataFrame, synced: str) -> DataFrame:
-    files = rows.groupBy("feed", F.expr("CAST(file_id AS string) AS source"), "error")
-    return files.agg(F.expr(f"IF(error IS NULL, {synced}, NULL) AS synced"))
+    files = rows.groupBy(*_FILE, "error").agg(F.expr(f"IF(error IS NULL, {synced}, NULL) AS synced"))
+    return files.selectExpr("*", "string(file_id) AS source")
+
+
+def _publish_files(tables: Tables, profile: Profile, batch: Batch, rules: Iterable[Upsert], files: DataFrame) -> Tables:
+    outcomes = files.selectExpr("* EXCEPT (file_id)", "struct(arrival, file_id) AS file_id", "synced AS records")
+    return publish_sync(tables, profile.name, batch, rules, files, status_lines(outcomes, profile))

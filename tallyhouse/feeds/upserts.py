@@ -2,58 +2,96 @@
 
 The last record to arrive wins, even if it is older or holds nulls, because upstream's own
 `update_time` is often missing or wrong. `feeds.audit.stale_wallets` shows where that matters.
+
+Beside its declared columns, a synced row keeps marks: where its values stood in the stream of
+records, and where in the order of files. So input that comes late or again takes its proper place.
+Every job that rewrites such rows must carry the marks along, by using `with_marks`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.feeds.fields import FIELD_NAMES, USER_FIELDS
 from tallyhouse.feeds.records import IS_BALANCE, IS_PAYMENT
-from tallyhouse.functions.measures import day_of
 from tallyhouse.operators.merge import Upsert
 from tallyhouse.plans.staging import staged_with
 from tallyhouse.schema import LEDGER, MONEY, USERS, WALLETS, Table
+from tallyhouse.sources.parts import DAY_NUMBER, id_range, numbered_days
+from tallyhouse.sources.store import Ranges, Tables
+
+# A record's place among all files: its file's arrival and name, and its place in the file.
+FILE_SEQ = "struct<arrival: bigint, name: string, record_no: bigint>"
 
-UPSERT_USER = Upsert(USERS, last=("update_time",), last_known=("username", "phone"))
-UPSERT_PAYMENT = Upsert(
-    LEDGER, first=("username", "phone", "channel"), last=("amount", "status", "update_time")
+_RULES = (
+    Upsert(USERS, last=("update_time",), last_known=("username", "phone")),
+    Upsert(LEDGER, first=("username", "phone", "channel"), last=("amount", "status", "update_time")),
+    Upsert(WALLETS, first=("username", "phone"), last=("balance", "update_time")),
 )
-UPSERT_WALLET = Upsert(WALLETS, first=("username", "phone"), last=("balance", "update_time"))
-UPSERTS = (UPSERT_USER, UPSERT_PAYMENT, UPSERT_WALLET)
+_IN_STREAM_ORDER = [rule.in_any_order() for rule in _RULES]
+
+# The rules for the users, the ledger and the wallets: by the order of files, by that of the stream,
+# and by the batch's own order alone. The last leave the marks as they are.
+FILE_UPSERTS = tuple(rule.in_any_order("file_", FILE_SEQ) for rule in _IN_STREAM_ORDER)
+STREAM_UPSERTS = tuple(replace(rule, table=both.table) for rule, both in zip(_IN_STREAM_ORDER, FILE_UPSERTS))
+UPSERTS = tuple(replace(rule, table=both.table) for rule, both in zip(_RULES, FILE_UPSERTS))
+UPSERT_USER, UPSERT_PAYMENT, UPSERT_WALLET = UPSERTS
+
 
-REPLACEMENTS = tuple(Upsert(table, last=tuple(table.value_columns)) for table in (LEDGER, WALLETS))
+def with_marks(table: Table) -> Table:
+    """The table with the columns for its marks, if it is one of the synced tables."""
+    return next((rule.table for rule in UPSERTS if rule.table.name == table.name), table)
+
+
+REPLACEMENTS = tuple(Upsert(with_marks(table), last=tuple(table.value_columns)) for table in (LEDGER, WALLETS))
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Staging rows ordered by `seq`, parsed once for all tables, and the days of their payments.
+    """Staging rows ordered by `seq`, parsed once for all tables, and the parts of those that they touch.
 
-    A payment's key holds its `create_time`, so only those days of the ledger are read and written.
+    A payment's key holds its `create_time`, so only those `days` of the ledger are read and written,
+    and of the users and wallets only some ranges of ids.
     """
 
     rows: DataFrame
-    days: list[date]
     size: int
+    days: list[date]
+    user_ranges: list[int]
+    wallet_ranges: list[int]
 
     @classmethod
     def of(cls, rows: DataFrame) -> Batch:
-        days = f"collect_set(IF({IS_PAYMENT}, {day_of('create_time')}, NULL))"
-        rows, seen = staged_with(rows, days=days, size="count(*)")
-        return cls(rows, **seen)
+        user_id = "account_user_id" if "account_user_id" in rows.columns else "user_id"
+        rows, seen = staged_with(
+            rows,
+            size="count(*)",
+            days=f"collect_set(IF({IS_PAYMENT}, {DAY_NUMBER}, NULL))",
+            user_ranges=f"collect_set({id_range(user_id)})",
+            wallet_ranges=f"collect_set(IF({IS_BALANCE}, {id_range()}, NULL))",
+        )
+        return cls(rows, **seen | {"days": numbered_days(seen["days"])})
 
     @property
     def payments(self) -> DataFrame:
         return self.rows.where(IS_PAYMENT)
 
-    def rows_for(self, table: Table) -> DataFrame:
-        """The records that bear on the users, the ledger or the wallets, in that table's columns."""
-        if table.name == LEDGER.name:
-            return self.payments
-        return sightings(self.rows) if table.name == USERS.name else balances(self.rows)
+    def applied(self, tables: Tables, rules: Iterable[Upsert]) -> tuple[dict[Table, DataFrame], dict[Table, Ranges]]:
+        """The touched days and the touched ranges of the rules' tables, as they are after the batch."""
+        days, ranges = {}, {}
+        per_user = {USERS.name: (sightings, self.user_ranges), WALLETS.name: (balances, self.wallet_ranges)}
+        for rule in rules:
+            table = rule.table
+            if table.name in per_user:
+                records, touched = per_user[table.name]
+                ranges[table] = Ranges(touched, rule.apply(tables.read(table, ranges=touched), records(self.rows)))
+            elif self.days:
+                days[table] = rule.apply(tables.read(table, self.days), self.payments)
+        return days, ranges
 
 
 def balances(staging_rows: DataFrame) -> DataFrame:

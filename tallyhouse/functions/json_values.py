@@ -1,69 +1,114 @@
-"""Reading JSON of no fixed schema through Spark's variant type.
+"""Reading JSON objects of no fixed schema, as the text and the kind of each field.
 
-Variants keep the number 0 apart from the text "0", names that differ only in case apart from
-each other, and every digit of a decimal number.
+The number 0 stays apart from the text "0", names that differ only in case stay apart, and a number
+keeps every digit, in its shortest plain form. Of a repeated name the last counts. A kind is 'text',
+'number', 'null', or 'other' for a boolean, an array or an object.
+
+Spark's variant parser reads nearly everything. It refuses very large, long or deep JSON and turns
+some numbers into doubles, so just those texts go to `exact_json`, with the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-FIELDS = "map<string,variant>"
+from tallyhouse.functions.exact_json import read_object, read_records
+from tallyhouse.functions.sql_text import literal
 
 _END_MARK = "end of the JSON text"
-_IS_WHOLE = f"try_variant_get(_json, '$[1]', 'string') = '{_END_MARK}'"
-# Enough optional decimals to write the smallest double without an exponent.
-_PLAIN_DOUBLE = "concat('0.', repeat('#', 340))"
+# A field whose number has an exponent, or more digits than a decimal.
+_INEXACT_NUMBER = literal(r":\s*+-?(?:[\d.]{38}|[\d.]++[eE])")
+# Longer texts may be beyond the variant parser, which would take long to find that out.
+_MAX_VARIANT_BYTES = 64 << 20
+_BY_NAME = pa.map_(pa.string(), pa.string())
+_EXACT_OBJECT = pa.struct({"texts": _BY_NAME, "kinds": _BY_NAME})
+_EXACT_RECORDS = pa.struct({"envelope": pa.string(), "records": pa.list_(_EXACT_OBJECT)})
+_VARIANTS = "try_cast(_variant AS map<string,variant>)"
 _JSON_OPTIONS = """map('ignoreNullFields', 'false',
                        'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
-IS_VALID_JSON = f"coalesce({_IS_WHOLE}, false)"
 
+def _kind(variant: str) -> str:
+    kinds = "map('STRING', 'text', 'BIGINT', 'number', 'DECIMAL', 'number', 'VOID', 'null')"
+    return f"coalesce({kinds}[substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '(', 1)], 'other')"
 
-def with_json(rows: DataFrame, text: str) -> DataFrame:
-    """Parse the JSON `text` of each row once, for `json_as` and `IS_VALID_JSON` to read.
 
-    Of a repeated name the last counts, which this switches on for the session. Spark's parser
-    stops after the first value, so the text is parsed inside an array that ends in a mark: text
-    with anything after its value then fails to parse, or displaces the mark.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    # The generator keeps later filters from being pushed below the parse and repeating it.
-    return rows.selectExpr("*", f"explode(array({marked})) AS _json")
+# Of a row's object, the text and the kind of each field by name. They are null if it is no object.
+FIELD_TEXTS = "coalesce(_exact.texts, try_cast(_variant AS map<string,string>))"
+FIELD_KINDS = f"coalesce(_exact.kinds, transform_values({_VARIANTS}, (name, value) -> {_kind('value')}))"
 
 
-def json_as(sql_type: str, key: str | None = None) -> str:
-    """The parsed value, or its `key`, as `sql_type`; null if it is broken or of another type."""
-    path = f"$[0].{key}" if key else "$[0]"
-    return f"IF({_IS_WHOLE}, try_variant_get(_json, '{path}', '{sql_type}'), NULL)"
+def field_kind(name: str) -> str:
+    """SQL for the kind of one field. Asking is slow, which `may_be_other` can spare most fields."""
+    return f"coalesce(_exact.kinds[{name}], {_kind(f'{_VARIANTS}[{name}]')})"
 
 
-def json_kind(value: str) -> str:
-    """'text', 'number', 'null', or 'other' for a boolean, an array or an object."""
-    kinds = """map('STRING', 'text', 'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number',
-                   'VOID', 'null')"""
-    type_name = f"substring_index(coalesce(schema_of_variant({value}), 'VOID'), '(', 1)"
-    return f"coalesce({kinds}[{type_name}], 'other')"
+def may_be_other(text: str) -> str:
+    """Whether a field with this text could be a boolean, an array or an object."""
+    return f"({text} IN ('true', 'false') OR startswith({text}, '[') OR startswith({text}, '{{'))"
 
 
-def json_text(value: str) -> str:
-    """A JSON string unchanged, or a number in its shortest plain form (555, never 555.0)."""
-    return f"""IF(schema_of_variant({value}) = 'DOUBLE',
-                  format_number(try_cast({value} AS double) + 0D, {_PLAIN_DOUBLE}),
-                  try_cast({value} AS string))"""
+def with_json_object(rows: DataFrame, text: str) -> DataFrame:
+    """Parse the JSON `text` of each row once, for `FIELD_TEXTS` and the kinds to read."""
+    return _parsed(rows, text, read_object, _EXACT_OBJECT)
 
 
-def may_hide_its_kind(text: str) -> str:
-    """Whether a variant cast to this text could be a boolean, an array, an object or a double.
+def with_json_records(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Add `is_json`, and the array `json_records` with the `envelope` that holds it.
 
-    Any other text is a string or an exact number just as `json_text` gives it. Asking a variant
-    for its type is slow, and this cheap test spares nearly all values from it.
+    That is the top-level 'array', or else the first of `keys` that holds one, even an empty one.
     """
-    return f"""({text} IN ('true', 'false') OR startswith({text}, '[') OR startswith({text}, '{{')
-        OR {text} < 'A' AND (contains({text}, 'E') OR endswith({text}, '.0')))"""
+    paths = {"array": "$"} | {key: f"$.{key}" for key in keys}
+    arrays = {name: f"try_variant_get(_variant, '{path}', 'array<variant>')" for name, path in paths.items()}
+    envelope = " ".join(f"WHEN {array} IS NOT NULL THEN '{name}'" for name, array in arrays.items())
+    variants = f"coalesce({', '.join(arrays.values())}, array())"
+    return _parsed(rows, text, lambda document: read_records(document, keys), _EXACT_RECORDS).selectExpr(
+        *rows.columns,
+        "_is_plain OR _exact IS NOT NULL AS is_json",
+        f"CASE {envelope} ELSE _exact.envelope END AS envelope",
+        f"arrays_zip({variants}, coalesce(_exact.records, array())) AS json_records",
+    )
+
+
+def one_row_per_record(rows: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns with each of the `json_records` as the row's object, and its `record_no`.
+
+    A row without records stays, with a null `record_no`.
+    """
+    records = rows.selectExpr(*kept, "posexplode_outer(json_records) AS (record_no, record)")
+    return records.selectExpr("* EXCEPT (record)", "record.`0` AS _variant", "record.`1` AS _exact")
 
 
 def json_object(columns: Sequence[str]) -> str:
     """SQL for the columns as one JSON object, with nulls and fractions of a second included."""
     return f"to_json(struct({', '.join(columns)}), {_JSON_OPTIONS})"
+
+
+def _parsed(rows: DataFrame, text: str, read: Callable[[str], dict | None], exact_type: pa.DataType) -> DataFrame:
+    """Add `_variant` where Spark reads the text faithfully, and else what `read` gives as `_exact`.
+
+    Spark's parser stops after the first value, so the text is parsed inside an array that ends in a
+    mark: text with anything after its value then fails to parse, or displaces the mark. It allows
+    repeated names only under a setting, which this switches on for the session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    @F.arrow_udf(from_arrow_type(exact_type))
+    def read_exactly(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), exact_type)
+        return pa.array([None if document is None else read(document) for document in texts.to_pylist()], exact_type)
+
+    suits_variant = f"octet_length({text}) <= {_MAX_VARIANT_BYTES} AND NOT {text} RLIKE {_INEXACT_NUMBER}"
+    marked = f"""IF({suits_variant}, try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')), NULL)"""
+    is_plain = f"try_variant_get(_marked, '$[1]', 'string') <=> '{_END_MARK}'"
+    # The generator keeps later filters from being pushed below the parse and repeating it.
+    return (
+        rows.selectExpr("*", f"explode(array({marked})) AS _marked")
+        .selectExpr("*", f"{is_plain} AS _is_plain")
+        .withColumn("_exact", read_exactly(F.expr(f"IF(_is_plain, NULL, make_valid_utf8({text}))")))
+        .selectExpr("* EXCEPT (_marked)", "IF(_is_plain, try_variant_get(_marked, '$[0]'), NULL) AS _variant")
+    )

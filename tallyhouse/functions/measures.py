@@ -1,6 +1,6 @@
 """Exact sums and means of money, and time arithmetic that no session time zone can shift."""
 
-from tallyhouse.schema import MONEY, MONEY_TOTAL
+from tallyhouse.schema import MONEY, MONEY_TOTAL, TIME
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -56,6 +56,11 @@ def epoch_seconds(time: str) -> str:
     return whole_seconds_between(_EPOCH, time)
 
 
+def epoch_microseconds(time: str) -> str:
+    """The microseconds since the start of 1970."""
+    return f"CAST({seconds_between(_EPOCH, time)} * 1000000 AS bigint)"
+
+
 def newest_first(time: str) -> str:
     """A key whose ascending order is the time's descending order, nulls first."""
     return f"({_EPOCH} - {time})"
@@ -65,3 +70,8 @@ def time_text(time: str) -> str:
     """The time as yyyy-MM-dd HH:mm:ss.SSSSSS."""
     text = f"CAST({time} AS string)"
     return f"concat(split_part({text}, '.', 1), '.', rpad(split_part({text}, '.', 2), 6, '0'))"
+
+
+def as_text(value: str, sql_type: str) -> str:
+    """A stored value as text that differs whenever the value does. Money has two decimals, and a time six."""
+    return time_text(value) if sql_type == TIME else f"CAST({value} AS string)"

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleansing import default_of
-from tallyhouse.plans.parallelism import are_few
 from tallyhouse.schema import Field, Table
 
 
@@ -25,19 +24,20 @@ class Upsert:
     record, even to null, and those in `last_known` by every record that has a value. Any other
     column keeps what is stored, or starts at its default.
 
-    With `any_order`, the table also keeps the `seq` that each value came from. Batches may then
-    come in any order, or again, and still give the same rows.
+    With a `mark_prefix`, the table also keeps the `seq` that each value came from, in columns whose
+    names start so. Batches may then come in any order, or again, and still give the same rows.
     """
 
     table: Table
     first: tuple[str, ...] = ()
     last: tuple[str, ...] = ()
     last_known: tuple[str, ...] = ()
-    any_order: bool = False
+    mark_prefix: str | None = None
 
-    def in_any_order(self) -> Upsert:
-        marks = (Field(mark, "bigint") for mark in self._marks())
-        return replace(self, table=self.table.with_fields(*marks), any_order=True)
+    def in_any_order(self, mark_prefix: str = "", seq_type: str = "bigint") -> Upsert:
+        """The same rule with marks, which its table gains as further columns."""
+        marked = replace(self, mark_prefix=mark_prefix)
+        return replace(marked, table=self.table.with_fields(*(Field(mark, seq_type) for mark in marked._marks())))
 
     def fold(self, records: DataFrame, *measures: str) -> DataFrame:
         """One row per key with the net effect of its records, and any further SQL aggregates."""
@@ -45,7 +45,7 @@ class Upsert:
             *(f"min_by({name}, seq) AS {name}" for name in self.first),
             *(f"max_by({name}, seq) AS {name}" for name in self.last),
             *(f"max_by({name}, {_seq_if_known(name)}) AS {name}" for name in self.last_known),
-            *(f"{seq} AS {mark}" for mark, seq in self._marks().items() if self.any_order),
+            *(f"{seq} AS {mark}" for mark, seq in self._marks().items()),
             *measures,
         ]
         return records.groupBy(*self.table.key).agg(*map(F.expr, aggregates))
@@ -67,41 +67,38 @@ class Upsert:
         """Fold the records and merge them into the stored rows."""
         return self.merge(stored, self.fold(records), *extra)
 
-    def apply_counted(self, stored: DataFrame, records: DataFrame, at_most: int) -> DataFrame:
-        """`apply` for counted records. If they are few, only the stored rows they touch are shuffled."""
-        if not are_few(at_most):
-            return self.apply(stored, records)
-        key = list(self.table.key)
-        touched = records.select(*key).hint("broadcast")
-        untouched = stored.join(touched, key, "left_anti").selectExpr("*", "false AS is_new")
-        return self.apply(stored.join(touched, key, "left_semi"), records).unionByName(untouched)
+    def _mark(self, name: str) -> str:
+        return f"{self.mark_prefix}{name}_seq"
 
     def _marks(self) -> dict[str, str]:
         """The columns that remember where values came from, each with its aggregate."""
-        marks = {"first_seq": "min(seq)"} if self.first else {}
-        marks["last_seq"] = "max(seq)"
-        return marks | {f"{name}_seq": f"max({_seq_if_known(name)})" for name in self.last_known}
+        if self.mark_prefix is None:
+            return {}
+        marks = {self._mark("first"): "min(seq)"} if self.first else {}
+        marks[self._mark("last")] = "max(seq)"
+        return marks | {self._mark(name): f"max({_seq_if_known(name)})" for name in self.last_known}
 
     def _merged(self, field: Field) -> str:
-        name = field.name
+        name, first_mark = field.name, self._mark("first")
         if name in self.table.key:
             return name
-        if name in self.first or name == "first_seq":
+        if name in self.first or name == first_mark:
             # A stored row without a mark was there before any record.
-            earlier = "batch.first_seq < stored.first_seq" if self.any_order else "false"
+            earlier = f"batch.{first_mark} < stored.{first_mark}" if self._marks() else "false"
             batch_wins = f"stored._present IS NULL OR {earlier}"
         elif name in self.last:
-            batch_wins = f"batch._present AND {self._is_later('last_seq')}"
+            batch_wins = f"batch._present AND {self._is_later('last')}"
         elif name in self.last_known:
-            batch_wins = f"batch.{name} IS NOT NULL AND {self._is_later(f'{name}_seq')}"
+            batch_wins = f"batch.{name} IS NOT NULL AND {self._is_later(name)}"
         elif name in self._marks():
             return f"greatest(stored.{name}, batch.{name})"
         else:
             return f"IF(stored._present, stored.{name}, {default_of(field)})"
         return f"IF({batch_wins}, batch.{name}, stored.{name})"
 
-    def _is_later(self, mark: str) -> str:
-        return f"coalesce(batch.{mark} > stored.{mark}, true)" if self.any_order else "true"
+    def _is_later(self, name: str) -> str:
+        mark = self._mark(name)
+        return f"coalesce(batch.{mark} > stored.{mark}, true)" if self._marks() else "true"
 
 
 def _seq_if_known(name: str) -> str:

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.accounts.view import stored_rows
 from tallyhouse.functions.cleansing import parse_field
-from tallyhouse.functions.measures import time_text
+from tallyhouse.functions.measures import as_text
 from tallyhouse.functions.sql_text import literals
 from tallyhouse.operators.merge import first_per_key
-from tallyhouse.plans.parallelism import union_all
+from tallyhouse.plans.parallelism import broadcast_if_few, union_all
+from tallyhouse.plans.staging import staged_with
 from tallyhouse.roster.cells import LAYOUT, POSITIONS, bare_cell, typed_rows
-from tallyhouse.schema import ACCOUNT_TABLES, ACCOUNT_VIEW, TEXT, TIME, Field
+from tallyhouse.schema import ACCOUNT_TABLES, ACCOUNT_VIEW, TEXT, Field
+from tallyhouse.sources.parts import id_range
 from tallyhouse.sources.store import Tables
 
 _CELL_CLASSES = ("blank", "unreadable", "cut", "good")
@@ -51,19 +54,17 @@ def drift(tables: Tables, rows: DataFrame) -> DataFrame:
     An id's first row counts, and a table without a row for the id is not compared.
     """
     accounts = typed_rows(rows, "row_no").where("user_id IS NOT NULL")
-    compared = first_per_key(accounts, ["user_id"], "row_no")
+    firsts, seen = staged_with(
+        first_per_key(accounts, ["user_id"], "row_no"), rows="count(*)", ranges=f"collect_set({id_range()})"
+    )
+    ids = broadcast_if_few(firsts.select("user_id"), seen["rows"])
+    compared = firsts.join(stored_rows(tables, ids, ranges=seen["ranges"]), "user_id")
     differences = []
     for table in ACCOUNT_TABLES:
-        stored = tables.read(table).selectExpr("user_id", f"struct(*) AS {table.name}")
-        compared = compared.join(stored, "user_id", "left")
         for field in table.value_fields:
             old, new = f"{table.name}.{field.name}", field.name
             difference = f"""named_struct('field', '{field.name}',
-                'stored_value', {_shown(old, field)}, 'roster_value', {_shown(new, field)})"""
+                'stored_value', {as_text(old, field.type)}, 'roster_value', {as_text(new, field.type)})"""
             differs = f"{table.name} IS NOT NULL AND {old} IS DISTINCT FROM {new}"
             differences.append(f"IF({differs}, {difference}, NULL)")
     return compared.selectExpr("user_id", f"inline(array_compact(array({', '.join(differences)})))")
-
-
-def _shown(value: str, field: Field) -> str:
-    return time_text(value) if field.type == TIME else f"CAST({value} AS string)"

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import first_per_key
-from tallyhouse.plans.parallelism import spread, union_all
-from tallyhouse.plans.staging import staged
+from tallyhouse.plans.parallelism import broadcast_if_few, spread, union_all
+from tallyhouse.plans.staging import staged, staged_with
 from tallyhouse.roster.cells import typed_rows
 from tallyhouse.schema import ACCOUNT_TABLES, TEXT, USER_ID, Field, Table
+from tallyhouse.sources.parts import id_range
 from tallyhouse.sources.store import Tables
 from tallyhouse.sources.workbooks import read_files, sheet_rows
 
@@ -61,15 +62,22 @@ def _in_range(start: int, end: int) -> str:
 def _load(tables: Tables, rows: DataFrame) -> Tables:
     run = tables.notes.get(_RUNS, 0) + 1
     origin = (f"{run} AS run", "CAST(file_id AS string) AS source", "row_no")
-    accounts = staged(typed_rows(rows, "file_id", "row_no", "readable"))
+    accounts, seen = staged_with(
+        typed_rows(rows, "file_id", "row_no", "readable"), rows="count(*)", ranges=f"collect_set({id_range()})"
+    )
     rejects = accounts.where("user_id IS NULL").selectExpr(
         *origin, "IF(readable, 'missing_id', 'unreadable_file') AS reason"
     )
 
     # One bit per table that holds the id lets a single join serve all six tables.
     bits = {table: 1 << n for n, table in enumerate(ACCOUNT_TABLES)}
-    held = union_all(tables.read(t).selectExpr("user_id", f"{bit} AS bit") for t, bit in bits.items())
-    held = held.groupBy("user_id").agg(F.expr("bit_or(bit) AS held_by"))
+    ids = broadcast_if_few(accounts.select("user_id").distinct(), seen["rows"])
+    held = (
+        union_all(tables.read(t, ranges=seen["ranges"]).selectExpr("user_id", f"{bits[t]} AS bit") for t in bits)
+        .join(ids, "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.expr("bit_or(bit) AS held_by"))
+    )
     firsts = first_per_key(accounts.where("user_id IS NOT NULL"), ["user_id"], "file_id", "row_no")
     lacked = {table: f"coalesce(held_by, 0) & {bit} = 0" for table, bit in bits.items()}
     new = staged(firsts.join(held, "user_id", "left").where(" OR ".join(lacked.values())))

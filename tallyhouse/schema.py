@@ -192,6 +192,9 @@ LANDED_FILES = Table(
     ),
 )
 
+# Further responses, each with the most records that its fetch asked for.
+PAGED_FILES = replace(LANDED_FILES.with_fields(Field("page_size", "int")), name="paged_files")
+
 # One JSON record per row; seq is the order of arrival, and a row may be delivered twice.
 FEED_RECORDS = Table(
     "feed_records",

@@ -15,27 +15,40 @@ from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.measures import day_of
 from tallyhouse.functions.sql_text import literals
 from tallyhouse.plans.parallelism import concurrently, union_all
 from tallyhouse.plans.staging import output_folder
 from tallyhouse.schema import STORED_TABLES, Table
 from tallyhouse.sources import filesystem
+from tallyhouse.sources.parts import DAY, id_range, in_ranges, on_days
 
-_DAY = day_of("create_time")
+# A note whose name ends so holds an earlier version that some job still reads.
+_PINS = "_base_version"
 
 
 @dataclass(frozen=True)
 class TableFolders:
-    """Where a table's rows lie. The folder of a day replaces that day's rows in `whole`."""
+    """Where a table's rows lie. The folders of a day or of a range of ids replace its rows in `whole`."""
 
     whole: list[str] = field(default_factory=list)
     days: dict[str, str] = field(default_factory=dict)
     ddl: str | None = None
+    ranges: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def all(self) -> list[str]:
+        return [*self.whole, *self.days.values(), *(folder for own in self.ranges.values() for folder in own)]
+
+
+class Ranges(NamedTuple):
+    """Some ranges of `user_id`, each named by its first id, and all the rows that they are to hold."""
+
+    firsts: Collection[int]
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
@@ -99,20 +112,27 @@ class Tables:
         """Whether the table has been published or lies at its plain path."""
         return table.name in self.folders or filesystem.exists(self.spark, self.plain_path(table))
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The table with its declared schema; with `days`, only the rows created on those dates."""
+    def read(
+        self, table: Table, days: Collection[date] | None = None, ranges: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table with its declared schema, or only some `days` of it, or only some `ranges` of its ids."""
         folders = self._folders_of(table)
-        by_day = {date.fromisoformat(day): folder for day, folder in folders.days.items()}
+        if days is not None or folders.days:
+            own = {date.fromisoformat(day): [folder] for day, folder in folders.days.items()}
+            wanted, part, among = days, DAY, on_days
+        else:
+            own = {int(first): paths for first, paths in folders.ranges.items()}
+            wanted, part, among = ranges, id_range(), in_ranges
         reader = self.spark.read.schema(table.ddl)
-        parts = []
-        if folders.whole and days is None:
+        pieces = []
+        if folders.whole and wanted is None:
             rows = reader.parquet(*folders.whole)
-            parts.append(rows.where(f"NOT {on_days(by_day)}") if by_day else rows)
-        elif folders.whole and (other_days := set(days) - set(by_day)):
-            parts.append(reader.parquet(*folders.whole).where(on_days(other_days)))
-        if wanted := [folder for day, folder in by_day.items() if days is None or day in days]:
-            parts.append(reader.parquet(*wanted))
-        return union_all(parts) if parts else no_rows(self.spark, table)
+            pieces.append(rows.where(f"{part} NOT IN {literals(own)}") if own else rows)
+        elif folders.whole and (others := set(wanted) - set(own)):
+            pieces.append(reader.parquet(*folders.whole).where(among(others)))
+        if paths := [path for name in (own if wanted is None else wanted) for path in own.get(name, ())]:
+            pieces.append(reader.parquet(*paths))
+        return union_all(pieces) if pieces else no_rows(self.spark, table)
 
     def result(self, name: str) -> DataFrame:
         """A table published under a plain name, with the columns that it was written with."""
@@ -123,6 +143,7 @@ class Tables:
         self,
         overwrite: Mapping[Table | str, DataFrame] | None = None,
         overwrite_days: Mapping[Table, DataFrame] | None = None,
+        overwrite_ranges: Mapping[Table, Ranges] | None = None,
         append: Mapping[Table, DataFrame] | None = None,
         filled: Mapping[str, TableFolders] | None = None,
         notes: Mapping[str, Any] | None = None,
@@ -130,14 +151,17 @@ class Tables:
         """Write all the given rows side by side, then make them the next version in one step.
 
         `overwrite` replaces whole tables. `overwrite_days` replaces only the dates of
-        `create_time` that occur in its rows. `append` adds rows to tables that are not kept by
-        day. `filled` names folders that the caller writes by other means.
+        `create_time` that occur in its rows, and `overwrite_ranges` only the ranges that it names.
+        `append` adds rows to tables that are not kept by day. `filled` names folders that the
+        caller writes by other means.
         """
+        overwrite_ranges = {table: ranges for table, ranges in (overwrite_ranges or {}).items() if ranges.firsts}
         writes = [
             (write, table, rows)
             for write, changes in (
                 (self._overwrite, overwrite),
                 (self._overwrite_days, overwrite_days),
+                (self._overwrite_ranges, overwrite_ranges),
                 (self._append, append),
             )
             for table, rows in (changes or {}).items()
@@ -151,16 +175,19 @@ class Tables:
         changed = dict(concurrently(self.spark, run, writes))
         return self._save({**changed, **(filled or {})}, notes or {})
 
-    def compact(self, table: Table, by_day: bool = False) -> Tables:
-        """Publish the table's rows anew in few files, in one folder or in one per day.
+    def compact(self, table: Table) -> Tables:
+        """Publish the table's rows anew in few files: by day or by range of ids if it is keyed so.
 
-        Worth doing for a table that many jobs have appended to, and once for a large plain ledger,
-        so that later syncs open only the days that they touch.
+        Worth doing for a table that many jobs have appended to, and once for a large plain table
+        whose files are not sorted, so that later jobs open only the parts that they touch.
         """
         emptied = replace(self, folders={**self.folders, table.name: TableFolders()})
         rows = self.read(table)
-        if by_day:
+        if "create_time" in table.key:
             return emptied.publish(overwrite_days={table: rows})
+        if table.key == ("user_id",):
+            firsts = rows.selectExpr(f"collect_set({id_range()})").first()[0]
+            return emptied.publish(overwrite_ranges={table: Ranges(firsts, rows)})
         return emptied.publish({table: rows.hint("rebalance")})
 
     def new_folder(self, name: str) -> str:
@@ -188,14 +215,24 @@ class Tables:
         entries = json.dumps([asdict(self._folders_of(table)) for table in tables])
         return hashlib.sha256(entries.encode()).hexdigest()
 
+    def is_intact(self, tables: Collection[Table]) -> bool:
+        """Whether retention has left this version all its folders of these tables."""
+        return all(filesystem.exists(self.spark, folder) for table in tables for folder in self._folders_of(table).all)
+
+    def pinned(self, reader: str) -> tuple[Tables, dict[str, int]]:
+        """The version at which `reader` began, and the note that keeps it from being superseded."""
+        version = self.notes.get(reader + _PINS, self.version)
+        return Tables.open(self.spark, self.location, version), {reader + _PINS: version}
+
     def superseded_folders(self, keep: int) -> list[str]:
-        """Folders written here that the latest `keep` versions do not use, for a retention job."""
+        """Folders written here that neither the latest `keep` versions nor a pinned one use, for retention."""
         if keep < 1:
             raise ValueError("keep at least the current version")
+        pinned = {version for note, version in self.notes.items() if note.endswith(_PINS)}
         needed, earlier = set(), set()
         for age, tables in enumerate(self.history()):
             for folders in tables.folders.values():
-                (needed if age < keep else earlier).update(folders.whole, folders.days.values())
+                (needed if age < keep or tables.version in pinned else earlier).update(folders.all)
         own = tuple(f"{self.location}/{name}/v" for name in self.folders)
         return sorted(folder for folder in earlier - needed if folder.startswith(own))
 
@@ -211,18 +248,32 @@ class Tables:
         return TableFolders([folder], ddl=_ddl_of(rows))
 
     def _append(self, table: Table, rows: DataFrame, folder: str) -> TableFolders:
-        rows.selectExpr(*table.columns).write.parquet(folder)
         before = self._folders_of(table)
-        return replace(before, whole=[*before.whole, folder])
+        if not before.ranges:
+            rows.selectExpr(*table.columns).write.parquet(folder)
+            return replace(before, whole=[*before.whole, folder])
+        added = self._write_parts(table, rows, folder, "ids", id_range())
+        return replace(
+            before,
+            whole=before.whole + [path for first, path in added.items() if first not in before.ranges],
+            ranges={first: [*own, added[first]] if first in added else own for first, own in before.ranges.items()},
+        )
 
     def _overwrite_days(self, table: Table, rows: DataFrame, folder: str) -> TableFolders:
-        # Rebalancing gives each day few files, yet lets several tasks write a very busy one.
-        dated = rows.selectExpr(*table.columns, f"{_DAY} AS day").hint("rebalance", "day")
-        dated.write.partitionBy("day").parquet(folder)
-        names = [name for name in filesystem.list_names(self.spark, folder) if "=" in name]
-        days = {name.removeprefix("day="): f"{folder}/{name}" for name in names}
         before = self._folders_of(table)
-        return replace(before, days={**before.days, **days})
+        return replace(before, days=before.days | self._write_parts(table, rows, folder, "day", DAY))
+
+    def _overwrite_ranges(self, table: Table, ranges: Ranges, folder: str) -> TableFolders:
+        before, written = self._folders_of(table), self._write_parts(table, ranges.rows, folder, "ids", id_range())
+        own = {first: [written[first]] if first in written else [] for first in map(str, ranges.firsts)}
+        return replace(before, ranges=before.ranges | own)
+
+    def _write_parts(self, table: Table, rows: DataFrame, folder: str, kind: str, part: str) -> dict[str, str]:
+        """Write a subfolder per part. Rebalancing gives each few files, yet lets several tasks write a full one."""
+        parted = rows.selectExpr(*table.columns, f"{part} AS {kind}").hint("rebalance", kind)
+        parted.write.partitionBy(kind).parquet(folder)
+        names = [name for name in filesystem.list_names(self.spark, folder) if "=" in name]
+        return {name.removeprefix(f"{kind}="): f"{folder}/{name}" for name in names}
 
     def _save(self, changed: Mapping[str, TableFolders], notes: Mapping[str, Any]) -> Tables:
         folders, notes = {**self.folders, **changed}, {**self.notes, **notes}
@@ -254,11 +305,6 @@ def _latest_version(spark: SparkSession, location: str) -> int:
     return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
-def on_days(days: Collection[date]) -> str:
-    """SQL for whether a row was created on one of the days."""
-    return f"({_DAY} IN {literals(sorted(days))})" if days else "false"
-
-
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """The table with no rows, in a form that lets the optimizer drop joins with it."""
     columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)

@@ -38,14 +38,15 @@ _TEXTS = pa.list_(pa.string())
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """A folder's files in the shape of landed responses, identified and ordered by their paths.
+    """A folder's files in the shape of landed responses, identified by their paths.
 
-    Subfolders named like `feed=deposits` become columns.
+    Subfolders named like `feed=deposits` become columns. A filter on those or on `fetched_at`, the
+    time of modification, keeps the other files from being opened.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.drop("length").selectExpr(
         "path AS file_id",
-        f"CAST(modificationTime AS {TIME}) AS fetched_at",
+        f"CAST(_metadata.file_modification_time AS {TIME}) AS fetched_at",
         "200 AS status_code",
         "CAST(NULL AS string) AS content_type",
         "* EXCEPT (path, modificationTime)",

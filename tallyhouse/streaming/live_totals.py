@@ -1,18 +1,21 @@
 """The stream that keeps the dashboard's headline totals current, without rewriting the tables.
 
 The stored tables are summed once. After that each batch adds only what it changes: for every key
-whose newest record it holds, the new value less the one that counted until then.
+whose newest record it holds, the new value less the one that counted until then. It reads only the
+parts of the tables that it touches, and joins only its own keys.
 """
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.dashboard.panels import summary
 from tallyhouse.feeds.records import normalized_json
-from tallyhouse.feeds.upserts import Batch
+from tallyhouse.feeds.upserts import Batch, balances
 from tallyhouse.operators.merge import Upsert
-from tallyhouse.plans.parallelism import spread, union_all
+from tallyhouse.plans.parallelism import broadcast_if_few, concurrently, spread, union_all
+from tallyhouse.plans.staging import staged, staged_with
 from tallyhouse.schema import LEDGER, MONEY_TOTAL, USER_ID, USERS, WALLETS, Field, Table
-from tallyhouse.sources.store import Tables
+from tallyhouse.sources.parts import id_range
+from tallyhouse.sources.store import Ranges, Tables
 from tallyhouse.streaming.runner import Stream
 
 LIVE_TOTALS = Table(
@@ -40,9 +43,6 @@ _BALANCES = Upsert(
 ).in_any_order()
 _NEW_USERS = Table("live_new_users", ("user_id",), (USER_ID,), optional=True)
 
-# The version of the stored tables that the totals started from. Its folders must be kept.
-_BASE_VERSION = "live_totals_base_version"
-
 
 def current_totals(tables: Tables) -> DataFrame:
     """The one row of totals: as the stream last wrote it, or else those of the stored tables."""
@@ -53,18 +53,32 @@ def current_totals(tables: Tables) -> DataFrame:
 
 def update_totals(tables: Tables, records: DataFrame) -> Tables:
     """Publish the totals after the records. A correction replaces a value and never adds to it."""
-    base = Tables.open(tables.spark, tables.location, tables.notes.get(_BASE_VERSION, tables.version))
+    base, pin = tables.pinned(LIVE_TOTALS.name)
     amounts = normalized_json(spread(records, "seq"), "user_id", "create_time", "amount")
     batch = Batch.of(amounts.select("seq", *LEDGER.key, "amount"))
 
-    payments, paid = _overridden(
-        _PAYMENTS, tables.read(_PAYMENTS.table, batch.days), batch.payments, base.read(LEDGER, batch.days)
+    def overridden(job: tuple[Upsert, DataFrame, DataFrame]) -> DataFrame:
+        rule, overrides, own = job
+        return staged(rule.apply(overrides, own, "stored.amount AS streamed", "batch._present AS is_touched"))
+
+    payments, held = concurrently(
+        tables.spark,
+        overridden,
+        [
+            (_PAYMENTS, tables.read(_PAYMENTS.table, batch.days), batch.payments),
+            (_BALANCES, tables.read(_BALANCES.table, ranges=batch.wallet_ranges), balances(batch.rows)),
+        ],
     )
-    wallets = base.read(WALLETS).withColumnRenamed("balance", "amount")
-    held, moved = _overridden(_BALANCES, tables.read(_BALANCES.table), batch.rows_for(WALLETS), wallets)
-    known = base.read(USERS).select("user_id").union(tables.read(_NEW_USERS))
+    paid = _changes(payments, base.read(LEDGER, batch.days), LEDGER.key, batch.size)
+    wallets = base.read(WALLETS, ranges=batch.wallet_ranges).withColumnRenamed("balance", "amount")
+    moved = _changes(held, wallets, WALLETS.key, batch.size)
+
     seen = batch.rows.where("user_id IS NOT NULL").select("user_id").distinct()
-    new_users = seen.join(known, "user_id", "left_anti")
+    added_before = tables.read(_NEW_USERS, ranges=batch.user_ranges)
+    known = base.read(USERS, ranges=batch.user_ranges).select("user_id").union(added_before)
+    known = known.join(broadcast_if_few(seen, batch.size), "user_id", "left_semi")
+    new_users, added = staged_with(seen.join(known, "user_id", "left_anti"), ranges=f"collect_set({id_range()})")
+    all_added = tables.read(_NEW_USERS, ranges=added["ranges"]).union(new_users)
 
     steps = [
         current_totals(tables),
@@ -78,25 +92,25 @@ def update_totals(tables: Tables, records: DataFrame) -> Tables:
     ]
     totals = (f"CAST(sum({f.name}) AS {f.type}) AS {f.name}" for f in LIVE_TOTALS.fields)
     return tables.publish(
-        overwrite={LIVE_TOTALS: union_all(steps).selectExpr(*totals), _BALANCES.table: held},
-        overwrite_days={_PAYMENTS.table: payments},
-        append={_NEW_USERS: new_users},
-        notes={_BASE_VERSION: base.version},
+        overwrite={LIVE_TOTALS: union_all(steps).selectExpr(*totals)},
+        overwrite_days={_PAYMENTS.table: payments} if batch.days else {},
+        overwrite_ranges={
+            _BALANCES.table: Ranges(batch.wallet_ranges, held),
+            _NEW_USERS: Ranges(added["ranges"], all_added),
+        },
+        notes=pin,
     )
 
 
-def _overridden(
-    rule: Upsert, overrides: DataFrame, records: DataFrame, stored: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The overrides after the records, and per key its `change` and whether it `is_first` seen."""
-    key = list(rule.table.key)
-    merged = rule.apply(overrides, records, "stored.amount AS streamed")
-    changes = merged.join(stored.selectExpr(*key, "amount AS kept"), key, "left").selectExpr(
+def _changes(overrides: DataFrame, stored: DataFrame, key: tuple[str, ...], at_most: int) -> DataFrame:
+    """For each of the `at_most` keys that the batch touched, its `change` and whether it `is_first` seen."""
+    touched = overrides.where("is_touched")
+    kept = stored.join(broadcast_if_few(touched.select(*key), at_most), list(key), "left_semi")
+    return touched.join(kept.selectExpr(*key, "amount AS kept"), list(key), "left").selectExpr(
         *key,
         "amount - coalesce(streamed, kept, 0) AS change",
         "coalesce(streamed, kept) IS NULL AS is_first",
     )
-    return merged, changes
 
 
 TOTALS_STREAM = Stream("totals", update_totals)

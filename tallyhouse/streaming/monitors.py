@@ -30,7 +30,8 @@ from tallyhouse.schema import (
     Field,
     Table,
 )
-from tallyhouse.sources.store import Tables, on_days
+from tallyhouse.sources.parts import on_days
+from tallyhouse.sources.store import Tables
 from tallyhouse.streaming.runner import Stream
 
 WINDOW_MINUTES = 20

@@ -1,8 +1,7 @@
 """The stream that keeps the users, ledger and wallets current from feed records.
 
 Rows remember the `seq` that each value came from, so neither the order of delivery nor repeats
-nor the cut into batches affect the result. Another job that rewrites rows drops their marks, and
-they then count as older than any record.
+nor the cut into batches affect the result. Staff edits and batch syncs keep those marks.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds.records import ACCOUNT_COLUMNS, normalized_json
 from tallyhouse.feeds.sync import publish_sync
-from tallyhouse.feeds.upserts import UPSERTS, Batch
+from tallyhouse.feeds.upserts import STREAM_UPSERTS, Batch
 from tallyhouse.plans.parallelism import spread
 from tallyhouse.schema import LEDGER
 from tallyhouse.sources.store import Tables
@@ -19,13 +18,15 @@ from tallyhouse.streaming.runner import Stream
 
 def sync_tables(tables: Tables, records: DataFrame) -> Tables:
     """Upsert the records into the users, the ledger and the wallets, and log the count per feed."""
-    batch = Batch.of(normalized_json(spread(records, "seq")).selectExpr("seq", *LEDGER.columns, *ACCOUNT_COLUMNS))
+    staging_rows = normalized_json(spread(records, "seq"))
+    batch = Batch.of(staging_rows.selectExpr("seq", "fetched_at", *LEDGER.columns, *ACCOUNT_COLUMNS))
     counts = batch.rows.groupBy("feed").agg(
         F.expr("count(*) AS synced"),
         F.expr("concat('seq ', min(seq), ' to ', max(seq)) AS source"),
         F.expr("CAST(NULL AS string) AS error"),
+        F.expr("max(fetched_at) AS fetched_at"),
     )
-    return publish_sync(tables, "stream", batch, [rule.in_any_order() for rule in UPSERTS], counts)
+    return publish_sync(tables, "stream", batch, STREAM_UPSERTS, counts)
 
 
 SYNC_STREAM = Stream("sync", sync_tables)

@@ -1,6 +1,5 @@
 """The feed syncs, one record at a time."""
 
-from tallyhouse.feeds.fields import FIELD_NAMES
 from tallyhouse.schema import LEDGER, USERS, WALLETS
 from tests.support import values
 from tests.support.tables import read_rows
@@ -8,6 +7,32 @@ from tests.support.workbooks import sheet_values
 
 _BLANK_CELL = object()
 
+# The feeds' field names, stated apart from the library's so that a wrong one there fails a test.
+_COMMON = {
+    "user_id": ["UserId", "userId", "user_id"],
+    "phone": ["userPhone", "phone"],
+    "update_time": ["updateTime", "update_time"],
+}
+_PAYMENTS = _COMMON | {"create_time": ["createTime", "create_time"]}
+FIELD_NAMES = {
+    "deposits": _PAYMENTS
+    | {
+        "username": ["username", "nickName"],
+        "amount": ["RechargeAmount", "amount", "rechargeAmount"],
+        "status": ["status", "state"],
+        "channel": ["channelName", "channel", "Withdraw Payment Channels"],
+    },
+    "withdrawals": _PAYMENTS
+    | {
+        "username": ["username", "bankName"],
+        "amount": ["WithDrawAmount", "withdrawAmount", "amount"],
+        "status": ["0 Under review, 1 Payment processing, 2 Completed, 3 Rejected, 4 Failed", "status"],
+        "channel": ["Withdraw Payment Channels", "channel"],
+    },
+    "wallet": _COMMON | {"username": ["Game Name", "username"], "amount": ["changeAfter", "balance"]},
+    "users": _COMMON | {"username": ["username", "nickName"], "phone": ["userPhone", "phone", "mobile"]},
+}
+
 
 def read_response(file: dict) -> tuple[str, list[dict] | None]:
     """A landed file's route and its records, which are None if it failed."""

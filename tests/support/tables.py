@@ -15,6 +15,7 @@ from tallyhouse.sql_files import load_sql
 ALL_TABLES = (
     *schema.STORED_TABLES,
     schema.LANDED_FILES,
+    schema.PAGED_FILES,
     schema.FEED_RECORDS,
     schema.ROSTER_ROWS,
     schema.ACCOUNT_REQUESTS,

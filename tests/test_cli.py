@@ -2,8 +2,10 @@ import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.schema import USERS
 from tallyhouse.sources.store import Tables
 from tests.support.inputs import landed, record, request
 from tests.support.tables import values_of, write_tables
@@ -42,6 +44,34 @@ def test_a_new_site_from_rosters_to_export(spark, tmp_path, capsys):
     assert [row[0] for row in sheet_values(exported.read_bytes())] == ["user_id", 1, 3]
 
 
+def test_finding_an_account_opening_it_and_listing_its_invitees(spark, tmp_path):
+    def saved(*command) -> list[dict]:
+        assert run(*command, "--save", tmp_path / command[0]) == 0
+        return pq.read_table(tmp_path / command[0]).to_pylist()
+
+    site = write_tables(
+        tmp_path / "site",
+        users=[{"user_id": n, "username": f"Mira{n}", "city": "Oak" if n < 5 else "Elm"} for n in range(1, 7)],
+        user_financials=[{"user_id": n, "total_deposits": 10 * n} for n in range(1, 7)],
+        user_agents=[{"user_id": 6, "inviter_user_id": 4}, {"user_id": 5, "inviter_user_id": 3}],
+    )
+    chosen = ["--search", "m_RA", "--city", "Oak", "--min-deposit", "10.01", "--page", 2, "--page-size", 2]
+    assert [(row["user_id"], row["total"]) for row in saved("search", site, *chosen)] == [(4, 3)]
+    assert [(row["username"], row["total_deposits"]) for row in saved("show", site, 4)] == [("Mira4", 40)]
+    assert [row["user_id"] for row in saved("referrals", site, 4)] == [6]
+    for refused in (["--page", 0], ["--page-size", 201]):
+        with pytest.raises(SystemExit):
+            run("search", site, *refused)
+
+
+def test_replaying_up_to_a_time(spark, tmp_path):
+    requests = [request(2, "create", body={"username": "next"}), request(3, "delete", 7)]
+    site = write_tables(tmp_path, landed_files=[landed(1, "wallet", b'[{"UserId": 7}]')], account_requests=requests)
+    inputs = (f"{site}/landed_files.parquet", f"{site}/account_requests.parquet")
+    assert run("replay", site, *inputs, "--until", "2024-02-01 00:02") == 0
+    assert sorted(values_of(Tables.open(spark, site).read(USERS), "user_id")) == [7, 8]
+
+
 def test_landing_and_scanning_a_day(spark, tmp_path, capsys):
     records = [record(1, "wallet", "first"), record(2, "wallet", "second")]
     inputs = write_tables(tmp_path / "inputs", feed_records=records)
@@ -65,6 +95,8 @@ def test_reading_folders_of_workbooks_and_of_json(spark, tmp_path):
     assert pq.read_table(tmp_path / "fields")["number_value"].to_pylist() == [8]
 
 
-def test_a_sync_in_which_every_feed_fails_exits_with_1(spark, tmp_path):
+def test_a_sync_in_which_every_feed_fails_exits_with_1(spark, tmp_path, capsys):
     site = write_tables(tmp_path / "site", landed_files=[landed(1, "wallet", None, status_code=500)])
     assert run("sync-replacing", site, f"{site}/landed_files.parquet", tmp_path / "delivered") == 1
+    assert run("status-lines", site) == 0
+    assert "wallet: Error: HTTP 500: " in capsys.readouterr().out

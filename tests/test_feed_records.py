@@ -125,8 +125,12 @@ def test_only_a_key_listed_twice_in_one_fetch_is_two_payments(spark, tmp_path):
 
     twice_in_one = [deposit(1, 1, "10:20"), deposit(2, 1, "10:20")]
     refetched = [deposit(3, 2, "10:20"), deposit(3, 2, "10:20"), deposit(4, 2, "10:40")]
-    clashes = queries.same_second_payments(spark, write_tables(tmp_path, feed_records=twice_in_one + refetched))
-    assert values_of(clashes, "user_id", "payments", "kept_amount", "lost_amount") == [(1, 2, 2, 1)]
+    listed_twice = [deposit(5, 3, "10:20"), deposit(5, 3, "10:20") | {"seq": 6}]
+    other_fetches = [deposit(7, 4, "10:20"), deposit(8, 4, "10:20") | {"package_id": 11}]
+    folder = write_tables(tmp_path, feed_records=twice_in_one + refetched + listed_twice + other_fetches)
+    clashes = queries.same_second_payments(spark, folder).orderBy("user_id")
+    shown = values_of(clashes, "user_id", "payments", "repeats", "kept_amount", "lost_amount")
+    assert shown == [(1, 2, 0, 2, 1), (3, 1, 1, 5, 0)]
 
 
 def test_landing_twice_keeps_one_copy_and_a_scan_reads_only_its_day(spark, tmp_path):

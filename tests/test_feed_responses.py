@@ -8,7 +8,15 @@ import pytest
 
 from tallyhouse.feeds import queries
 from tallyhouse.feeds.fields import REGULAR
-from tallyhouse.feeds.sync import SYNC_LOG, EveryFeedFailed, backfill, sync_replacing, sync_responses, synced_rows
+from tallyhouse.feeds.sync import (
+    STATUS_LINES,
+    SYNC_LOG,
+    EveryFeedFailed,
+    backfill,
+    sync_replacing,
+    sync_responses,
+    synced_rows,
+)
 from tallyhouse.schema import FEEDS, LANDED_FILES, LEDGER, USERS, WALLETS
 from tallyhouse.sources.chunks import FolderReceiver
 from tallyhouse.sources.store import Tables
@@ -174,7 +182,7 @@ def test_replacing_fails_after_logging_if_every_response_failed(spark, tmp_path)
     with pytest.raises(EveryFeedFailed):
         queries.feed_sync_replace(spark, write_tables(tmp_path / "site", landed_files=files), str(tmp_path / "out"))
     errors = values_of(Tables.open(spark, str(tmp_path / "out")).read(SYNC_LOG), "error")
-    assert sorted(errors) == ["429: busy", "Not an Excel workbook"]
+    assert sorted(errors) == ["HTTP 429: busy", "Not Excel (2 bytes)"]
 
 
 def runs(folder: str) -> dict[int, dict[str, dict]]:
@@ -208,6 +216,38 @@ def test_status_lines(spark, site):
     assert_same_rows(queries.sync_status(spark, site), expected)
 
 
+def test_status_lines_of_the_workbook_syncs(spark, site, tmp_path):
+    def line(file, profile):
+        content, is_backfill = file["content"] or b"", profile == "backfill"
+        if file["status_code"] != 200:
+            return f"Error: HTTP {file['status_code']}: {content.decode(errors='replace')[: 200 + 100 * is_backfill]}"
+        if not is_zip(file):
+            reason = "Response was not an Excel file" if is_backfill else f"Not Excel ({len(content)} bytes)"
+            return f"Error: {reason}"
+        if file["records"] is None:
+            return "Error: Excel parse error"
+        rows = (read_fields(record, file["feed"], {"user_id", "create_time"}) for record in file["records"])
+        return f"{sum(bool(row['user_id'] and row.get('create_time', True)) for row in rows)} synced"
+
+    expected = [
+        {
+            "run_id": run_id,
+            "profile": profile,
+            "last_sync": last_sync(files) if profile == "backfill" else datetime(*last_sync(files).timetuple()[:3]),
+            "last_status": " | ".join(f"{feed}: {line(files[feed], profile)}" for feed in FEEDS if feed in files),
+            "run_failed": profile == "replace" and all(line(f, profile).startswith("Error") for f in files.values()),
+        }
+        for run_id, files in runs(site).items()
+        for profile in ("backfill", "replace")
+    ]
+    assert_same_rows(queries.workbook_sync_status(spark, site), expected)
+
+    tables = Tables.working_copy(spark, site)
+    files = tables.read(LANDED_FILES).selectExpr("* EXCEPT (package_id)", "10 AS package_id")
+    synced = sync_replacing(backfill(tables, files), files, FolderReceiver(str(tmp_path)))
+    assert_same_rows(synced.read(STATUS_LINES).drop("version"), expected)
+
+
 def test_health(spark, site):
     def health(file):
         if file is None:
@@ -249,13 +289,21 @@ def test_coverage_tells_which_days_need_a_backfill(spark, tmp_path):
         ("02", "03 00:00", None, 500),
         ("05", "06 00:00", b"[1, 2]", 200),
         ("06", "07 00:00", b"PK", 200),
+        ("07", "08 00:00", b'[{"cut": "of', 200),
+        ("08", "09 00:00", b"<html>Please log in</html>", 200),
     ]
     files = [
         landed(n, "wallet", content, query_day=f"2024-02-{day}", fetched_at=f"2024-02-{time}", status_code=code)
         for n, (day, time, content, code) in enumerate(fetches)
     ]
-    days = queries.feed_coverage(spark, write_tables(tmp_path, landed_files=files), page_size=2).orderBy("day")
-    assert values_of(days, "state") == ["complete", "partial", "unfetched", "unfetched", "truncated", "failed"]
+    files.append(landed(99, "deposits", b"[]", query_day="2024-02-06", fetched_at="2024-02-07"))
+    site = write_tables(tmp_path, landed_files=files, paged_files=[file | {"page_size": 3} for file in files])
+    days = queries.feed_coverage(spark, site, page_size=2).orderBy("feed", "day")
+    stopped_feed = ["complete", "unfetched", "unfetched"]
+    wallet = ["complete", "partial", "unfetched", "unfetched", "truncated", "failed", "failed", "failed"]
+    assert values_of(days, "state") == stopped_feed + wallet
+    paged = queries.paged_feed_coverage(spark, site, as_of=date(2024, 2, 5)).orderBy("day")
+    assert values_of(paged, "state") == [*wallet[:4], "complete"]
 
 
 def test_a_sync_can_be_told_to_keep_the_number_zero(spark, tmp_path):

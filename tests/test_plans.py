@@ -8,7 +8,10 @@ from tallyhouse.accounts.validation import validated
 from tallyhouse.accounts.view import account_view
 from tallyhouse.dashboard.queries import summary, top_cities
 from tallyhouse.feeds.records import IS_PAYMENT, normalized_json
+from tallyhouse.models.queries import withdrawal_rejection_risk
+from tallyhouse.network.queries import linked_accounts, referral_roots
 from tallyhouse.payments.queries import account_reconciliation, account_statement, withdrawal_review_queue
+from tallyhouse.plans import parallelism, staging
 from tallyhouse.roster.cells import typed_rows
 from tallyhouse.schema import ACCOUNT_REQUESTS, FEED_RECORDS, ROSTER_ROWS
 from tallyhouse.sources.store import Tables
@@ -32,6 +35,15 @@ def without_broadcasts(spark):
     return session
 
 
+@pytest.fixture
+def skew_session(without_broadcasts):
+    """A caller's own session, in which a few kilobytes under one key already count as skew."""
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        without_broadcasts.conf.set(f"spark.sql.adaptive.{setting}", "1k")
+    without_broadcasts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return without_broadcasts
+
+
 def test_panels_read_only_their_columns_and_join_nothing(spark, sample, plan_of):
     assert "ReadSchema: struct<city:string>" in plan_of(top_cities(spark, sample))
     assert "TakeOrderedAndProject" in plan_of(top_cities(spark, sample))
@@ -42,8 +54,12 @@ def test_cleansing_stays_in_the_jvm_and_a_filter_does_not_repeat_the_parse(spark
     tables = Tables.open(spark, sample)
     payments = plan_of(normalized_json(tables.read(FEED_RECORDS)).where(IS_PAYMENT))
     assert payments.count("parseJson") == payments.count("transform_values") == 1
-    others = plan_of(typed_rows(tables.read(ROSTER_ROWS))) + plan_of(validated(tables.read(ACCOUNT_REQUESTS)))
-    assert not re.search("Python|Arrow|Exchange", payments + others)
+    requests = plan_of(validated(tables.read(ACCOUNT_REQUESTS)))
+    # Python is handed null in place of every text that Spark's own parser has read.
+    handed_over = r"ArrowEvalPython \[read_exactly\(if \(.*\) null else .*"
+    assert len(re.findall(handed_over, payments)) == len(re.findall(handed_over, requests)) == 1
+    rest = re.sub(f"{handed_over}|pythonUDF", "", payments + requests + plan_of(typed_rows(tables.read(ROSTER_ROWS))))
+    assert not re.search("Python|Arrow|Exchange", rest)
 
 
 def test_the_account_view_shuffles_each_table_once(without_broadcasts, sample, plan_of):
@@ -61,12 +77,36 @@ def test_statements_filter_in_the_scan_and_run_per_slice_of_an_account(spark, sa
     assert not re.search("SinglePartition|NestedLoop|Cartesian", plan)
 
 
-def test_the_join_of_a_dominant_account_is_split(without_broadcasts, tmp_path, plan_of):
-    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
-        without_broadcasts.conf.set(f"spark.sql.adaptive.{setting}", "1k")
-    without_broadcasts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_running_totals_are_planned_at_once_for_a_large_cluster(without_broadcasts, sample, plan_of):
+    without_broadcasts.conf.set("spark.sql.shuffle.partitions", "20000")
+    assert len(plan_of(account_statement(without_broadcasts, sample))) < 100_000
+
+
+def test_the_join_of_a_dominant_account_is_split(skew_session, tmp_path, plan_of):
     ledger = [entry(1 if n % 2 else n, "withdrawals", f"2024-01-01 00:00:00.{n:06d}", 1, "0") for n in range(200_000)]
     folder = write_tables(tmp_path, ledger_entries=ledger, users=[{"user_id": 1}])
-    queue = withdrawal_review_queue(without_broadcasts, folder)
+    queue = withdrawal_review_queue(skew_session, folder)
     assert queue.toArrow().num_rows == len(ledger)
     assert "skew=true" in plan_of(queue)
+
+
+@pytest.mark.parametrize("query", [referral_roots, linked_accounts, withdrawal_rejection_risk])
+def test_a_job_splits_its_joins_on_a_dominant_key(skew_session, tmp_path, monkeypatch, query, plan_of):
+    def run_and_explain(rows, *arguments):
+        rows.toArrow()
+        plans.append(plan_of(rows))
+        return observed(rows, *arguments)
+
+    plans, observed = [], staging._observed
+    monkeypatch.setattr(staging, "_observed", run_and_explain)
+    monkeypatch.setattr(parallelism, "BROADCAST_ROWS", 0)
+    skew_session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    hot = {n: 1 if n % 4 else n + 1 for n in range(2, 20_000)}
+    folder = write_tables(
+        tmp_path,
+        users=[{"user_id": n, "phone": str(key)} for n, key in hot.items()],
+        user_agents=[{"user_id": n, "inviter_user_id": hot.get(n)} for n in (1, *hot)],
+        ledger_entries=[entry(key, "withdrawals", f"2023-01-01 00:00:00.{n:06d}", n) for n, key in hot.items()],
+    )
+    run_and_explain(query(skew_session, folder), {"rows": "count(*)"})
+    assert any("skew=true" in plan for plan in plans)

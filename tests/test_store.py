@@ -54,7 +54,7 @@ def test_overwriting_days_leaves_the_other_days_alone(spark, tables):
     assert [Path(folder).name for folder in second.superseded_folders(keep=1)] == ["day=2024-01-09"]
     assert second.superseded_folders(keep=2) == []
 
-    by_day = second.compact(LEDGER, by_day=True)
+    by_day = second.compact(LEDGER)
     assert sorted(values_of(by_day.read(LEDGER), "amount")) == [1, 3, 20, 91]
     assert ["day=2024-01-03" in file for file in by_day.read(LEDGER, [date(2024, 1, 3)]).inputFiles()] == [True]
 
