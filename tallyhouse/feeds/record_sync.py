@@ -51,9 +51,9 @@ def sync_ledger(tables: Tables, records: DataFrame, feed: str) -> DataFrame:
 
 
 def _sync_per_user(tables: Tables, table: Table, rule: Upsert, rows: DataFrame) -> DataFrame:
-    folded, seen = staged_with(rule.fold(rows), ranges=f"collect_set({id_range()})")
+    rows, seen = staged_with(rows.drop("record"), size="count(*)", ranges=f"collect_set({id_range()})")
     ranges = seen["ranges"]
-    merged = Ranges(ranges, rule.merge(tables.read(rule.table, ranges=ranges), folded))
+    merged = Ranges(ranges, rule.apply_counted(tables.read(rule.table, ranges=ranges), rows, seen["size"]))
     synced = tables.publish(overwrite_ranges={rule.table.with_fields(_IS_NEW): merged})
     untouched = tables.read(table).where(f"NOT {in_ranges(ranges)}")
     return synced.read(table.with_fields(_IS_NEW), ranges=ranges).union(untouched.selectExpr("*", "false"))

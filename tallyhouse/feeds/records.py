@@ -30,7 +30,7 @@ IS_VALID = f"({IS_PAYMENT} OR {IS_BALANCE})"
 _NUMBER_ZERO = "''"
 _BLANK_CELL = "' '"
 
-_KNOWN_NAMES = literals(known_names(*FEEDS))
+KNOWN_NAMES = known_names(*FEEDS)
 
 # The names to try for one column: a tuple of them for each feed.
 _Search = tuple[tuple[str, ...], ...]
@@ -39,22 +39,20 @@ _Search = tuple[tuple[str, ...], ...]
 def json_fields() -> str:
     """SQL for the `fields` of a row's JSON object."""
     by_kind = f"CASE {field_kind('name')} WHEN 'number' THEN {_NUMBER_ZERO} WHEN 'text' THEN text END"
-    kind_matters = f"(text = '0' OR {may_be_other('text')}) AND name IN {_KNOWN_NAMES}"
+    kind_matters = f"(text = '0' OR {may_be_other('text')}) AND name IN {literals(KNOWN_NAMES)}"
     return f"transform_values({FIELD_TEXTS}, (name, text) -> IF({kind_matters}, {by_kind}, nullif(text, '')))"
 
 
 def sheet_fields() -> str:
-    """SQL for the `fields` of a row of `sheet_rows`. Of a repeated header the first counts."""
-    names = f"array_intersect(header, array{_KNOWN_NAMES})"
-    places = f"transform({names}, name -> CAST(array_position(header, name) AS int) - 1)"
-    cell, kind = "get(cells, place)", cell_kind("place")
+    """SQL for the `fields` of a row of `sheet_rows` that has only the columns under `KNOWN_NAMES`."""
+    kind = cell_kind("place")
     text = f"""CASE
-        WHEN {kind} = '{NUMBER_CELL}' THEN IF({cell} = '0', {_NUMBER_ZERO}, {cell})
+        WHEN {kind} = '{NUMBER_CELL}' THEN IF(cell = '0', {_NUMBER_ZERO}, cell)
         WHEN {kind} = '{DATE_CELL}' AND header[place] NOT IN {literals(TIME_NAMES)}
-            THEN {without_fraction(cell)}
-        ELSE IF({is_filled(cell)}, {cell}, {_BLANK_CELL})
+            THEN {without_fraction("cell")}
+        ELSE IF({is_filled("cell")}, cell, {_BLANK_CELL})
     END"""
-    return f"map_from_entries(transform({places}, place -> struct(header[place], {text})))"
+    return f"map_from_arrays(header, transform(cells, (cell, place) -> {text}))"
 
 
 def normalized(records: DataFrame, profile: Profile = REGULAR, columns: Iterable[str] = ()) -> DataFrame:

@@ -88,7 +88,8 @@ class Batch:
             table = rule.table
             if table.name in per_user:
                 records, touched = per_user[table.name]
-                ranges[table] = Ranges(touched, rule.apply(tables.read(table, ranges=touched), records(self.rows)))
+                stored = tables.read(table, ranges=touched)
+                ranges[table] = Ranges(touched, rule.apply_counted(stored, records(self.rows), self.size))
             elif self.days:
                 days[table] = rule.apply(tables.read(table, self.days), self.payments)
         return days, ranges

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleansing import default_of
+from tallyhouse.plans.parallelism import are_few
 from tallyhouse.schema import Field, Table
 
 
@@ -67,6 +68,15 @@ class Upsert:
         """Fold the records and merge them into the stored rows."""
         return self.merge(stored, self.fold(records), *extra)
 
+    def apply_counted(self, stored: DataFrame, records: DataFrame, at_most: int) -> DataFrame:
+        """`apply` for counted records. If they are few, only the stored rows they touch are joined."""
+        if not are_few(at_most):
+            return self.apply(stored, records)
+        key = list(self.table.key)
+        touched = records.select(*key).hint("broadcast")
+        untouched = stored.join(touched, key, "left_anti").selectExpr("*", "false AS is_new")
+        return self.apply(stored.join(touched, key, "left_semi"), records).unionByName(untouched)
+
     def _mark(self, name: str) -> str:
         return f"{self.mark_prefix}{name}_seq"
 

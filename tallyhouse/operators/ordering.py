@@ -110,7 +110,7 @@ def running(
     columns only, so stage an input that is costly to compute. Wide rows spread more evenly with
     a `slice_rows` below the default of `SLICE_ROWS`.
     """
-    sliced = _with_slice(rows, group, order, slice_rows or SLICE_ROWS)
+    sliced = _with_slice(rows, group, order, slice_rows)
     slice_key = [*group, "_slice"]
 
     earlier = _BEFORE.format(window=_window(group, ["_slice"]))
@@ -172,7 +172,9 @@ def with_cuts_passed(rows: DataFrame, name: str, value: str, cuts: str, most_cut
     return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"explode(array({found})) AS {name}")
 
 
-def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
+def _with_slice(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+) -> DataFrame:
     """Add `_slice`, which never falls along a group's order, and `_is_cut` for split groups.
 
     Rows become cuts by their hash, so a group is cut in proportion to its size and a task that is
@@ -185,7 +187,7 @@ def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], sli
     draw = f"xxhash64({', '.join([*group, *order])})"
     cuts = (
         placed.selectExpr(
-            f"pmod({draw}, {tickets * slice_rows}L) AS _ticket",
+            f"pmod({draw}, {tickets * (slice_rows or SLICE_ROWS)}L) AS _ticket",
             f"struct({', '.join([draw, *group])}, _place) AS _cut",
         )
         .where(f"_ticket < {tickets}")

@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        folder = filesystem.temporary_folder(spark, tempfile.gettempdir(), "tallyhouse")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     expect_hot_keys(spark)

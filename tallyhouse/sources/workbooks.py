@@ -4,7 +4,7 @@ A workbook is a compressed archive that cannot be split, so each is one task's w
 by the number of files. Python only decodes and encodes cells; all cleansing happens in Spark.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -21,8 +21,10 @@ from tallyhouse.sources.task_files import whole_file
 from tallyhouse.sources.xlsx_reader import (
     DATE_CELL,
     MAX_ROWS,
+    NO_VALUE,
     NUMBER_CELL,
     TEXT_CELL,
+    Row,
     count_records,
     readable_rows,
 )
@@ -53,12 +55,13 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
-def sheet_rows(files: DataFrame, with_header: bool = True) -> DataFrame:
+def sheet_rows(files: DataFrame, with_header: bool = True, only: Collection[str] | None = None) -> DataFrame:
     """The rows below the header of the first sheet of each `content`, with the file's columns.
 
     Adds `readable`, `row_no` (from 0), `cells` (numbers in plain form, dates as ISO text),
     `kinds` (a letter per cell, see `cell_kind`) and `header`. A workbook that is unreadable, even
     in part, or has no such rows gives one row with a null `row_no`, so no file goes unreported.
+    With `only`, just the first column under each of these headers is kept, and no row is short.
     """
     schema = StructType([field for field in files.schema if field.name != "content"])
     schema.add("readable", BooleanType()).add("row_no", LongType())
@@ -69,7 +72,7 @@ def sheet_rows(files: DataFrame, with_header: bool = True) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             file_columns = batch.drop_columns("content").columns
-            for rows in batched(_decoded(batch["content"], with_header), _ROWS_PER_BATCH):
+            for rows in batched(_decoded(batch["content"], with_header, only), _ROWS_PER_BATCH):
                 sources, *values = zip(*rows)
                 types = (pa.bool_(), pa.int64(), _TEXTS, pa.string(), _TEXTS)
                 repeated = [column.take(pa.array(sources)) for column in file_columns]
@@ -78,11 +81,14 @@ def sheet_rows(files: DataFrame, with_header: bool = True) -> DataFrame:
     return files.mapInArrow(decode, schema)
 
 
-def _decoded(contents: pa.Array, with_header: bool) -> Iterator[tuple]:
+def _decoded(contents: pa.Array, with_header: bool, only: Collection[str] | None) -> Iterator[tuple]:
     for source, content in enumerate(contents):
         rows = readable_rows(content.as_py())
         remaining = iter(rows or ())
         header, _ = next(remaining, (None, None))
+        if only is not None and header is not None:
+            places = [header.index(name) for name in only if name in header]
+            header, remaining = [header[place] for place in places], _picked(remaining, places, len(header))
         row_no = None
         for row_no, (cells, kinds) in enumerate(remaining):
             yield source, True, row_no, cells, kinds, header if with_header else None
@@ -90,6 +96,13 @@ def _decoded(contents: pa.Array, with_header: bool) -> Iterator[tuple]:
             yield source, rows is not None, None, None, None, None
 
 
+def _picked(rows: Iterable[Row], places: list[int], width: int) -> Iterator[Row]:
+    for cells, kinds in rows:
+        if len(cells) < width:
+            cells, kinds = cells + [None] * (width - len(cells)), kinds.ljust(width, NO_VALUE)
+        yield [cells[place] for place in places], "".join([kinds[place] for place in places])
+
+
 def cell_kind(index: str | int) -> str:
     """SQL for the kind of the cell at `index` (from 0) of a row of `sheet_rows`."""
     return f"substring(kinds, {index} + 1, 1)"
