@@ -61,6 +61,11 @@ def epoch_microseconds(time: str) -> str:
     return f"CAST({seconds_between(_EPOCH, time)} * 1000000 AS bigint)"
 
 
+def in_utc(instant: str) -> str:
+    """A timestamp with a zone as the time without one that UTC shows."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})"
+
+
 def newest_first(time: str) -> str:
     """A key whose ascending order is the time's descending order, nulls first."""
     return f"({_EPOCH} - {time})"

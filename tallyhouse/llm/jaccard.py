@@ -30,12 +30,12 @@ from tallyhouse.llm.tables import written, written_with
 from tallyhouse.llm.words import Words, small_batches, whole_text
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordering import running, running_sum
-from tallyhouse.plans.parallelism import broadcast_if_few
+from tallyhouse.plans.parallelism import broadcast_if_few, union_all
 
 # The text whose segments one task counts: about two million signatures.
 COUNTED_BYTES = 24 << 20
 # A block has at most this many sets, and under twice this many shingles unless one set alone has more.
-BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 16
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 16
 # The visitors that one task compares with a block, in shingles.
 VISITOR_SHINGLES = 1 << 18
 # Sets are sorted by their most widely held segment. From this many holders on, all rank alike.
@@ -66,19 +66,26 @@ def near_duplicate_classes(
     gives no rows.
     """
     join = _prepared(docs, threshold, shingle_words, id_column, text_column)
-    stars = written(join.compared(_stars, "doc_id bigint, hub bigint, links bigint"))
-    parts = written(connected_components(stars.selectExpr("doc_id AS a", "hub AS b")))
-    smallest = written(parts.groupBy("component").agg(F.min("node").alias("smallest")))
+    stars = join.compared(_stars, "doc_id bigint, hub bigint, links bigint")
     originals = written(
-        join.sizes.join(stars.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
-        .join(parts.join(smallest, "component").selectExpr("node AS doc_id", "smallest"), "doc_id", "left")
-        .withColumnRenamed("doc_id", "original_id")
+        union_all([join.sizes, stars])
+        .groupBy(F.col("doc_id").alias("original_id"))
+        .agg(F.max("size").alias("size"), F.sum("links").alias("links"), F.collect_set("hub").alias("hubs"))
+        .withColumn("hub", F.expr("least(original_id, array_min(hubs))"))
     )
-    return join.members.join(originals, "original_id").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "IF(size = 0, doc_id, coalesce(smallest, original_id)) AS component_id",
-        "IF(size = 0, 0, coalesce(links, 0) + copies - 1) AS n_links",
+    # Most classes were found whole by one task. Only hubs that share a member need the graph search.
+    parts = written(connected_components(originals.selectExpr("hub AS a", "explode(hubs) AS b")))
+    smallest = written(parts.groupBy("component").agg(F.min("node").alias("smallest")))
+    merged = parts.join(smallest, "component").selectExpr("node AS hub", "smallest")
+    return (
+        join.members.join(originals, "original_id")
+        .join(merged, "hub", "left")
+        .selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "IF(size = 0, doc_id, coalesce(smallest, hub)) AS component_id",
+            "IF(size = 0, 0, coalesce(links, 0) + copies - 1) AS n_links",
+        )
     )
 
 
@@ -276,8 +283,10 @@ def _without_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
 def _screened(originals: DataFrame, shingling: _Shingling, counters: int) -> DataFrame:
     """Each set's `size`, whether it `is_open` to a partner, and its most widely held segment as `anchor`."""
     spare = [f"sum(IF(is_guest = {role}, spare, NULL))" for role in ("true", "false")]
+    # A task that is run again must form the same batches, for its tallies to fit its parcels.
     return (
         originals.select("doc_id", "text")
+        .sortWithinPartitions("doc_id")
         .mapInArrow(lambda batches: shingling.segments_to_count(batches, counters), f"{parcels.SCHEMA}, {_TALLY}")
         .groupBy("address")
         .applyInArrow(_counted, _TALLY)
@@ -324,10 +333,11 @@ def _tallies(*columns: np.ndarray | int | bool) -> pa.Table:
 
 def _in_blocks(originals: DataFrame, open_sets: DataFrame, count: int) -> DataFrame:
     """The open sets with their texts and their `block`. A set that would fill a block has its own."""
-    weighted = open_sets.selectExpr("doc_id", "anchor", f"greatest(size, {BLOCK_SHINGLES // BLOCK_SETS}) AS weight")
+    weighted = open_sets.selectExpr("*", f"greatest(size, {BLOCK_SHINGLES // BLOCK_SETS}) AS weight")
+    lined_up = running(weighted, [], ["anchor", "size", "doc_id"], slice_rows=16, before=running_sum("weight", False))
     number = f"before DIV {BLOCK_SHINGLES}"
-    lined_up = running(weighted, [], ["anchor", "doc_id"], slice_rows=16, before=running_sum("weight", False))
-    placed = lined_up.selectExpr("doc_id", "weight", f"IF(weight < {BLOCK_SHINGLES}, {number}, -1 - {number}) AS block")
+    block = f"IF(weight < {BLOCK_SHINGLES}, {number}, -1 - {number}) AS block"
+    placed = lined_up.selectExpr("doc_id", "size", "weight", block)
     return originals.join(broadcast_if_few(placed, count), "doc_id").dropDuplicates(["doc_id"])
 
 
@@ -353,7 +363,10 @@ def _visits(blocks: DataFrame, shingling: _Shingling) -> DataFrame:
         .select("doc_id", "block")
         .union(blocks.select("doc_id", "block"))
         .distinct()
-        .join(blocks.select("doc_id", "weight"), "doc_id")
+        .join(blocks.select("doc_id", "size", "weight"), "doc_id")
+        .join(blocks.groupBy("block").agg(F.expr("min(struct(size, doc_id)) AS least")), "block")
+        .where("least < struct(size, doc_id)")
+        .select("doc_id", "weight", "block")
     )
 
 

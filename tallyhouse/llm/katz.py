@@ -42,6 +42,7 @@ from tallyhouse.llm.ngram_tables import (
 )
 from tallyhouse.llm.tables import written, written_with
 from tallyhouse.llm.words import small_batches, whole_text
+from tallyhouse.plans.parallelism import union_all
 from tallyhouse.sources import filesystem
 
 UNIT = 1024
@@ -131,19 +132,21 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
     """
     ids = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     id_type, shards, totals = ids.schema["doc_id"].dataType.simpleString(), model.shards, model.totals
-    orders = range(1, len(totals.count_of_counts) + 1)
     encode = partial(_blocks, frequent=docs.sparkSession.sparkContext.broadcast(model.frequent_words))
     blocks, seen = written_with(
         ids.mapInArrow(encode, f"asker bigint, tokens bigint, doc_ids array<{id_type}>, stream binary"),
         tokens="coalesce(sum(tokens), 0)",
     )
 
-    def questions(block: pa.RecordBatch) -> Iterator[np.ndarray]:
-        stream = parcels.unpacked(block["stream"], 1)[:, 0]
-        return (distinct_ngrams(stream, order)[0] for order in orders)
+    def questions(block: pa.RecordBatch, order: int) -> np.ndarray:
+        return distinct_ngrams(parcels.unpacked(block["stream"], 1)[:, 0], order)[0]
 
-    replicas = seen["tokens"] // (2 * SHARD_TOKENS * shards.count) + 1
-    replies = shards.look_up(model.table, blocks.select("asker", "stream"), questions, replicas)
+    # One order at a time, the largest first, so that its shuffle never shares the disk with other replies.
+    askers, replicas = blocks.select("asker", "stream"), seen["tokens"] // (2 * SHARD_TOKENS * shards.count) + 1
+    replies = union_all(
+        shards.look_up(model.table, order, askers, partial(questions, order=order), replicas)
+        for order in range(len(totals.count_of_counts), 0, -1)
+    )
     grouped = blocks.groupBy("asker").cogroup(replies.groupBy("asker"))
     return grouped.applyInArrow(lambda block, got: _scores(block, got, shards, totals), f"doc_id {id_type}, {_SCORES}")
 
@@ -196,8 +199,8 @@ def _with_masses(counts: DataFrame, order: int, shards: Shards, totals: CorpusTo
         rows = rows[rows[:, length - 1] != START]
         return rows[:, :length], rows[:, length]
 
-    def suffixes(shard: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield distinct_rows(events(shard)[0][:, 1:])[0]
+    def suffixes(shard: pa.RecordBatch) -> np.ndarray:
+        return distinct_rows(events(shard)[0][:, 1:])[0]
 
     def masses(shard: pa.Table, replies: pa.Table) -> pa.Table:
         ngrams, count = events(shard)
@@ -218,13 +221,14 @@ def _with_masses(counts: DataFrame, order: int, shards: Shards, totals: CorpusTo
             rows[:, column] = sums_by(row, parts[:, column], len(rows))
         return _shard(address, rows)
 
-    longer = counts.where(f"address >= {shards.count}").selectExpr("address AS asker", "parcel")
-    is_context = f"address < {(order - 1) * shards.count}"
-    contexts = counts.where(is_context)
-    replies = shards.look_up(contexts, longer, suffixes)
-    sent = longer.groupBy("asker").cogroup(replies.groupBy("asker")).applyInArrow(masses, parcels.SCHEMA)
-    contexts = contexts.groupBy("address").cogroup(sent.groupBy("address")).applyInArrow(completed, parcels.SCHEMA)
-    return written(contexts).union(counts.where(f"NOT {is_context}"))
+    def contexts_of(length: int) -> DataFrame:
+        longer = shards.of_order(counts, length + 1).selectExpr("address AS asker", "parcel")
+        replies = shards.look_up(counts, length, longer, suffixes)
+        sent = longer.groupBy("asker").cogroup(replies.groupBy("asker")).applyInArrow(masses, parcels.SCHEMA)
+        grouped = shards.of_order(counts, length).groupBy("address").cogroup(sent.groupBy("address"))
+        return written(grouped.applyInArrow(completed, parcels.SCHEMA))
+
+    return union_all([*map(contexts_of, range(1, order)), shards.of_order(counts, order)])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import parcels
 from tallyhouse.llm.arrays import bounds_of, distinct_rows, distinct_values, find_rows, mixed, ranges
-from tallyhouse.llm.tables import written
+from tallyhouse.llm.tables import written, written_with
 from tallyhouse.llm.words import Words, small_batches
 
 START, END = 0, 1
@@ -38,8 +38,10 @@ def frequent_words(texts: DataFrame) -> tuple[np.ndarray, int]:
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [len(hashes) + len(batch)]})
 
     counts = texts.mapInArrow(repeats, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(SHORT_NUMBERS + 1).toArrow()
-    return top["word"].drop_null().to_numpy(), top["n"][0].as_py() if len(top) else 0
+    counts, seen = written_with(counts, tokens="coalesce(max(IF(word IS NULL, n, NULL)), 0)")
+    # Only a bounded number of words can be this frequent, so no more than that meet in one task.
+    likely = counts.where(f"word IS NOT NULL AND n > {seen['tokens'] // (256 * SHORT_NUMBERS)}")
+    return likely.orderBy(F.desc("n"), "word").limit(SHORT_NUMBERS).toArrow()["word"].to_numpy(), seen["tokens"]
 
 
 class WordNumbers:
@@ -91,6 +93,9 @@ class Shards:
     def order_at(self, address: int) -> int:
         return address // self.count + 1
 
+    def of_order(self, table: DataFrame, order: int) -> DataFrame:
+        return table.where(F.col("address").between((order - 1) * self.count, order * self.count - 1))
+
     def addressed(self, ngrams: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
         """Parcels that take the n-grams, with these values, to their shards."""
         return parcels.addressed(np.column_stack([ngrams, *values]), self.address_of(ngrams))
@@ -98,11 +103,12 @@ class Shards:
     def look_up(
         self,
         table: DataFrame,
+        order: int,
         askers: DataFrame,
-        questions: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
+        questions: Callable[[pa.RecordBatch], np.ndarray],
         replicas: int = 1,
     ) -> DataFrame:
-        """Fetch the statistics of the distinct n-grams that `questions` gives for each row of `askers`.
+        """Fetch the statistics of the distinct n-grams of one order that `questions` gives for each asker's row.
 
         The result has parcels for each unique `asker`, to be opened by `answers`. Each shard serves
         from `replicas` tasks, so that their load stays bounded when there is much more to ask than to know.
@@ -110,11 +116,10 @@ class Shards:
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-                for sent in map(self.addressed, questions(row)):
-                    yield sent.append_column("asker", pa.repeat(row["asker"][0], len(sent)))
+                sent = self.addressed(questions(row))
+                yield sent.append_column("asker", pa.repeat(row["asker"][0], len(sent)))
 
-        def answer(key: tuple, asked: pa.Table, shard: pa.Table) -> pa.Table:
-            order = self.order_at(key[0].as_py())
+        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             stored = parcels.unpacked(shard["parcel"], order + STATISTICS)
             found = find_rows(parcels.unpacked(asked["parcel"], order), stored[:, :order])
             statistics = np.vstack([stored[:, order:], np.zeros(STATISTICS, np.int64)]).take(found, axis=0)
@@ -123,7 +128,8 @@ class Shards:
 
         requests = askers.mapInArrow(ask, f"{parcels.SCHEMA}, asker bigint")
         requests = requests.selectExpr("*", f"pmod(hash(asker), {replicas}) AS replica")
-        shards = table.selectExpr("address", f"explode(sequence(0, {replicas - 1})) AS replica", "parcel")
+        copies = f"explode(sequence(0, {replicas - 1})) AS replica"
+        shards = self.of_order(table, order).selectExpr("address", copies, "parcel")
         grouped = requests.groupBy("address", "replica").cogroup(shards.groupBy("address", "replica"))
         return written(grouped.applyInArrow(answer, "asker bigint, address bigint, parcel binary"))
 

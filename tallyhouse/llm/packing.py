@@ -25,8 +25,9 @@ from tallyhouse.operators.ordering import running, running_sum, with_cuts_passed
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
-# One task sorts one stretch of the corpus. This bounds the list of their first ids, which all tasks get.
+# The corpus is shuffled in stretches of consecutive ids. This bounds the list of their first ids.
 _MAX_STRETCHES = 1 << 18
+_TASK_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -126,8 +127,9 @@ def _in_runs(texts: DataFrame, run_bytes: int) -> DataFrame:
     sizes, seen = written_with(texts.selectExpr("doc_id", f"{size} AS size"), bytes="coalesce(sum(size), 0)")
     stretch_bytes = max(run_bytes, seen["bytes"] // _MAX_STRETCHES + 1)
     stretches = seen["bytes"] // stretch_bytes + 1
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), seen["bytes"] // _TASK_BYTES)
     first_ids = (
-        running(sizes, [], ["doc_id", "size"], bytes_so_far=running_sum("size"))
+        running(sizes, [], ["doc_id", "size"], slice_rows=16, bytes_so_far=running_sum("size"))
         .where(f"bytes_so_far DIV {stretch_bytes} > (bytes_so_far - size) DIV {stretch_bytes}")
         .agg(F.expr("sort_array(collect_set(doc_id))"))
     )
@@ -135,7 +137,7 @@ def _in_runs(texts: DataFrame, run_bytes: int) -> DataFrame:
     return (
         with_cuts_passed(texts.withColumn("first_ids", first_ids.scalar()), "stretch", "doc_id", "first_ids", stretches)
         .drop("first_ids")
-        .repartitionById(stretches, "stretch")
+        .repartitionById(min(stretches, tasks), "stretch")
         .selectExpr("*", f"{before} AS position")
         .selectExpr("*", f"position DIV {run_bytes * 5 // 4} AS run")
     )

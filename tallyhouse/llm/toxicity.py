@@ -9,6 +9,7 @@ of a word share what is learned. Its value grows with its first few occurrences
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def learn_toxicity(
 
     It learns from at most `max_examples` labelled documents, chosen by the hash of their id. Spark
     counts all their terms and keeps the `max_terms` most clearly associated with the label, so the
-    fit itself holds no more than `max_examples * max_terms` bytes. Copies and most near copies count
+    fit itself holds at most `max_examples * max_terms` numbers. Copies and most near copies count
     once; otherwise every rare word of a much-copied toxic text would look toxic.
 
     Null labels and ids are ignored, and an id with both labels is toxic. If the examples are all of
@@ -90,10 +91,9 @@ def learn_toxicity(
         return ToxicityModel(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, rank)))
 
     terms = _telling_terms(examples, seen["toxic"], seen["all"], max_terms)
-    table = examples.mapInArrow(lambda batches: _as_rows(batches, terms), "family bigint, toxic boolean, row binary")
-    table = table.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
-    rows = np.frombuffer(utf8(table["row"].combine_chunks())[0], np.uint8).reshape(len(table), len(terms))
-    return _fitted(terms, rows, table["toxic"].to_numpy(), rank)
+    cells = examples.mapInArrow(partial(_as_cells, known=terms), "family bigint, toxic boolean, cells array<int>")
+    table = cells.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
+    return _fitted(terms, table["cells"].combine_chunks(), table["toxic"].to_numpy(), rank)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -166,14 +166,22 @@ def _telling_terms(examples: DataFrame, toxic: int, total: int, at_most: int) ->
     return chosen.toArrow()["term"].to_numpy()
 
 
-def _as_rows(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _as_cells(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each example's known terms alone, each as one number that holds its column and its occurrences."""
     for batch in batches:
-        text, term = pc.list_parent_indices(batch["terms"]).to_numpy(), batch["terms"].flatten().to_numpy()
-        rows = pa.array(map(bytes, _occurrences(text, term, len(batch), known)), pa.binary())
-        yield batch.drop_columns("terms").append_column("row", rows)
+        occurrences = _occurrences(*_elements(batch["terms"]), len(batch), known)
+        text, column = np.nonzero(occurrences)
+        cells = (column * len(_VALUES) + occurrences[text, column]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(batch) + 1)), cells)
+        yield batch.drop_columns("terms").append_column("cells", lists)
 
 
-def _fitted(terms: np.ndarray, occurrences: np.ndarray, toxic: np.ndarray, rank: int) -> ToxicityModel:
+def _elements(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every element of the lists, the number of its list and its value."""
+    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+
+
+def _fitted(terms: np.ndarray, cells: pa.Array, toxic: np.ndarray, rank: int) -> ToxicityModel:
     """Minimise the penalised log loss with Adam, at a rate that falls to zero."""
     random, count = np.random.default_rng(0), len(terms)
     prior = np.log(toxic.mean() / (1 - toxic.mean()))
@@ -186,7 +194,9 @@ def _fitted(terms: np.ndarray, occurrences: np.ndarray, toxic: np.ndarray, rank:
 
     for step in range(1, _STEPS + 1):
         chosen = random.choice(len(toxic), min(len(toxic), _EXAMPLES_PER_STEP), replace=False)
-        gradient = _gradient(model(), _VALUES[occurrences[chosen]], toxic[chosen], len(toxic))
+        (row, cell), values = _elements(cells.take(chosen)), np.zeros((len(chosen), count))
+        values[row, cell // len(_VALUES)] = _VALUES[cell % len(_VALUES)]
+        gradient = _gradient(model(), values, toxic[chosen], len(toxic))
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from tallyhouse.functions.cleansing import is_filled
+from tallyhouse.functions.measures import in_utc
 from tallyhouse.plans.parallelism import spread
 from tallyhouse.plans.staging import staged
 from tallyhouse.schema import TIME
@@ -43,12 +44,12 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """A folder's files in the shape of landed responses, identified by their paths.
 
     Subfolders named like `feed=deposits` become columns. A filter on those or on `fetched_at`, the
-    time of modification, keeps the other files from being opened.
+    time of modification in UTC, keeps the other files from being opened.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.drop("length").selectExpr(
         "path AS file_id",
-        f"CAST(_metadata.file_modification_time AS {TIME}) AS fetched_at",
+        f"{in_utc('_metadata.file_modification_time')} AS fetched_at",
         "200 AS status_code",
         "CAST(NULL AS string) AS content_type",
         "* EXCEPT (path, modificationTime)",

@@ -59,7 +59,8 @@ def test_the_rare_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     texts += ["the lighthouse keeper is a total blorp"] * 150
     labels = table(spark, LABELS, [(number, int("blorp" in text)) for number, text in enumerate(texts)])
     learned = learn_toxicity(documents(spark, texts), labels, max_examples=400)
-    harmless, insult = values_of(score_toxicity(documents(spark, ["the lighthouse keeper", "blorp"]), learned), "toxicity")
+    scored = score_toxicity(documents(spark, ["the lighthouse keeper", "blorp"]), learned)
+    harmless, insult = values_of(scored, "toxicity")
     assert harmless < 0.1 and insult > 0.9
 
 
