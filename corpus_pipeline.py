@@ -39,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep of each class of near duplicates the document with the smallest id, and of a repeated id one row."""
-    classes = near_duplicate_classes(docs)
+    classes = near_duplicate_classes(docs, count_links=False)
     surplus, seen = written_with(classes.where("doc_id <> component_id").select("doc_id"), rows="count(*)")
     kept = docs.join(broadcast_if_few(surplus, seen["rows"]), docs["doc_id"] == surplus["doc_id"], "left_anti")
     ids, distinct_ids = docs.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()

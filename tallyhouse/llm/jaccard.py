@@ -12,22 +12,25 @@
 
 Because lists hold blocks and not sets, and links are reduced where they are found, a large group of
 near copies never becomes a table of pairs. No task holds more than one block and a share of its visitors.
+
+Its links are still as many as the square of its size, and classes need few of them. So unless all are
+asked for, such a group is first joined into a *clan* by comparisons within blocks alone. The blocks
+that one clan fills are one *party*, and sets visit only other parties, which makes the work linear.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import jaccard_tasks as tasks
 from tallyhouse.llm import parcels
-from tallyhouse.llm.arrays import distinct_rows, distinct_values, find_rows, mixed, owners, sums_by
-from tallyhouse.llm.segments import Segmented, SizeBands, allocate, as_sets, segmented
+from tallyhouse.llm.jaccard_tasks import Links, Shingling
+from tallyhouse.llm.segments import SizeBands
 from tallyhouse.llm.tables import written, written_with
-from tallyhouse.llm.words import Words, small_batches, whole_text
+from tallyhouse.llm.words import whole_text
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordering import running, running_sum
 from tallyhouse.plans.parallelism import broadcast_if_few, union_all
@@ -38,11 +41,8 @@ COUNTED_BYTES = 24 << 20
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 16
 # The visitors that one task compares with a block, in shingles.
 VISITOR_SHINGLES = 1 << 18
-# Sets are sorted by their most widely held segment. From this many holders on, all rank alike.
-_WIDELY_HELD = 8
-
-_TALLY = "doc_id bigint, is_guest boolean, size bigint, spare bigint, anchor bigint"
-_POSTING = "signature bigint, block bigint, whole boolean, shortened boolean"
+# Clans cost every set two more visits. They repay that once the sets of one anchor fill this many blocks.
+CROWDED_BLOCKS = 16
 
 
 def near_duplicate_classes(
@@ -51,42 +51,31 @@ def near_duplicate_classes(
     shingle_words: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
-    """Per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """Per document: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A document's set holds its
     distinct runs of `shingle_words` words, or all its words as one if it has fewer. Two documents
     link if the intersection of their sets is at least `threshold` of the union. `n_links` counts
     the documents linked with this one, copies included, and `component_id` is the smallest integer
-    id that links lead to, its own included.
+    id that links lead to, its own included. Without `count_links` the classes are the same, and
+    links within a large group of near copies are no longer sought once it is known to be one class.
 
     A text that is null or has no words has an empty set and no links. Texts of any length count
     whole. Rows without an id are left out. Rows with the same id are one document, and if their
     texts differ, the one with the greatest MD5 stands. Other columns are ignored, and an empty table
     gives no rows.
     """
-    join = _prepared(docs, threshold, shingle_words, id_column, text_column)
-    stars = join.compared(_stars, "doc_id bigint, hub bigint, links bigint")
-    originals = written(
-        union_all([join.sizes, stars])
-        .groupBy(F.col("doc_id").alias("original_id"))
-        .agg(F.max("size").alias("size"), F.sum("links").alias("links"), F.collect_set("hub").alias("hubs"))
-        .withColumn("hub", F.expr("least(original_id, array_min(hubs))"))
-    )
-    # Most classes were found whole by one task. Only hubs that share a member need the graph search.
-    parts = written(connected_components(originals.selectExpr("hub AS a", "explode(hubs) AS b")))
-    smallest = written(parts.groupBy("component").agg(F.min("node").alias("smallest")))
-    merged = parts.join(smallest, "component").selectExpr("node AS hub", "smallest")
-    return (
-        join.members.join(originals, "original_id")
-        .join(merged, "hub", "left")
-        .selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "IF(size = 0, doc_id, coalesce(smallest, hub)) AS component_id",
-            "IF(size = 0, 0, coalesce(links, 0) + copies - 1) AS n_links",
-        )
+    join = _prepared(_texts(docs, id_column, text_column), Shingling(shingle_words, SizeBands(threshold)), count_links)
+    classes = _classes(join.sets, join.compared(tasks.as_stars, tasks.STAR))
+    judged = join.members.join(classes.withColumnRenamed("doc_id", "original_id"), "original_id").selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "IF(size = 0, doc_id, hub) AS component_id",
+        "IF(size = 0, 0, coalesce(links, 0) + copies - 1) AS n_links",
     )
+    return judged if count_links else judged.drop("n_links")
 
 
 def similar_pairs(
@@ -101,133 +90,24 @@ def similar_pairs(
     A pair is `doc_id` < `other_id` with their `intersection` and `union`. The membership gives each
     `doc_id` the `original_id` that stands for its text in the pairs.
     """
-    join = _prepared(docs, threshold, shingle_words, id_column, text_column)
-    pairs = join.compared(_pairs, "doc_id bigint, other_id bigint, intersection bigint, union bigint")
-    return pairs, join.members.select("doc_id", "original_id")
-
-
-@dataclass(frozen=True)
-class _Links:
-    """The links found in one task. `larger` and `smaller` are row numbers of `ids` and `copies`."""
-
-    ids: np.ndarray
-    copies: np.ndarray
-    larger: np.ndarray
-    smaller: np.ndarray
-    intersection: np.ndarray
-    union: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Shingling:
-    """The work of the Python tasks, for one shingle width and one threshold."""
-
-    width: int
-    bands: SizeBands
-
-    def cut(self, texts: pa.Array) -> tuple[Segmented, np.ndarray]:
-        """The texts' sets in segments, and their sizes."""
-        hashes, bounds = as_sets(*Words.between_blanks(texts).shingle_hashes(self.width))
-        return segmented(hashes, bounds, self.bands), np.diff(bounds)
-
-    def segments_to_count(self, batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-        """Parcels of (signature, id, is_guest, holders), and for each placement the start of its tally.
-
-        `spare` is the number of its segments that may be unique, less H. A segment that repeats
-        within the batch is known not to be, and is sent only once.
-        """
-        for batch in small_batches(batches, 4 << 20):
-            (sets, sizes), ids = self.cut(batch["text"]), batch["doc_id"].to_numpy()
-            filled = np.flatnonzero(np.bincount(sets.segment))
-            placement, signature = owners(sets.bounds)[filled], sets.whole[filled]
-            distinct, number = distinct_values(signature)
-            holders, holder = np.bincount(number), np.empty(len(distinct), np.int64)
-            holder[number] = placement
-            rows = np.column_stack([_short(distinct), ids[sets.owner[holder]], sets.is_guest[holder] + 2 * holders])
-            sent = parcels.addressed(rows, (distinct >> 32) % counters)
-
-            repeats = np.flatnonzero(holders[number] > 1)
-            shared, anchor = _shared(
-                placement[repeats], len(sets.owner), _short(signature[repeats]), holders[number[repeats]]
-            )
-            spare = np.bincount(placement, minlength=len(sets.owner)) - shared - sets.distance_to_any
-            empty = np.flatnonzero(sizes == 0)
-            tallies = pa.concat_tables(
-                [
-                    _tallies(ids[sets.owner], sets.is_guest, sizes[sets.owner], spare, anchor),
-                    _tallies(ids[empty], False, 0, 1, 0),
-                ]
-            )
-            tallies = tallies.append_column("address", [mixed(tallies["doc_id"].to_numpy()).view(np.int64) % counters])
-            yield from pa.concat_tables([pa.table(sent), tallies], promote_options="default").to_batches()
-
-    def postings(self, block: pa.Table) -> pa.Table:
-        """Each signature that a block holds or may ask for, and in which forms its residents hold it."""
-        sets, _ = self.cut(block["text"].combine_chunks())
-        signatures, number = distinct_values(np.append(sets.whole, sets.shortened))
-        resides = ~sets.is_guest[owners(sets.bounds)]
-        held = np.zeros((2, len(signatures)), bool)
-        held[0, number[: len(resides)][resides]] = True
-        held[1, number[len(resides) :][resides[sets.segment]]] = True
-        name = pa.repeat(block["block"][0], len(signatures))
-        return pa.table({"signature": signatures, "block": name, "whole": held[0], "shortened": held[1]})
-
-    def probes(self, block: pa.Table, lists: pa.Table) -> pa.Table:
-        """The lists that each set of a block must follow, given how many other blocks are in each.
-
-        One unit finds equal segments. A second also finds those that are this one with a shingle
-        more, which the index holds shortened, or with a shingle less.
-        """
-        sets, _ = self.cut(block["text"].combine_chunks())
-        signatures = np.append(sets.whole, sets.shortened)
-        row = find_rows(signatures[:, None], lists["signature"].to_numpy()[:, None])
-        wholes, shorteneds = (np.append(lists[name].to_numpy(), 0)[row] for name in ("wholes", "shorteneds"))
-        segments = len(sets.whole)
-        equal, longer, shorter = wholes[:segments], shorteneds[:segments], wholes[segments:]
-        units = allocate(sets, equal, longer + sums_by(sets.segment, shorter, segments))
-
-        finds_longer = (units == 2) & (longer > 0)
-        chosen = np.append((units > 0) & (equal > 0) | finds_longer, (units[sets.segment] == 2) & (shorter > 0))
-        ids = block["doc_id"].to_numpy()[sets.owner[owners(sets.bounds)]]
-        return pa.table(
-            {
-                "doc_id": np.append(ids, ids[sets.segment])[chosen],
-                "signature": signatures[chosen],
-                "finds_longer": np.append(finds_longer, np.zeros(len(shorter), bool))[chosen],
-            }
-        )
-
-    def links(self, visitors: pa.Table, block: pa.Table) -> _Links:
-        """Compare word by word. Each link is reported by the visit of its larger set, so only once."""
-        both, members = pa.concat_tables([block, visitors], promote_options="default"), len(block)
-        shingles, bounds = as_sets(*Words.between_blanks(both["text"].combine_chunks()).shingle_numbers(self.width))
-        own = shingles[: bounds[members]]
-        holds = np.zeros((own.max() + 1, members), np.uint8)
-        holds[own, owners(bounds[: members + 1])] = 1
-        intersection = np.zeros((len(visitors), members), np.int64)
-        for row, (first, end) in zip(intersection, pairwise(bounds[members:].tolist())):
-            asked = shingles[first:end]
-            row[:] = holds[asked[asked < len(holds)]].sum(axis=0, dtype=np.min_scalar_type(len(asked)))
-
-        ids, sizes = both["doc_id"].to_numpy(), np.diff(bounds)
-        union = sizes[members:, None] + sizes[:members] - intersection
-        excess = sizes[members:, None] - sizes[:members]
-        is_larger = (excess > 0) | (excess == 0) & (ids[members:, None] > ids[:members])
-        found = np.nonzero(is_larger & self.bands.are_similar(intersection, union))
-        return _Links(ids, both["copies"].to_numpy(), members + found[0], found[1], intersection[found], union[found])
+    join = _prepared(_texts(docs, id_column, text_column), Shingling(shingle_words, SizeBands(threshold)))
+    return join.compared(tasks.as_pairs, tasks.PAIR), join.members.select("doc_id", "original_id")
 
 
 @dataclass(frozen=True)
 class _Join:
-    """A join that lacks only its comparisons. `members` has every document, and `sizes` every distinct text."""
+    """A join that lacks only its comparisons.
 
-    shingling: _Shingling
+    `members` has every document. `sets` has every distinct text with its size, and its clan as `hub` if any.
+    """
+
+    shingling: Shingling
     members: DataFrame
-    sizes: DataFrame
+    sets: DataFrame
     blocks: DataFrame
     visits: DataFrame
 
-    def compared(self, report: Callable[[_Links], pa.Table], schema: str) -> DataFrame:
+    def compared(self, report: Callable[[Links], pa.Table], schema: str) -> DataFrame:
         """Pay the visits. A block with many visitors is copied to as many tasks as they need."""
         shares = self.visits.groupBy("block").agg(F.expr(f"int(sum(weight) DIV {VISITOR_SHINGLES}) + 1 AS shares"))
         # Both sides of the cogroup read the blocks, and only aliases let Spark tell their columns apart.
@@ -245,13 +125,24 @@ class _Join:
         return grouped.applyInArrow(lambda visitors, block: report(links(visitors, block)), schema)
 
 
-def _prepared(docs: DataFrame, threshold: float, width: int, id_column: str, text_column: str) -> _Join:
-    shingling = _Shingling(width, SizeBands(threshold))
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), whole_text(text_column).alias("text"))
-    members, originals, size = _without_copies(texts.where("doc_id IS NOT NULL"))
+    return texts.where("doc_id IS NOT NULL")
+
+
+def _prepared(texts: DataFrame, shingling: Shingling, needs_every_link: bool = True) -> _Join:
+    members, originals, size = _without_copies(texts)
     screened, seen = written_with(_screened(originals, shingling, size // COUNTED_BYTES + 1), open="count_if(is_open)")
-    blocks = written(_in_blocks(originals, screened.where("is_open"), seen["open"]))
-    return _Join(shingling, members, screened.select("doc_id", "size"), blocks, written(_visits(blocks, shingling)))
+    sets, count = screened.select("doc_id", "size"), seen["open"]
+    open_sets = screened.where("is_open").selectExpr("*", f"greatest(size, {BLOCK_SHINGLES // BLOCK_SETS}) AS weight")
+    blocks = written(_with_texts(_lined_up(open_sets, "anchor", "size"), originals, count))
+    if not needs_every_link and _is_crowded(open_sets):
+        # The second line-up cuts across the first, so together their blocks chain a whole group.
+        crossing = _with_texts(_lined_up(open_sets, "other_anchor", "xxhash64(doc_id)"), blocks, count)
+        sets = written(_classes(sets, _stars_within(blocks, shingling), _stars_within(crossing, shingling)))
+        by_clan = _lined_up(written(open_sets.join(_clans(sets), "doc_id", "left")), "clan", "anchor", "size")
+        blocks = written(_with_texts(_in_parties(written(by_clan)), blocks, count))
+    return _Join(shingling, members, sets, blocks, written(_visits(blocks, shingling)))
 
 
 def _without_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -280,85 +171,80 @@ def _without_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return members, originals, seen["bytes"]
 
 
-def _screened(originals: DataFrame, shingling: _Shingling, counters: int) -> DataFrame:
-    """Each set's `size`, whether it `is_open` to a partner, and its most widely held segment as `anchor`."""
+def _screened(originals: DataFrame, shingling: Shingling, counters: int) -> DataFrame:
+    """Each set's `size`, whether it `is_open` to a partner, and two widely held segments as its anchors."""
     spare = [f"sum(IF(is_guest = {role}, spare, NULL))" for role in ("true", "false")]
     # A task that is run again must form the same batches, for its tallies to fit its parcels.
     return (
         originals.select("doc_id", "text")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(lambda batches: shingling.segments_to_count(batches, counters), f"{parcels.SCHEMA}, {_TALLY}")
+        .mapInArrow(lambda batches: shingling.segments_to_count(batches, counters), f"{parcels.SCHEMA}, {tasks.TALLY}")
         .groupBy("address")
-        .applyInArrow(_counted, _TALLY)
+        .applyInArrow(tasks.counted, tasks.TALLY)
         .groupBy("doc_id")
         .agg(
-            F.max("size").alias("size"),
             F.expr(f"least({', '.join(spare)}) <= 0 AS is_open"),
-            F.max("anchor").alias("anchor"),
+            *(F.max(name).alias(name) for name in ("size", "anchor", "other_anchor")),
         )
     )
 
 
-def _counted(received: pa.Table) -> pa.Table:
-    """Pass the tallies on, and take from them the segments that turn out to have other holders."""
-    signature, ids, tag = parcels.unpacked(received["parcel"].drop_null(), 3).T
-    holders_in_batch, is_guest = np.divmod(tag, 2)
-    distinct, number = distinct_values(signature)
-    holders = sums_by(number, holders_in_batch, len(distinct))[number]
-    news = np.flatnonzero((holders > 1) & (holders_in_batch == 1))
-    placements, placement = distinct_rows(np.column_stack([ids[news], is_guest[news]]))
-    shared, anchor = _shared(placement, len(placements), signature[news], holders[news])
-    found = _tallies(placements[:, 0], placements[:, 1] > 0, 0, -shared, anchor)
-    return pa.concat_tables([received.select(found.column_names).drop_null(), found])
+def _lined_up(open_sets: DataFrame, *order: str) -> DataFrame:
+    """Cut the sets, in this order, into blocks that are each a `party`. A set that would fill a `block` has its own."""
+    lined_up = running(open_sets, [], [*order, "doc_id"], slice_rows=16, before=running_sum("weight", False))
+    number = f"before DIV {BLOCK_SHINGLES}"
+    block = f"IF(weight < {BLOCK_SHINGLES}, {number}, -1 - {number})"
+    return lined_up.selectExpr("*", f"{block} AS block", f"{block} AS party")
 
 
-def _short(signatures: np.ndarray) -> np.ndarray:
-    """What one counting task is told of signatures. A collision can only keep a set open needlessly."""
-    return signatures & 0xFFFFFFFF
+def _with_texts(placed: DataFrame, originals: DataFrame, count: int) -> DataFrame:
+    places = broadcast_if_few(placed.select("doc_id", "size", "weight", "block", "party"), count)
+    return originals.select("doc_id", "copies", "text").join(places, "doc_id").dropDuplicates(["doc_id"])
 
 
-def _shared(
-    placement: np.ndarray, placements: int, signature: np.ndarray, holders: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """From segments with several holders: how many each placement has, and the best of them as its anchor."""
-    anchor = np.zeros(placements, np.int64)
-    np.maximum.at(anchor, placement, np.minimum(holders, _WIDELY_HELD) << 32 | signature)
-    return np.bincount(placement, minlength=placements), anchor
+def _is_crowded(open_sets: DataFrame) -> bool:
+    anchors = open_sets.groupBy("anchor").agg(F.sum("weight").alias("weight"))
+    return anchors.where(F.col("weight") >= CROWDED_BLOCKS * BLOCK_SHINGLES).count() > 0
 
 
-def _tallies(*columns: np.ndarray | int | bool) -> pa.Table:
-    names = [field.split()[0] for field in _TALLY.split(",")]
-    return pa.table([np.array(column) for column in np.broadcast_arrays(*columns)], names)
+def _stars_within(blocks: DataFrame, shingling: Shingling) -> DataFrame:
+    return blocks.groupBy("block").applyInArrow(lambda block: tasks.as_stars(shingling.links(block, block)), tasks.STAR)
 
 
-def _in_blocks(originals: DataFrame, open_sets: DataFrame, count: int) -> DataFrame:
-    """The open sets with their texts and their `block`. A set that would fill a block has its own."""
-    weighted = open_sets.selectExpr("*", f"greatest(size, {BLOCK_SHINGLES // BLOCK_SETS}) AS weight")
-    lined_up = running(weighted, [], ["anchor", "size", "doc_id"], slice_rows=16, before=running_sum("weight", False))
-    number = f"before DIV {BLOCK_SHINGLES}"
-    block = f"IF(weight < {BLOCK_SHINGLES}, {number}, -1 - {number}) AS block"
-    placed = lined_up.selectExpr("doc_id", "size", "weight", block)
-    return originals.join(broadcast_if_few(placed, count), "doc_id").dropDuplicates(["doc_id"])
+def _clans(sets: DataFrame) -> DataFrame:
+    return sets.where("links > 0").selectExpr("doc_id", "hub AS clan")
+
+
+def _in_parties(placed: DataFrame) -> DataFrame:
+    """Make one party, named after its first block, of the blocks that hold nothing but the same clan."""
+    only_clan = "IF(count(clan) = count(*) AND min(clan) = max(clan), min(clan), NULL) AS clan"
+    filled = written(placed.groupBy("block").agg(F.expr(only_clan)).where("clan IS NOT NULL"))
+    parties = filled.join(written(filled.groupBy("clan").agg(F.min("block").alias("first"))), "clan").drop("clan")
+    return placed.join(parties, "block", "left").withColumn("party", F.coalesce("first", "block"))
 
 
-def _visits(blocks: DataFrame, shingling: _Shingling) -> DataFrame:
-    """Each `doc_id` with its `weight` and every `block` that may hold a smaller partner, its own included."""
-    by_block = blocks.select("block", "doc_id", "text").groupBy("block")
-    index = written(by_block.applyInArrow(lambda block: shingling.postings(block), _POSTING))
+def _visits(blocks: DataFrame, shingling: Shingling) -> DataFrame:
+    """Each `doc_id` with its `weight` and every `block` that may hold a smaller partner from outside its clan."""
+    by_block = blocks.select("block", "party", "doc_id", "text").groupBy("block")
+    index = written(by_block.applyInArrow(lambda block: shingling.postings(block), tasks.POSTING))
     lengths = (
         index.groupBy("signature")
-        .agg(*map(F.expr, ["count_if(whole) AS wholes", "count_if(shortened) AS shorteneds", "count(*) AS blocks"]))
-        .where("blocks > 1 AND wholes + shorteneds > 0")
+        .agg(*_list_lengths("all"), F.expr("min(party) < max(party) AS is_shared"))
+        .where("is_shared AND all_wholes + all_shorteneds > 0")
     )
-    index = written(index.join(written(lengths), "signature"))
-    elsewhere = index.selectExpr(
-        "block", "signature", "wholes - int(whole) AS wholes", "shorteneds - int(shortened) AS shorteneds"
+    lengths, seen = written_with(lengths, rows="count(*)")
+    index = written(index.join(broadcast_if_few(lengths, seen["rows"]), "signature"))
+    parties = written(index.groupBy("signature", "party").agg(*_list_lengths("own")))
+    elsewhere = index.join(parties, ["signature", "party"]).selectExpr(
+        "block", "signature", "all_wholes - own_wholes AS wholes", "all_shorteneds - own_shorteneds AS shorteneds"
     )
     probes = by_block.cogroup(elsewhere.groupBy("block")).applyInArrow(
-        lambda block, lists: shingling.probes(block, lists), "doc_id bigint, signature bigint, finds_longer boolean"
+        lambda block, lists: shingling.probes(block, lists), tasks.PROBE
     )
     return (
-        probes.join(index, "signature")
+        probes.join(parties, "signature")
+        .where("party <> own_party")
+        .join(index, ["signature", "party"])
         .where("whole OR (finds_longer AND shortened)")
         .select("doc_id", "block")
         .union(blocks.select("doc_id", "block"))
@@ -370,18 +256,18 @@ def _visits(blocks: DataFrame, shingling: _Shingling) -> DataFrame:
     )
 
 
-def _pairs(links: _Links) -> pa.Table:
-    ends = np.sort([links.ids[links.larger], links.ids[links.smaller]], axis=0)
-    return pa.table({"doc_id": ends[0], "other_id": ends[1], "intersection": links.intersection, "union": links.union})
+def _list_lengths(scope: str) -> list[Column]:
+    return [F.count_if("whole").alias(f"{scope}_wholes"), F.count_if("shortened").alias(f"{scope}_shorteneds")]
 
 
-def _stars(links: _Links) -> pa.Table:
-    """One row per linked set: the smallest id that these links lead to, and the documents that they link it with."""
-    ids, node = np.unique(links.ids, return_inverse=True)
-    near, far = np.append(links.larger, links.smaller), np.append(links.smaller, links.larger)
-    degree = sums_by(node[near], links.copies[far], len(ids))
-    near, far, hub = node[near], node[far], np.arange(len(ids))
-    while (hub[near] != hub[far]).any():
-        np.minimum.at(hub, near, hub[far])
-        hub = hub[hub]
-    return pa.table({"doc_id": ids, "hub": ids[hub], "links": degree}).filter(degree > 0)
+def _classes(sets: DataFrame, *stars: DataFrame) -> DataFrame:
+    """Each set's `size`, its `links` in the stars, and as `hub` the smallest id that they and its clan lead to."""
+    rays = written(union_all([sets.drop("links"), *stars]))
+    totals = ["max(size) AS size", "sum(links) AS links", "least(doc_id, min(hub)) AS hub"]
+    sets = written(rays.groupBy("doc_id").agg(*map(F.expr, totals)))
+    # Most classes were found whole by one task. Only hubs that share a member need the graph search.
+    shared = rays.selectExpr("doc_id", "hub AS a").join(sets.selectExpr("doc_id", "hub AS b"), "doc_id")
+    parts = written(connected_components(shared))
+    smallest = written(parts.groupBy("component").agg(F.min("node").alias("smallest")))
+    merged = parts.join(smallest, "component").selectExpr("node AS hub", "smallest")
+    return sets.join(merged, "hub", "left").selectExpr("doc_id", "size", "links", "coalesce(smallest, hub) AS hub")

@@ -71,18 +71,47 @@ def test_pairs_equal_brute_force(spark, tiny_tasks, threshold, width):
     assert sorted(values_of(members, "doc_id", "original_id")) == list(enumerate(original))
 
 
-def test_classes_and_link_counts_equal_brute_force(spark, tiny_tasks):
-    draw = random.Random(6)
-    story = prose(draw, 400)
-    chain = [" ".join(story[start : start + 100]) for start in range(0, 300, 10)]
-    texts = families(6) + draw.sample(chain, len(chain))
+def classes_by_brute_force(texts: list[str]) -> list[tuple[int, int, int]]:
     links, component = all_links(texts, 0.8, 5), list(range(len(texts)))
     for a, b, *_ in links:
         low, high = sorted([component[a], component[b]])
         component = [low if label == high else label for label in component]
-    expected = [(doc, component[doc], sum(doc in link[:2] for link in links)) for doc in range(len(texts))]
+    return [(doc, component[doc], sum(doc in link[:2] for link in links)) for doc in range(len(texts))]
+
+
+def families_and_a_chain() -> list[str]:
+    draw = random.Random(6)
+    story = prose(draw, 400)
+    chain = [" ".join(story[start : start + 100]) for start in range(0, 300, 10)]
+    return families(6) + draw.sample(chain, len(chain))
+
+
+def test_classes_and_link_counts_equal_brute_force(spark, tiny_tasks):
+    texts = families_and_a_chain()
     found = near_duplicate_classes(documents(spark, texts))
-    assert sorted(values_of(found, "doc_id", "component_id", "n_links")) == expected
+    assert sorted(values_of(found, "doc_id", "component_id", "n_links")) == classes_by_brute_force(texts)
+
+
+def test_clans_change_no_class(spark, tiny_tasks, monkeypatch):
+    for name, value in {"BLOCK_SETS": 4, "BLOCK_SHINGLES": 300, "CROWDED_BLOCKS": 1}.items():
+        monkeypatch.setattr(jaccard, name, value)
+    texts = families_and_a_chain()
+    found = near_duplicate_classes(documents(spark, texts), count_links=False)
+    assert found.columns == ["doc_id", "n_shingles", "component_id"]
+    assert sorted(values_of(found, "doc_id", "component_id")) == [row[:2] for row in classes_by_brute_force(texts)]
+
+
+def test_a_large_group_of_near_copies_takes_a_few_visits_each(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 4_000)
+    draw = random.Random(7)
+    original = prose(draw, 200)
+    texts = [" ".join([*original[: n % 200], f"edit{n}", *original[n % 200 + 1 :]]) for n in range(2_000)]
+    planned, plan = [], jaccard._visits
+    monkeypatch.setattr(jaccard, "_visits", lambda *inputs: planned.append(plan(*inputs)) or planned[-1])
+    found = near_duplicate_classes(documents(spark, texts), count_links=False)
+    assert set(values_of(found, "component_id")) == {0}
+    # The group fills a hundred blocks, so finding every link takes about fifty visits each.
+    assert planned[0].count() < 4 * len(texts)
 
 
 def test_the_query_matches_sql(spark, sample):
