@@ -28,13 +28,15 @@ PIECE_SCHEMA = (
 # The corpus is shuffled in stretches of consecutive ids. This bounds the list of their first ids.
 _MAX_STRETCHES = 1 << 18
 _TASK_BYTES = 256 << 20
+# Inside sentences this many places to a window are tried. Trying all would take several times as long.
+_INNER_PLACES = 128
 
 
 @dataclass(frozen=True)
 class PackingCosts:
     """The sequence length, and what cutting a document costs, in tokens of padding.
 
-    A sentence is cut inside only if it would fill over a quarter of a sequence.
+    So a sentence is cut inside only where that saves more padding than the two penalties differ by.
     """
 
     window: int = 1024
@@ -178,7 +180,9 @@ def _possible_cuts(doc_bounds: np.ndarray, sentence_ends: np.ndarray, costs: Pac
     penalty[doc_bounds] = 0
     boundaries = np.flatnonzero(penalty >= 0)
     lengths = np.diff(boundaries)
-    long = lengths > costs.window // 4
-    penalty[ranges(boundaries[:-1][long] + 1, lengths[long] - 1)] = costs.inside_sentence
+    stride = max(costs.window // _INNER_PLACES, 1)
+    is_long = lengths > min(costs.inside_sentence - costs.after_sentence, costs.window)
+    inner = np.where(is_long, (lengths - 1) // stride, 0)
+    penalty[np.repeat(boundaries[:-1], inner) + stride * ranges(1, inner)] = costs.inside_sentence
     places = np.flatnonzero(penalty >= 0)
     return places.tolist(), penalty[places].tolist()

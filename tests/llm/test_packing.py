@@ -93,7 +93,7 @@ def test_the_query_holds_every_id_once_with_little_padding(spark, sample, tokeni
         assert piece["ids_crc32"] == zlib.crc32(np.array(ids[: piece["length"]], "<u4"))
         del ids[: piece["length"]]
     assert not any(rest.values())
-    assert sum(piece["length"] for piece in pieces) > 0.96 * 1024 * len({piece["sequence_id"] for piece in pieces})
+    assert sum(piece["length"] for piece in pieces) > 0.98 * 1024 * len({piece["sequence_id"] for piece in pieces})
 
 
 def test_cuts_fall_between_documents_before_sentences_and_sentences_before_words(spark, tokenizer):
