@@ -5,7 +5,7 @@ Numbers stay text, and size, length and depth do not matter. This runs inside Py
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 # A number's plain form gets no more zeros than this. No text limit reaches that far, and with so
 # many zeros it is too large for every number type, or rounds to 0 in all, just as with more.
@@ -29,8 +29,11 @@ def read_object(text: str) -> dict | None:
         return None
 
 
-def read_records(text: str, keys: Sequence[str]) -> dict | None:
-    """The `records` of the top-level array, or of the first of `keys` that holds one; None if broken."""
+def read_records(text: str, keys: Sequence[str], only: Collection[str] | None = None) -> dict | None:
+    """The `records` of the top-level array, or of the first of `keys` that holds one; None if broken.
+
+    Given `only`, fields of other names are left out.
+    """
     try:
         document = _parsed(text)
     except ValueError:
@@ -38,7 +41,7 @@ def read_records(text: str, keys: Sequence[str]) -> dict | None:
     places = {key: document.get(key) for key in keys} if isinstance(document, dict) else {"array": document}
     for envelope, records in places.items():
         if isinstance(records, list):
-            return {"envelope": envelope, "records": list(map(_fields, records))}
+            return {"envelope": envelope, "records": [_fields(record, only) for record in records]}
     return {}
 
 
@@ -56,11 +59,13 @@ def plain_number(number: str) -> str:
     return f"{sign}{digits[:point]}.{digits[point:]}"
 
 
-def _fields(record: object) -> dict | None:
+def _fields(record: object, only: Collection[str] | None = None) -> dict | None:
     if not isinstance(record, dict):
         return None
     texts, kinds = {}, {}
     for name, value in record.items():
+        if only is not None and name not in only:
+            continue
         name = _encodable(name)
         if isinstance(value, _Number):
             kinds[name], texts[name] = "number", plain_number(value)

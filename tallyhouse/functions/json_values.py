@@ -8,7 +8,7 @@ Spark's variant parser reads nearly everything. It refuses very large, long or d
 some numbers into doubles, so just those texts go to `exact_json`, with the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,16 +56,19 @@ def with_json_object(rows: DataFrame, text: str) -> DataFrame:
     return _parsed(rows, text, read_object, _EXACT_OBJECT)
 
 
-def with_json_records(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+def with_json_records(
+    rows: DataFrame, text: str, keys: Sequence[str], only: Collection[str] | None = None
+) -> DataFrame:
     """Add `is_json`, and the array `json_records` with the `envelope` that holds it.
 
     That is the top-level 'array', or else the first of `keys` that holds one, even an empty one.
+    A caller that reads `only` some fields should name them, which spares a huge text's rows the rest.
     """
     paths = {"array": "$"} | {key: f"$.{key}" for key in keys}
     arrays = {name: f"try_variant_get(_variant, '{path}', 'array<variant>')" for name, path in paths.items()}
     envelope = " ".join(f"WHEN {array} IS NOT NULL THEN '{name}'" for name, array in arrays.items())
     variants = f"coalesce({', '.join(arrays.values())}, array())"
-    return _parsed(rows, text, lambda document: read_records(document, keys), _EXACT_RECORDS).selectExpr(
+    return _parsed(rows, text, lambda document: read_records(document, keys, only), _EXACT_RECORDS).selectExpr(
         *rows.columns,
         "_is_plain OR _exact IS NOT NULL AS is_json",
         f"CASE {envelope} ELSE _exact.envelope END AS envelope",
