@@ -35,8 +35,8 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordering import running, running_sum
 from tallyhouse.plans.parallelism import broadcast_if_few, union_all
 
-# The text whose segments one task counts: about two million signatures.
-COUNTED_BYTES = 24 << 20
+# The text whose segments one task counts: about a million signatures.
+COUNTED_BYTES = 12 << 20
 # A block has at most this many sets, and under twice this many shingles unless one set alone has more.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 16
 # The visitors that one task compares with a block, in shingles.
