@@ -246,7 +246,9 @@ def _visits(blocks: DataFrame, shingling: Shingling) -> DataFrame:
         .where("party <> own_party")
         .join(index, ["signature", "party"])
         .where("whole OR (finds_longer AND shortened)")
-        .select("doc_id", "block")
+        .groupBy("own_block", "block")
+        .agg(F.expr("array_distinct(flatten(collect_set(doc_ids))) AS doc_ids"))
+        .selectExpr("explode(doc_ids) AS doc_id", "block")
         .union(blocks.select("doc_id", "block"))
         .distinct()
         .join(blocks.select("doc_id", "size", "weight"), "doc_id")

@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 
 from tallyhouse.llm import parcels
-from tallyhouse.llm.arrays import distinct_rows, distinct_values, find_rows, mixed, owners, sums_by
+from tallyhouse.llm.arrays import bounds_of, distinct_rows, distinct_values, find_rows, mixed, owners, sums_by
 from tallyhouse.llm.segments import Segmented, SizeBands, allocate, as_sets, segmented
 from tallyhouse.llm.words import Words, small_batches
 
 TALLY = "doc_id bigint, is_guest boolean, size bigint, spare bigint, anchor bigint, other_anchor bigint"
 POSTING = "signature bigint, block bigint, party bigint, whole boolean, shortened boolean"
-PROBE = "doc_id bigint, own_party bigint, signature bigint, finds_longer boolean"
+PROBE = "doc_ids array<bigint>, own_block bigint, own_party bigint, signature bigint, finds_longer boolean"
 PAIR = "doc_id bigint, other_id bigint, intersection bigint, union bigint"
 STAR = "doc_id bigint, hub bigint, links bigint"
 
@@ -89,7 +89,7 @@ class Shingling:
         return pa.table({"signature": signatures, **names, "whole": held[0], "shortened": held[1]})
 
     def probes(self, block: pa.Table, lists: pa.Table) -> pa.Table:
-        """The lists that each set of a block must follow, given how many blocks of other parties are in each.
+        """The lists to follow, each with the block's sets that must, given the other parties' blocks in each.
 
         One unit finds equal segments. A second also finds those that are this one with a shingle
         more, which the index holds shortened, or with a shingle less.
@@ -105,12 +105,15 @@ class Shingling:
         finds_longer = (units == 2) & (longer > 0)
         chosen = np.append((units > 0) & (equal > 0) | finds_longer, (units[sets.segment] == 2) & (shorter > 0))
         ids = block["doc_id"].to_numpy()[sets.owner[owners(sets.bounds)]]
+        asked = np.column_stack([signatures, np.append(finds_longer, np.zeros(len(shorter), bool))])
+        followed, number = distinct_rows(asked[chosen])
+        followers = np.append(ids, ids[sets.segment])[chosen][np.argsort(number)]
         return pa.table(
             {
-                "doc_id": np.append(ids, ids[sets.segment])[chosen],
-                "own_party": pa.repeat(block["party"][0], chosen.sum()),
-                "signature": signatures[chosen],
-                "finds_longer": np.append(finds_longer, np.zeros(len(shorter), bool))[chosen],
+                "doc_ids": pa.ListArray.from_arrays(bounds_of(np.bincount(number)), followers),
+                **{f"own_{name}": pa.repeat(block[name][0], len(followed)) for name in ("block", "party")},
+                "signature": followed[:, 0],
+                "finds_longer": followed[:, 1] > 0,
             }
         )
 
