@@ -1,6 +1,8 @@
 """Small file operations on any location Spark can read, through the session's Hadoop settings."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,12 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system.mkdirs(hadoop_path)
     system.deleteOnExit(hadoop_path)
     return folder
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like `temporary_folder`, but the new folder goes as soon as the block ends."""
+    folder = temporary_folder(spark, parent, prefix)
+    yield folder
+    system, hadoop_path = _resolve(spark, folder)
+    system.delete(hadoop_path, True)
