@@ -5,17 +5,17 @@
 1. Equal texts are reduced to one representative.
 2. Whole segments are counted over the corpus. A set with more than H segments that no other set has
    can be given all its units at no cost, so it has no partner. Most documents end here.
-3. The rest are sorted so that alike sets lie together, and cut into small blocks. The index lists
-   under each segment, and under each of its one-deletion neighbours, the blocks that hold it.
-4. Every set puts its units on the segments with the shortest lists, and visits the blocks in them.
-5. A visit compares the set's words with those of the block's sets, so no link rests on a hash.
-
-Because lists hold blocks and not sets, and links are reduced where they are found, a large group of
-near copies never becomes a table of pairs. No task holds more than one block and a share of its visitors.
-
-Its links are still as many as the square of its size, and classes need few of them. So unless all are
-asked for, such a group is first joined into a *clan* by comparisons within blocks alone. The blocks
-that one clan fills are one *party*, and sets visit only other parties, which makes the work linear.
+3. The holder of a segment with the fewest segments of its own is the head of that segment's list,
+   and the head of most of a set's lists is its *leader*. In a group of edited copies that is the
+   original. Sets are lined up by leader and cut into small blocks, and the links within a block and
+   with its leaders join them into *clans*. This costs each set one block, however large its group.
+4. Classes need no further link within a clan. So a set goes on only if other clans hold enough of its
+   shingles, and their number bounds the size of its partners: its *reach*.
+5. `jaccard_index` finds every link between the sets that remain, which joins clans into classes.
+
+Every link is verified word by word, so none rests on a hash. Links are reduced to stars in the task
+that finds them, so a group never becomes a table of pairs. When the links themselves are wanted,
+each set is left a clan of its own.
 """
 
 from collections.abc import Callable
@@ -25,24 +25,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import jaccard_index as index
 from tallyhouse.llm import jaccard_tasks as tasks
 from tallyhouse.llm import parcels
 from tallyhouse.llm.jaccard_tasks import Links, Shingling
 from tallyhouse.llm.segments import SizeBands
-from tallyhouse.llm.tables import written, written_with
+from tallyhouse.llm.tables import boxed, written, written_alone, written_with
 from tallyhouse.llm.words import whole_text
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.ordering import running, running_sum
 from tallyhouse.plans.parallelism import broadcast_if_few, union_all
 
 # The text whose segments one task counts: about a million signatures.
 COUNTED_BYTES = 12 << 20
-# A block has at most this many sets, and under twice this many shingles unless one set alone has more.
-BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 16
-# The visitors that one task compares with a block, in shingles.
-VISITOR_SHINGLES = 1 << 18
-# Clans cost every set two more visits. They repay that once the sets of one anchor fill this many blocks.
-CROWDED_BLOCKS = 16
 
 
 def near_duplicate_classes(
@@ -51,31 +45,36 @@ def near_duplicate_classes(
     shingle_words: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
-    count_links: bool = True,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A document's set holds its
     distinct runs of `shingle_words` words, or all its words as one if it has fewer. Two documents
-    link if the intersection of their sets is at least `threshold` of the union. `n_links` counts
-    the documents linked with this one, copies included, and `component_id` is the smallest integer
-    id that links lead to, its own included. Without `count_links` the classes are the same, and
-    links within a large group of near copies are no longer sought once it is known to be one class.
+    link if the intersection of their sets is at least `threshold` of the union. `component_id` is
+    the smallest integer id that links lead to, its own included. `n_links` counts the documents
+    linked with this one, copies included; a group of n near copies has up to n * n links to count.
 
     A text that is null or has no words has an empty set and no links. Texts of any length count
     whole. Rows without an id are left out. Rows with the same id are one document, and if their
     texts differ, the one with the greatest MD5 stands. Other columns are ignored, and an empty table
     gives no rows.
     """
-    join = _prepared(_texts(docs, id_column, text_column), Shingling(shingle_words, SizeBands(threshold)), count_links)
-    classes = _classes(join.sets, join.compared(tasks.as_stars, tasks.STAR))
-    judged = join.members.join(classes.withColumnRenamed("doc_id", "original_id"), "original_id").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "IF(size = 0, doc_id, hub) AS component_id",
-        "IF(size = 0, 0, coalesce(links, 0) + copies - 1) AS n_links",
-    )
-    return judged if count_links else judged.drop("n_links")
+
+    def classes() -> DataFrame:
+        corpus = _screened(_texts(docs, id_column, text_column), Shingling(shingle_words, SizeBands(threshold)))
+        clans = corpus.no_clans() if count_links else corpus.clans()
+        merged = _merged(clans, corpus.links_between(clans, tasks.as_stars, tasks.STAR))
+        originals = written(corpus.sets.join(merged, "doc_id", "left").withColumnRenamed("doc_id", "original_id"))
+        judged = corpus.members.join(originals, "original_id").selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "IF(size = 0, doc_id, coalesce(hub, original_id)) AS component_id",
+            "IF(size = 0, 0, coalesce(links, 0) + copies - 1) AS n_links",
+        )
+        return judged if count_links else judged.drop("n_links")
+
+    return written_alone(docs.sparkSession, classes)
 
 
 def similar_pairs(
@@ -90,39 +89,97 @@ def similar_pairs(
     A pair is `doc_id` < `other_id` with their `intersection` and `union`. The membership gives each
     `doc_id` the `original_id` that stands for its text in the pairs.
     """
-    join = _prepared(_texts(docs, id_column, text_column), Shingling(shingle_words, SizeBands(threshold)))
-    return join.compared(tasks.as_pairs, tasks.PAIR), join.members.select("doc_id", "original_id")
+    corpus = _screened(_texts(docs, id_column, text_column), Shingling(shingle_words, SizeBands(threshold)))
+    pairs = corpus.links_between(corpus.no_clans(), tasks.as_pairs, tasks.PAIR)
+    return pairs, corpus.members.select("doc_id", "original_id")
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Of each class of `near_duplicate_classes`, the row with the smallest id, with all its columns.
+
+    Of a repeated id the row stays whose text was judged, and of several such the one with the
+    greatest hash. Rows without an id or without words are duplicates of nothing, so they all stay.
+    """
+    classes = near_duplicate_classes(docs, threshold, shingle_words, id_column, text_column)
+    rows = docs.select(
+        F.col(id_column).cast("bigint").alias("doc_id"), _digest(whole_text(text_column)), boxed(docs).alias("row")
+    )
+    surplus, seen = written_with(classes.where("doc_id <> component_id").select("doc_id"), rows="count(*)")
+    kept = rows.join(broadcast_if_few(surplus, seen["rows"]), "doc_id", "left_anti")
+    if rows.where("doc_id IS NOT NULL").count() == classes.count():
+        return kept.select("row.*")
+    judged = F.expr("max_by(row, struct(digest, xxhash64(to_json(row)))) AS row")
+    once = kept.where("doc_id IS NOT NULL").groupBy("doc_id").agg(judged)
+    return once.select("row.*").union(rows.where("doc_id IS NULL").select("row.*"))
 
 
 @dataclass(frozen=True)
-class _Join:
-    """A join that lacks only its comparisons.
+class _Corpus:
+    """A corpus whose segments have been counted.
 
-    `members` has every document. `sets` has every distinct text with its size, and its clan as `hub` if any.
+    `members` has every document, and `sets` every distinct text's `size`. `open_sets` has the texts
+    of the `count` sets that may have a partner, and `placed` their `leader` and `block`.
     """
 
     shingling: Shingling
     members: DataFrame
     sets: DataFrame
-    blocks: DataFrame
-    visits: DataFrame
-
-    def compared(self, report: Callable[[Links], pa.Table], schema: str) -> DataFrame:
-        """Pay the visits. A block with many visitors is copied to as many tasks as they need."""
-        shares = self.visits.groupBy("block").agg(F.expr(f"int(sum(weight) DIV {VISITOR_SHINGLES}) + 1 AS shares"))
-        # Both sides of the cogroup read the blocks, and only aliases let Spark tell their columns apart.
-        sets = [f"{name} AS {name}" for name in ("doc_id", "copies", "text")]
-        visitors = (
-            self.visits.join(shares, "block")
-            .join(self.blocks.selectExpr(*sets), "doc_id")
-            .selectExpr("block AS visited", "pmod(hash(doc_id), shares) AS share", *sets)
+    open_sets: DataFrame
+    placed: DataFrame
+    count: int
+
+    def no_clans(self) -> DataFrame:
+        return self.placed.selectExpr("doc_id", "doc_id AS hub").where("false")
+
+    def clans(self) -> DataFrame:
+        """Each set that is not alone in its clan, with the smallest id of the clan as `hub`."""
+        seats = (
+            self.placed.selectExpr("block", "doc_id", "true AS hosts")
+            .union(self.placed.selectExpr("block", "leader", "false"))
+            .groupBy("block", "doc_id")
+            .agg(F.max("hosts").alias("hosts"), F.lit(True).alias("visits"))
+        )
+        links, blocks = self.shingling.links, self._with_texts(seats, 2 * self.count).groupBy("block")
+        stars = blocks.applyInArrow(lambda seated: tasks.as_stars(links(seated, from_larger=False)), tasks.STAR)
+        return written(_merged(stars).drop("links"))
+
+    def links_between(self, clans: DataFrame, report: Callable[[Links], pa.Table], schema: str) -> DataFrame:
+        """What `report` makes of the links between sets of different clans, and of some within a clan."""
+        contenders, seen = written_with(self._within_reach(clans), rows="count(*)")
+        blocks = written(self._with_texts(index.in_parties(contenders), seen["rows"]))
+        return index.compared(blocks, self.shingling, report, schema)
+
+    def _within_reach(self, clans: DataFrame) -> DataFrame:
+        """The sets that may link with another clan, with their `reach` and their clan's `family` and weight."""
+        sets = written(self.placed.join(clans, "doc_id", "left").withColumn("clan", F.coalesce("hub", "doc_id")))
+        holdings = self.shingling.holdings
+        # What a clan holds, less what it alone holds, leaves what it shares.
+        shared = (
+            self._with_texts(sets.select("doc_id", "block", "clan"), self.count)
+            .groupBy("block")
+            .applyInArrow(lambda block: holdings(block), tasks.HOLDING)
+            .groupBy("shingle", F.expr("IF(shingle IS NULL, clan, NULL) AS total_of"))
+            .agg(F.min("clan").alias("clan"), F.max("clan").alias("last_clan"), F.sum("change").alias("shared"))
+            .where("clan = last_clan")
         )
-        visited = self.blocks.join(shares, "block").selectExpr(
-            "block AS visited", "explode(sequence(0, shares - 1)) AS share", *sets
+        by_clan = union_all([shared, sets]).groupBy("clan")
+        totals = by_clan.agg(*map(F.expr, ["sum(shared) shared", "min(leader) family", "sum(weight) clan_weight"]))
+        over, under = self.shingling.bands.threshold.as_integer_ratio()
+        return (
+            sets.join(written(totals), "clan")
+            .where(f"shared * {under} >= size * {over}")
+            .withColumn("reach", F.expr(f"least(shared, size) * {under + over} DIV {over} - size"))
+            .select("doc_id", "size", "reach", "clan", "family", "clan_weight")
         )
-        links = self.shingling.links
-        grouped = visitors.groupBy("visited", "share").cogroup(visited.groupBy("visited", "share"))
-        return grouped.applyInArrow(lambda visitors, block: report(links(visitors, block)), schema)
+
+    def _with_texts(self, sets: DataFrame, count: int) -> DataFrame:
+        return self.open_sets.select("doc_id", "copies", "text").join(broadcast_if_few(sets, count), "doc_id")
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -130,26 +187,32 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return texts.where("doc_id IS NOT NULL")
 
 
-def _prepared(texts: DataFrame, shingling: Shingling, needs_every_link: bool = True) -> _Join:
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text)).alias("digest")
+
+
+def _screened(texts: DataFrame, shingling: Shingling) -> _Corpus:
     members, originals, size = _without_copies(texts)
-    screened, seen = written_with(_screened(originals, shingling, size // COUNTED_BYTES + 1), open="count_if(is_open)")
-    sets, count = screened.select("doc_id", "size"), seen["open"]
-    open_sets = screened.where("is_open").selectExpr("*", f"greatest(size, {BLOCK_SHINGLES // BLOCK_SETS}) AS weight")
-    blocks = written(_with_texts(_lined_up(open_sets, "anchor", "size"), originals, count))
-    if not needs_every_link and _is_crowded(open_sets):
-        # The second line-up cuts across the first, so together their blocks chain a whole group.
-        crossing = _with_texts(_lined_up(open_sets, "other_anchor", "xxhash64(doc_id)"), blocks, count)
-        sets = written(_classes(sets, _stars_within(blocks, shingling), _stars_within(crossing, shingling)))
-        by_clan = _lined_up(written(open_sets.join(_clans(sets), "doc_id", "left")), "clan", "anchor", "size")
-        blocks = written(_with_texts(_in_parties(written(by_clan)), blocks, count))
-    return _Join(shingling, members, sets, blocks, written(_visits(blocks, shingling)))
+    sets, seen = written_with(_tallied(originals, shingling, size // COUNTED_BYTES + 1), open="count_if(is_open)")
+
+    @F.arrow_udf("array<bigint>")
+    def first_segments(own: pa.Array) -> pa.Array:
+        return shingling.first_segments(own)
+
+    open_sets = written(
+        originals.join(broadcast_if_few(sets.where("is_open"), seen["open"]), "doc_id")
+        .dropDuplicates(["doc_id"])
+        .withColumn("signatures", first_segments("text"))
+    )
+    placed = written(index.lined_up(written(_with_leaders(open_sets)), [], ["leader", "size"]))
+    return _Corpus(shingling, members, sets.select("doc_id", "size"), open_sets, placed, seen["open"])
 
 
 def _without_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Every document with its `original_id` and `copies`; the originals with their texts; and their bytes."""
-    digest = "unhex(md5(text))"
+    digest = _digest(F.col("text"))
     digests = written(
-        texts.selectExpr("doc_id", f"{digest} AS digest", "octet_length(text) AS bytes")
+        texts.select("doc_id", digest, F.octet_length("text").alias("bytes"))
         .groupBy("doc_id")
         .agg(F.max("digest").alias("digest"), F.max("bytes").alias("bytes"), F.expr("count(*) > 1 AS is_repeated"))
     )
@@ -165,15 +228,18 @@ def _without_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     special = members.where(is_special).selectExpr("doc_id", "copies", "IF(doc_id = original_id, digest, NULL) AS kept")
     originals = (
         texts.join(broadcast_if_few(special, seen["special"]), "doc_id", "left")
-        .where(f"copies IS NULL OR kept = {digest}")
+        .where(F.col("copies").isNull() | (F.col("kept") == digest))
         .selectExpr("doc_id", "coalesce(copies, 1) AS copies", "text")
     )
     return members, originals, seen["bytes"]
 
 
-def _screened(originals: DataFrame, shingling: Shingling, counters: int) -> DataFrame:
-    """Each set's `size`, whether it `is_open` to a partner, and two widely held segments as its anchors."""
-    spare = [f"sum(IF(is_guest = {role}, spare, NULL))" for role in ("true", "false")]
+def _tallied(originals: DataFrame, shingling: Shingling, counters: int) -> DataFrame:
+    """Each set's `size`, how many segments are its `own` alone, and whether it `is_open` to a partner."""
+
+    def of_either_placement(value: str) -> str:
+        return f"least(sum(IF(is_guest, {value}, NULL)), sum(IF(is_guest, NULL, {value})))"
+
     # A task that is run again must form the same batches, for its tallies to fit its parcels.
     return (
         originals.select("doc_id", "text")
@@ -183,93 +249,35 @@ def _screened(originals: DataFrame, shingling: Shingling, counters: int) -> Data
         .applyInArrow(tasks.counted, tasks.TALLY)
         .groupBy("doc_id")
         .agg(
-            F.expr(f"least({', '.join(spare)}) <= 0 AS is_open"),
-            *(F.max(name).alias(name) for name in ("size", "anchor", "other_anchor")),
+            F.max("size").alias("size"),
+            F.expr(f"{of_either_placement('own')} AS own"),
+            F.expr(f"{of_either_placement('own - distance')} <= 0 AS is_open"),
         )
     )
 
 
-def _lined_up(open_sets: DataFrame, *order: str) -> DataFrame:
-    """Cut the sets, in this order, into blocks that are each a `party`. A set that would fill a `block` has its own."""
-    lined_up = running(open_sets, [], [*order, "doc_id"], slice_rows=16, before=running_sum("weight", False))
-    number = f"before DIV {BLOCK_SHINGLES}"
-    block = f"IF(weight < {BLOCK_SHINGLES}, {number}, -1 - {number})"
-    return lined_up.selectExpr("*", f"{block} AS block", f"{block} AS party")
-
-
-def _with_texts(placed: DataFrame, originals: DataFrame, count: int) -> DataFrame:
-    places = broadcast_if_few(placed.select("doc_id", "size", "weight", "block", "party"), count)
-    return originals.select("doc_id", "copies", "text").join(places, "doc_id").dropDuplicates(["doc_id"])
-
-
-def _is_crowded(open_sets: DataFrame) -> bool:
-    anchors = open_sets.groupBy("anchor").agg(F.sum("weight").alias("weight"))
-    return anchors.where(F.col("weight") >= CROWDED_BLOCKS * BLOCK_SHINGLES).count() > 0
-
-
-def _stars_within(blocks: DataFrame, shingling: Shingling) -> DataFrame:
-    return blocks.groupBy("block").applyInArrow(lambda block: tasks.as_stars(shingling.links(block, block)), tasks.STAR)
-
-
-def _clans(sets: DataFrame) -> DataFrame:
-    return sets.where("links > 0").selectExpr("doc_id", "hub AS clan")
-
-
-def _in_parties(placed: DataFrame) -> DataFrame:
-    """Make one party, named after its first block, of the blocks that hold nothing but the same clan."""
-    only_clan = "IF(count(clan) = count(*) AND min(clan) = max(clan), min(clan), NULL) AS clan"
-    filled = written(placed.groupBy("block").agg(F.expr(only_clan)).where("clan IS NOT NULL"))
-    parties = filled.join(written(filled.groupBy("clan").agg(F.min("block").alias("first"))), "clan").drop("clan")
-    return placed.join(parties, "block", "left").withColumn("party", F.coalesce("first", "block"))
-
-
-def _visits(blocks: DataFrame, shingling: Shingling) -> DataFrame:
-    """Each `doc_id` with its `weight` and every `block` that may hold a smaller partner from outside its clan."""
-    by_block = blocks.select("block", "party", "doc_id", "text").groupBy("block")
-    index = written(by_block.applyInArrow(lambda block: shingling.postings(block), tasks.POSTING))
-    lengths = (
-        index.groupBy("signature")
-        .agg(*_list_lengths("all"), F.expr("min(party) < max(party) AS is_shared"))
-        .where("is_shared AND all_wholes + all_shorteneds > 0")
-    )
-    lengths, seen = written_with(lengths, rows="count(*)")
-    index = written(index.join(broadcast_if_few(lengths, seen["rows"]), "signature"))
-    parties = written(index.groupBy("signature", "party").agg(*_list_lengths("own")))
-    elsewhere = index.join(parties, ["signature", "party"]).selectExpr(
-        "block", "signature", "all_wholes - own_wholes AS wholes", "all_shorteneds - own_shorteneds AS shorteneds"
-    )
-    probes = by_block.cogroup(elsewhere.groupBy("block")).applyInArrow(
-        lambda block, lists: shingling.probes(block, lists), tasks.PROBE
+def _with_leaders(open_sets: DataFrame) -> DataFrame:
+    """Each set's `size` and `leader`. Of heads with equally few segments of their own, the most copied wins."""
+    listed = open_sets.selectExpr(
+        "doc_id", "size", "struct(own, -copies AS rarity, doc_id) AS standing", "explode(signatures) AS signature"
     )
+    lists = listed.groupBy("signature").agg(F.min("standing").alias("head"), F.count("*").alias("holders"))
     return (
-        probes.join(parties, "signature")
-        .where("party <> own_party")
-        .join(index, ["signature", "party"])
-        .where("whole OR (finds_longer AND shortened)")
-        .groupBy("own_block", "block")
-        .agg(F.expr("array_distinct(flatten(collect_set(doc_ids))) AS doc_ids"))
-        .selectExpr("explode(doc_ids) AS doc_id", "block")
-        .union(blocks.select("doc_id", "block"))
-        .distinct()
-        .join(blocks.select("doc_id", "size", "weight"), "doc_id")
-        .join(blocks.groupBy("block").agg(F.expr("min(struct(size, doc_id)) AS least")), "block")
-        .where("least < struct(size, doc_id)")
-        .select("doc_id", "weight", "block")
+        listed.join(written(lists.where("holders > 1")), "signature", "left")
+        .groupBy("doc_id", "size", "head")
+        .agg(F.count("head").alias("votes"))
+        .groupBy("doc_id", "size")
+        .agg(F.expr("coalesce(min_by(head.doc_id, struct(-votes, head)), doc_id) AS leader"))
     )
 
 
-def _list_lengths(scope: str) -> list[Column]:
-    return [F.count_if("whole").alias(f"{scope}_wholes"), F.count_if("shortened").alias(f"{scope}_shorteneds")]
-
-
-def _classes(sets: DataFrame, *stars: DataFrame) -> DataFrame:
-    """Each set's `size`, its `links` in the stars, and as `hub` the smallest id that they and its clan lead to."""
-    rays = written(union_all([sets.drop("links"), *stars]))
-    totals = ["max(size) AS size", "sum(links) AS links", "least(doc_id, min(hub)) AS hub"]
-    sets = written(rays.groupBy("doc_id").agg(*map(F.expr, totals)))
+def _merged(*stars: DataFrame) -> DataFrame:
+    """Each set of the stars with the sum of its `links`, and as `hub` the smallest id that they lead to."""
+    rays = written(union_all(stars))
+    sets = written(rays.groupBy("doc_id").agg(F.sum("links").alias("links"), F.min("hub").alias("hub")))
     # Most classes were found whole by one task. Only hubs that share a member need the graph search.
     shared = rays.selectExpr("doc_id", "hub AS a").join(sets.selectExpr("doc_id", "hub AS b"), "doc_id")
     parts = written(connected_components(shared))
     smallest = written(parts.groupBy("component").agg(F.min("node").alias("smallest")))
-    merged = parts.join(smallest, "component").selectExpr("node AS hub", "smallest")
-    return sets.join(merged, "hub", "left").selectExpr("doc_id", "size", "links", "coalesce(smallest, hub) AS hub")
+    renamed = written(parts.join(smallest, "component").selectExpr("node AS hub", "smallest"))
+    return sets.join(renamed, "hub", "left").selectExpr("doc_id", "links", "coalesce(smallest, hub) AS hub")

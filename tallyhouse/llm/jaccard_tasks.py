@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,26 +9,30 @@ import pyarrow as pa
 from tallyhouse.llm import parcels
 from tallyhouse.llm.arrays import bounds_of, distinct_rows, distinct_values, find_rows, mixed, owners, sums_by
 from tallyhouse.llm.segments import Segmented, SizeBands, allocate, as_sets, segmented
-from tallyhouse.llm.words import Words, small_batches
+from tallyhouse.llm.words import Words, slices, small_batches
 
-TALLY = "doc_id bigint, is_guest boolean, size bigint, spare bigint, anchor bigint, other_anchor bigint"
-POSTING = "signature bigint, block bigint, party bigint, whole boolean, shortened boolean"
-PROBE = "doc_ids array<bigint>, own_block bigint, own_party bigint, signature bigint, finds_longer boolean"
+TALLY = "doc_id bigint, is_guest boolean, size bigint, own bigint, distance bigint"
+HOLDING = "shingle bigint, clan bigint, change bigint"
+POSTING = "signature bigint, block bigint, party bigint, whole boolean, shortened boolean, least bigint"
+PROBE = "doc_ids array<bigint>, own_party bigint, signature bigint, finds_longer boolean"
 PAIR = "doc_id bigint, other_id bigint, intersection bigint, union bigint"
 STAR = "doc_id bigint, hub bigint, links bigint"
+# The forms in which the index lists a segment.
+KINDS = ("whole", "shortened")
 
-# A set's anchors are its most widely held segments. From this many holders on, all rank alike.
-_WIDELY_HELD = 8
+# The segments of a placement that vote for its leader. A partner shares about half of them.
+_VOTING_SEGMENTS = 12
+_NOBODY = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Links:
-    """The links found in one task. `larger` and `smaller` are row numbers of `ids` and `copies`."""
+    """The links found in one task. `visitor` and `host` are row numbers of `ids` and `copies`."""
 
     ids: np.ndarray
     copies: np.ndarray
-    larger: np.ndarray
-    smaller: np.ndarray
+    visitor: np.ndarray
+    host: np.ndarray
     intersection: np.ndarray
     union: np.ndarray
 
@@ -49,92 +52,119 @@ class Shingling:
     def segments_to_count(self, batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
         """Parcels of (signature, id, is_guest, holders), and for each placement the start of its tally.
 
-        `spare` is the number of its segments that may be unique, less H. A segment that repeats
-        within the batch is known not to be, and is sent only once.
+        `own` is the number of its segments that may be unique, and `distance` is H. A segment that
+        repeats within the batch is known not to be, and is sent only once.
         """
         for batch in small_batches(batches, 4 << 20):
             (sets, sizes), ids = self.cut(batch["text"]), batch["doc_id"].to_numpy()
-            filled = np.flatnonzero(np.bincount(sets.segment))
-            placement, signature = owners(sets.bounds)[filled], sets.whole[filled]
+            placement, signature = _filled_segments(sets)
             distinct, number = distinct_values(signature)
             holders, holder = np.bincount(number), np.empty(len(distinct), np.int64)
             holder[number] = placement
             rows = np.column_stack([_short(distinct), ids[sets.owner[holder]], sets.is_guest[holder] + 2 * holders])
             sent = parcels.addressed(rows, (distinct >> 32) % counters)
 
-            repeats = np.flatnonzero(holders[number] > 1)
-            shared, anchors = _shared(
-                placement[repeats], len(sets.owner), _short(signature[repeats]), holders[number[repeats]]
-            )
-            spare = np.bincount(placement, minlength=len(sets.owner)) - shared - sets.distance_to_any
-            empty = np.flatnonzero(sizes == 0)
+            own = np.bincount(holder[holders == 1], minlength=len(sets.owner))
             tallies = pa.concat_tables(
                 [
-                    _tallies(ids[sets.owner], sets.is_guest, sizes[sets.owner], spare, *anchors),
-                    _tallies(ids[empty], False, 0, 1, 0, 0),
+                    _tallies(ids[sets.owner], sets.is_guest, sizes[sets.owner], own, sets.distance_to_any),
+                    _tallies(ids[sizes == 0], False, 0, 1, 0),
                 ]
             )
             tallies = tallies.append_column("address", [mixed(tallies["doc_id"].to_numpy()).view(np.int64) % counters])
             yield from pa.concat_tables([pa.table(sent), tallies], promote_options="default").to_batches()
 
+    def first_segments(self, texts: pa.Array) -> pa.Array:
+        """For each text, the signatures of the first few filled segments of each of its placements."""
+        lists = [pa.array([], pa.list_(pa.int64()))]
+        for part in slices(texts):
+            sets, sizes = self.cut(texts[part])
+            placement, signature = _filled_segments(sets)
+            votes = np.arange(len(placement)) - np.searchsorted(placement, placement) < _VOTING_SEGMENTS
+            text = sets.owner[placement[votes]]
+            bounds = bounds_of(np.bincount(text, minlength=len(sizes)))
+            lists.append(pa.ListArray.from_arrays(bounds, signature[votes][np.argsort(text, kind="stable")]))
+        return pa.concat_arrays(lists)
+
+    def holdings(self, block: pa.Table) -> pa.Table:
+        """Each clan's number of distinct shingles in the block, and then each of them with a `change` of -1."""
+        hashes, bounds = Words.between_blanks(block["text"].combine_chunks()).shingle_hashes(self.width)
+        held, _ = distinct_rows(np.column_stack([hashes.view(np.int64), block["clan"].to_numpy()[owners(bounds)]]))
+        clans, totals = np.unique(held[:, 1], return_counts=True)
+        return pa.table(
+            {
+                "shingle": pa.concat_arrays([pa.nulls(len(clans), pa.int64()), pa.array(held[:, 0])]),
+                "clan": np.append(clans, held[:, 1]),
+                "change": np.append(totals, np.full(len(held), -1)),
+            }
+        )
+
     def postings(self, block: pa.Table) -> pa.Table:
-        """Each signature that a block holds or may ask for, and in which forms its residents hold it."""
-        sets, _ = self.cut(block["text"].combine_chunks())
+        """Each signature that a block holds or may ask for: in which forms it is listed, and for how small a set."""
+        sets, sizes = self.cut(block["text"].combine_chunks())
         signatures, number = distinct_values(np.append(sets.whole, sets.shortened))
-        resides = ~sets.is_guest[owners(sets.bounds)]
-        held = np.zeros((2, len(signatures)), bool)
-        held[0, number[: len(resides)][resides]] = True
-        held[1, number[len(resides) :][resides[sets.segment]]] = True
+        placement = _placements(sets)
+        is_listed = ~sets.is_guest & (block["reach"].to_numpy() >= sizes)[sets.owner]
+        listed = np.flatnonzero(is_listed[placement])
+        forms, least = np.zeros((2, len(signatures)), bool), np.full(len(signatures), _NOBODY)
+        forms[(listed >= len(sets.whole)).astype(int), number[listed]] = True
+        np.minimum.at(least, number[listed], sizes[sets.owner[placement[listed]]])
         names = {name: pa.repeat(block[name][0], len(signatures)) for name in ("block", "party")}
-        return pa.table({"signature": signatures, **names, "whole": held[0], "shortened": held[1]})
+        return pa.table({"signature": signatures, **names, **dict(zip(KINDS, forms)), "least": least})
 
     def probes(self, block: pa.Table, lists: pa.Table) -> pa.Table:
-        """The lists to follow, each with the block's sets that must, given the other parties' blocks in each.
+        """The lists to follow, each with the block's sets that must, given the other blocks in each.
 
         One unit finds equal segments. A second also finds those that are this one with a shingle
         more, which the index holds shortened, or with a shingle less.
         """
-        sets, _ = self.cut(block["text"].combine_chunks())
-        signatures = np.append(sets.whole, sets.shortened)
+        sets, sizes = self.cut(block["text"].combine_chunks())
+        signatures, asker = np.append(sets.whole, sets.shortened), sets.owner[_placements(sets)]
         row = find_rows(signatures[:, None], lists["signature"].to_numpy()[:, None])
-        wholes, shorteneds = (np.append(lists[name].to_numpy(), 0)[row] for name in ("wholes", "shorteneds"))
+        wholes, shorteneds, least = (np.append(lists[name], 0)[row] for name in ("wholes", "shorteneds", "least"))
+        beyond_reach = least > np.minimum(sizes, block["reach"].to_numpy())[asker]
+        wholes[beyond_reach] = shorteneds[beyond_reach] = 0
         segments = len(sets.whole)
         equal, longer, shorter = wholes[:segments], shorteneds[:segments], wholes[segments:]
         units = allocate(sets, equal, longer + sums_by(sets.segment, shorter, segments))
 
         finds_longer = (units == 2) & (longer > 0)
         chosen = np.append((units > 0) & (equal > 0) | finds_longer, (units[sets.segment] == 2) & (shorter > 0))
-        ids = block["doc_id"].to_numpy()[sets.owner[owners(sets.bounds)]]
         asked = np.column_stack([signatures, np.append(finds_longer, np.zeros(len(shorter), bool))])
         followed, number = distinct_rows(asked[chosen])
-        followers = np.append(ids, ids[sets.segment])[chosen][np.argsort(number)]
+        followers = block["doc_id"].to_numpy()[asker[chosen][np.argsort(number)]]
         return pa.table(
             {
                 "doc_ids": pa.ListArray.from_arrays(bounds_of(np.bincount(number)), followers),
-                **{f"own_{name}": pa.repeat(block[name][0], len(followed)) for name in ("block", "party")},
+                "own_party": pa.repeat(block["party"][0], len(followed)),
                 "signature": followed[:, 0],
                 "finds_longer": followed[:, 1] > 0,
             }
         )
 
-    def links(self, visitors: pa.Table, block: pa.Table) -> Links:
-        """Compare word by word. Each link is reported by the visit of its larger set, so only once."""
-        both, members = pa.concat_tables([block, visitors], promote_options="default"), len(block)
-        shingles, bounds = as_sets(*Words.between_blanks(both["text"].combine_chunks()).shingle_numbers(self.width))
-        own = shingles[: bounds[members]]
-        holds = np.zeros((own.max() + 1, members), np.uint8)
-        holds[own, owners(bounds[: members + 1])] = 1
-        intersection = np.zeros((len(visitors), members), np.int64)
-        for row, (first, end) in zip(intersection, pairwise(bounds[members:].tolist())):
-            asked = shingles[first:end]
+    def links(self, seated: pa.Table, from_larger: bool = True) -> Links:
+        """Compare, word by word, each set that `visits` with each that `hosts`.
+
+        With `from_larger`, a link counts only in the visit of its larger set, so it is reported once.
+        """
+        seated = seated.sort_by([("hosts", "descending")])
+        hosts, visitors = np.count_nonzero(seated["hosts"]), np.flatnonzero(seated["visits"])
+        shingles, bounds = as_sets(*Words.between_blanks(seated["text"].combine_chunks()).shingle_numbers(self.width))
+        own = shingles[: bounds[hosts]]
+        holds = np.zeros((own.max() + 1, hosts), np.uint8)
+        holds[own, owners(bounds[: hosts + 1])] = 1
+        intersection = np.zeros((len(visitors), hosts), np.int64)
+        for row, visitor in zip(intersection, visitors):
+            asked = shingles[bounds[visitor] : bounds[visitor + 1]]
             row[:] = holds[asked[asked < len(holds)]].sum(axis=0, dtype=np.min_scalar_type(len(asked)))
 
-        ids, sizes = both["doc_id"].to_numpy(), np.diff(bounds)
-        union = sizes[members:, None] + sizes[:members] - intersection
-        excess = sizes[members:, None] - sizes[:members]
-        is_larger = (excess > 0) | (excess == 0) & (ids[members:, None] > ids[:members])
-        found = np.nonzero(is_larger & self.bands.are_similar(intersection, union))
-        return Links(ids, both["copies"].to_numpy(), members + found[0], found[1], intersection[found], union[found])
+        ids, sizes = seated["doc_id"].to_numpy(), np.diff(bounds)
+        union = sizes[visitors, None] + sizes[:hosts] - intersection
+        excess = sizes[visitors, None] - sizes[:hosts]
+        is_larger = (excess > 0) | (excess == 0) & (ids[visitors, None] > ids[:hosts])
+        counts = is_larger if from_larger else ids[visitors, None] != ids[:hosts]
+        found = np.nonzero(counts & self.bands.are_similar(intersection, union))
+        return Links(ids, seated["copies"].to_numpy(), visitors[found[0]], found[1], intersection[found], union[found])
 
 
 def counted(received: pa.Table) -> pa.Table:
@@ -145,21 +175,20 @@ def counted(received: pa.Table) -> pa.Table:
     holders = sums_by(number, holders_in_batch, len(distinct))[number]
     news = np.flatnonzero((holders > 1) & (holders_in_batch == 1))
     placements, placement = distinct_rows(np.column_stack([ids[news], is_guest[news]]))
-    shared, anchors = _shared(placement, len(placements), signature[news], holders[news])
-    found = _tallies(placements[:, 0], placements[:, 1] > 0, 0, -shared, *anchors)
+    found = _tallies(placements[:, 0], placements[:, 1] > 0, 0, -np.bincount(placement), 0)
     return pa.concat_tables([received.select(found.column_names).drop_null(), found])
 
 
 def as_pairs(links: Links) -> pa.Table:
     """One row per link, with the smaller id first."""
-    ends = np.sort([links.ids[links.larger], links.ids[links.smaller]], axis=0)
+    ends = np.sort([links.ids[links.visitor], links.ids[links.host]], axis=0)
     return pa.table({"doc_id": ends[0], "other_id": ends[1], "intersection": links.intersection, "union": links.union})
 
 
 def as_stars(links: Links) -> pa.Table:
     """One row per linked set: the smallest id that these links lead to, and the documents that they link it with."""
     ids, node = np.unique(links.ids, return_inverse=True)
-    near, far = np.append(links.larger, links.smaller), np.append(links.smaller, links.larger)
+    near, far = np.append(links.visitor, links.host), np.append(links.host, links.visitor)
     degree = sums_by(node[near], links.copies[far], len(ids))
     near, far, hub = node[near], node[far], np.arange(len(ids))
     while (hub[near] != hub[far]).any():
@@ -173,14 +202,16 @@ def _short(signatures: np.ndarray) -> np.ndarray:
     return signatures & 0xFFFFFFFF
 
 
-def _shared(
-    placement: np.ndarray, placements: int, signature: np.ndarray, holders: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """From segments with several holders: how many each placement has, and the first and last of the best."""
-    anchors = np.zeros((2, placements), np.int64)
-    for anchor, rank in zip(anchors, (signature, _short(~signature))):
-        np.maximum.at(anchor, placement, np.minimum(holders, _WIDELY_HELD) << 32 | rank)
-    return np.bincount(placement, minlength=placements), anchors
+def _filled_segments(sets: Segmented) -> tuple[np.ndarray, np.ndarray]:
+    """The placement and the signature of each segment that has a shingle."""
+    filled = np.flatnonzero(np.bincount(sets.segment))
+    return owners(sets.bounds)[filled], sets.whole[filled]
+
+
+def _placements(sets: Segmented) -> np.ndarray:
+    """The placement of each whole signature, and then of each shortened one."""
+    of_segment = owners(sets.bounds)
+    return np.append(of_segment, of_segment[sets.segment])
 
 
 def _tallies(*columns: np.ndarray | int | bool) -> pa.Table:

@@ -23,7 +23,7 @@ class SizeBands:
         share = Fraction(str(threshold)).limit_denominator(10_000)
         if not Fraction(1, 10) <= share <= 1:
             raise ValueError("the similarity threshold must be from 0.1 to 1")
-        self._over, self._under = share.numerator, share.denominator
+        self.threshold, self._over, self._under = share, share.numerator, share.denominator
         edges = [1]
         while edges[-1] < 1 << 31:
             edges.append(int(edges[-1] * max(Fraction(3, 2), 1 / share)) + 1)

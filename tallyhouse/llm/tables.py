@@ -1,13 +1,16 @@
 """What the corpus jobs do with tables between their steps: stage, spread and sample them."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.staging import output_folder
+from tallyhouse.plans.staging import output_folder, shared_folder
+from tallyhouse.sources.filesystem import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,6 +22,14 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+# Where the running `written_alone` keeps the tables of its steps.
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
+def new_folder(spark: SparkSession) -> str:
+    """The name of a folder that does not exist yet, in the shared checkpoint folder."""
+    return f"{_scratch.get() or output_folder(spark, None)}/{uuid.uuid4().hex}"
+
 
 def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once, into a Parquet table that outlives any executor, and read them from there.
@@ -27,7 +38,7 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     drop the step's shuffle files at once, so a job needs the disk of its largest step, not of all.
     """
     spark = rows.sparkSession
-    folder = folder or f"{output_folder(spark, None)}/rows"
+    folder = folder or new_folder(spark)
     with _setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.options(**_WRITE_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -40,6 +51,22 @@ def written_with(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[s
     return table, observation.get
 
 
+def written_alone(spark: SparkSession, steps: Callable[[], DataFrame], folder: str | None = None) -> DataFrame:
+    """Like `written` for the result of several steps. The tables that they write on the way are then removed."""
+    folder = folder or new_folder(spark)
+    with scratch_folder(spark, shared_folder(spark), "tallyhouse") as scratch:
+        outer = _scratch.set(scratch)
+        try:
+            return written(steps(), folder)
+        finally:
+            _scratch.reset(outer)
+
+
+def boxed(rows: DataFrame, *left_out: str) -> Column:
+    """All other columns as one struct, in which no name can clash with an operator's own."""
+    return F.struct(*(f"`{name.replace('`', '``')}`" for name in rows.drop(*left_out).columns))
+
+
 def bounded_sample(rows: DataFrame, at_most: int, *key: str) -> DataFrame:
     """All rows if they are few enough, else the `at_most` whose key has the lowest hash.
 

@@ -5,9 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyhouse.llm import jaccard, queries
+from tallyhouse.llm import jaccard, jaccard_index, queries
 from tallyhouse.llm.arrays import bounds_of, mixed, owners
-from tallyhouse.llm.jaccard import near_duplicate_classes, similar_pairs
+from tallyhouse.llm.jaccard import near_duplicate_classes, similar_pairs, without_near_duplicates
 from tallyhouse.llm.segments import SizeBands, allocate, segmented
 from tests.llm.support import by_sql, documents, prose, with_clashes
 from tests.support.tables import assert_same_rows, values_of
@@ -16,8 +16,9 @@ from tests.support.tables import assert_same_rows, values_of
 @pytest.fixture
 def tiny_tasks(monkeypatch, as_if_large):
     """Make a few documents fill many blocks, so that links must be found through the index."""
-    for name, value in {"COUNTED_BYTES": 8_000, "BLOCK_SETS": 2, "BLOCK_SHINGLES": 32, "VISITOR_SHINGLES": 900}.items():
-        monkeypatch.setattr(jaccard, name, value)
+    monkeypatch.setattr(jaccard, "COUNTED_BYTES", 8_000)
+    for name, value in {"BLOCK_SETS": 2, "BLOCK_SHINGLES": 32, "VISITOR_SHINGLES": 900}.items():
+        monkeypatch.setattr(jaccard_index, name, value)
 
 
 def families(seed: int) -> list[str]:
@@ -88,30 +89,62 @@ def families_and_a_chain() -> list[str]:
 
 def test_classes_and_link_counts_equal_brute_force(spark, tiny_tasks):
     texts = families_and_a_chain()
-    found = near_duplicate_classes(documents(spark, texts))
+    found = near_duplicate_classes(documents(spark, texts), count_links=True)
     assert sorted(values_of(found, "doc_id", "component_id", "n_links")) == classes_by_brute_force(texts)
 
 
-def test_clans_change_no_class(spark, tiny_tasks, monkeypatch):
-    for name, value in {"BLOCK_SETS": 4, "BLOCK_SHINGLES": 300, "CROWDED_BLOCKS": 1}.items():
-        monkeypatch.setattr(jaccard, name, value)
-    texts = families_and_a_chain()
-    found = near_duplicate_classes(documents(spark, texts), count_links=False)
+def edited(draw: random.Random, original: list[str], edits: int, vocabulary: int = 10**9) -> str:
+    words = list(original)
+    for _ in range(edits):
+        at = draw.randrange(len(words))
+        words[at : at + 1] = prose(draw, draw.choice([0, 1, 1, 1, 2]) if vocabulary < 100 else 1, vocabulary)
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("block_shingles", [32, 300])
+def test_clans_change_no_class(spark, tiny_tasks, monkeypatch, block_shingles):
+    monkeypatch.setattr(jaccard_index, "BLOCK_SETS", 4)
+    monkeypatch.setattr(jaccard_index, "BLOCK_SHINGLES", block_shingles)
+    draw = random.Random(block_shingles)
+    original, template = prose(draw, 70), prose(draw, 60)
+    texts = families_and_a_chain() + [edited(draw, original, draw.randint(1, 4), 2) for _ in range(150)]
+    texts += [" ".join(template[draw.randrange(9) :] + prose(draw, draw.randrange(4, 16))) for _ in range(50)]
+    found = near_duplicate_classes(documents(spark, texts))
     assert found.columns == ["doc_id", "n_shingles", "component_id"]
     assert sorted(values_of(found, "doc_id", "component_id")) == [row[:2] for row in classes_by_brute_force(texts)]
 
 
-def test_a_large_group_of_near_copies_takes_a_few_visits_each(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 4_000)
+def crowds(size: int) -> dict[str, list[tuple[str, int]]]:
+    """Kinds of crowds of `size` texts. Each text comes with the place of the first text of its class."""
     draw = random.Random(7)
-    original = prose(draw, 200)
-    texts = [" ".join([*original[: n % 200], f"edit{n}", *original[n % 200 + 1 :]]) for n in range(2_000)]
-    planned, plan = [], jaccard._visits
-    monkeypatch.setattr(jaccard, "_visits", lambda *inputs: planned.append(plan(*inputs)) or planned[-1])
-    found = near_duplicate_classes(documents(spark, texts), count_links=False)
-    assert set(values_of(found, "component_id")) == {0}
-    # The group fills a hundred blocks, so finding every link takes about fifty visits each.
-    assert planned[0].count() < 4 * len(texts)
+    story, note, template = prose(draw, 300), prose(draw, 104), prose(draw, 200)
+    others = [prose(draw, 300) for _ in range(5)]
+    return {
+        "one large group": [(edited(draw, story, 1), 0) for _ in range(size)],
+        "linked only through the original": [(edited(draw, note, 2 * bool(n)), 0) for n in range(size)],
+        "middling groups": [(edited(draw, others[n % 5], 2), n % 5) for n in range(size)],
+        "only boilerplate in common": [(" ".join(template + prose(draw, 28 + n % 9, 10**9)), n) for n in range(size)],
+        "just under the threshold": [
+            (" ".join(f"{n}-{at}" if at % 36 == 9 + n % 20 else word for at, word in enumerate(story)), n)
+            for n in range(size)
+        ],
+    }
+
+
+def test_five_times_the_crowds_cost_the_index_at_most_six_times_the_work(spark, monkeypatch):
+    work = {"_followed_lists": [], "_visits": []}
+
+    def counting(step, counts):
+        return lambda *inputs: counts.append((rows := step(*inputs)).count()) or rows
+
+    for name, counts in work.items():
+        monkeypatch.setattr(jaccard_index, name, counting(getattr(jaccard_index, name), counts))
+    for size in (600, 3_000):
+        cases = [(text, kind * size + first) for kind, crowd in enumerate(crowds(size).values()) for text, first in crowd]
+        found = near_duplicate_classes(documents(spark, [text for text, _ in cases]))
+        assert values_of(found.orderBy("doc_id"), "component_id") == [first for _, first in cases]
+    for small, large in work.values():
+        assert large <= 6 * small and large <= len(cases)
 
 
 def test_the_query_matches_sql(spark, sample):
@@ -136,9 +169,18 @@ def test_odd_rows(spark):
         (11, "MD5 e"): (1, 11, 0),
     }
     others = [(None, "two words"), (8, "again " * 50), (11, "MD5 a")]
-    found = near_duplicate_classes(with_clashes(documents(spark, [*rows, *others]), "component_id"))
+    found = near_duplicate_classes(with_clashes(documents(spark, [*rows, *others]), "component_id"), count_links=True)
     assert sorted(values_of(found, *found.columns)) == sorted((doc_id, *result) for (doc_id, _), result in rows.items())
 
 
 def test_an_empty_table_has_no_classes(spark):
     assert values_of(near_duplicate_classes(documents(spark, [])), "doc_id") == []
+
+
+def test_of_each_class_the_row_stays_that_was_judged(spark):
+    # Of the two texts of document 3, "MD5 e" has the greater digest; the other is a copy of document 1.
+    kept = [(1, "MD5 a"), (3, "MD5 e"), (4, None), (5, None), (6, ""), (None, "MD5 a"), (None, "MD5 a")]
+    docs = with_clashes(documents(spark, [(3, "MD5 a"), (2, "md5 A"), (1, "MD5 a"), *kept]))
+    found = without_near_duplicates(docs)
+    assert found.columns == docs.columns
+    assert sorted(values_of(found, "doc_id", "text"), key=str) == sorted(kept, key=str)
