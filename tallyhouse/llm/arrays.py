@@ -3,6 +3,8 @@
 Many short lists are held as one flat array and its `bounds`: list i is `flat[bounds[i]:bounds[i + 1]]`.
 """
 
+import io
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -69,6 +71,17 @@ def find_rows(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(_as_keys(wanted), _as_keys(among)).fill_null(-1).to_numpy()
 
 
+def frozen(*arrays: np.ndarray) -> bytes:
+    """Arrays with their types and shapes as one binary value."""
+    buffer = io.BytesIO()
+    np.savez(buffer, *arrays)
+    return buffer.getvalue()
+
+
+def thawed(value: pa.Scalar) -> list[np.ndarray]:
+    return list(np.load(io.BytesIO(value.as_py())).values())
+
+
 def _as_keys(matrix: np.ndarray) -> pa.Array:
     if matrix.shape[1] == 1:
         return pa.array(matrix[:, 0])
