@@ -1,15 +1,16 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-After Rendle, "Factorization machines" (ICDM 2010). Besides its own weight, each term has a short
-vector, and every pair of terms in a text adds the dot product of their vectors to its score. So the
-model can learn that a word is harmless alone and an insult next to the mention of a group, which no
-sum of weights can express. A term is the hash of a word or of one of its stems, so that the forms
-of a word share what is learned. Its value grows with its first few occurrences in the text.
+The model can learn that a word is harmless alone and an insult next to the mention of a group, which
+no sum of weights can express. A term is the bucket that a word or one of its stems is hashed to, so
+that the forms of a word share what is learned. `factorization` has the model.
+
+The examples are dealt into shares that fit one task. Each task fits a whole machine to its share, and
+the machines are averaged (Zhang, Duchi and Wainwright, "Communication-efficient algorithms for
+statistical optimization", 2013). So training is one Spark job, and no example reaches the driver.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,37 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import mixed, owners
-from tallyhouse.llm.tables import bounded_sample, written_with
-from tallyhouse.llm.words import Words, slices, small_batches, utf8, whole_text
-
-_STEM_BYTES = (4, 6)
-# The value of a term by its occurrences. More than these add nothing.
-_VALUES = np.sqrt(np.arange(5))
-# The G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
-_STEPS, _EXAMPLES_PER_STEP, _LEARNING_RATE = 1200, 256, 0.1
-# Penalties on the weights, absolute and squared, and on the squared factors, in units of one example's loss.
-_LASSO, _RIDGE, _FACTOR_PENALTY = 0.1, 0.3, 5.0
-
+from tallyhouse.llm.arrays import frozen, mixed, owners, thawed
+from tallyhouse.llm.factorization import EXAMPLES_PER_STEP, Machine, Step, averaged, fit_machine, logistic
+from tallyhouse.llm.tables import bounded_sample, written_alone, written_with
+from tallyhouse.llm.words import Words, slices, small_batches, whole_text
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The hashed `terms` that count, with a weight and a row of factors for each."""
+BUCKETS = 1 << 22
+STEM_BYTES = (4, 6)
+# The distinct terms of all examples of one task: some ten thousand ordinary documents.
+SHARE_TERMS = 6 << 20
 
-    terms: np.ndarray
-    bias: float
-    weights: np.ndarray
-    factors: np.ndarray
-
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        occurrences = _occurrences(*_terms(Words.alphanumeric(texts)), len(texts), self.terms)
-        return _logistic(self.log_odds(_VALUES[occurrences])).round(12)
-
-    def log_odds(self, values: np.ndarray) -> np.ndarray:
-        """All pairs in linear time: the square of a sum, less the sum of the squares."""
-        pairs = ((values @ self.factors) ** 2).sum(axis=1) - values**2 @ (self.factors**2).sum(axis=1)
-        return self.bias + values @ self.weights + pairs / 2
+_EXAMPLE = "family bigint, toxic boolean, terms array<int>, counts array<int>"
 
 
 def learn_toxicity(
@@ -58,14 +39,12 @@ def learn_toxicity(
     label_column: str = "toxic",
     rank: int = 8,
     max_examples: int = 50_000,
-    max_terms: int = 2048,
-) -> ToxicityModel:
+) -> Machine:
     """Fit a model with `rank` factors per term to the documents that `labels` marks 0 or 1.
 
-    It learns from at most `max_examples` labelled documents, chosen by the hash of their id. Spark
-    counts all their terms and keeps the `max_terms` most clearly associated with the label, so the
-    fit itself holds at most `max_examples * max_terms` numbers. Copies and most near copies count
-    once; otherwise every rare word of a much-copied toxic text would look toxic.
+    It learns from all terms of at most `max_examples` labelled documents, chosen by the hash of their
+    id. Copies and most near copies are one example, whose importance grows with the logarithm of their
+    number; otherwise every rare word of a much-copied toxic text would look toxic.
 
     Null labels and ids are ignored, and an id with both labels is toxic. If the examples are all of
     one class or there are none, every text gets the same score: high only if all were toxic.
@@ -78,139 +57,72 @@ def learn_toxicity(
         .agg(F.max("toxic").alias("toxic"))
         .join(texts.select("id"), "id", "left_semi")
     )
-    examples, seen = written_with(
-        texts.join(bounded_sample(marked, max_examples, "id").hint("broadcast"), "id")
-        .mapInArrow(_examples, "family bigint, toxic boolean, terms array<int>")
-        .groupBy("family", "toxic")
-        .agg(F.min("terms").alias("terms")),
-        all="count(*)",
-        toxic="count_if(toxic)",
-    )
+    chosen, seen = written_with(bounded_sample(marked, max_examples, "id"), all="count(*)", toxic="count_if(toxic)")
     if seen["toxic"] in (0, seen["all"]):
-        bias = np.log((seen["toxic"] + 0.1) / (seen["all"] - seen["toxic"] + 0.9))
-        return ToxicityModel(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, rank)))
-
-    terms = _telling_terms(examples, seen["toxic"], seen["all"], max_terms)
-    cells = examples.mapInArrow(partial(_as_cells, known=terms), "family bigint, toxic boolean, cells array<int>")
-    table = cells.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
-    return _fitted(terms, table["cells"].combine_chunks(), table["toxic"].to_numpy(), rank)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
+        bias = float(np.log((seen["toxic"] + 0.1) / (seen["all"] - seen["toxic"] + 0.9)))
+        return Machine(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, rank)))
+
+    def machines() -> DataFrame:
+        examples, sized = written_with(
+            texts.join(chosen.hint("broadcast"), "id")
+            .mapInArrow(_examples, _EXAMPLE)
+            .groupBy("family", "toxic")
+            .agg(F.expr("min(struct(terms, counts)) AS first"), F.expr("1 + ln(count(*)) AS importance"))
+            .selectExpr("xxhash64(family, toxic) AS draw", "toxic", "importance", "first.*"),
+            terms="sum(size(terms))",
+        )
+        shares = sized["terms"] // SHARE_TERMS + 1
+        dealt = examples.withColumn("share", F.expr(f"int(pmod(draw, {shares}))")).repartitionById(shares, "share")
+        return dealt.groupBy("share").applyInArrow(lambda share: _fitted(share, rank), "share int, machine binary")
+
+    fitted = written_alone(docs.sparkSession, machines).toArrow().sort_by("share")
+    return averaged([Machine(*thawed(machine)) for machine in fitted["machine"]])
+
+
+def score_toxicity(docs: DataFrame, model: Machine, text_column: str = "text") -> DataFrame:
     """Add `toxicity`, the probability that the whole text is toxic, to every row.
 
-    A null or empty text scores as one without any telling term, and equal texts score alike. Other
-    columns pass through, except one of that name. Nothing is shuffled.
+    A null or empty text scores as one of which no term says anything, and equal texts score alike.
+    Other columns pass through, except one of that name. Nothing is shuffled.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
-        scores = np.zeros(len(texts))
+        scores, machine = np.zeros(len(texts)), Machine(*shared.value)
         for part in slices(texts):
-            scores[part] = model.probabilities(texts[part])
-        return pa.array(scores)
+            scores[part] = machine.log_odds(*_terms(Words.alphanumeric(texts[part])), part.stop - part.start)
+        return pa.array(logistic(scores).round(12))
 
     return docs.withColumn("toxicity", probability(whole_text(text_column)))
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For every word and every stem, the number of its text and its 32-bit hash."""
-    stems = [words.stems(size) for size in _STEM_BYTES]
+    """For every word and every stem, the number of its text and its bucket."""
+    stems = [words.stems(size) for size in STEM_BYTES]
     hashes = np.concatenate([words.hashes(), *(mixed(stem.hashes()) for stem in stems)])
-    return np.concatenate([owners(kind.bounds) for kind in (words, *stems)]), hashes.astype(np.int32)
-
-
-def _occurrences(text: np.ndarray, term: np.ndarray, texts: int, known: np.ndarray) -> np.ndarray:
-    """A row per text that says how often it has each known term, as far as that matters."""
-    column = pc.index_in(pa.array(term), pa.array(known)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(column >= 0)
-    cells, counts = np.unique(text[found] * len(known) + column[found], return_counts=True)
-    occurrences = np.zeros((texts, len(known)), np.uint8)
-    occurrences.flat[cells] = counts.clip(max=len(_VALUES) - 1)
-    return occurrences
+    return np.concatenate([owners(kind.bounds) for kind in (words, *stems)]), (hashes & BUCKETS - 1).astype(np.int32)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's terms, and as its `family` the least hash of its shingles, which copies share."""
+    """Each text's distinct terms and their counts, and as its `family` its least shingle hash, which copies share."""
     for batch in small_batches(batches):
         words = Words.alphanumeric(batch["text"])
         shingles, bounds = words.shingle_hashes(5)
         family = np.full(len(batch), np.iinfo(np.int64).max)
         np.minimum.at(family, owners(bounds), shingles.view(np.int64))
         text, term = _terms(words)
-        pairs = np.sort(text << 32 | term.view(np.uint32))
-        most = len(_VALUES) - 1
-        pairs = np.append(pairs[:most], pairs[most:][pairs[most:] != pairs[:-most]])
-        bounds = np.searchsorted(pairs >> 32, np.arange(len(batch) + 1))
-        terms = pa.ListArray.from_arrays(bounds, pairs.astype(np.int32))
-        yield pa.record_batch({"family": family, "toxic": batch["toxic"], "terms": terms})
-
-
-def _telling_terms(examples: DataFrame, toxic: int, total: int, at_most: int) -> np.ndarray:
-    """The terms whose presence says most about the label, by the G test of independence."""
-
-    def log_likelihood(hits: str, trials: str) -> str:
-        shares = (hits, f"({trials}) - ({hits})")
-        return " + ".join(f"IF({n} > 0, ({n}) * ln(try_divide({n}, {trials})), 0)" for n in shares)
-
-    apart = f"{log_likelihood('hits', 'holders')} + {log_likelihood(f'{toxic} - hits', f'{total} - holders')}"
-    chosen = (
-        examples.selectExpr("explode(array_distinct(terms)) AS term", "toxic")
-        .groupBy("term")
-        .agg(F.expr("count_if(toxic) AS hits"), F.expr("count(*) AS holders"))
-        .selectExpr("term", f"2 * ({apart} - ({log_likelihood(str(toxic), str(total))})) AS evidence")
-        .where(f"evidence >= {_SIGNIFICANT}")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(at_most)
-    )
-    return chosen.toArrow()["term"].to_numpy()
-
-
-def _as_cells(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each example's known terms alone, each as one number that holds its column and its occurrences."""
-    for batch in batches:
-        occurrences = _occurrences(*_elements(batch["terms"]), len(batch), known)
-        text, column = np.nonzero(occurrences)
-        cells = (column * len(_VALUES) + occurrences[text, column]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(batch) + 1)), cells)
-        yield batch.drop_columns("terms").append_column("cells", lists)
-
-
-def _elements(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every element of the lists, the number of its list and its value."""
-    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-
-
-def _fitted(terms: np.ndarray, cells: pa.Array, toxic: np.ndarray, rank: int) -> ToxicityModel:
-    """Minimise the penalised log loss with Adam, at a rate that falls to zero."""
-    random, count = np.random.default_rng(0), len(terms)
-    prior = np.log(toxic.mean() / (1 - toxic.mean()))
-    parameters = np.concatenate([[prior], np.zeros(count), random.normal(0, 0.05, count * rank)])
-    momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
-
-    def model() -> ToxicityModel:
-        (bias,), weights, factors = np.split(parameters, [1, count + 1])
-        return ToxicityModel(terms, bias, weights, factors.reshape(count, rank))
-
-    for step in range(1, _STEPS + 1):
-        chosen = random.choice(len(toxic), min(len(toxic), _EXAMPLES_PER_STEP), replace=False)
-        (row, cell), values = _elements(cells.take(chosen)), np.zeros((len(chosen), count))
-        values[row, cell // len(_VALUES)] = _VALUES[cell % len(_VALUES)]
-        gradient = _gradient(model(), values, toxic[chosen], len(toxic))
-        momentum += 0.1 * (gradient - momentum)
-        variance += 0.01 * (gradient**2 - variance)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
-        parameters -= _LEARNING_RATE * (1 - step / _STEPS) * direction
-    return model()
-
+        cells, counts = np.unique(text * BUCKETS + term, return_counts=True)
+        bounds = np.searchsorted(cells, np.arange(len(batch) + 1) * BUCKETS)
+        terms, counts = (pa.ListArray.from_arrays(bounds, own.astype(np.int32)) for own in (cells % BUCKETS, counts))
+        yield pa.record_batch({"family": family, "toxic": batch["toxic"], "terms": terms, "counts": counts})
 
-def _gradient(model: ToxicityModel, values: np.ndarray, toxic: np.ndarray, examples: int) -> np.ndarray:
-    error = (_logistic(model.log_odds(values)) - toxic) / len(toxic)
-    weights = error @ values + (_LASSO * np.sign(model.weights) + _RIDGE * model.weights) / examples
-    factors = values.T @ (error[:, None] * (values @ model.factors))
-    factors += (_FACTOR_PENALTY / examples - error @ values**2)[:, None] * model.factors
-    return np.concatenate([[error.sum()], weights, factors.ravel()])
 
+def _fitted(share: pa.Table, rank: int) -> pa.Table:
+    def step(examples: pa.Table) -> Step:
+        cells = pc.list_parent_indices(examples["terms"]), *map(pc.list_flatten, examples.select(["terms", "counts"]))
+        return Step.of(*(own.to_numpy() for own in (*cells, examples["toxic"], examples["importance"])))
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    share = share.sort_by("draw")
+    steps = [step(share.slice(first, EXAMPLES_PER_STEP)) for first in range(0, len(share), EXAMPLES_PER_STEP)]
+    return pa.table({"share": share["share"][:1], "machine": [frozen(*astuple(fit_machine(steps, rank)))]})

@@ -1,13 +1,20 @@
 """The insults and the groups in these tests are made up."""
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
-from tallyhouse.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from tallyhouse.llm import queries, toxicity
+from tallyhouse.llm.arrays import mixed
+from tallyhouse.llm.factorization import Machine, averaged
+from tallyhouse.llm.toxicity import BUCKETS, STEM_BYTES, learn_toxicity, score_toxicity
+from tallyhouse.llm.words import Words
 from tests.llm.support import documents, prose, table, with_clashes
 from tests.support.tables import values_of
 
@@ -30,13 +37,42 @@ def test_pairs_of_terms_are_learned(spark, model):
     assert np.allclose(values_of(scored, "toxicity"), list(IS_TOXIC.values()), atol=0.25)
 
 
-def test_the_fast_sum_over_pairs_equals_the_plain_one():
-    random_numbers = np.random.default_rng(2)
-    machine = ToxicityModel(np.arange(6), 0.5, random_numbers.normal(size=6), random_numbers.normal(size=(6, 3)))
-    present = [0, 2, 3, 5]
-    pairs = sum(machine.factors[one] @ machine.factors[other] for one, other in combinations(present, 2))
-    (found,) = machine.log_odds(np.isin(np.arange(6), present)[None].astype(float))
-    assert found == pytest.approx(0.5 + machine.weights[present].sum() + pairs)
+@pytest.mark.parametrize(("other_words", "share_terms"), [(0, toxicity.SHARE_TERMS), (20, 25_000)])
+def test_pairs_are_learned_where_no_term_says_anything_alone(spark, monkeypatch, other_words, share_terms):
+    monkeypatch.setattr(toxicity, "SHARE_TERMS", share_terms)
+    draw, phrases = random.Random(2), list(IS_TOXIC)[:4]
+    texts = [" ".join([phrase, *prose(draw, other_words, 200)]) for phrase in phrases * 500]
+    labels = table(spark, LABELS, list(enumerate(map(IS_TOXIC.get, phrases * 500))))
+    learned = learn_toxicity(documents(spark, texts), labels)
+    scores = values_of(score_toxicity(documents(spark, phrases), learned), "toxicity")
+    assert min(scores[:2]) > 0.8 and max(scores[2:]) < 0.2
+
+
+def buckets(text: str) -> Counter:
+    """How often a text has each term, word by word."""
+
+    def hashed(word: str) -> np.ndarray:
+        return Words.between_blanks(pa.array([word])).hashes()
+
+    words = re.findall("[a-z0-9]+", text.lower())
+    stems = [mixed(hashed(word[:size])) for word in words for size in STEM_BYTES if len(word) >= size]
+    return Counter(int(value[0]) % BUCKETS for value in [*map(hashed, words), *stems])
+
+
+def test_scores_equal_a_plain_sum_over_all_terms_and_pairs(spark):
+    texts = ["Blorping, blorped BLORP!", "a zed " * 900 + "and a quill", "unknown zed"]
+    terms, numbers = list(buckets(" ".join(texts[:2]))), np.random.default_rng(2)
+    weights, factors = numbers.normal(0, 0.3, len(terms)), numbers.normal(0, 0.2, (len(terms), 3))
+    machine = Machine(np.array(terms, np.int32), 0.5, weights, factors)
+
+    def plainly(text: str) -> float:
+        known = [(terms.index(term), (1 + math.log2(n)) ** 0.5) for term, n in buckets(text).items() if term in terms]
+        pairs = sum(x * y * factors[one] @ factors[other] for (one, x), (other, y) in combinations(known, 2))
+        return 1 / (1 + math.exp(-0.5 - sum(x * weights[one] for one, x in known) - pairs))
+
+    for same in (machine, averaged([machine, Machine(machine.terms[::-1], 0.5, weights[::-1], -factors[::-1])])):
+        scores = values_of(score_toxicity(documents(spark, texts), same), "toxicity")
+        assert scores == pytest.approx(list(map(plainly, texts)))
 
 
 def test_held_out_labels_are_predicted(spark, large_sample):
