@@ -7,10 +7,13 @@ The language whose prototype has the highest cosine with a text's profile is the
 
 A trigram weighs as the square root of its count, which keeps a repeated word from drowning the
 rest. Weights are whole numbers, so no result depends on how rows are batched or partitioned.
+
+Some prototype is nearest even to a text in a language that was never learned. What gives such a text
+away is a cosine far below the usual one, which rises with length and is learned from held-out texts.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import distinct_values, mixed, owners
+from tallyhouse.llm.arrays import distinct_values, find_rows, mixed, owners
 from tallyhouse.llm.words import slices, small_batches, utf8, whole_text
 
 UNDETERMINED = "und"
@@ -28,14 +31,22 @@ MAX_LANGUAGES = 4096
 _LETTER_BITS = 21
 _WEIGHT_STEPS = 4
 _TRIGRAMS_AT_ONCE = 128
+# Lengths count distinct trigrams, and each class is the root of two times as long as the one before.
+_LENGTH_CLASSES = 32
+_COSINE_STEPS = 100
+_EXAMPLES_FOR_A_MEDIAN = 5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in alphabetical order, and a prototype of length 1 for each."""
+    """The learned languages in alphabetical order, and a prototype of length 1 for each.
+
+    `floors` has, by language and length class, the least cosine of a text that counts as in that language.
+    """
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    floors: np.ndarray
 
 
 def learn_languages(
@@ -67,41 +78,90 @@ def learn_languages(
     if len(prototypes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_column} holds more than {MAX_LANGUAGES} languages")
     bundles = prototypes["bundle"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-    return LanguageModel(tuple(prototypes["lang"].to_pylist()), _unit_length(bundles))
+    floors = np.zeros((len(bundles), _LENGTH_CLASSES))
+    return LanguageModel(tuple(prototypes["lang"].to_pylist()), _unit_length(bundles), floors)
+
+
+def learn_floors(
+    model: LanguageModel, examples: DataFrame, text_column: str = "text", lang_column: str = "lang", share: float = 0.6
+) -> LanguageModel:
+    """The model with floors at this `share` of the median held-out cosine of each language and length.
+
+    The examples are halved by the hash of their text, and every one is scored against its language's
+    prototype from the other half. A length with too few of them takes the median of the nearest that
+    has enough, lowered if that one is longer. A language with too few altogether has no floor.
+    """
+    if not model.languages:
+        return model
+    text = whole_text(text_column)
+    number = F.array_position(F.lit(list(model.languages)), F.col(lang_column).cast("string")) - 1
+    halves = examples.select((2 * number + F.pmod(F.xxhash64(text), 2)).alias("lang"), text.alias("text"))
+    halves = halves.where("lang >= 0")
+    learned = learn_languages(halves, dimensions=model.prototypes.shape[1])
+    shared = examples.sparkSession.sparkContext.broadcast((list(map(int, learned.languages)), learned.prototypes))
+    medians = (
+        halves.mapInArrow(lambda batches: _held_out(batches, *shared.value), "language long, length long, cosine long")
+        .groupBy("language", "length")
+        .agg(F.median("cosine").alias("median"), F.count("*").alias("examples"))
+        .where(f"examples >= {_EXAMPLES_FOR_A_MEDIAN}")
+        .groupBy("language")
+        .agg(F.expr("sort_array(collect_list(struct(length, median)))"))
+    )
+    floors, classes = np.zeros_like(model.floors), np.arange(_LENGTH_CLASSES)
+    for language, known in medians.collect():
+        lengths, usual = np.array(known).T
+        nearest = np.abs(classes[:, None] - lengths).argmin(axis=1)
+        # A cosine falls no faster than the root of the length.
+        lowered = 2.0 ** (np.minimum(classes - lengths[nearest], 0) / 4)
+        floors[language] = share * lowered * usual[nearest] / _COSINE_STEPS
+    return replace(model, floors=floors)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add `lang_pred` and `lang_score`, the cosine with its prototype (0 if negative), to every row.
+    """Add `lang_pred`, its cosine as `lang_score` (0 if negative), and `lang_fits`: whether that reaches its floor.
 
-    The whole text counts, however long. A text that is null or has no letter is `und` with score 0,
-    as is every text under a model without languages. Ties go to the first language in the alphabet.
-    Other columns pass through, except those with the two new names. Nothing is shuffled.
+    The whole text counts, however long. A text that is null or has no letter is `und` with score 0
+    and does not fit, as is every text under a model without languages. Ties go to the first language
+    in the alphabet. Other columns pass through, except those with the new names. Nothing is shuffled.
     """
-    prototypes = docs.sparkSession.sparkContext.broadcast(model.prototypes)
-    names = [*model.languages, UNDETERMINED]
+    shared = docs.sparkSession.sparkContext.broadcast((model.prototypes, model.floors))
+    names, added = [*model.languages, UNDETERMINED], ["lang_pred", "lang_score", "lang_fits"]
 
-    @F.arrow_udf("lang_pred string, lang_score double")
+    @F.arrow_udf("lang_pred string, lang_score double, lang_fits boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+        prototypes, floors = shared.value
+        best, score, fits = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.zeros(len(texts), bool)
         for part in slices(texts) if len(names) > 1 else ():
-            cosines, has_letters = _cosines(texts[part], prototypes.value)
-            best[part][has_letters] = cosines.argmax(axis=1)[has_letters]
+            cosines, length = _cosines(texts[part], prototypes)
+            best[part][length >= 0] = cosines.argmax(axis=1)[length >= 0]
             score[part] = cosines.max(axis=1).clip(0, 1)
-        return pa.StructArray.from_arrays([pa.array(names).take(best), score], ["lang_pred", "lang_score"])
+            fits[part] = (length >= 0) & (score[part] >= floors[cosines.argmax(axis=1), length])
+        return pa.StructArray.from_arrays([pa.array(names).take(best), score, fits], added)
 
     predicted = predict(whole_text(text_column))
-    return docs.withColumns({"lang_pred": predicted["lang_pred"], "lang_score": predicted["lang_score"]})
+    return docs.withColumns({name: predicted[name] for name in added})
 
 
 def _cosines(texts: pa.Array, prototypes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cosine of each text with each prototype, and whether the text has a letter."""
+    """The cosine of each text with each prototype, and the text's length class, which is -1 without a letter."""
     trigrams, bounds = _trigrams(texts)
     distinct, numbers = distinct_values(trigrams)
     pairs, counts = np.unique(numbers * len(texts) + owners(bounds), return_counts=True)
     number, text = np.divmod(pairs, len(texts))
     profiles = np.zeros((len(texts), prototypes.shape[1]), np.float32)
     _bundle(profiles, text, distinct, number, counts)
-    return (_unit_length(profiles) @ prototypes.T).round(12), np.diff(bounds) > 0
+    length = np.searchsorted(1 << np.arange(_LENGTH_CLASSES), np.bincount(text, minlength=len(texts)) ** 2, "right")
+    return (_unit_length(profiles) @ prototypes.T).round(12), length - 1
+
+
+def _held_out(batches: Iterator[pa.RecordBatch], halves: list[int], prototypes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each text whose language has another half, its cosine with that half in whole steps."""
+    for batch in small_batches(batches):
+        half, (cosines, length) = batch["lang"].to_numpy(), _cosines(batch["text"], prototypes)
+        other = find_rows(half[:, None] ^ 1, np.array(halves, np.int64)[:, None])
+        rows = np.flatnonzero((other >= 0) & (length >= 0))
+        steps = np.rint(_COSINE_STEPS * cosines[rows, other[rows]]).astype(np.int64)
+        yield pa.record_batch({"language": half[rows] // 2, "length": length[rows], "cosine": steps})
 
 
 def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,9 @@
 import random
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,9 +14,23 @@ from tallyhouse.sql_files import load_sql
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
     id key row place position size digest copies block anchor weight run stretch address parcel asker node host path
-    rule verdict score rank vector terms family item shingle document _slice _place
+    rule verdict score rank vector terms family item shingle document _slice _place tile leaf shelf share clan reach
 """.split()
 
+# Dutch, Italian, Polish and Russian, none of which the generated documents have.
+FOREIGN_TEXTS = [
+    """De gemeenteraad heeft gisteren besloten dat de oude brug over de rivier volgend jaar wordt vervangen. Volgens de
+    wethouder is het onderhoud te duur geworden en kunnen zware vrachtwagens er niet meer veilig overheen rijden.""",
+    """Il consiglio comunale ha deciso ieri che il vecchio ponte sul fiume sarà sostituito l'anno prossimo. Secondo
+    l'assessore la manutenzione è diventata troppo costosa e i camion non possono più attraversarlo in sicurezza.""",
+    """Rada miasta zdecydowała wczoraj, że stary most na rzece zostanie wymieniony w przyszłym roku. Według burmistrza
+    jego utrzymanie stało się zbyt drogie, a ciężkie samochody nie mogą już bezpiecznie po nim jeździć.""",
+    "Быстрая бурая лиса прыгает через собаку",
+]
+
+# Rows that no vector operator may use.
+UNUSABLE_VECTORS = [(900, None), (901, [1, None]), (902, [np.nan, 1]), (903, [1, -np.inf]), (None, [9, 9])]
+
 
 def table(spark, ddl: str, rows):
     """A frame of tuples, which needs no Python worker to be read."""
@@ -29,6 +45,31 @@ def documents(spark, texts):
     return table(spark, "doc_id bigint, text string", rows)
 
 
+def embeddings(spark, vectors):
+    """Vectors from a matrix, numbered from 0, or from a list of (id, vector)."""
+    rows = list(enumerate(vectors.tolist())) if isinstance(vectors, np.ndarray) else vectors
+    return table(spark, "vec_id bigint, embedding array<double>", rows)
+
+
+def stored_embeddings(folder: str) -> tuple[np.ndarray, list]:
+    """The vectors of a generated table as doubles, whose ids are their row numbers, and their labels."""
+    rows = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")
+    assert rows["vec_id"].to_pylist() == list(range(len(rows)))
+    return np.array(rows["embedding"].to_pylist()), rows["label"].to_pylist()
+
+
+def lloyd(points: np.ndarray, centres: np.ndarray, rounds: int) -> tuple[list, list, list]:
+    """Plain k-means with floored means: the last centres, and each point's centre and squared distance."""
+    exact = object if np.abs(points).max() > 10**6 else np.int64
+    points, centres = points.astype(exact), centres.astype(exact)
+    for rounds_left in range(rounds, -1, -1):
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        for used in set(nearest) if rounds_left else ():
+            centres[used] = points[nearest == used].sum(axis=0) // int((nearest == used).sum())
+    return centres.tolist(), nearest.tolist(), distances.min(axis=1).tolist()
+
+
 def with_clashes(rows, *outputs: str):
     """The rows with further columns, named like an operator's own and like its `outputs`."""
     names = [name for name in (*CLASHING_NAMES, *outputs) if name not in rows.columns]

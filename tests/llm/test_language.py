@@ -6,8 +6,8 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.arrays import mixed
-from tallyhouse.llm.language import identify_language, learn_languages
-from tests.llm.support import documents, table, with_clashes
+from tallyhouse.llm.language import identify_language, learn_floors, learn_languages
+from tests.llm.support import FOREIGN_TEXTS, documents, table, with_clashes
 from tests.support.tables import values_of
 
 EXAMPLES = [
@@ -54,6 +54,19 @@ def test_held_out_documents_are_identified(spark, sample):
     assert np.mean([lang == predicted for held_out, lang, predicted, _ in rows if held_out]) > 0.99
 
 
+def test_floors_turn_away_languages_that_were_never_learned(spark, sample):
+    docs = queries.read_table(spark, sample, "documents")
+    examples = docs.where("doc_id % 2 = 0")
+    learned = learn_floors(learn_languages(examples), examples)
+    assert np.mean(values_of(identify_language(docs.where("doc_id % 2 = 1"), learned), "lang_fits")) > 0.98
+    assert not any(values_of(identify_language(documents(spark, [*FOREIGN_TEXTS, None, "1"]), learned), "lang_fits"))
+
+
+def test_a_language_with_few_examples_has_no_floor(spark, model):
+    examples = with_clashes(table(spark, "text string, lang string", [*EXAMPLES, ("not in the model", "xx")]))
+    assert not learn_floors(model, examples).floors.any() and not learn_floors(model, examples.limit(0)).floors.any()
+
+
 def test_odd_texts(spark, model):
     mostly_german = "the fox " * 50 + "1 " * 2_000_000 + EXAMPLES[1][0] * 200
     docs = documents(spark, [None, "", "12 + 3 = ²!", "the fox", "the fox", mostly_german])
