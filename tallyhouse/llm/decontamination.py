@@ -1,12 +1,14 @@
 """Finding the benchmark items that documents quote, so that a model is not trained on its own exam.
 
-A window as long as an item slides over every document, word by word. Where its SimHash is within a
-few bits of the item's, the place is a candidate, and an exact comparison of shingles decides. Item
-lengths are rounded down by at most a fifth, so that a few window sizes serve all items; each item is
-indexed under all its own windows of its size. A verbatim quotation thus has the item's very
-fingerprint and is always found. An edited one is found whenever a window stays within the radius.
+An item-sized window slides over every document, word by word. Where its SimHash is within a few bits
+of one of the item's, the place is a candidate, and an exact comparison of shingles decides. A window
+is as long as the shortest stretch of the item that can count as a quotation, rounded down by at most a
+fifth so that a few sizes serve all items, and each item is indexed under all its own windows. So a
+verbatim quotation has one of the item's very fingerprints and is always found. An edited one is found
+whenever a window stays within the radius.
 
 Words are runs of letters and digits, lower-cased, so case, punctuation and layout make no difference.
+In Chinese, Japanese, Thai and other scripts without spaces, each character is a word.
 """
 
 from collections import defaultdict
@@ -27,6 +29,8 @@ _MATCHES = "array<struct<item_id: bigint, similarity: double, first_word: bigint
 _ARROW_MATCHES = pa.list_(
     pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
 )
+# Added or dropped words shift a quotation, so a place that comes this near is also tried this many words either way.
+_NEAR_MISS, _SHIFT = 0.2, 4
 
 
 @dataclass(frozen=True)
@@ -137,7 +141,8 @@ class _ItemIndex:
         self._items, self._rule = items, rule
         words = Words.between_blanks(items["text"].combine_chunks())
         hashes, self._lengths = words.hashes(), np.diff(words.bounds)
-        item_sizes = _window_sizes(self._lengths)
+        dispensable = (1 - rule.min_similarity) * np.maximum(self._lengths - rule.shingle_words, 0)
+        item_sizes = _window_sizes(self._lengths - np.ceil(dispensable).astype(np.int64))
         self._by_size = {}
         for size in np.unique(item_sizes).tolist():
             members = np.flatnonzero(item_sizes == size)
@@ -154,6 +159,9 @@ class _ItemIndex:
         found = [[] for _ in range(len(texts))]
         for (text, item), places in starts.items():
             best = self._best_window(words, text, item, sorted(places))
+            if self._rule.min_similarity - _NEAR_MISS <= best["similarity"] < 1:
+                nearby = range(max(best["first_word"] - _SHIFT, 0), best["first_word"] + _SHIFT + 1)
+                best = self._best_window(words, text, item, [words.bounds[text] + start for start in nearby])
             if best["similarity"] >= self._rule.min_similarity:
                 found[text].append(best)
         return found

@@ -1,5 +1,6 @@
 """Cutting batches of texts into words and shingles, without a Python object per word."""
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -16,6 +17,11 @@ from tallyhouse.llm.arrays import GOLDEN, bounds_of, distinct_rows, mixed, range
 # The text that a Python task works on at once. Its working memory is a few dozen times as much.
 BATCH_BYTES = 2 << 20
 
+# The scripts that are written without spaces between words, and the signs that lengthen or voice a kana.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}ーｰﾞﾟ"
+# In UTF-8, all their characters begin with one of these bytes.
+_MAY_BE_UNSPACED = re.compile(b"[\xe0\xe1\xe3-\xf0]")
+
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -73,8 +79,10 @@ class Words:
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> "Words":
-        """Runs of letters, marks and digits of any script, lower-cased."""
+        """Runs of letters, marks and digits of any script, lower-cased; in scripts without spaces, each character."""
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]+", " ")
+        if _MAY_BE_UNSPACED.search(utf8(plain)[0]):
+            plain = pc.replace_substring_regex(plain, f"[{_UNSPACED}]", r" \0 ")
         return cls._split(plain, _FOLD_SYMBOLS)
 
     @classmethod

@@ -1,6 +1,8 @@
 """The benchmark items in these tests are made up."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -65,6 +67,57 @@ def test_edited_quotations_are_found_and_scrambled_or_partial_ones_are_not(spark
     assert [[match["similarity"] for match in matches] for matches in found] == [[0.9]] * 40 + [[]] * 80
 
 
+def by_every_window(texts: list[list[str]], items: list[list[str]]) -> dict[tuple[int, int], float]:
+    """The similarity of the best window, for each text and item that have a shingle in common."""
+
+    def shingles(words: list[str]) -> set[tuple]:
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    of_items, best = list(map(shingles, items)), {}
+    holders = Counter(shingle for own in of_items for shingle in own)
+
+    def weight(some: set[tuple]) -> int:
+        return sum(int(1000 * math.log2(1 + len(items) / holders[shingle])) for shingle in some)
+
+    for text, (words, in_text) in enumerate(zip(texts, map(shingles, texts))):
+        for item, own in enumerate(of_items):
+            if own & in_text:
+                windows = (shingles(words[at : at + len(items[item])]) for at in range(len(words)))
+                best[text, item] = max(weight(own & window) for window in windows) / weight(own)
+    return best
+
+
+def test_recall_of_edited_quotations_against_trying_every_window(spark, record_property):
+    draw, texts = random.Random(5), []
+    template = prose(draw, 9)
+    items = [template * (n % 3 == 0) + prose(draw, draw.randrange(12, 120), 500) for n in range(100)]
+    for words in map(list, items * 10):
+        for _ in range(draw.randint(1, 1 + len(words) // 25)):
+            at, (dropped, added) = draw.randrange(len(words)), draw.choice([(1, 1), (1, 0), (0, 1), (2, 3)])
+            words[at : at + dropped] = prose(draw, added)
+        words = words[: len(words) - draw.choice([0, 0, len(words) // 8])]
+        texts.append(prose(draw, draw.choice([0, 20])) + words + prose(draw, draw.choice([0, 20])))
+    expected = {pair: similarity for pair, similarity in by_every_window(texts, items).items() if similarity >= 0.8}
+
+    matches = quotations(spark, list(map(" ".join, texts)), list(enumerate(map(" ".join, items))))
+    found = {(text, match["item_id"]): match["similarity"] for text, own in enumerate(matches) for match in own}
+    record_property("found of expected", (len(found), len(expected)))
+    assert found.items() <= expected.items() and len(found) >= 0.95 * len(expected) > 400
+
+
+@pytest.mark.parametrize(
+    ("before", "item", "after"),
+    [
+        ("老师在课堂上问我们", "哪一条河流经古城并且在春天时常淹没两岸的农田", "大家都答不上来"),
+        ("先生は", "どのカフェでコーヒーを飲むのが一番すきですか", "と聞いた"),
+        ("ครูถามว่า", "แม่น้ำสายใดไหลผ่านเมืองเก่า", "แต่ไม่มีใครตอบ"),
+    ],
+)
+def test_items_are_found_in_scripts_without_spaces(spark, before, item, after):
+    found = quotations(spark, [before + item + after, before + item[:9] + after], [(1, f"{item}？")])
+    assert found == [[{"item_id": 1, "similarity": 1, "first_word": len(before), "n_words": len(item)}], []]
+
+
 def test_a_template_that_all_items_share_weighs_little(spark):
     draw = random.Random(4)
     template = prose(draw, 50)
