@@ -11,7 +11,9 @@ import numpy as np
 
 Features = Sequence[Sequence[str]]
 
-_EPOCHS, _LEARNING_RATE, _PENALTY = 8, 0.5, 1e-4
+_EPOCHS, _LEARNING_RATE, _PENALTY = 4, 0.4, 1e-4
+# In training each wrong label gets this head start, so the right one learns to win clearly.
+_MARGIN = 3
 
 
 @dataclass(frozen=True)
@@ -21,11 +23,14 @@ class ChainModel:
     weights: dict[str, float]
     transitions: list[list[float]]
 
+    def scores(self, items: Features) -> list[float]:
+        """What each item's own features say for yes."""
+        return [sum([self.weights.get(name, 0.0) for name in item]) for item in items]
+
     def best_labels(self, items: Features) -> list[bool]:
         """The labelling with the highest score, by the Viterbi algorithm. Ties go to no."""
         (no_no, no_yes), (yes_no, yes_yes) = self.transitions
-        scores = [sum([self.weights.get(name, 0.0) for name in item]) for item in items]
-        if not scores:
+        if not (scores := self.scores(items)):
             return []
         no, yes, came_from_yes = 0.0, scores[0], []
         for score in scores[1:]:
@@ -38,7 +43,10 @@ class ChainModel:
 
 
 def fit_chain(examples: Sequence[tuple[Features, Sequence[bool]]]) -> ChainModel:
-    """Maximise the penalised conditional likelihood of non-empty labelled sequences, by AdaGrad."""
+    """Maximise the penalised conditional likelihood of non-empty labelled sequences, by AdaGrad.
+
+    The result is the mean over the steps of the last epoch, so it does not hang on their order.
+    """
     names = sorted({name for items, _ in examples for item in items for name in item})
     columns = {name: column for column, name in enumerate(names)}
     sequences = []
@@ -49,15 +57,18 @@ def fit_chain(examples: Sequence[tuple[Features, Sequence[bool]]]) -> ChainModel
     parameters, squares = np.zeros(len(names) + 4), np.full(len(names) + 4, 1e-2)
     random = np.random.default_rng(0)
     for _ in range(_EPOCHS):
+        mean = np.zeros(len(parameters))
         for chosen in random.permutation(len(sequences)):
             item, feature, labels = sequences[chosen]
-            yes, pairs = marginals(np.bincount(item, parameters[feature], len(labels)), parameters[-4:].reshape(2, 2))
+            scores = np.bincount(item, parameters[feature], len(labels)) + _MARGIN * (1 - 2 * labels)
+            yes, pairs = marginals(scores, parameters[-4:].reshape(2, 2))
             by_feature = np.bincount(feature, (yes - labels)[item], len(names))
             by_transition = pairs.ravel() - np.bincount(2 * labels[:-1] + labels[1:], minlength=4)
             gradient = np.append(by_feature, by_transition) + _PENALTY * parameters
             squares += gradient**2
             parameters -= _LEARNING_RATE * gradient / np.sqrt(squares)
-    return ChainModel(dict(zip(names, parameters.tolist())), parameters[-4:].reshape(2, 2).tolist())
+            mean += parameters / len(sequences)
+    return ChainModel(dict(zip(names, mean.tolist())), mean[-4:].reshape(2, 2).tolist())
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,57 +1,63 @@
 """The main text of web pages, chosen block by block with a conditional random field.
 
-The model reads a page as a chain of leaf blocks. It weighs each block's ancestor tags, what their
-names say, and the shape of its text, together with the labels of its neighbours.
-
-Pages are labelled by a given main text, or else by their own markup where it marks the content. Each
-is also learned from with that markup hidden, which teaches the model to read pages that have none.
+A page is read as a chain of leaf blocks, twice. The first model weighs each block's ancestor tags, the
+words in their names and the shape of its text. Where it expects the most main text lies the *heart* of
+the article. The second weighs the same in relation to the heart, together with the labels of the block's
+neighbours, and Viterbi decoding gives the main text. So a misleading name above the whole article does
+no harm, while the same name on a box beside it does. `page_features` has the features.
 """
 
-import re
-from collections.abc import Iterator
-from importlib import resources
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.chain_crf import ChainModel, Features, fit_chain
-from tallyhouse.llm.html_blocks import CONTENT_TAGS, FURNITURE_TAGS, Block, Element, Region, leaf_blocks
+from tallyhouse.llm.html_blocks import leaf_blocks
+from tallyhouse.llm.labelled_pages import Labelled, hand_labelled_pages
+from tallyhouse.llm.page_features import Page
 from tallyhouse.llm.tables import bounded_sample
 from tallyhouse.llm.words import whole_text
 
-_LANDMARKS = FURNITURE_TAGS | CONTENT_TAGS
-_ROOT_TAGS = {"html", "body"}
-# Phrases of the small print that surrounds articles.
-_SMALL_PRINT = re.compile(r"©|all rights|copyright|cookies|privacy|subscribe|sign (in|up)|log ?in|sponsored|advertis")
-_SHORT_CHARS = 200
-# The shipped example pages are few, so each counts as this many.
-_EXAMPLE_WEIGHT = 8
+_VARIATIONS = 100
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """The model that finds a page's `heart`, and the one that labels the blocks `around` it."""
+
+    heart: ChainModel
+    around: ChainModel
 
 
 def learn_extractor(
-    pages: DataFrame,
+    labelled: DataFrame | None = None,
     html_column: str = "html",
-    main_text_column: str | None = None,
-    max_pages: int = 200,
+    main_text_column: str = "main_text",
+    max_pages: int = 500,
     max_page_bytes: int = 256_000,
-) -> ChainModel:
-    """Fit the model to a sample of the pages and to the layouts in `example_pages/`.
+) -> Extractor:
+    """Fit the models to the hand-labelled pages that come with the library, and to a sample of `labelled` ones.
 
     The sample has at most `max_pages` pages of at most `max_page_bytes` each, chosen by their hash.
-    Where `main_text_column` is not null, the blocks that it holds are the page's main text. Other
-    pages count only if their markup marks their content. With no usable page, as in an empty table,
-    the shipped layouts alone are learned.
+    The blocks that spell out a page's main text are its article. Pages whose html or main text is null
+    teach nothing, and neither does an empty table.
     """
-    main_text = F.col(main_text_column) if main_text_column else F.lit(None)
-    labelled = pages.select(whole_text(html_column).alias("html"), main_text.cast("string").alias("main_text"))
-    sample = bounded_sample(labelled.where(F.octet_length("html") <= max_page_bytes), max_pages, "html", "main_text")
-    shipped = sorted(resources.files(__package__).joinpath("example_pages").iterdir(), key=lambda file: file.name)
-    examples = [example for file in shipped for example in _examples(file.read_text("utf-8"), None)] * _EXAMPLE_WEIGHT
-    return fit_chain(examples + [example for page in sample.collect() for example in _examples(*page)])
-
-
-def extract_main_text(pages: DataFrame, model: ChainModel, html_column: str = "html") -> DataFrame:
+    examples = list(hand_labelled_pages(_VARIATIONS))
+    if labelled is not None:
+        given = labelled.select(whole_text(html_column).alias("html"), F.col(main_text_column).alias("text"))
+        given = given.where(f"octet_length(html) <= {max_page_bytes} AND octet_length(text) <= {max_page_bytes}")
+        sample = bounded_sample(given, max_pages, "html", "text").collect()
+        examples += filter(None, (_aligned(*page) for page in sample))
+    pages = [Page([block for block, _ in example]) for example in examples]
+    labels = [[is_main for _, is_main in example] for example in examples]
+    # Every other page hides the blocks' places, so that the marks learn to decide on their own.
+    heart = fit_chain([(page.features(with_places=at % 2 == 0), labels[at]) for at, page in enumerate(pages)])
+    return Extractor(heart, fit_chain([(_around_heart(page, heart), own) for page, own in zip(pages, labels)]))
+
+
+def extract_main_text(pages: DataFrame, model: Extractor, html_column: str = "html") -> DataFrame:
     """Add `text` to every row: the blocks of the whole page that the model takes for its article.
 
     Character references are decoded, white space within a block becomes one space, and the blocks
@@ -67,75 +73,21 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html_column: str = "h
     return pages.withColumn("text", extract(whole_text(html_column)))
 
 
-def main_text(html: str, model: ChainModel) -> str:
-    blocks = leaf_blocks(html)
-    return " ".join(block.text for block, is_main in zip(blocks, model.best_labels(_features(blocks))) if is_main)
+def main_text(html: str, model: Extractor) -> str:
+    if not (blocks := leaf_blocks(html)):
+        return ""
+    labels = model.around.best_labels(_around_heart(Page(blocks, model.heart.weights), model.heart))
+    return " ".join(block.text for block, is_main in zip(blocks, labels) if is_main)
 
 
-def _examples(html: str, text: str | None) -> Iterator[tuple[Features, list[bool]]]:
-    blocks = leaf_blocks(html)
-    surest = _surest_region(blocks)
-    if blocks and (text is not None or surest > Region.UNMARKED):
-        labels = [block.element.region == surest for block in blocks] if text is None else _found_in(text, blocks)
-        yield _features(blocks), labels
-        yield _features(blocks, sees_landmarks=False), labels
+def _around_heart(page: Page, heart: ChainModel) -> Features:
+    return page.features_around(page.heart(heart.scores(page.features())))
 
 
-def _found_in(text: str, blocks: list[Block]) -> list[bool]:
-    """Which blocks, read in order, spell out the text."""
-    rest, labels = " ".join(text.split()) + " ", []
-    for block in blocks:
-        labels.append(rest.startswith(block.text + " "))
-        rest = rest.removeprefix(block.text + " ")
-    return labels
-
-
-def _surest_region(blocks: list[Block]) -> Region:
-    return max((block.element.region for block in blocks), default=Region.UNMARKED)
-
-
-def _features(blocks: list[Block], sees_landmarks: bool = True) -> Features:
-    """Each block's features, with weights of their own for each kind of region.
-
-    A long paragraph is likely to be the article on an unmarked page, but not among the comments.
-    """
-    if not blocks:
-        return []
-    surest = _surest_region(blocks)
-    regions = [_region_kind(block.element.region, surest) if sees_landmarks else "unmarked" for block in blocks]
-    eligible = [block for block, region in zip(blocks, regions) if region != "furniture"] or blocks
-    wordiest = max((block.element.parent or block.element for block in eligible), key=lambda parent: parent.text_chars)
-    return [
-        [region + name for name in _tag_features(block.element, sees_landmarks) + _text_features(block, wordiest)]
-        for block, region in zip(blocks, regions)
-    ]
-
-
-def _region_kind(region: Region, surest: Region) -> str:
-    if region < Region.UNMARKED:
-        return "furniture"
-    if region == surest:
-        return "unmarked" if region == Region.UNMARKED else "content"
-    return "beside content"
-
-
-def _tag_features(element: Element, sees_landmarks: bool) -> list[str]:
-    tags = element.ancestor_tags if sees_landmarks else element.ancestor_tags - _LANDMARKS
-    own = element.tag if element.tag in tags else "div"
-    return [": any", f": tag {own}", *(f": inside {tag}" for tag in sorted(tags - _ROOT_TAGS))]
-
-
-def _text_features(block: Block, wordiest: Element) -> list[str]:
-    """The shape of the text, and how near it lies to the element whose children have the most text."""
-    text, element, levels = block.text, block.element, 0
-    while element is not None and element is not wordiest and levels < 4:
-        element, levels = element.parent, levels + 1
-    features = [
-        f": words {min(text.count(' '), 127).bit_length()}",
-        f": links {int(3 * block.link_share + 0.9)}",
-        f": below wordiest {levels if element is wordiest else 'no'}",
-        ": ends sentence" if text[-1] in '.!?…。"”' else ": ends open",
-    ]
-    if len(text) < _SHORT_CHARS and _SMALL_PRINT.search(text.lower()):
-        features.append(": small print")
-    return features
+def _aligned(html: str, text: str) -> Labelled:
+    """The page's blocks, each with whether it is the next stretch of the text."""
+    text, at, page = " ".join(text.split()) + " ", 0, []
+    for block in leaf_blocks(html):
+        page.append((block, text.startswith(block.text + " ", at)))
+        at += (len(block.text) + 1) * page[-1][1]
+    return page

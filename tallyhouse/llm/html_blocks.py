@@ -3,7 +3,6 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from enum import IntEnum
 from html.parser import HTMLParser
 
 # HTML elements by how they lay text out.
@@ -12,6 +11,7 @@ _INLINE = frozenset(
     ruby s samp source small span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_ROOTS = frozenset({"html", "head", "body"})
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
@@ -25,149 +25,123 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# How authors mark a page's furniture and its content: by tag, or by a word in a class, id or role.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-CONTENT_TAGS = frozenset({"article", "main"})
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion foot footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Names such as `has-sidebar` or `tag-social` tell about an element, not what it is.
-_DESCRIBING_NAME = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_STEM_LETTERS = 6
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
+_LONG_REFERENCE = re.compile("(?<=&#)[0-9]{9,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Region(IntEnum):
-    """What the markup around a block says it is, from furniture to the surest sign of content."""
-
-    FURNITURE = 0
-    FORM = 1
-    UNMARKED = 2
-    NAMED_CONTENT = 3
-    MAIN = 4
-    ARTICLE = 5
-
-
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, with what it inherits. `text_chars` counts the unlinked text of its children."""
+    """Its `marks` are `<tag`, `.word` for each word in its class, id or role, and `=word` for a name of one word."""
 
     tag: str
     parent: "Element | None"
-    ancestor_tags: frozenset[str]
-    region: Region
-    text_chars: int = 0
+    depth: int
+    marks: tuple[str, ...]
 
 
 @dataclass(slots=True)
 class Block:
+    """A run of text. `element` is the innermost that holds all of it, and `box` holds it and the blocks beside it."""
+
     text: str
     link_share: float
     element: Element
+    box: Element
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space reduced to single spaces.
 
-    Any string is accepted: open elements end with the page, and stray or cut-off tags are ignored.
+    Any string is accepted. Open elements end with the page, stray or cut-off tags are ignored, a
+    malformed declaration is a comment, and a reference beyond Unicode is U+FFFD.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", html))
     reader.close()
     return reader.blocks
 
 
-def _own_region(tag: str, attributes: dict[str, str | None]) -> Region:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))} if names.strip() else ()
-    if tag in ("html", "body"):
-        return Region.UNMARKED
-    if tag == "main" or attributes.get("role") == "main":
-        return Region.MAIN
-    if tag == "form":
-        return Region.FORM
-    if tag in FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
-        return Region.FURNITURE
-    if tag == "article":
-        return Region.ARTICLE
-    return Region.UNMARKED if _CONTENT_WORDS.isdisjoint(words) else Region.NAMED_CONTENT
-
-
-def _nested(outer: Region, own: Region) -> Region:
-    """Furniture is furniture throughout, but a form or a misnamed wrapper may enclose the whole page."""
-    if outer == Region.FURNITURE:
-        return Region.MAIN if own == Region.MAIN else outer
-    if own == Region.UNMARKED:
-        return outer
-    return own if own < Region.UNMARKED else max(outer, own)
+def _marks(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
+    marks = [f"<{tag}"]
+    for name in " ".join(attributes.get(kind) or "" for kind in ("class", "id", "role")).split() if attributes else ():
+        stems = [word.lower().removesuffix("s")[:_STEM_LETTERS] for word in _NAME_WORD.findall(name)]
+        marks += [f"{sign}{stem}" for stem in stems for sign in (".=" if len(stems) == 1 else ".")]
+    return tuple(marks)
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        # Each open element: its tag, the block-level element that it is or lies in, and whether it is unseen.
-        self._open = [("", Element("", None, frozenset(), Region.UNMARKED), False)]
+        # Each open element, the block-level element that it is or lies in, and whether it is unseen.
+        root = Element("", None, 0, ("<",))
+        self._open = [(root, root, False)]
         self._depths = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
+        # The innermost element around all text of the block so far, and the least depth since that text began.
+        self._holder, self._least_depth = None, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         attributes = dict(attrs)
         hides = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        region = _own_region(tag, attributes)
         if tag == "br":
             self.handle_data(" ")
         elif tag == "hr":
             self._end_block()
-        if tag in _VOID:
+        if tag in _VOID or tag in _ROOTS:
             return
 
-        _, element, is_unseen = self._open[-1]
-        if not (hides or is_unseen) and (tag not in _INLINE or region == Region.FURNITURE):
+        _, around, is_unseen = self._open[-1]
+        starts_block = not (hides or is_unseen or tag in _INLINE)
+        if starts_block:
             self._end_block()
-            while tag not in _INLINE and (element.tag == "p" or element.tag in _ENDS.get(tag, ())):
-                self._close(element.tag)
-                element = self._open[-1][1]
-            element = Element(tag, element, element.ancestor_tags | {tag}, _nested(element.region, region))
-        self._depths[tag].append(len(self._open))
-        self._open.append((tag, element, hides or is_unseen))
+            while around.tag == "p" or around.tag in _ENDS.get(tag, ()):
+                self._close(around.depth)
+                around = self._open[-1][1]
+        element = Element(tag, self._open[-1][0], len(self._open), _marks(tag, attributes))
+        self._depths[tag].append(element.depth)
+        self._open.append((element, element if starts_block else around, hides or is_unseen))
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._depths[tag]:
-            return
-        element = self._open[self._depths[tag][-1]][1]
-        # The end of an inline element does not end a block that began inside it.
-        if element.tag == tag or element is self._open[-1][1]:
-            self._close(tag)
+        if self._depths[tag]:
+            element, around, _ = self._open[self._depths[tag][-1]]
+            # The end of an inline element does not end a block that began inside it.
+            if around in (element, self._open[-1][1]):
+                self._close(element.depth)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._parts.append(data)
-            self._link_chars += len(data) if self._depths["a"] else 0
+        element, _, is_unseen = self._open[-1]
+        if is_unseen or not data:
+            return
+        self._parts.append(data)
+        self._link_chars += len(data) if self._depths["a"] else 0
+        if not data.isspace():
+            self._holder = self._open[self._least_depth][0] if self._holder else element
+            self._least_depth = self._holder.depth
+
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """As browsers do, read `<![` as the start of a comment that ends at the next `>`."""
+        return self.parse_bogus_comment(start)
 
     def close(self) -> None:
         if not _UNFINISHED_MARKUP.match(self.rawdata):
             super().close()
         self._end_block()
 
-    def _close(self, tag: str) -> None:
-        depth = self._depths[tag][-1]
+    def _close(self, depth: int) -> None:
         if self._open[depth - 1][1] is not self._open[-1][1]:
             self._end_block()
         while len(self._open) > depth:
-            self._depths[self._open.pop()[0]].pop()
+            self._depths[self._open.pop()[0].tag].pop()
+        self._least_depth = min(self._least_depth, depth - 1)
 
     def _end_block(self) -> None:
-        if not self._parts:
-            return
-        raw, element = "".join(self._parts), self._open[-1][1]
-        if text := " ".join(raw.split()):
-            self.blocks.append(Block(text, self._link_chars / len(raw), element))
-            (element.parent or element).text_chars += max(len(text) - self._link_chars, 0)
-        self._parts, self._link_chars = [], 0
+        if self._holder:
+            raw, around = "".join(self._parts), self._open[-1][1]
+            text = " ".join(raw.split())
+            self.blocks.append(Block(text, self._link_chars / len(raw), self._holder, around.parent or around))
+        self._parts, self._link_chars, self._holder = [], 0, None

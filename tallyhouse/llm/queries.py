@@ -117,7 +117,7 @@ def document_probabilities(spark: SparkSession, location: str) -> DataFrame:
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """The main text of each page, and its length."""
     pages = read_table(spark, location, "pages")
-    return extract_main_text(pages, learn_extractor(pages)).selectExpr(
+    return extract_main_text(pages, learn_extractor()).selectExpr(
         "page_id", "url", "text", "bigint(length(text)) AS n_chars"
     )
 

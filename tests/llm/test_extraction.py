@@ -7,6 +7,8 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.chain_crf import ChainModel, marginals
@@ -29,12 +31,27 @@ LAYOUTS = {
     "in a form": f"<form><ul>{LINKS}</ul><article>{STORY}<form><p>Write to us.</p></form></article></form>",
     "only furniture marked": f"<nav>{LINKS}</nav><div>{STORY}</div><div class=comments>{CHATTER}</div>",
     "unmarked": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>&copy; A site. <a href=/t>Terms</a></div>",
+    "wrapper named after its sidebar": f"""<nav>{LINKS}</nav><div class="content-sidebar-wrap"><article>{STORY}
+        </article><div class=sidebar>{CHATTER}</div></div>""",
+    "layout named after a sidebar": f'<main><div class="layout sidebar-right"><article>{STORY}</article></div></main>',
+    "open to comments": f'<article class="post comments-open">{STORY}</article><div id=comments>{CHATTER}</div>',
+    "open to comments and alone": f'<article class="post comments-open">{STORY}</article>',
+    "teaser beside main": f"<main>{STORY}</main><article><p>Read about the ferry next.</p></article>",
+    "teaser before content": f"<article><p>Read about the ferry next.</p></article><div id=content>{STORY}</div>",
+    "section with a telling id": f"""<article><p>{FIRST}</p><p>Few came.</p><section id="social-history">
+        <p>{SECOND}</p></section></article>""",
+    "highlighted word": f"<article>{STORY.replace('bridge', '<span class=search-highlight>bridge</span>')}</article>",
 }
+# Pieces of markup, many of them broken on purpose.
+FRAGMENTS = """
+    <p> </p> <div </div> <b> </b> <li> <td> <script> </script> <span hidden> <!-- --> <![ ]> <! <? </ < > / = ' " &# &#x
+    &amp; ; 0 99999999999 d800 CDATA[ if class=ad <article> <br/> <svg> é
+""".split() + [" ", "\n", "\x00", "\x1c"]
 
 
 @pytest.fixture(scope="module")
-def model(spark, sample):
-    return learn_extractor(queries.read_table(spark, sample, "pages"))
+def model():
+    return learn_extractor()
 
 
 @pytest.mark.parametrize(
@@ -46,6 +63,8 @@ def model(spark, sample):
         ("<p>a<span hidden>x</span><button><b>y</b></button>b</p><div style='display: none'><p>z</div>c", ["ab", "c"]),
         ("</p></div>a < b <b><p>c</b>d</p><a href='", ["a < b", "cd"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", ["a", "b", "c", "d", "e"]),
+        ("a<![foo]>b<![ if IE]>c<![1]", ["abc"]),
+        pytest.param(f"&#{'9' * 5_000};&#{'0' * 5_000}65;", ["\ufffdA"], id="long references"),
     ],
 )
 def test_leaf_blocks(page, blocks):
@@ -82,6 +101,15 @@ def test_layouts_that_were_never_learned(model, layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}</body></html>", model) == f"{FIRST} Few came. {SECOND}"
 
 
+@settings(deadline=None, database=None, max_examples=1_000)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
+@example(f"<a title='&#{'1' * 5_000}'>")
+def test_no_string_is_refused_and_none_loses_the_blocks_before_it(model, markup):
+    text = main_text(markup, model)
+    assert text.encode().decode() == " ".join(text.split())
+    assert [block.text for block in leaf_blocks(STORY + markup)[:3]] == [FIRST, "Few came.", SECOND]
+
+
 def test_given_main_texts_teach_what_no_markup_says(spark):
     def page(number):
         return f"<div><p>{FIRST} {SECOND}</p></div><dl><dt>Entry {number}</dt><dd>Its meaning</dd></dl>"
@@ -90,17 +118,17 @@ def test_given_main_texts_teach_what_no_markup_says(spark):
     assert main_text(page(99), learn_extractor(pages, main_text_column="wanted")) == "Entry 99 Its meaning"
 
 
-def test_odd_pages(spark):
+def test_odd_pages(spark, model):
     deep = "<article>" + "<div><b>" * 20_000 + FIRST + "</i>" * 20_000
     long = f"<article>{f'<p>{FIRST}' * 30_000}</article>"
     contents = [None, "", "<script>only()</script>", f"<nav>{LINKS}</nav>", deep, deep, long]
     pages = with_clashes(table(spark, "html string", [(content,) for content in contents]), "text", "main_text")
-    texts = values_of(extract_main_text(pages, learn_extractor(pages)), "text")
+    texts = values_of(extract_main_text(pages, model), "text")
     assert texts == ["", "", "", "", FIRST, FIRST, " ".join([FIRST] * 30_000)]
 
 
-def test_an_empty_table_still_gives_a_model(spark):
+def test_pages_without_labels_teach_nothing_and_an_empty_table_has_no_texts(spark):
     pages = table(spark, "html string", [])
-    shipped = learn_extractor(pages)
+    shipped = learn_extractor(table(spark, "html string, main_text string", [(None, "text"), (STORY, None)]))
     assert values_of(extract_main_text(pages, shipped), "text") == []
     assert main_text(LAYOUTS["semantic"], shipped) == f"{FIRST} Few came. {SECOND}"
