@@ -66,14 +66,11 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
     """Each document's shard and slot in a shuffle with even row counts, with its size and checksum."""
-    return assign_shards(read_table(spark, location, "documents").select("doc_id", "text"), SHARDS).selectExpr(
-        "doc_id",
-        "coalesce(octet_length(text), 0) + 16L AS size",
-        "crc32(coalesce(text, '')) AS text_crc32",
-        "'rows' AS law",
-        "shard",
-        "slot",
-        "int(NULL) AS grown_shard",
+    digests = read_table(spark, location, "documents").selectExpr(
+        "doc_id", "coalesce(octet_length(text), 0) + 16L AS size", "crc32(coalesce(text, '')) AS text_crc32"
+    )
+    return assign_shards(digests, SHARDS).selectExpr(
+        *digests.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

@@ -12,10 +12,13 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import row_number, running
+from tallyhouse.llm.tables import boxed, written, written_with
+from tallyhouse.operators.ordering import row_number, running, running_sum
+from tallyhouse.plans.parallelism import are_few, broadcast_if_few
 
-# Documents are wide rows, so short slices keep the tasks that number them even.
+# Short slices keep the tasks that number the rows even.
 _SLICE_ROWS = 16
+_ADDED = ("row_number", "shard", "slot")
 
 
 @dataclass(frozen=True)
@@ -74,45 +77,74 @@ class FeistelPermutation:
         return F.transform(once, lambda first: F.when(first < self.size, first).otherwise(walk_on(first)))[0]
 
 
-def assign_shards(rows: DataFrame, shards: int, key_column: str = "doc_id", seed: int = 0) -> DataFrame:
-    """Add `row_number` (from 0, in key order), `shard` and `slot` (gapless from 0) to every row.
+def assign_shards(rows: DataFrame, shards: int, key_column: str | None = "doc_id", seed: int = 0) -> DataFrame:
+    """Add `row_number` (from 0), `shard` and `slot` (gapless from 0) to every row.
 
-    The shards' row counts differ by at most one. The result depends on the rows, the seed and the
-    number of shards, but not on partitioning. Null keys come first, rows with equal keys are ordered
-    by a hash of their content, and identical rows get a slot each. Other columns pass through, null
-    or not, except those with the three new names. An empty table gives no rows. The rows are
-    shuffled once, in ranges of the key, and never meet in one task.
+    The shards' row counts differ by at most one. Rows are numbered in key order, so the result
+    depends on the rows, the seed and the number of shards, but not on partitioning. Null keys come
+    first, rows with equal keys are ordered by a hash of their content, and identical rows get a slot
+    each. Other columns pass through, null or not, except those with the three new names. An empty
+    table gives no rows.
+
+    Only the keys are sorted, as long as they are unique and few enough to be broadcast back to the
+    scan. Otherwise the rows are shuffled once, in ranges of the key. Without a `key_column`, the
+    rows of an unfiltered Parquet table are numbered as they are stored, by file name and place in the
+    file. That moves no row at any size, and is reproducible for as long as the files stay the same.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    key = rows.select(F.col(key_column).alias("key"))
-    size, keys = key.agg(F.count("*"), F.count_distinct("key")).first()
-    others = rows.drop("row_number", "shard", "slot").columns
-    boxed = rows.select(
-        F.col(key_column).alias("key"), F.struct(*(f"`{name.replace('`', '``')}`" for name in others)).alias("row")
-    )
-    # A unique key is order enough, which spares two of the three scans from reading whole rows.
-    order = ["key"] if keys == size else ["key", "xxhash64(to_json(row))"]
-    position = FeistelPermutation(size, seed).forward(F.col("place") - 1)
-    return (
-        running(boxed, [], order, _SLICE_ROWS, place=row_number())
-        .select("row", "place", position.alias("position"))
-        .selectExpr(
-            "row.*", "place - 1 AS row_number", f"int(position % {shards}) AS shard", f"position DIV {shards} AS slot"
-        )
+    numbered, size = _in_key_order(rows, key_column) if key_column else _in_stored_order(rows)
+    position = FeistelPermutation(size, seed).forward(F.col("row_number"))
+    return numbered.select("row", "row_number", position.alias("position")).selectExpr(
+        "row.*", "row_number", f"int(position % {shards}) AS shard", f"position DIV {shards} AS slot"
     )
 
 
-def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
+def write_shards(sharded: DataFrame, folder: str, file_bytes: int = 128 << 20) -> int:
     """Write the result of `assign_shards` to a new folder, as `shard=S/part=P` with rows in slot order.
 
-    Part P holds the slots from `P * rows_per_file`, so a reader can resume at any slot, and a shard
-    of any size is written by many tasks. An input column named `part` is replaced.
+    A row travels straight to the task that writes its part, which holds about `file_bytes` of strings.
+    Returns the number n of slots in a part. Part P holds those from `P * n`, so a reader can resume at
+    any slot. An input column named `part` is replaced.
     """
+    long_values = [f"`{name.replace('`', '``')}`" for name, kind in sharded.dtypes if kind in ("string", "binary")]
+    size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in long_values), F.lit(8 * len(sharded.columns)))
+    count, row_bytes, last_shard = sharded.agg(F.count("*"), F.avg(size), F.max("shard")).first()
+    slots, shards = max(int(file_bytes / (row_bytes or 1)), 1), (last_shard or 0) + 1
     (
-        sharded.withColumn("part", F.expr(f"slot DIV {rows_per_file}"))
-        .repartition("shard", "part")
+        sharded.withColumn("part", F.expr(f"slot DIV {slots}"))
+        .repartitionById(count // slots + shards, F.expr(f"int(part * {shards} + shard)"))
         .sortWithinPartitions("shard", "part", "slot")
         .write.partitionBy("shard", "part")
         .parquet(folder)
     )
+    return slots
+
+
+def _in_key_order(rows: DataFrame, key_column: str) -> tuple[DataFrame, int]:
+    """Each `row` with its `row_number`, and their count."""
+    keyed = rows.select(F.col(key_column).alias("key"), boxed(rows, *_ADDED).alias("row"))
+    size, keys = keyed.agg(F.count("*"), F.count_distinct("key")).first()
+    if keys == size and are_few(size) and dict(keyed.dtypes)["key"] in ("int", "bigint"):
+        places = written(running(keyed.select("key"), [], ["key"], _SLICE_ROWS, place=row_number()))
+        placed = keyed.join(places.hint("broadcast"), "key")
+    else:
+        # A unique key is order enough, which spares two of the three scans from reading whole rows.
+        order = ["key"] if keys == size else ["key", "xxhash64(to_json(row))"]
+        placed = running(keyed, [], order, _SLICE_ROWS, place=row_number())
+    return placed.selectExpr("row", "place - 1 AS row_number"), size
+
+
+def _in_stored_order(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored = rows.select("_metadata.file_path", "_metadata.row_index", boxed(rows, *_ADDED).alias("row"))
+    files, seen = written_with(
+        stored.groupBy("file_path").agg(F.count("*").alias("n_rows"), F.max("row_index").alias("last_row")),
+        files="count(*)",
+        size="coalesce(sum(n_rows), 0)",
+        gaps="count_if(last_row >= n_rows)",
+    )
+    if seen["gaps"]:
+        raise ValueError("filtered rows have no gapless stored order; name a key column")
+    starts = running(files, [], ["file_path"], first_row=running_sum("n_rows", False))
+    placed = stored.join(broadcast_if_few(starts, seen["files"]), "file_path")
+    return placed.selectExpr("row", "first_row + row_index AS row_number"), seen["size"]

@@ -1,9 +1,12 @@
+import re
 import zlib
 from collections import Counter
+from math import isqrt
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
@@ -21,6 +24,59 @@ def test_the_permutation_is_a_bijection_with_an_inverse(spark, size):
     assert all(number == back for number, _, back in rows)
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    """Six Feistel rounds over pairs of digits, repeated until the result is a row number."""
+
+    def scrambled(turn: int, half: int) -> int:
+        # Spark hashes its arguments one by one, starting from 42, and reads the result as signed.
+        state = 42
+        for value, width in ((seed, 8), (turn, 4), (half, 8)):
+            state = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), state)
+        return state - (state >> 63 << 64)
+
+    side = isqrt(size - 1) + 1
+    left, right = divmod(number, side)
+    for turn in range(1, 7):
+        left, right = right, (left + scrambled(turn, right)) % side
+    position = left * side + right
+    return position if position < size else plain_position(position, size, seed)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_shards_and_slots_equal_a_plain_feistel_network_with_cycle_walking(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    sharded = assign_shards(documents(spark, [(9 * n - 50, "text") for n in range(170)]).repartition(3), 7, seed=5)
+    expected = [divmod(plain_position(n, 170, 5), 7) for n in range(170)]
+    assert values_of(sharded.orderBy("doc_id"), "slot", "shard") == expected
+
+
+def moves_texts(rows, capsys) -> bool:
+    rows.explain("formatted")
+    exchanged = re.findall(r"\(\d+\) \w*Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert exchanged
+    holders = ("text#", "row#") if "text" in rows.columns else ("text#",)
+    return any(holder in columns for columns in exchanged for holder in holders)
+
+
+def test_numbering_moves_no_text(spark, sample, capsys, request):
+    docs = queries.read_table(spark, sample, "documents")
+    assert not moves_texts(assign_shards(docs, 4), capsys)
+    assert not moves_texts(assign_shards(docs, 4, key_column=None), capsys)
+    request.getfixturevalue("as_if_large")
+    assert moves_texts(assign_shards(docs, 4), capsys)
+    assert not moves_texts(queries.document_shards(spark, sample), capsys)
+
+
+def test_stored_order_goes_by_file_and_place_and_refuses_gaps(spark, tmp_path):
+    spark.range(0, 50, 1, 4).selectExpr("id AS doc_id", "'own' AS file_path").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    found = values_of(assign_shards(docs, 3, key_column=None).orderBy("doc_id"), "slot", "shard", "file_path")
+    assert found == [(*divmod(plain_position(n, 50, 0), 3), "own") for n in range(50)]
+    with pytest.raises(ValueError, match="name a key column"):
+        assign_shards(docs.where("doc_id % 2 = 0"), 3, key_column=None)
+
+
 def test_the_permutation_holds_for_more_rows_than_an_int(spark):
     size = 10**11 + 1
     permutation = FeistelPermutation(size)
@@ -62,6 +118,6 @@ def test_odd_rows(spark):
 
 
 def test_written_parts_hold_consecutive_slots(spark, tmp_path):
-    write_shards(assign_shards(documents(spark, ["text"] * 21), 2), str(tmp_path / "shards"), rows_per_file=4)
+    assert write_shards(assign_shards(documents(spark, ["x" * 960] * 21), 2), f"{tmp_path}/shards", 4_000) == 4
     parts = [pq.read_table(tmp_path / f"shards/shard=0/part={part}")["slot"].to_pylist() for part in range(3)]
     assert parts == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10]]
