@@ -1,25 +1,31 @@
 """The corpus operators with their production settings, applied to the tables of a location.
 
 They read `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benchmark` (item_id, text),
-`embeddings` (vec_id, embedding) and `pages` (page_id, url, html). The queries that learn leave out a
-fixed fold of the documents and mark it `held_out`, so that their results can be judged on unseen rows.
+`embeddings` (vec_id, embedding, label) and `pages` (page_id, url, html). The queries that learn from documents
+leave out a fixed fold of them and mark it `held_out`, so that their results can be judged on unseen rows.
 """
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.clustering import cluster_vectors
+from tallyhouse.llm.compression import compress_vectors
 from tallyhouse.llm.decontamination import find_quotations
 from tallyhouse.llm.extraction import extract_main_text, learn_extractor
 from tallyhouse.llm.jaccard import near_duplicate_classes
 from tallyhouse.llm.katz import learn_katz, score_texts
 from tallyhouse.llm.language import identify_language, learn_languages
+from tallyhouse.llm.neighbours import build_index, calibrate, search_index
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.sharding import assign_shards
-from tallyhouse.llm.top_k import nearest_by_inner_product, quantized
+from tallyhouse.llm.top_k import nearest_by_inner_product
 from tallyhouse.llm.toxicity import learn_toxicity, score_toxicity
 from tallyhouse.llm.url_filter import judge_urls
+from tallyhouse.plans.parallelism import lookup_side
 
 SHARDS = 40
 TOXIC_FROM = 0.3
@@ -98,8 +104,44 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five others with the highest inner product."""
-    vectors = read_table(spark, location, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
-    return nearest_by_inner_product(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    embeddings = read_table(spark, location, "embeddings")
+    return nearest_by_inner_product(embeddings.where("vec_id % 50 = 0"), embeddings, k=5, steps=256)
+
+
+def approximate_neighbours(spark: SparkSession, location: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 nearest found at a calibrated recall of 0.95."""
+    embeddings = read_table(spark, location, "embeddings")
+    index, asking = build_index(embeddings), embeddings.where("vec_id % 20 = 0")
+    return search_index(index, asking, k=20, leaves=calibrate(index, asking, k=20).leaves)
+
+
+def embedding_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Each embedding's place among eight clusters, with the summed distances and a digest of its centroid."""
+    clustering = cluster_vectors(read_table(spark, location, "embeddings"), clusters=8, dimensions=64, seed=3)
+    inertia = dict(clustering.members.groupBy("cluster").sum("distance").collect())
+
+    def of_cluster(values: list, kind: str) -> Column:
+        return F.array(*map(F.lit, values)).cast(f"array<{kind}>")[F.col("cluster")]
+
+    return clustering.members.select(
+        "*",
+        of_cluster([inertia.get(own, 0) for own in range(len(clustering.centroids))], "long").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+        of_cluster(list(map(_digest, clustering.centroids)), "string").alias("centroid_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Each embedding's code of 16 entries with its error, its label's summed error and a digest of the codebooks."""
+    compression = compress_vectors(read_table(spark, location, "embeddings"), kept_columns=["label"])
+    by_label = compression.codes.groupBy(F.col("label").alias("summed_label")).agg(F.sum("error").alias("label_error"))
+    return compression.codes.join(lookup_side(by_label), F.expr("label <=> summed_label")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(_digest(compression.codebooks)).alias("codebooks_sha256"),
+    )
 
 
 def document_probabilities(spark: SparkSession, location: str) -> DataFrame:
@@ -126,3 +168,7 @@ def page_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == 2).alias("held_out")
+
+
+def _digest(integers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, integers.ravel().tolist())).encode()).hexdigest()

@@ -1,174 +1,154 @@
 """Exact search for the highest inner products, by three-phase uniform threshold.
 
 After Cao and Wang, "Efficient top-k query calculation in distributed networks" (PODC 2004). The
-dimensions are cut into m slices. For one query, each slice gives a list of partial scores, and a
-vector's score is the sum of its m entries.
-
-1. Every task gathers the heads of its lists and completes their scores. The k-th best of these over
-   all tasks is a score that the true k-th best cannot be under.
-2. That cutoff is broadcast. A vector that reaches it has at least an m-th of it in some list, so
-   those entries are sufficient. They bound each vector's score from above.
-3. The vectors whose bound reaches the cutoff have their remaining entries resolved, and are ranked.
-
-All entries of a vector lie in the task that reads it, so phases 2 and 3 share one scan, the vectors
-are never shuffled, and a task hands on at most k rows per query however many vectors tie.
+vectors are cut into tiles and the dimensions into m slices. For one query, each slice of a tile gives
+a list of partial scores, and a vector's score is the sum of its m entries.
+
+1. Every tile gathers its lists, leaving out the vectors that are too short to matter. It stores each
+   list's head with a bound on the rest, and completes the scores of the heads. The k-th best of
+   these over all tiles is a cutoff that the true k-th best cannot be under.
+2. The cutoffs are broadcast. A vector that reaches one has an m-th of it in some list, so the entries
+   above that uniform threshold are sufficient. They come from the stored heads, unless a list's
+   bound reaches the threshold, and they bound each vector's score from above.
+3. Only the vectors whose bound reaches the cutoff have their scores resolved, exactly, and are ranked.
+
+The vectors are never shuffled, and a tile hands on at most k rows per query however many vectors tie.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Accumulator, Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds_of, owners, ranges
-from tallyhouse.llm.tables import written, written_with
-from tallyhouse.plans.staging import output_folder
+from tallyhouse.llm import vectors
+from tallyhouse.llm.arrays import frozen, thawed
+from tallyhouse.llm.score_lists import Heads, ScoreLists, Vectors
+from tallyhouse.llm.tables import new_folder, written, written_alone, written_with
 
-_RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
+TILE_VALUES = 1 << 20
+# The entries stored of each list, and those of all lists of a tile, which decides the size of a block of queries.
+HEAD_ENTRIES, TILE_ENTRIES = 128, 1 << 20
+
+_LISTS = "tile binary, heads binary, surely array<double>"
 _SCORES = "query_id bigint, vec_id bigint, score bigint"
-_ENTRIES_AT_ONCE = 1 << 20
-# With squared lengths under this, no sum of partial scores or bounds overflows 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**61
-_NO_CUTOFF = -(1 << 61)
+_TOO_LARGE = "a score among the best does not fit a bigint"
+
 
-_Chosen = tuple[np.ndarray, np.ndarray]
+@dataclass(frozen=True)
+class Effort:
+    """Counts the list entries that are computed while `gathering`, and after the cutoffs are known."""
 
+    gathering: Accumulator
+    resolving: Accumulator
 
-def quantized(vector: str | Column, steps: int = 256) -> Column:
-    """`floor(steps * x)` of each component; null if the vector is null or has a null or non-finite one."""
-    is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
-    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * steps)))
+    @classmethod
+    def on(cls, spark: SparkSession) -> "Effort":
+        return cls(spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0))
 
 
 def nearest_by_inner_product(
     queries: DataFrame,
-    vectors: DataFrame,
+    candidates: DataFrame,
     k: int,
+    steps: int = 1,
     id_column: str = "vec_id",
-    vector_column: str = "vector",
+    vector_column: str = "embedding",
     skip_own_id: bool = True,
     lists: int = 2,
-    block_values: int = 4_000_000,
+    effort: Effort | None = None,
 ) -> DataFrame:
-    """For each query its `k` best vectors: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
+    """For each query its `k` best candidates: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 
-    Both tables hold an integer id and an array of integers; other columns are ignored. Ties go to
-    the smaller id, and a query with fewer candidates gets all of them. A shorter vector counts as
-    padded with zeros. Rows take no part if the id, the vector or a component is null, or if the
-    squared length reaches 2**61, where scores could overflow. A repeated vector row can take two
-    ranks. A repeated query id is answered once, for its least vector. Empty tables give no rows.
+    Both tables hold an integer id and an array of numbers; other columns are ignored. Each component
+    x counts as the integer `floor(steps * x)`, with x as a double. Ties go to the smaller id, and a
+    query with fewer candidates gets all of them. A shorter vector counts as padded with zeros. Rows
+    take no part if the id, the vector or a component is null, or a component is not finite. A
+    repeated candidate can take two ranks. A repeated query id is answered once, for its least vector.
+    Empty tables give no rows. It is an error if a score that is to be returned fits no bigint.
 
-    Queries are broadcast in blocks of about `block_values` numbers, and each block scans the
-    vectors twice. More `lists` weaken the cutoff of each; the result is the same.
+    Queries are broadcast in blocks of some thousand. More `lists` weaken the threshold of each; the
+    result is the same.
     """
     if k < 1 or lists < 1:
         raise ValueError("k and lists must be at least 1")
-    spark, vectors = vectors.sparkSession, _usable(vectors, id_column, vector_column)
+    spark, candidates = candidates.sparkSession, vectors.finite_vectors(candidates, id_column, vector_column)
     queries, seen = written_with(
-        _usable(queries, id_column, vector_column).groupBy("id").agg(F.min("vector").alias("vector")),
+        vectors.one_per_id(vectors.finite_vectors(queries, id_column, vector_column)),
         rows="count(*)",
-        width="coalesce(max(size(vector)), 0)",
+        width="greatest(max(size(vector)), 1)",
     )
-    blocks = seen["rows"] * (seen["width"] + 3 * k) // block_values + 1
-    folder = output_folder(spark, None)
+    search = _Search(k, lists, steps, seen["width"], skip_own_id, effort or Effort.on(spark))
+    blocks = seen["rows"] * max(lists * max(HEAD_ENTRIES, k), seen["width"] // 8) // TILE_ENTRIES + 1
+    folder = new_folder(spark)
     for number in range(blocks):
-        table = queries.where(f"pmod(xxhash64(id), {blocks}) = {number}").toArrow().sort_by("id")
-        ids = table["id"].to_numpy()
-        block = spark.sparkContext.broadcast((ids, _matrix(table["vector"].combine_chunks(), seen["width"])))
-        scan = partial(_local_best, block=block, k=k, lists=lists, skip_own_id=skip_own_id)
-
-        heads = vectors.mapInArrow(partial(scan, choose=partial(_list_heads, k=k)), _SCORES)
-        kth = _ranked(heads, k).where(f"rank = {k}").toArrow()
-        cutoffs = np.full(len(ids), _NO_CUTOFF)
-        cutoffs[np.searchsorted(ids, kth["query_id"].to_numpy())] = kth["score"].to_numpy()
-        cutoffs = spark.sparkContext.broadcast(cutoffs)
-
-        resolved = vectors.mapInArrow(partial(scan, choose=partial(_within_reach, cutoffs=cutoffs)), _SCORES)
-        written(_ranked(resolved, k), f"{folder}/block-{number}")
-        block.destroy()
-        cutoffs.destroy()
-    return spark.read.schema(_RESULT).parquet(f"{folder}/block-*")
-
-
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(
-        F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<bigint>").alias("vector")
-    )
-    squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
-    return named.where(f"id IS NOT NULL AND {squared_length} < {_MAX_SQUARED_LENGTH}")
-
-
-def _ranked(scores: DataFrame, k: int) -> DataFrame:
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return scores.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
-
-
-def _list_heads(entries: np.ndarray, allowed: np.ndarray, queries: slice, k: int) -> _Chosen:
-    """Phase 1: for each query, the vectors that are among the k best of some list."""
-    depth = min(k, allowed.shape[1])
-    is_head = np.zeros_like(allowed)
-    for partial_scores in entries:
-        heads = np.argpartition(np.where(allowed, partial_scores, _NO_CUTOFF), -depth, axis=1)[:, -depth:]
-        np.put_along_axis(is_head, heads, True, axis=1)
-    return np.nonzero(is_head & allowed)
-
-
-def _within_reach(entries: np.ndarray, allowed: np.ndarray, queries: slice, cutoffs: Broadcast) -> _Chosen:
-    """Phase 2: the vectors with an entry at the uniform threshold, if their upper bound reaches the cutoff."""
-    cutoff = cutoffs.value[queries]
-    threshold = -(-cutoff // len(entries))
-    query, vector = np.nonzero((entries >= threshold[:, None]).any(axis=0) & allowed)
-    upper_bound = np.maximum(entries[:, query, vector], threshold[query] - 1).sum(axis=0)
-    reaches = upper_bound >= cutoff[query]
-    return query[reaches], vector[reaches]
-
-
-def _local_best(
-    batches: Iterator[pa.RecordBatch],
-    block: Broadcast,
-    choose: Callable[[np.ndarray, np.ndarray, slice], _Chosen],
-    k: int,
-    lists: int,
-    skip_own_id: bool,
-) -> Iterator[pa.RecordBatch]:
-    """Resolve the exact scores of the chosen vectors of a task, and keep the k best for each query."""
-    query_ids, query_matrix = block.value
-    best = np.zeros((3, 0), np.int64)
-    for batch in batches:
-        ids, matrix = batch["id"].to_numpy(), _matrix(batch["vector"], query_matrix.shape[1])
-        found, step = [best], _ENTRIES_AT_ONCE // (lists * len(ids) + 1) + 1
-        for first in range(0, len(query_ids), step):
-            queries = slice(first, first + step)
-            entries = _partial_scores(query_matrix[queries], matrix, lists)
-            query, vector = choose(entries, (query_ids[queries, None] != ids) | (not skip_own_id), queries)
-            found.append(_best(np.stack([first + query, ids[vector], entries[:, query, vector].sum(axis=0)]), k))
-        best = _best(np.concatenate(found, axis=1), k)
-    yield pa.record_batch({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
-
-
-def _best(found: np.ndarray, k: int) -> np.ndarray:
-    """Of columns (query, vector id, score), the k best of each query."""
-    query, vec_id, score = found
-    found = found[:, np.lexsort((vec_id, -score, query))]
-    return found[:, np.arange(found.shape[1]) - np.searchsorted(found[0], found[0]) < k]
-
-
-def _partial_scores(queries: np.ndarray, vectors: np.ndarray, lists: int) -> np.ndarray:
-    """Exact entries by list, query and vector. Doubles are much faster, and exact below 2**53."""
-    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    exact = np.float64 if largest < 1 << 53 else np.int64
-    slices = zip(*(np.array_split(matrix.astype(exact), lists, axis=1) for matrix in (queries, vectors)))
-    return np.stack([left @ right.T for left, right in slices], dtype=np.int64, casting="unsafe")
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows of `width` numbers. Components beyond the widest query meet only zeros."""
-    lengths = vectors.value_lengths().to_numpy()
-    row, column = owners(bounds_of(lengths)), ranges(0, lengths)
-    inside = column < width
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[row[inside], column[inside]] = vectors.flatten().to_numpy()[inside]
-    return matrix
+        block = queries.where(f"pmod(xxhash64(id), {blocks}) = {number}").toArrow()
+        answers = written_alone(spark, partial(_answered, search, block, candidates), f"{folder}/block-{number}")
+    return spark.read.schema(answers.schema).parquet(f"{folder}/block-*")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The tasks of a search. Components beyond `width`, that of the widest query, meet only zeros."""
+
+    k: int
+    lists: int
+    steps: int
+    width: int
+    skip_own_id: bool
+    effort: Effort
+
+    def whole(self, lists: pa.Array) -> np.ndarray:
+        return np.floor(vectors.as_matrix(lists, self.width) * self.steps)
+
+    def _lists(self, queries: Broadcast, tile: Vectors) -> ScoreLists:
+        return ScoreLists(Vectors(*queries.value), tile, self.k, self.lists, self.skip_own_id)
+
+    def gather(
+        self, batches: Iterator[pa.RecordBatch], queries: Broadcast, tile_rows: int, depth: int
+    ) -> Iterator[pa.RecordBatch]:
+        for batch in vectors.tiles(batches, tile_rows):
+            ids, matrix = batch["id"].to_numpy(), self.whole(batch["vector"])
+            rows = vectors.contenders(ids, matrix, self.k)
+            tile = Vectors.of(ids[rows], matrix[rows])
+            lists = self._lists(queries, tile)
+            heads, surely = lists.gather(depth)
+            self.effort.gathering.add(lists.computed)
+            stored = {"tile": [frozen(*tile)], "heads": [frozen(*heads)]}
+            yield pa.record_batch({**stored, "surely": pa.array([surely.ravel()], pa.list_(pa.float64()))})
+
+    def resolve(
+        self, batches: Iterator[pa.RecordBatch], queries: Broadcast, cutoffs: Broadcast
+    ) -> Iterator[pa.RecordBatch]:
+        """A score too high for a bigint would be returned. One too low is null, and so ranks last."""
+        for tile, heads in (pair for batch in batches for pair in zip(batch["tile"], batch["heads"])):
+            lists = self._lists(queries, Vectors(*thawed(tile)))
+            for query, vec_id, score in lists.resolve(Heads(*thawed(heads)), cutoffs.value):
+                if (score >= 1 << 63).any():
+                    raise ValueError(_TOO_LARGE)
+                is_too_low = score < -(1 << 63)
+                score = pa.array(np.where(is_too_low, 0, score).astype(np.int64), mask=is_too_low)
+                yield pa.record_batch({"query_id": lists.queries.ids[query], "vec_id": vec_id, "score": score})
+            self.effort.resolving.add(lists.computed)
+
+
+def _answered(search: _Search, block: pa.Table, candidates: DataFrame) -> DataFrame:
+    """The three phases for one block of queries."""
+    broadcast = candidates.sparkSession.sparkContext.broadcast
+    queries = broadcast(tuple(Vectors.of(block["id"].to_numpy(), search.whole(block["vector"]))))
+    sizes = {"tile_rows": vectors.tile_rows(TILE_VALUES, search.width), "depth": HEAD_ENTRIES}
+    gathered = written(candidates.mapInArrow(partial(search.gather, queries=queries, **sizes), _LISTS))
+
+    surely = gathered.select(F.posexplode("surely"))
+    surely = surely.selectExpr(f"pos DIV {search.k} AS query_id", "pos AS vec_id", "col AS score")
+    kth = vectors.ranked(surely, search.k).where(f"rank = {search.k}").toArrow()
+    cutoffs = np.full(len(block), -np.inf)
+    cutoffs[kth["query_id"].to_numpy()] = kth["score"].to_numpy()
+
+    resolve = partial(search.resolve, queries=queries, cutoffs=broadcast(cutoffs))
+    best = vectors.ranked(gathered.drop("surely").mapInArrow(resolve, _SCORES), search.k)
+    return best.withColumn("score", F.coalesce("score", F.raise_error(_TOO_LARGE)))

@@ -140,7 +140,7 @@ def test_five_times_the_crowds_cost_the_index_at_most_six_times_the_work(spark,
     for name, counts in work.items():
         monkeypatch.setattr(jaccard_index, name, counting(getattr(jaccard_index, name), counts))
     for size in (600, 3_000):
-        cases = [(text, kind * size + first) for kind, crowd in enumerate(crowds(size).values()) for text, first in crowd]
+        cases = [(text, at * size + first) for at, crowd in enumerate(crowds(size).values()) for text, first in crowd]
         found = near_duplicate_classes(documents(spark, [text for text, _ in cases]))
         assert values_of(found.orderBy("doc_id"), "component_id") == [first for _, first in cases]
     for small, large in work.values():

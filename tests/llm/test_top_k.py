@@ -1,18 +1,17 @@
 import random
 
+import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
-from tallyhouse.llm.top_k import nearest_by_inner_product, quantized
-from tests.llm.support import by_sql, table, with_clashes
+from tallyhouse.llm import queries, top_k
+from tallyhouse.llm.top_k import Effort, nearest_by_inner_product
+from tests.llm.support import UNUSABLE_VECTORS, by_sql, embeddings, with_clashes
 from tests.support.tables import assert_same_rows, values_of
 
-VECTORS = "vec_id bigint, vector array<bigint>"
 
-
-def searched(spark, asked, vectors, k, **options):
-    vectors = with_clashes(table(spark, VECTORS, vectors), "query_id").repartition(3)
-    found = nearest_by_inner_product(table(spark, VECTORS, asked), vectors, k, **options)
+def searched(spark, asked, vectors, k, partitions=3, **options):
+    vectors = with_clashes(embeddings(spark, vectors), "query_id").repartition(partitions)
+    found = nearest_by_inner_product(embeddings(spark, asked), vectors, k, **options)
     return sorted(values_of(found, "query_id", "rank", "vec_id", "score"))
 
 
@@ -28,29 +27,54 @@ def test_the_query_matches_sql(spark, sample):
     assert_same_rows(queries.nearest_embeddings(spark, sample), by_sql(sample, "nearest_embeddings"))
 
 
-@pytest.mark.parametrize(("lists", "spread"), [(1, 2), (3, 2), (2, 400_000_000), (9, 50)])
-def test_any_lists_and_blocks_equal_brute_force_with_ties_and_a_hot_vector(spark, lists, spread):
+@pytest.mark.parametrize(("lists", "spread"), [(1, 2), (3, 2), (2, 1_000_000_000), (9, 50)])
+def test_any_lists_and_blocks_equal_brute_force_with_ties_and_a_hot_vector(spark, monkeypatch, lists, spread):
+    for name, value in {"TILE_VALUES": 7 * 60, "HEAD_ENTRIES": 5, "TILE_ENTRIES": 100 * lists}.items():
+        monkeypatch.setattr(top_k, name, value)
     draw = random.Random(lists)
     vectors = [(n, [1] * 7 if n % 3 == 0 else [draw.randint(-spread, spread) for _ in range(7)]) for n in range(240)]
     asked = vectors[::10]
-    assert searched(spark, asked, vectors, 4, lists=lists, block_values=300) == brute_force(asked, vectors, 4)
+    assert searched(spark, asked, vectors, 4, lists=lists) == brute_force(asked, vectors, 4)
+
+
+def test_after_the_cutoff_only_a_fraction_of_the_entries_is_computed(spark):
+    matrix, effort = np.random.default_rng(1).integers(-50, 51, (12_000, 64)), Effort.on(spark)
+    found = searched(spark, matrix[:40], matrix, 5, effort=effort)
+    scores = matrix[:40] @ matrix.T - 10**9 * np.eye(40, len(matrix), dtype=int)
+    assert [score for *_, score in found] == np.sort(scores)[:, :-6:-1].ravel().tolist()
+    assert effort.gathering.value == 2 * scores.size and effort.resolving.value < 0.05 * 2 * scores.size
 
 
-def test_the_best_vector_may_head_no_list_and_every_score_may_be_negative(spark):
+def test_vectors_that_are_too_short_are_never_scored(spark):
+    numbers, effort = np.random.default_rng(2), Effort.on(spark)
+    matrix = (numbers.normal(size=(6_000, 8)) * numbers.lognormal(4, 1.5, (6_000, 1))).astype(int)
+    vectors = list(enumerate(matrix.tolist()))
+    assert searched(spark, vectors[:30], vectors, 3, 1, effort=effort) == brute_force(vectors[:30], vectors, 3)
+    assert effort.gathering.value + effort.resolving.value < 0.1 * 2 * 30 * len(vectors)
+
+
+def test_the_best_vector_may_head_no_list_and_every_score_may_be_negative(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "HEAD_ENTRIES", 2)
     vectors = [(n, [-1, -100 - n] if n % 2 else [-100 - n, -1]) for n in range(1, 40)] + [(50, [-21, -20])]
     assert searched(spark, [(0, [1, 1])], vectors, 1) == [(0, 1, 50, -41)]
 
 
+def test_huge_components_are_scored_exactly(spark):
+    vectors = [(1, [0.5, 0]), (2, [1e7, 0]), (3, [-1e30, 0]), (4, [1e30, -1e30, 3]), (5, [-0.001, 0])]
+    best = [(0, 1, 2, 655_360_000_000), (0, 2, 4, 196_608), (0, 3, 1, 32_768), (0, 4, 5, -256)]
+    assert searched(spark, [(0, [1, 1, 1])], vectors, 4, 1, steps=256) == best
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30])
+def test_a_returned_score_must_fit_a_bigint(spark, component):
+    with pytest.raises(Exception, match="does not fit a bigint"):
+        searched(spark, [(0, [1])], [(1, [component])], 1, 1)
+
+
 def test_odd_rows(spark):
     usable = [(1, [2, 3]), (2, [5]), (3, []), (4, [1, 1, 9]), (4, [1, 1, 9])]
-    unusable = [(5, None), (6, [1, None]), (None, [9, 9]), (7, [2**40, 0])]
-    asked = [(1, [2, 3]), (1, [7, 7]), *unusable]
-    assert searched(spark, asked, usable + unusable, 5) == [(1, 1, 2, 10), (1, 2, 4, 5), (1, 3, 4, 5), (1, 4, 3, 0)]
+    asked = [(1, [2, 3]), (1, [7, 7]), *UNUSABLE_VECTORS]
+    found = [(1, 1, 2, 10), (1, 2, 4, 5), (1, 3, 4, 5), (1, 4, 3, 0)]
+    assert searched(spark, asked, usable + UNUSABLE_VECTORS, 5) == found
     assert searched(spark, asked, usable, 1, skip_own_id=False) == [(1, 1, 1, 13)]
     assert searched(spark, [], usable, 5) == searched(spark, asked, [], 5) == []
-
-
-def test_only_finite_vectors_are_quantized(spark):
-    vectors = [[0.5, -0.001, 0.999], None, [None], [float("nan")], [float("-inf")]]
-    rows = table(spark, "embedding array<float>", [(vector,) for vector in vectors])
-    assert values_of(rows.select(quantized("embedding").alias("v")), "v") == [[128, -1, 255], None, None, None, None]
