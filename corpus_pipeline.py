@@ -8,27 +8,26 @@ A null or empty text has no language and goes in the first stage; on its own, ea
 it. Texts count whole, other columns pass through whatever their names, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_quotations
-from tallyhouse.llm.jaccard import near_duplicate_classes
-from tallyhouse.llm.language import UNDETERMINED, identify_language, learn_languages
+from tallyhouse.llm.jaccard import without_near_duplicates
+from tallyhouse.llm.language import identify_language, learn_floors, learn_languages
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.queries import TOXIC_FROM, read_table, tokenizer_file
-from tallyhouse.llm.tables import written, written_with
+from tallyhouse.llm.tables import boxed, written_alone
 from tallyhouse.llm.toxicity import learn_toxicity, score_toxicity
-from tallyhouse.plans.parallelism import broadcast_if_few
 from tallyhouse.plans.staging import output_folder
 
-# A text in none of the learned languages has a cosine of about 0.02 with each, by chance.
-MIN_LANGUAGE_SCORE = 0.07
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or resemble none of the labelled languages."""
-    judged = identify_language(_boxed(docs), learn_languages(read_table(spark, sf_dir, "documents")))
-    return judged.where(f"lang_pred <> '{UNDETERMINED}' AND lang_score >= {MIN_LANGUAGE_SCORE}").select("document.*")
+    """Drop the documents that have no letters, or resemble no labelled language nearly as its own texts do."""
+    examples = read_table(spark, sf_dir, "documents")
+    model = learn_floors(learn_languages(examples), examples)
+    return identify_language(_boxed(docs), model).where("lang_fits").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each class of near duplicates the document with the smallest id, and of a repeated id one row."""
-    classes = near_duplicate_classes(docs, count_links=False)
-    surplus, seen = written_with(classes.where("doc_id <> component_id").select("doc_id"), rows="count(*)")
-    kept = docs.join(broadcast_if_few(surplus, seen["rows"]), docs["doc_id"] == surplus["doc_id"], "left_anti")
-    ids, distinct_ids = docs.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
-    if ids == distinct_ids:
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    """Keep of each class of near duplicates the smallest id, and of a repeated id the row judged."""
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_quotations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,10 +69,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = written_alone(spark, partial(stage, spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text, and the whole row as `document`, where no column that an operator adds can replace its own."""
-    return docs.select("text", F.struct("*").alias("document"))
+    return docs.select("text", boxed(docs).alias("document"))
