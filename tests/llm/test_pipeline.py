@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import documents
+from tests.llm.support import FOREIGN_TEXTS, documents, with_clashes
 from tests.support.tables import values_of
 
 # Besides those of documents, columns named like the ones that the operators add.
@@ -53,9 +53,36 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sorted(values_of(pieces.where("start = 0"), "doc_id")) == sorted(clean)
 
 
-def test_a_text_in_none_of_the_languages_is_dropped(spark, sample):
-    docs = documents(spark, ["Быстрая бурая лиса прыгает через собаку", "the thing of that"])
-    assert values_of(corpus_pipeline.keep_known_languages(spark, docs, sample), "doc_id") == [1]
+def test_texts_in_none_of_the_languages_are_dropped_and_the_others_stay(spark, sample):
+    own = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text")
+    docs = own.union(documents(spark, [(-1, "the thing of that"), *((-2, text) for text in FOREIGN_TEXTS)]))
+    kept = values_of(corpus_pipeline.keep_known_languages(spark, docs, sample), "doc_id")
+    assert min(kept) == -1 and len(kept) > 0.99 * own.count()
+
+
+ODD_ROWS = [(1, None), (2, ""), (3, "the thing of that"), (3, "the thing of that"), (None, "the " * 300_000)]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [2, 3, 4]),
+        ("toxicity", range(5)),
+        ("near_duplicates", [0, 1, 2, 4]),
+        ("decontamination", range(5)),
+    ],
+)
+def test_each_filter_alone_on_null_empty_repeated_and_long_texts(spark, sample, stage, kept):
+    docs = with_clashes(documents(spark, ODD_ROWS), "lang_fits", "toxicity", "quotations", "component_id")
+    found = dict(corpus_pipeline.STAGES)[stage](spark, docs, sample)
+    assert found.columns == docs.columns
+    assert sorted(values_of(found, "doc_id", "text"), key=str) == [ODD_ROWS[at] for at in kept]
+
+
+def test_packing_alone_gives_null_and_empty_texts_their_end_token(spark, sample):
+    pieces = corpus_pipeline.pack(spark, with_clashes(documents(spark, ODD_ROWS), "ids", "start"), sample)
+    lengths = sorted(values_of(pieces.where("doc_id IS NOT NULL"), "doc_id", "length"))
+    assert lengths[:2] == [(1, 1), (2, 1)] and lengths[2:] == [(3, lengths[2][1])] * 2
 
 
 @pytest.mark.parametrize("texts", [[], [(None, None)]])
