@@ -1,5 +1,7 @@
 """The sites and pages in these tests are made up."""
 
+import random
+
 import pytest
 
 from tallyhouse.llm import queries
@@ -71,6 +73,35 @@ def test_blocks_reach_aliases_unless_an_allow_comes_first(spark, as_if_large):
     assert found == list(zip([verdict for *_, verdict in cases], inherited))
 
 
+def test_random_graphs_with_loops_and_a_hub_equal_union_find(spark):
+    draw = random.Random(1)
+    hosts = {"plain.test/": None, "bad.test/": "block", "bad.test/fine/": "allow", "good.test/": "allow"}
+    places = draw.choices(list(hosts), weights=[80, 14, 3, 3], k=900)
+    urls, own = [f"http://{place}{n}" for n, place in enumerate(places)], [hosts[place] for place in places]
+    edges = [(n, draw.randrange(n // 30 * 30, n // 30 * 30 + 30)) for n in draw.sample(range(600), 330)]
+    edges += [(n, 600) for n in range(600, 860) if own[n] != "allow"]
+    edges += [(n, 860 + (n + 1) % 20) for n in range(860, 880)]
+    parent = list(range(len(urls)))
+
+    def root(node: int) -> int:
+        while parent[node] != node:
+            node = parent[node]
+        return node
+
+    for source, target in edges:
+        parent[root(source)] = root(target)
+    blocked, allowed = ({root(n) for n, verdict in enumerate(own) if verdict == kind} for kind in ("block", "allow"))
+
+    # Some addresses are known only from redirects, and the pages declare the other edges themselves.
+    crawled = [n for n in range(len(urls)) if n % 7]
+    declared = {source: target for source, target in edges if source % 7 > 3}
+    pages = [(urls[n], canonical(urls[declared[n]]) if n in declared else None) for n in crawled]
+    redirects = [(urls[source], urls[target]) for source, target in edges if source not in declared]
+    verdicts, classes = zip(*judged(spark, pages, "verdict", "alias_class", redirects=redirects))
+    assert list(verdicts) == [own[n] or ("block" if root(n) in blocked - allowed else "allow") for n in crawled]
+    assert len(set(classes)) == len(set(zip(classes, map(root, crawled)))) == len(set(map(root, crawled)))
+
+
 def test_empty_tables_and_unclear_rules(spark):
     assert judged(spark, [], "verdict") == []
     assert judged(spark, [("http://bad.test/", None)], "verdict", rules=[]) == ["allow"]
