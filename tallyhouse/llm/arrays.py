@@ -3,7 +3,9 @@
 Many short lists are held as one flat array and its `bounds`: list i is `flat[bounds[i]:bounds[i + 1]]`.
 """
 
+import ctypes
 import io
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +84,13 @@ def thawed(value: pa.Scalar) -> list[np.ndarray]:
     return list(np.load(io.BytesIO(value.as_py())).values())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses workers, and each would keep the peak of its worst task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _as_keys(matrix: np.ndarray) -> pa.Array:
     if matrix.shape[1] == 1:
         return pa.array(matrix[:, 0])

@@ -69,13 +69,12 @@ def find_quotations(
     """
     if not 0 <= rule.radius < 32:
         raise ValueError("the radius must be from 0 to 31 bits")
+    # Filtering before the write would repeat the split, in a second Python worker that then stays on its executor.
+    named = benchmark.select(F.col(item_id_column).cast("bigint"), _words(item_text_column)).toDF("item_id", "words")
     items, seen = written_with(
-        benchmark.select(F.col(item_id_column).cast("bigint").alias("item_id"), _words(item_text_column).alias("words"))
-        .distinct()
-        .where("size(words) > 0"),
-        items="count(*)",
-        words="coalesce(sum(size(words)), 0)",
+        named.distinct(), items="count_if(size(words) > 0)", words="coalesce(sum(size(words)), 0)"
     )
+    items = items.where("size(words) > 0")
     weighted, blocks = _with_weights(items, seen["items"], rule.shingle_words), seen["words"] // block_words + 1
     for number in range(blocks):
         block = weighted.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}")

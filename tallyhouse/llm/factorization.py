@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tallyhouse.llm.arrays import distinct_values, find_rows
 
@@ -89,7 +90,7 @@ class Step(NamedTuple):
 
 def fit_machine(steps: Sequence[Step], rank: int) -> Machine:
     """Minimise the penalised log loss, going round the steps several times."""
-    terms = np.unique(np.concatenate([step.terms for step in steps]))
+    terms = np.sort(pa.chunked_array([step.terms for step in steps]).unique())
     steps = [step._replace(terms=np.searchsorted(terms, step.terms).astype(np.int32)) for step in steps]
     total = max(_LEAST_STEPS, _LEAST_EPOCHS * len(steps))
     leader = _Leader(len(terms), rank, sum(len(step.labels) for step in steps), total / len(steps))

@@ -7,7 +7,16 @@ import numpy as np
 import pyarrow as pa
 
 from tallyhouse.llm import parcels
-from tallyhouse.llm.arrays import bounds_of, distinct_rows, distinct_values, find_rows, mixed, owners, sums_by
+from tallyhouse.llm.arrays import (
+    bounds_of,
+    distinct_rows,
+    distinct_values,
+    find_rows,
+    mixed,
+    owners,
+    release_memory,
+    sums_by,
+)
 from tallyhouse.llm.segments import Segmented, SizeBands, allocate, as_sets, segmented
 from tallyhouse.llm.words import Words, slices, small_batches
 
@@ -76,6 +85,7 @@ class Shingling:
 
     def first_segments(self, texts: pa.Array) -> pa.Array:
         """For each text, the signatures of the first few filled segments of each of its placements."""
+        release_memory()
         lists = [pa.array([], pa.list_(pa.int64()))]
         for part in slices(texts):
             sets, sizes = self.cut(texts[part])
@@ -170,6 +180,7 @@ class Shingling:
 def counted(received: pa.Table) -> pa.Table:
     """Pass the tallies on, and take from them the segments that turn out to have other holders."""
     signature, ids, tag = parcels.unpacked(received["parcel"].drop_null(), 3).T
+    release_memory()
     holders_in_batch, is_guest = np.divmod(tag, 2)
     distinct, number = distinct_values(signature)
     holders = sums_by(number, holders_in_batch, len(distinct))[number]

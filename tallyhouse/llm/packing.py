@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import ranges
+from tallyhouse.llm.arrays import ranges, release_memory
 from tallyhouse.llm.tables import written_with
 from tallyhouse.llm.tokens import Encoder
 from tallyhouse.llm.words import whole_text
@@ -74,6 +74,7 @@ def pack_documents(
     def pack(run: pa.Table) -> pa.Table:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
+        release_memory()
         return _pieces(run.sort_by("position"), shared.value["encoder"], costs, end_id)
 
     return _in_runs(texts, run_bytes).groupBy("stretch", "run").applyInArrow(pack, PIECE_SCHEMA)

@@ -15,12 +15,14 @@ from dataclasses import astuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import frozen, mixed, owners, thawed
+from tallyhouse.llm.arrays import frozen, mixed, owners, release_memory, thawed
 from tallyhouse.llm.factorization import EXAMPLES_PER_STEP, Machine, Step, averaged, fit_machine, logistic
 from tallyhouse.llm.tables import bounded_sample, written_alone, written_with
+from tallyhouse.llm.vectors import tiles
 from tallyhouse.llm.words import Words, slices, small_batches, whole_text
 
 BUCKETS = 1 << 22
@@ -72,8 +74,8 @@ def learn_toxicity(
             terms="sum(size(terms))",
         )
         shares = sized["terms"] // SHARE_TERMS + 1
-        dealt = examples.withColumn("share", F.expr(f"int(pmod(draw, {shares}))")).repartitionById(shares, "share")
-        return dealt.groupBy("share").applyInArrow(lambda share: _fitted(share, rank), "share int, machine binary")
+        dealt = examples.repartitionById(shares, F.expr(f"int(pmod(draw, {shares}))")).sortWithinPartitions("draw")
+        return dealt.mapInArrow(lambda share: _fitted(share, rank), "share bigint, machine binary")
 
     fitted = written_alone(docs.sparkSession, machines).toArrow().sort_by("share")
     return averaged([Machine(*thawed(machine)) for machine in fitted["machine"]])
@@ -118,11 +120,13 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"family": family, "toxic": batch["toxic"], "terms": terms, "counts": counts})
 
 
-def _fitted(share: pa.Table, rank: int) -> pa.Table:
-    def step(examples: pa.Table) -> Step:
+def _fitted(share: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    def step(examples: pa.RecordBatch) -> Step:
         cells = pc.list_parent_indices(examples["terms"]), *map(pc.list_flatten, examples.select(["terms", "counts"]))
-        return Step.of(*(own.to_numpy() for own in (*cells, examples["toxic"], examples["importance"])))
+        return Step.of(*map(np.asarray, (*cells, examples["toxic"], examples["importance"])))
 
-    share = share.sort_by("draw")
-    steps = [step(share.slice(first, EXAMPLES_PER_STEP)) for first in range(0, len(share), EXAMPLES_PER_STEP)]
-    return pa.table({"share": share["share"][:1], "machine": [frozen(*astuple(fit_machine(steps, rank)))]})
+    if steps := list(map(step, tiles(share, EXAMPLES_PER_STEP))):
+        machine = frozen(*astuple(fit_machine(steps, rank)))
+        steps.clear()
+        release_memory()
+        yield pa.record_batch({"share": [TaskContext.get().partitionId()], "machine": [machine]})
