@@ -212,11 +212,15 @@ def _unread(tables: Tables, files: DataFrame, job: str) -> DataFrame | None:
     key, files = ["source", "fetched_at"], files.selectExpr("*", "string(file_id) AS source")
     logged = tables.read(SYNC_LOG).where(f"job = {literal(job)}")
     unread, seen = staged_with(
-        files.select(*key).join(logged, key, "left_anti"), files="count(*)", since="string(min(fetched_at))"
+        files.select(*key, "arrival").join(logged, key, "left_anti"),
+        files="count(*)",
+        since="string(min(fetched_at))",
+        first="min(arrival)",
     )
     if not seen["files"]:
         return None
-    recent = files.where(f"fetched_at >= TIMESTAMP_NTZ{literal(seen['since'])}")
+    # Spark skips Parquet row groups by an id, but not by a time without a zone.
+    recent = files.where(f"fetched_at >= TIMESTAMP_NTZ{literal(seen['since'])} AND arrival >= {seen['first']}")
     return recent.join(broadcast_if_few(unread, seen["files"]), key, "left_semi").drop("source")
 
 
