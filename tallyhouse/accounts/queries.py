@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.accounts.bulk_search import search_in_bulk, searches_for_creates
 from tallyhouse.accounts.edits import ANSWERS, apply_requests
+from tallyhouse.accounts.erasure import erase_deleted, rows_after_erasure
 from tallyhouse.accounts.export import export_accounts, read_export
 from tallyhouse.accounts.followups import due_followups
 from tallyhouse.accounts.history import EDIT_HISTORY
@@ -27,7 +28,7 @@ from tallyhouse.accounts.view import account_details, account_view
 from tallyhouse.defaults import AS_OF
 from tallyhouse.plans.parallelism import lookup_side, spread, union_all
 from tallyhouse.plans.staging import output_folder
-from tallyhouse.schema import ACCOUNT_REQUESTS, ACCOUNT_TABLES, ACCOUNT_VIEW, AGENTS, LANDED_FILES, USERS
+from tallyhouse.schema import ACCOUNT_REQUESTS, ACCOUNT_TABLES, ACCOUNT_VIEW, AGENTS, FEED_RECORDS, LANDED_FILES, USERS
 from tallyhouse.sources.store import Tables
 
 # The saved searches and filters that run when the caller brings none.
@@ -123,6 +124,12 @@ def account_edit_history(spark: SparkSession, location: str, output: str | None
     return apply_requests(tables, tables.read(ACCOUNT_REQUESTS), with_history=True).read(EDIT_HISTORY)
 
 
+def erase_deleted_accounts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Erase what deleted accounts left in the ledgers, wallets and raw records, and list all rows as written."""
+    tables = Tables.working_copy(spark, location, output)
+    return rows_after_erasure(erase_deleted(tables, tables.read(ACCOUNT_REQUESTS), tables.read(FEED_RECORDS)))
+
+
 def back_office_replay(
     spark: SparkSession, location: str, output: str | None = None, until: datetime = datetime.max
 ) -> DataFrame:

@@ -10,17 +10,20 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.accounts.edits import ANSWERS, apply_requests
+from tallyhouse.accounts.erasure import UNCHECKED_RECORDS, erase_deleted
 from tallyhouse.accounts.export import export_accounts, workbook_folder
 from tallyhouse.accounts.history import EDIT_HISTORY
-from tallyhouse.accounts.replay import REPLAY_LOG, replay
+from tallyhouse.accounts.replay import REPLAY_LOG, LateInput, replay
 from tallyhouse.accounts.search import DEFAULT_PAGE_SIZE, AccountFilter, account_page, page_positions
 from tallyhouse.accounts.view import account_details
 from tallyhouse.catalog import ready_made_queries
 from tallyhouse.dashboard.panels import publish_dashboard
 from tallyhouse.defaults import PACKAGE_ID
+from tallyhouse.feeds.compaction import KEPT, REPORT, compact_log
 from tallyhouse.feeds.fields import REGULAR
 from tallyhouse.feeds.landing import land_records, scan_day
 from tallyhouse.feeds.responses import envelope_fields
+from tallyhouse.feeds.rollforward import roll_forward
 from tallyhouse.feeds.sync import (
     STATUS_LINES,
     SYNC_LOG,
@@ -67,6 +70,7 @@ _ARGUMENTS = {
     "user_id": {"type": int},
     "--day": {"type": date.fromisoformat, "help": "only the responses that asked for this day"},
     "--until": {"type": datetime.fromisoformat, "default": datetime.max, "help": "default: all input"},
+    "--accept-late": {"action": "store_true", "help": "apply late input now, even if it is out of order"},
     "--history": {"action": "store_true", "help": "also record every changed value"},
     "--search": {"help": "text in the username or phone; %% is any run of characters and _ any one"},
     "--city": {},
@@ -148,6 +152,29 @@ def _sync_replacing(spark, args):
     return sync_replacing(Tables.open(spark, args.tables), _responses(spark, args), receiver, args.package)
 
 
+@_command("roll-forward tables input")
+def _roll_forward(spark, args):
+    """Upsert the payments of feed records, and carry them and the balances into the accounts' lifetime figures."""
+    return roll_forward(Tables.open(spark, args.tables), _read(spark, FEED_RECORDS, args.input))
+
+
+@_command("compact-log input output --save")
+def _compact_log(spark, args):
+    """Publish the feed records that a sync needs, print their new landing folder, and show how many they are."""
+    results = compact_log(_read(spark, FEED_RECORDS, args.input), args.output)
+    print(*results.folders[KEPT].whole)
+    return results.result(REPORT)
+
+
+@_command("erase tables input requests")
+def _erase(spark, args):
+    """Publish the ledgers, wallets and feed records without the names and phones of deleted accounts."""
+    inputs = _read(spark, ACCOUNT_REQUESTS, args.requests), _read(spark, FEED_RECORDS, args.input)
+    erased = erase_deleted(Tables.open(spark, args.tables), *inputs)
+    print(f"{erased.notes[UNCHECKED_RECORDS]} records have no usable id and went unchecked")
+    return erased
+
+
 @_command("status tables --save")
 def _status(spark, args):
     """Show how the latest sync went for each feed."""
@@ -166,11 +193,11 @@ def _apply_requests(spark, args):
     return apply_requests(Tables.open(spark, args.tables), _read(spark, ACCOUNT_REQUESTS, args.input), args.history)
 
 
-@_command("replay tables input requests --until --package")
+@_command("replay tables input requests --until --package --accept-late")
 def _replay(spark, args):
     """Apply landed rosters and responses and staff requests together, in the order in which they happened."""
     inputs = _read(spark, LANDED_FILES, args.input), _read(spark, ACCOUNT_REQUESTS, args.requests)
-    return replay(Tables.open(spark, args.tables), *inputs, args.until, args.package)
+    return replay(Tables.open(spark, args.tables), *inputs, args.until, args.package, args.accept_late)
 
 
 @_command(
@@ -307,6 +334,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except EveryFeedFailed as failure:
         print(f"every feed failed: {failure}", file=sys.stderr)
         return 1
+    except LateInput as refusal:
+        print(f"{refusal}; --accept-late applies it out of order", file=sys.stderr)
+        return 1
     if isinstance(result, Tables):
         print(f"{result.location} is at version {result.version}")
     elif isinstance(result, DataFrame) and args.save:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import PACKAGE_ID
 from tallyhouse.feeds import audit, status
+from tallyhouse.feeds.compaction import FLAGGED_RECORDS, KEPT, compact_log
 from tallyhouse.feeds.landing import land_records, scan_day
 from tallyhouse.feeds.record_sync import sync_ledger, sync_users, sync_wallets
 from tallyhouse.feeds.records import STAGING_COLUMNS
 from tallyhouse.feeds.responses import envelope_fields, routed
+from tallyhouse.feeds.rollforward import current_figures, roll_forward
 from tallyhouse.feeds.sync import backfill, sync_replacing, sync_responses, synced_rows, traced_rows
 from tallyhouse.functions.sql_text import literal
 from tallyhouse.plans.parallelism import spread
@@ -194,6 +196,17 @@ def same_second_payments(spark: SparkSession, location: str) -> DataFrame:
     return audit.same_second_payments(_records(Tables.open(spark, location), DEPOSITS, WITHDRAWALS))
 
 
+def financials_rollforward(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Carry the records' payments and balances into the lifetime figures, and list those with their changes."""
+    tables = Tables.working_copy(spark, location, output)
+    return current_figures(roll_forward(tables, tables.read(FEED_RECORDS)))
+
+
+def compact_feed_log(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write and return the records from which a sync rebuilds the same tables, each with why it is needed."""
+    return compact_log(Tables.open(spark, location).read(FEED_RECORDS), output).result(KEPT)[FLAGGED_RECORDS.columns]
+
+
 def _files(spark: SparkSession, location: str) -> DataFrame:
     return Tables.open(spark, location).read(LANDED_FILES)
 

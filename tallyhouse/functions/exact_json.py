@@ -15,6 +15,7 @@ _MAX_DEPTH = 200
 
 _NUMBER = re.compile(r"(-?)(\d+)\.?(\d*)(?:[eE]([+-]?)0*(\d+))?")
 _STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"|[][{}])')
+_STRING_OR_PUNCTUATION = re.compile(f"{_STRING_OR_BRACKET.pattern}|,")
 
 
 class _Number(str):
@@ -45,6 +46,20 @@ def read_records(text: str, keys: Sequence[str], only: Collection[str] | None =
     return {}
 
 
+def only_fields(text: str, names: Collection[str]) -> str:
+    """A valid JSON object with just these top-level names, each as it was last written."""
+    members, depth, name = {}, 0, None
+    for token in _STRING_OR_PUNCTUATION.finditer(text):
+        if depth == 1 and token[0] in (",", "}"):
+            if name and (decoded := json.loads(name[0])) in names:
+                members[decoded] = text[name.start() : token.start()].rstrip()
+            name = None
+        elif depth == 1:
+            name = name or token
+        depth += (token[0] in ("[", "{")) - (token[0] in ("]", "}"))
+    return f"{{{','.join(members.values())}}}"
+
+
 def plain_number(number: str) -> str:
     """A JSON number in its shortest plain form, such as 555 for 5.550e2."""
     sign, whole, fraction, direction, exponent = _NUMBER.fullmatch(number).groups("")
