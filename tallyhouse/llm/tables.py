@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,13 +21,13 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
-# Where the running `written_alone` keeps the tables of its steps.
-_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+# The thread's property that names where a running `written_alone` keeps the tables of its steps.
+_SCRATCH = "tallyhouse.scratchFolder"
 
 
 def new_folder(spark: SparkSession) -> str:
     """The name of a folder that does not exist yet, in the shared checkpoint folder."""
-    return f"{_scratch.get() or output_folder(spark, None)}/{uuid.uuid4().hex}"
+    return f"{spark.sparkContext.getLocalProperty(_SCRATCH) or output_folder(spark, None)}/{uuid.uuid4().hex}"
 
 
 def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -55,11 +54,12 @@ def written_alone(spark: SparkSession, steps: Callable[[], DataFrame], folder: s
     """Like `written` for the result of several steps. The tables that they write on the way are then removed."""
     folder = folder or new_folder(spark)
     with scratch_folder(spark, shared_folder(spark), "tallyhouse") as scratch:
-        outer = _scratch.set(scratch)
+        outer = spark.sparkContext.getLocalProperty(_SCRATCH)
+        spark.sparkContext.setLocalProperty(_SCRATCH, scratch)
         try:
             return written(steps(), folder)
         finally:
-            _scratch.reset(outer)
+            spark.sparkContext.setLocalProperty(_SCRATCH, outer)
 
 
 def boxed(rows: DataFrame, *left_out: str) -> Column:
