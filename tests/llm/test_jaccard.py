@@ -1,3 +1,4 @@
+import hashlib
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -151,6 +152,11 @@ def test_the_query_matches_sql(spark, sample):
     assert_same_rows(queries.near_duplicates(spark, sample), by_sql(sample, "near_duplicates"))
 
 
+def test_counted_links_match_sql(spark, sample):
+    found = near_duplicate_classes(queries.read_table(spark, sample, "documents"), count_links=True)
+    assert_same_rows(found, by_sql(sample, "near_duplicates_with_links"))
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{number}" for number in range(200_000))
     rows = {
@@ -178,9 +184,9 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_of_each_class_the_row_stays_that_was_judged(spark):
-    # Of the two texts of document 3, "MD5 e" has the greater digest; the other is a copy of document 1.
-    kept = [(1, "MD5 a"), (3, "MD5 e"), (4, None), (5, None), (6, ""), (None, "MD5 a"), (None, "MD5 a")]
-    docs = with_clashes(documents(spark, [(3, "MD5 a"), (2, "md5 A"), (1, "MD5 a"), *kept]))
+    copied, judged = sorted(["one text", "another"], key=lambda text: hashlib.md5(text.encode()).digest())
+    kept = [(1, copied), (3, judged), (4, None), (5, None), (6, ""), (None, copied), (None, copied)]
+    docs = with_clashes(documents(spark, [(3, copied), (2, copied.upper()), (1, copied), *kept]))
     found = without_near_duplicates(docs)
     assert found.columns == docs.columns
     assert sorted(values_of(found, "doc_id", "text"), key=str) == sorted(kept, key=str)

@@ -55,8 +55,8 @@ def moves_texts(rows, capsys) -> bool:
     rows.explain("formatted")
     exchanged = re.findall(r"\(\d+\) \w*Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert exchanged
-    holders = ("text#", "row#") if "text" in rows.columns else ("text#",)
-    return any(holder in columns for columns in exchanged for holder in holders)
+    holder = r"\b(text|row)#" if "text" in rows.columns else r"\btext#"
+    return any(re.search(holder, columns) for columns in exchanged)
 
 
 def test_numbering_moves_no_text(spark, sample, capsys, request):
