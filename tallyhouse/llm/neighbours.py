@@ -26,6 +26,7 @@ from tallyhouse.llm.arrays import bounds_of, ranges
 from tallyhouse.llm.kmeans_tree import KMeansTree
 from tallyhouse.llm.leaderboard import Leaderboard
 from tallyhouse.llm.tables import bounded_sample, new_folder, written, written_alone, written_with
+from tallyhouse.plans.parallelism import cores
 
 # The components on a shelf, and the queries that one task compares with it.
 SHELF_VALUES, TASK_QUERIES = 1 << 19, 2048
@@ -141,7 +142,8 @@ def search_index(
     """
     if min(k, leaves) < 1:
         raise ValueError("k and leaves must be at least 1")
-    spark, shelves = queries.sparkSession, _Shelves.of(index.leaf_sizes, vectors.tile_rows(SHELF_VALUES, index.width))
+    spark, size = queries.sparkSession, int(index.leaf_sizes.sum())
+    shelves = _Shelves.of(index.leaf_sizes, min(vectors.tile_rows(SHELF_VALUES, index.width), size // cores(spark) + 1))
     queries, seen = written_with(vectors.one_per_id(_usable(queries, id_column, vector_column)), rows="count(*)")
     shared = spark.sparkContext.broadcast((tuple(index.tree), tuple(shelves)))
     route = partial(_visits, shared=shared, leaves=leaves, k=k)
@@ -150,7 +152,7 @@ def search_index(
     )
 
     def answer(asking: DataFrame, count: int) -> DataFrame:
-        tasks = max(count // TASK_QUERIES, min(count // 64 + 1, spark.sparkContext.defaultParallelism))
+        tasks = max(count // TASK_QUERIES, min(count // 64 + 1, cores(spark)))
         visits = written(asking.repartition(tasks).mapInArrow(route, _VISIT))
         shares = written(visits.groupBy("shelf").agg(F.expr(f"int(ceil(count(*) / {TASK_QUERIES})) AS shares")))
         visitors = visits.join(shares, "shelf").withColumn("share", F.expr("pmod(hash(id), shares)"))
@@ -159,11 +161,11 @@ def search_index(
         width = index.width
         return vectors.ranked(meeting.applyInArrow(lambda rows: _searched(rows, width, k), _SCORES), k)
 
-    passes = seen["rows"] * shelves.most_visited(leaves) // max(index.leaf_sizes.sum(), PASS_VISITS) + 1
+    passes = seen["rows"] * shelves.most_visited(leaves) // max(size, PASS_VISITS) + 1
     folder = new_folder(spark)
     for number in range(passes):
         asking = queries.where(f"pmod(xxhash64(id), {passes}) = {number}")
-        answers = written_alone(spark, partial(answer, asking, seen["rows"] // int(passes)), f"{folder}/pass-{number}")
+        answers = written_alone(spark, partial(answer, asking, seen["rows"] // passes), f"{folder}/pass-{number}")
     return spark.read.schema(answers.schema).parquet(f"{folder}/pass-*")
 
 
