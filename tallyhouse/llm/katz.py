@@ -40,7 +40,7 @@ from tallyhouse.llm.ngram_tables import (
     distinct_ngrams,
     frequent_words,
 )
-from tallyhouse.llm.tables import written, written_with
+from tallyhouse.llm.tables import written, written_alone, written_with
 from tallyhouse.llm.words import small_batches, whole_text
 from tallyhouse.plans.parallelism import union_all
 from tallyhouse.sources import filesystem
@@ -110,11 +110,12 @@ def learn_katz(docs: DataFrame, order: int = 2, text_column: str = "text") -> Ka
     if order < 1:
         raise ValueError("the order must be at least 1")
     texts = docs.select(whole_text(text_column).alias("text"))
-    frequent, tokens = frequent_words(texts)
+    frequent, (tokens, blocks) = frequent_words(texts)
     shards = Shards(tokens // SHARD_TOKENS + 1)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    sent = texts.mapInArrow(partial(_local_counts, frequent=shared, order=order, shards=shards), parcels.SCHEMA)
     counts = written(
-        texts.mapInArrow(partial(_local_counts, frequent=shared, order=order, shards=shards), parcels.SCHEMA)
+        shards.thinned(sent, blocks, values=1)
         .groupBy("address")
         .applyInArrow(lambda received: _merged(received, shards), f"{parcels.SCHEMA}, count_of_counts array<bigint>")
     )
@@ -136,6 +137,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
     blocks, seen = written_with(
         ids.mapInArrow(encode, f"asker bigint, tokens bigint, doc_ids array<{id_type}>, stream binary"),
         tokens="coalesce(sum(tokens), 0)",
+        blocks="count(*)",
     )
 
     def questions(block: pa.RecordBatch, order: int) -> np.ndarray:
@@ -144,7 +146,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
     # One order at a time, the largest first, so that its shuffle never shares the disk with other replies.
     askers, replicas = blocks.select("asker", "stream"), seen["tokens"] // (2 * SHARD_TOKENS * shards.count) + 1
     replies = union_all(
-        shards.look_up(model.table, order, askers, partial(questions, order=order), replicas)
+        shards.look_up(model.table, order, askers, seen["blocks"], partial(questions, order=order), replicas)
         for order in range(len(totals.count_of_counts), 0, -1)
     )
     grouped = blocks.groupBy("asker").cogroup(replies.groupBy("asker"))
@@ -168,10 +170,9 @@ def _merged(received: pa.Table, shards: Shards) -> pa.Table:
     The n-gram that ends in `START` is no event. It is kept as the context of each text's first token.
     """
     address = received["address"][0].as_py()
-    rows = parcels.unpacked(received["parcel"], shards.order_at(address) + 1)
-    ngrams, which = distinct_rows(rows[:, :-1])
+    ngrams, (counts,) = shards.summed(received, values=1)
     statistics = np.zeros((len(ngrams), STATISTICS), np.int64)
-    statistics[:, 0] = sums_by(which, rows[:, -1], len(ngrams))
+    statistics[:, 0] = counts
     frequent = LARGEST_DISCOUNTED + 2
     count_of_counts = np.bincount(statistics[ngrams[:, -1] != START, 0].clip(max=frequent), minlength=frequent + 1)
     shard = _shard(address, np.hstack([ngrams, statistics]))
@@ -223,12 +224,14 @@ def _with_masses(counts: DataFrame, order: int, shards: Shards, totals: CorpusTo
 
     def contexts_of(length: int) -> DataFrame:
         longer = shards.of_order(counts, length + 1).selectExpr("address AS asker", "parcel")
-        replies = shards.look_up(counts, length, longer, suffixes)
+        replies = shards.look_up(counts, length, longer, shards.count, suffixes)
         sent = longer.groupBy("asker").cogroup(replies.groupBy("asker")).applyInArrow(masses, parcels.SCHEMA)
+        sent = shards.thinned(sent, shards.count, values=2)
         grouped = shards.of_order(counts, length).groupBy("address").cogroup(sent.groupBy("address"))
-        return written(grouped.applyInArrow(completed, parcels.SCHEMA))
+        return grouped.applyInArrow(completed, parcels.SCHEMA)
 
-    return union_all([*map(contexts_of, range(1, order)), shards.of_order(counts, order)])
+    contexts = (written_alone(counts.sparkSession, partial(contexts_of, length)) for length in range(1, order))
+    return union_all([*contexts, shards.of_order(counts, order)])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:

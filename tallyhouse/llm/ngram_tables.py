@@ -3,11 +3,15 @@
 The table has one row per shard, in the form of `parcels.SCHEMA`. A shard holds the n-grams of one
 order whose hash gives its address, each as its word numbers followed by `STATISTICS` integers.
 Hashing the whole n-gram spreads the followers of a frequent word over all shards, and every task
-sends each distinct n-gram once, so no word or phrase can make a shard hot.
+sends each distinct n-gram once. The shard of a frequent n-gram still hears from every sender, so it
+is split into lanes of about `FAN_IN` parcels: sums are formed lane by lane, and questions are
+answered from one copy of the shard for each lane.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import parcels
-from tallyhouse.llm.arrays import bounds_of, distinct_rows, distinct_values, find_rows, mixed, ranges
-from tallyhouse.llm.tables import written, written_with
+from tallyhouse.llm.arrays import bounds_of, distinct_rows, distinct_values, find_rows, mixed, ranges, sums_by
+from tallyhouse.llm.tables import written, written_alone, written_with
 from tallyhouse.llm.words import Words, small_batches
+from tallyhouse.plans.parallelism import broadcast_if_few
 
 START, END = 0, 1
 STATISTICS = 3
@@ -25,10 +30,17 @@ STATISTICS = 3
 BLOCK_BYTES = 6 << 20
 # So many frequent words get short numbers. All others go by their hash, which only takes more bytes.
 SHORT_NUMBERS = 1 << 19
+# The parcels for one shard that are opened together: some tens of megabytes.
+FAN_IN = 1 << 20
 
 
-def frequent_words(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The hashes of up to `SHORT_NUMBERS` of the most repeated words in falling order, and the number of tokens."""
+class CorpusSize(NamedTuple):
+    tokens: int
+    blocks: int
+
+
+def frequent_words(texts: DataFrame) -> tuple[np.ndarray, CorpusSize]:
+    """The hashes of up to `SHORT_NUMBERS` of the most repeated words in falling order, and the size of the texts."""
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BLOCK_BYTES):
@@ -37,11 +49,15 @@ def frequent_words(texts: DataFrame) -> tuple[np.ndarray, int]:
             yield pa.record_batch({"word": words, "n": counts}).filter(counts.to_numpy() > 1)
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [len(hashes) + len(batch)]})
 
-    counts = texts.mapInArrow(repeats, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    counts, seen = written_with(counts, tokens="coalesce(max(IF(word IS NULL, n, NULL)), 0)")
+    by_word = texts.mapInArrow(repeats, "word bigint, n bigint").groupBy("word")
+    counts, seen = written_with(
+        by_word.agg(F.sum("n").alias("n"), F.count("*").alias("blocks")),
+        tokens="coalesce(max(IF(word IS NULL, n, NULL)), 0)",
+        blocks="coalesce(max(IF(word IS NULL, blocks, NULL)), 0)",
+    )
     # Only a bounded number of words can be this frequent, so no more than that meet in one task.
     likely = counts.where(f"word IS NOT NULL AND n > {seen['tokens'] // (256 * SHORT_NUMBERS)}")
-    return likely.orderBy(F.desc("n"), "word").limit(SHORT_NUMBERS).toArrow()["word"].to_numpy(), seen["tokens"]
+    return likely.orderBy(F.desc("n"), "word").limit(SHORT_NUMBERS).toArrow()["word"].to_numpy(), CorpusSize(**seen)
 
 
 class WordNumbers:
@@ -100,18 +116,48 @@ class Shards:
         """Parcels that take the n-grams, with these values, to their shards."""
         return parcels.addressed(np.column_stack([ngrams, *values]), self.address_of(ngrams))
 
+    def summed(self, received: pa.Table, values: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The distinct n-grams in the parcels for one shard, and the sums of each of the values that follow them."""
+        order = self.order_at(received["address"][0].as_py())
+        rows = parcels.unpacked(received["parcel"], order + values)
+        ngrams, which = distinct_rows(rows[:, :order])
+        return ngrams, [sums_by(which, column, len(ngrams)) for column in rows[:, order:].T]
+
+    def thinned(self, sent: DataFrame, senders: int, values: int) -> DataFrame:
+        """Parcels with the same sums as those sent, but no more than `FAN_IN` for any shard.
+
+        Each of the `senders` has at most one parcel for a shard. Every pass adds up the lanes of the
+        crowded shards, which leaves one parcel for each lane; the other parcels stay as they are.
+        """
+
+        def added(received: pa.Table) -> pa.Table:
+            ngrams, sums = self.summed(received, values)
+            return pa.table(self.addressed(ngrams, *sums))
+
+        while senders > FAN_IN:
+            # Tickets are written before they are used, so a repeated task finds every parcel in the same lane.
+            sent = written(sent.withColumn("ticket", F.xxhash64(F.monotonically_increasing_id())))
+            laned = sent.join(_crowded(sent), "address", "left")
+            laned = laned.selectExpr("address", "n_rows", "parcel", "pmod(ticket, lanes) AS lane")
+            lanes = laned.where("lane IS NOT NULL").repartition("address", "lane").groupBy("address", "lane")
+            sent = laned.where("lane IS NULL").drop("lane").unionByName(lanes.applyInArrow(added, parcels.SCHEMA))
+            senders = ceil(senders / FAN_IN)
+        return sent
+
     def look_up(
         self,
         table: DataFrame,
         order: int,
         askers: DataFrame,
+        senders: int,
         questions: Callable[[pa.RecordBatch], np.ndarray],
         replicas: int = 1,
     ) -> DataFrame:
         """Fetch the statistics of the distinct n-grams of one order that `questions` gives for each asker's row.
 
-        The result has parcels for each unique `asker`, to be opened by `answers`. Each shard serves
-        from `replicas` tasks, so that their load stays bounded when there is much more to ask than to know.
+        There are at most `senders` rows. The result has parcels for each unique `asker`, to be opened by
+        `answers`. Each shard serves in at least `replicas` lanes, so that their load stays bounded when
+        there is much more to ask than to know.
         """
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,12 +172,13 @@ class Shards:
             replies = parcels.packed(statistics, bounds_of(asked["n_rows"].to_numpy()))
             return asked.select(["asker", "address"]).append_column("parcel", replies)
 
-        requests = askers.mapInArrow(ask, f"{parcels.SCHEMA}, asker bigint")
-        requests = requests.selectExpr("*", f"pmod(hash(asker), {replicas}) AS replica")
-        copies = f"explode(sequence(0, {replicas - 1})) AS replica"
-        shards = self.of_order(table, order).selectExpr("address", copies, "parcel")
-        grouped = requests.groupBy("address", "replica").cogroup(shards.groupBy("address", "replica"))
-        return written(grouped.applyInArrow(answer, "asker bigint, address bigint, parcel binary"))
+        def replies() -> DataFrame:
+            requests = askers.mapInArrow(ask, f"{parcels.SCHEMA}, asker bigint")
+            requests, copies = in_lanes(requests, self.of_order(table, order), senders, replicas)
+            grouped = requests.groupBy("address", "lane").cogroup(copies.groupBy("address", "lane"))
+            return grouped.applyInArrow(answer, "asker bigint, address bigint, parcel binary")
+
+        return written_alone(table.sparkSession, replies)
 
     def answers(self, ngrams: np.ndarray, replies: pa.Table) -> np.ndarray:
         """The statistics of the n-grams that one asker sent, a row for each; zeros for those never seen."""
@@ -139,3 +186,27 @@ class Shards:
         statistics = np.empty((len(ngrams), STATISTICS), np.int64)
         statistics[parcels.sending_order(self.address_of(ngrams))] = parcels.unpacked(replies["parcel"], STATISTICS)
         return statistics
+
+
+def in_lanes(requests: DataFrame, shards: DataFrame, senders: int, replicas: int) -> tuple[DataFrame, DataFrame]:
+    """The requests with the `lane` of their asker, and a copy of each shard for each of its lanes.
+
+    A shard has `replicas` lanes, or more if it is crowded, which takes enough `senders` to fill those.
+    """
+    lanes = str(replicas)
+    if senders > replicas * FAN_IN:
+        requests = written(requests)
+        crowded = _crowded(requests)
+        requests, shards = (side.join(crowded, "address", "left") for side in (requests, shards))
+        lanes = f"greatest(lanes, {replicas})"
+    return (
+        requests.selectExpr("address", f"pmod(hash(asker), {lanes}) AS lane", "n_rows", "parcel", "asker"),
+        shards.selectExpr("address", f"explode(sequence(0, {lanes} - 1)) AS lane", "parcel"),
+    )
+
+
+def _crowded(sent: DataFrame) -> DataFrame:
+    """Each address with more than `FAN_IN` parcels and the `lanes` that it needs, ready to be joined to them."""
+    needed = sent.groupBy("address").agg(F.expr(f"int(ceil(count(*) / {FAN_IN})) AS lanes"))
+    crowded, seen = written_with(needed.where("lanes > 1"), addresses="count(*)")
+    return broadcast_if_few(crowded, seen["addresses"])

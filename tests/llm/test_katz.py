@@ -3,11 +3,13 @@ import zlib
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import katz, ngram_tables, queries
+from tallyhouse.llm import katz, ngram_tables, parcels, queries
 from tallyhouse.llm.katz import KatzModel, learn_katz, score_texts
+from tallyhouse.llm.ngram_tables import Shards, in_lanes
 from tests.llm.support import by_sql, documents, with_clashes
 from tests.support.tables import rows_of, values_of
 
@@ -75,6 +77,43 @@ def test_scores_equal_the_plain_model(spark, tiny_tasks, order):
     assert scores == pytest.approx([plain.score(text) for text in texts] * 8, abs=1e-9)
 
 
+def test_scores_stay_the_same_when_crowded_shards_are_split(spark, tiny_tasks, as_if_large, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "FAN_IN", 3)
+    training, texts = skewed_texts(1, 150), skewed_texts(1, 10) + skewed_texts(2, 30)
+    model, plain = learn_katz(documents(spark, training).repartition(6)), PlainKatz(training, 2)
+    assert model.shards.count > 3
+    scores = values_of(score_texts(documents(spark, texts).repartition(6), model).orderBy("doc_id"), "score")
+    assert scores == pytest.approx([plain.score(text) for text in texts], abs=1e-9)
+
+
+def parcels_with_a_common_word(spark, shards: Shards, senders: int):
+    """Every sender counts the word 7 twice, and a word of its own once."""
+    sent = (shards.addressed(np.array([[7], [100 + sender]]), np.array([2, 1])) for sender in range(senders))
+    rows = [row | {"asker": sender} for sender, batch in enumerate(sent) for row in batch.to_pylist()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def test_a_word_in_every_block_is_counted_in_lanes(spark, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "FAN_IN", 20)
+    shards, counts = Shards(200), {}
+    thinned = shards.thinned(parcels_with_a_common_word(spark, shards, 600).drop("asker"), 600, values=1).toArrow()
+    for address, received in Counter(thinned["address"].to_pylist()).items():
+        assert received <= 20
+        words, (sums,) = shards.summed(thinned.filter(thinned["address"].to_numpy() == address), values=1)
+        counts.update(zip(words[:, 0].tolist(), sums.tolist()))
+    assert counts == {7: 1200} | dict.fromkeys(range(100, 700), 1)
+
+
+def test_only_the_shard_that_everyone_asks_is_copied(spark, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "FAN_IN", 50)
+    shards, table = Shards(200), spark.range(200).selectExpr("id AS address", "X'' AS parcel")
+    requests, copies = in_lanes(parcels_with_a_common_word(spark, shards, 580), table, 580, replicas=1)
+    loads, copies = Counter(values_of(requests, "address", "lane")), values_of(copies, "address", "lane")
+    assert max(loads.values()) < 75 and set(loads) <= set(copies)
+    (crowded,) = shards.address_of(np.array([[7]]))
+    assert Counter(address for address, _ in copies) == dict.fromkeys(range(200), 1) | {crowded: 12}
+
+
 def test_every_distribution_of_the_plain_model_sums_to_one():
     plain = PlainKatz(skewed_texts(1, 120) + ["always together"] * 9, 3)
     for context in [(None, None), ("w1", "w1"), ("w1", "w7"), (None, "always"), (UNKNOWN, "w2"), (UNKNOWN, UNKNOWN)]:
