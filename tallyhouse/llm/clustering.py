@@ -13,13 +13,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import vectors
 from tallyhouse.llm.arrays import frozen, thawed
 from tallyhouse.llm.gap_heaps import GapHeaps, drifted
-from tallyhouse.llm.tables import written_alone, written_with
+from tallyhouse.llm.tables import load_with_model, save_with_model, written_alone, written_with
 from tallyhouse.plans.parallelism import cores
 
 TILE_VALUES = 1 << 20
@@ -37,9 +37,21 @@ class Clustering:
     """
 
     centroids: np.ndarray
+    steps: int
     members: DataFrame
     rescanned: list[int]
 
+    def save(self, folder: str) -> None:
+        """Keep the centroids and the members in a new folder, beyond the end of the application."""
+        centroids = {"shape": self.centroids.shape, "centroids": self.centroids.ravel().tolist()}
+        save_with_model(self.members, folder, **centroids, steps=self.steps, rescanned=self.rescanned)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Clustering":
+        members, model = load_with_model(spark, folder)
+        centroids = np.array(model["centroids"], np.int64).reshape(model["shape"])
+        return cls(centroids, model["steps"], members, model["rescanned"])
+
 
 def cluster_vectors(
     rows: DataFrame,
@@ -65,18 +77,44 @@ def cluster_vectors(
     """
     if min(clusters, dimensions) < 1 or rounds < 0:
         raise ValueError("clusters and dimensions must be at least 1, and rounds at least 0")
-    spark = rows.sparkSession
-    kept = vectors.finite_vectors(rows, id_column, vector_column).where(F.size("vector") == dimensions)
+    kept = _usable(rows, dimensions, id_column, vector_column)
     seeds = kept.orderBy(F.sha2(F.concat(F.lit(f"{seed}:"), "id"), 256), "vector").limit(clusters).toArrow()
     centroids = vectors.quantized(vectors.as_matrix(seeds["vector"], dimensions), steps).astype(np.int64)
-    if not len(centroids):
-        return Clustering(centroids, spark.createDataFrame([], _MEMBER), [])
+    return _from_centroids(kept, centroids, steps, rounds)
+
+
+def assign_clusters(
+    rows: DataFrame,
+    clustering: Clustering,
+    rounds: int = 0,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> Clustering:
+    """Assign these vectors to the centroids of an earlier clustering, after `rounds` more rounds over them.
+
+    Over the same vectors, that continues the clustering exactly where it stopped. Rows take part as in
+    `cluster_vectors`, and without any, or without centroids, there are no members.
+    """
+    if rounds < 0:
+        raise ValueError("rounds must be at least 0")
+    kept = _usable(rows, clustering.centroids.shape[1], id_column, vector_column)
+    return _from_centroids(kept, clustering.centroids, clustering.steps, rounds)
+
+
+def _usable(rows: DataFrame, dimensions: int, id_column: str, vector_column: str) -> DataFrame:
+    return vectors.finite_vectors(rows, id_column, vector_column).where(F.size("vector") == dimensions)
+
+
+def _from_centroids(kept: DataFrame, centroids: np.ndarray, steps: int, rounds: int) -> Clustering:
+    spark, dimensions = kept.sparkSession, centroids.shape[1]
+    if not len(centroids) or kept.isEmpty():
+        return Clustering(centroids, steps, spark.createDataFrame([], _MEMBER), [])
 
     cut = partial(_as_tiles, rows=vectors.tile_rows(TILE_VALUES, dimensions), dimensions=dimensions, steps=steps)
     run = _Run(centroids, np.zeros(len(centroids), np.int64), [])
     members = written_alone(spark, lambda: run.members(kept.mapInArrow(cut, "tile bigint, points binary"), rounds))
     run.tiles.unpersist()
-    return Clustering(run.centroids, members, run.rescanned)
+    return Clustering(run.centroids, steps, members, run.rescanned)
 
 
 @dataclass

@@ -14,14 +14,14 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from tallyhouse.llm import vectors
 from tallyhouse.llm.arrays import bounds_of, frozen, owners, ranges, thawed
 from tallyhouse.llm.hilbert_blocks import HilbertBlocks
-from tallyhouse.llm.tables import boxed, written, written_alone
+from tallyhouse.llm.tables import boxed, load_with_model, save_with_model, written, written_alone
 from tallyhouse.llm.words import utf8
 
 # Larger tiles have smaller boxes, and so shorter shortlists.
@@ -36,6 +36,16 @@ class Compression:
     steps: int
     codes: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Keep the codes and the codebooks that decode them in a new folder, beyond the end of the application."""
+        codebooks = {"shape": self.codebooks.shape, "codebooks": self.codebooks.ravel().tolist()}
+        save_with_model(self.codes, folder, **codebooks, steps=self.steps)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Compression":
+        codes, model = load_with_model(spark, folder)
+        return cls(np.array(model["codebooks"], np.int64).reshape(model["shape"]), model["steps"], codes)
+
 
 def compress_vectors(
     rows: DataFrame,
@@ -63,27 +73,30 @@ def compress_vectors(
     """
     if parts < 1 or not 1 <= entries <= 256 or rounds < 0:
         raise ValueError("there must be at least one part, from 1 to 256 entries, and no fewer than 0 rounds")
-    carried = boxed(rows.select(*dict.fromkeys([id_column, *kept_columns])), "code", "error").alias("row")
-    kept = vectors.finite_vectors(rows, id_column, vector_column, carried)
+    kept = _usable(rows, id_column, vector_column, kept_columns)
     longest = kept.agg(F.max(F.size("vector"))).first()[0] or 1
-    cut = partial(_in_parts, parts=parts, part_width=-(-longest // parts), steps=steps)
     firsts = kept.select("id", "vector").orderBy("id", "vector").limit(entries).toArrow()["vector"]
-    codebooks = cut(firsts.combine_chunks()).astype(np.int64)
+    codebooks = _in_parts(firsts.combine_chunks(), parts, -(-longest // parts), steps).astype(np.int64)
+    return _from_codebooks(kept, codebooks, steps, rounds if len(firsts) else 0)
 
-    def encode() -> DataFrame:
-        nonlocal codebooks
-        row_type, broadcast = kept.schema["row"].dataType.toNullable(), rows.sparkSession.sparkContext.broadcast
-        as_tiles = partial(_as_tiles, rows=vectors.tile_rows(TILE_VALUES, longest), cut=cut)
-        tile = StructType().add("rows", ArrayType(row_type)).add("blocks", BinaryType())
-        tiles = written(kept.mapInArrow(as_tiles, tile))
-        for _ in range(rounds if len(firsts) else 0):
-            totals = tiles.select("blocks").mapInArrow(partial(_totals, shared=broadcast(codebooks)), "n array<bigint>")
-            codebooks = vectors.floored_means(vectors.summed(totals, "n"), codebooks)
-        coded = StructType().add("row", row_type).add("code", BinaryType()).add("error", LongType())
-        return tiles.mapInArrow(partial(_codes, shared=broadcast(codebooks)), coded).select("row.*", "code", "error")
 
-    codes = written_alone(rows.sparkSession, encode)
-    return Compression(codebooks, steps, codes)
+def encode_vectors(
+    rows: DataFrame,
+    compression: Compression,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    kept_columns: Sequence[str] = (),
+) -> Compression:
+    """Code further vectors with the codebooks of an earlier compression, so that old and new codes mean the same.
+
+    Rows take part as in `compress_vectors`, and nothing is shuffled. A vector for which the codebooks
+    are too short, or have no entries, is an error.
+    """
+    kept = _usable(rows, id_column, vector_column, kept_columns)
+    longest, (parts, entries, part_width) = kept.agg(F.max(F.size("vector"))).first()[0], compression.codebooks.shape
+    if longest is not None and (longest > parts * part_width or not entries):
+        raise ValueError(f"{entries} entries for {parts * part_width} components cannot code a vector of {longest}")
+    return _from_codebooks(kept, compression.codebooks, compression.steps, rounds=0)
 
 
 def decompress_vectors(compression: Compression, vector_column: str = "embedding") -> DataFrame:
@@ -99,6 +112,31 @@ def decompress_vectors(compression: Compression, vector_column: str = "embedding
     return compression.codes.withColumn(vector_column, decode("code"))
 
 
+def _usable(rows: DataFrame, id_column: str, vector_column: str, kept_columns: Sequence[str]) -> DataFrame:
+    carried = boxed(rows.select(*dict.fromkeys([id_column, *kept_columns])), "code", "error").alias("row")
+    return vectors.finite_vectors(rows, id_column, vector_column, carried)
+
+
+def _from_codebooks(kept: DataFrame, codebooks: np.ndarray, steps: int, rounds: int) -> Compression:
+    parts, _, part_width = codebooks.shape
+    cut = partial(_in_parts, parts=parts, part_width=part_width, steps=steps)
+
+    def encode() -> DataFrame:
+        nonlocal codebooks
+        row_type, broadcast = kept.schema["row"].dataType.toNullable(), kept.sparkSession.sparkContext.broadcast
+        as_tiles = partial(_as_tiles, rows=vectors.tile_rows(TILE_VALUES, parts * part_width), cut=cut)
+        tile = StructType().add("rows", ArrayType(row_type)).add("blocks", BinaryType())
+        tiles = written(kept.mapInArrow(as_tiles, tile))
+        for _ in range(rounds):
+            totals = tiles.select("blocks").mapInArrow(partial(_totals, shared=broadcast(codebooks)), "n array<bigint>")
+            codebooks = vectors.floored_means(vectors.summed(totals, "n"), codebooks)
+        coded = StructType().add("row", row_type).add("code", BinaryType()).add("error", LongType())
+        return tiles.mapInArrow(partial(_codes, shared=broadcast(codebooks)), coded).select("row.*", "code", "error")
+
+    codes = written_alone(kept.sparkSession, encode)
+    return Compression(codebooks, steps, codes)
+
+
 def _in_parts(lists: pa.Array, parts: int, part_width: int, steps: int) -> np.ndarray:
     """The integer components by part, vector and position within the part."""
     lengths = lists.value_lengths().to_numpy()

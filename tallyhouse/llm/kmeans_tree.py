@@ -51,6 +51,20 @@ class KMeansTree(NamedTuple):
             waiting += zip(children[node], (members for _, members in groups))
         return cls(np.array(centroids), np.array(spread), children, leaf)
 
+    def as_lists(self) -> dict[str, list]:
+        """The tree in plain lists of numbers, as JSON can hold it."""
+        return {
+            "centroids": self.centroids.tolist(),
+            "spread": self.spread.tolist(),
+            "children": [[below.start, below.stop] for below in self.children],
+            "leaves": sorted(self.leaf, key=self.leaf.get),
+        }
+
+    @classmethod
+    def from_lists(cls, centroids: list, spread: list, children: list, leaves: list) -> "KMeansTree":
+        numbered = {node: number for number, node in enumerate(leaves)}
+        return cls(np.array(centroids), np.array(spread), [range(*below) for below in children], numbered)
+
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always going to the nearest child."""
         leaves, waiting = np.empty(len(points), np.int32), [(0, np.arange(len(points)))]

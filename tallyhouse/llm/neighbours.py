@@ -18,15 +18,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import vectors
 from tallyhouse.llm.arrays import bounds_of, ranges
 from tallyhouse.llm.kmeans_tree import KMeansTree
 from tallyhouse.llm.leaderboard import Leaderboard
-from tallyhouse.llm.tables import bounded_sample, new_folder, written, written_alone, written_with
-from tallyhouse.plans.parallelism import cores
+from tallyhouse.llm.tables import (
+    bounded_sample,
+    load_with_model,
+    new_folder,
+    save_with_model,
+    written,
+    written_alone,
+    written_with,
+)
+from tallyhouse.plans.parallelism import broadcast_if_few, cores
 
 # The components on a shelf, and the queries that one task compares with it.
 SHELF_VALUES, TASK_QUERIES = 1 << 19, 2048
@@ -51,6 +59,21 @@ class VectorIndex:
     def width(self) -> int:
         return self.tree.centroids.shape[1]
 
+    @classmethod
+    def of(cls, tree: KMeansTree, rows: DataFrame) -> "VectorIndex":
+        counts, leaf_sizes = rows.groupBy("leaf").count().toArrow(), np.zeros(len(tree.leaf), np.int64)
+        leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
+        return cls(tree, rows, leaf_sizes)
+
+    def save(self, folder: str) -> None:
+        """Keep the index in a new folder, beyond the end of the application."""
+        save_with_model(self.rows, folder, **self.tree.as_lists())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        rows, tree = load_with_model(spark, folder)
+        return cls.of(KMeansTree.from_lists(**tree), rows)
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -80,16 +103,24 @@ def build_index(
     kept, width = kept if count == ids else vectors.one_per_id(kept), width or 1
     sample = bounded_sample(kept, max(sample_values // width, 1), "id").toArrow()["vector"]
     tree = KMeansTree.fit(vectors.as_matrix(sample, width), branching, leaf_size)
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(tree))
+    return VectorIndex.of(tree, _filed(kept, tree))
 
-    @F.arrow_udf("int")
-    def leaf_of(lists: pa.Array) -> pa.Array:
-        return pa.array(KMeansTree(*shared.value).leaves_of(vectors.as_matrix(lists, width)))
 
-    filed = written(kept.withColumn("leaf", leaf_of("vector")))
-    counts, leaf_sizes = filed.groupBy("leaf").count().toArrow(), np.zeros(len(tree.leaf), np.int64)
-    leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
-    return VectorIndex(tree, filed, leaf_sizes)
+def add_vectors(
+    index: VectorIndex, rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding"
+) -> VectorIndex:
+    """The index with these vectors filed in its tree as well. One with a known id replaces the former.
+
+    Only the new vectors are written. Rows take part as in `build_index`, but one that is longer than
+    the index is wide is an error. The tree stays as it is, so calibrate again after adding many.
+    """
+    kept = vectors.one_per_id(_usable(rows, id_column, vector_column))
+    added = _filed(kept, index.tree)
+    count, longest = added.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if count and longest > index.width:
+        raise ValueError(f"an index of {index.width} components cannot hold a vector of {longest}")
+    staying = index.rows.join(broadcast_if_few(added.select("id"), count), "id", "left_anti")
+    return VectorIndex.of(index.tree, staying.unionByName(added))
 
 
 def calibrate(
@@ -194,6 +225,16 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return finite.where("array_min(vector) < 0 OR array_max(vector) > 0")
 
 
+def _filed(kept: DataFrame, tree: KMeansTree) -> DataFrame:
+    shared, width = kept.sparkSession.sparkContext.broadcast(tuple(tree)), tree.centroids.shape[1]
+
+    @F.arrow_udf("int")
+    def leaf_of(lists: pa.Array) -> pa.Array:
+        return pa.array(KMeansTree(*shared.value).leaves_of(vectors.as_matrix(lists, width)))
+
+    return written(kept.withColumn("leaf", leaf_of("vector")))
+
+
 def _brute_force(batches: Iterator[pa.RecordBatch], shared: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
     query_ids, queries = shared.value
     board = Leaderboard(query_ids, queries, k)

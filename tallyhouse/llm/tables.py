@@ -1,5 +1,6 @@
 """What the corpus jobs do with tables between their steps: stage, spread and sample them."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.staging import output_folder, shared_folder
-from tallyhouse.sources.filesystem import scratch_folder
+from tallyhouse.sources.filesystem import create_text, read_text, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,6 +63,18 @@ def written_alone(spark: SparkSession, steps: Callable[[], DataFrame], folder: s
             spark.sparkContext.setLocalProperty(_SCRATCH, outer)
 
 
+def save_with_model(rows: DataFrame, folder: str, **model: Any) -> None:
+    """Keep the rows in a new folder, and then the small JSON model that they belong to, which marks them complete."""
+    written(rows, f"{folder}/rows")
+    create_text(rows.sparkSession, f"{folder}/model.json", json.dumps(model))
+
+
+def load_with_model(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Any]]:
+    """What `save_with_model` kept in the folder."""
+    model = json.loads(read_text(spark, f"{folder}/model.json"))
+    return spark.read.parquet(f"{folder}/rows"), model
+
+
 def boxed(rows: DataFrame, *left_out: str) -> Column:
     """All other columns as one struct, in which no name can clash with an operator's own."""
     return F.struct(*(f"`{name.replace('`', '``')}`" for name in rows.drop(*left_out).columns))

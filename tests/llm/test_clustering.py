@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import clustering, queries
-from tallyhouse.llm.clustering import cluster_vectors
+from tallyhouse.llm.clustering import Clustering, assign_clusters, cluster_vectors
 from tallyhouse.llm.gap_heaps import GapHeaps, drifted
 from tallyhouse.llm.vectors import floored_means
 from tests.llm.support import UNUSABLE_VECTORS, embeddings, lloyd, stored_embeddings, with_clashes
@@ -52,6 +52,18 @@ def test_many_tiles_with_a_hot_vector_rescan_few_vectors_in_late_rounds(spark, m
     assert found.rescanned[0] == len(points) and found.rescanned[-1] < len(points) / 3
 
 
+def test_a_saved_clustering_goes_on_where_it_stopped_and_takes_new_vectors(spark, tmp_path):
+    points, new = np.split(np.random.default_rng(4).integers(-900, 900, (400, 2)), 2)
+    cluster_vectors(embeddings(spark, points / 4), 5, 2, rounds=1, steps=4).save(f"{tmp_path}/clusters")
+    saved = Clustering.load(spark, f"{tmp_path}/clusters")
+    resumed = assign_clusters(embeddings(spark, points / 4), saved, rounds=2)
+    assert resumed.centroids.tolist() == lloyd(points, seeds(points, 5, 0), 3)[0]
+    members = assign_clusters(with_clashes(embeddings(spark, new / 4), "cluster"), saved).members.orderBy("vec_id")
+    assert values_of(members, "cluster", "distance") == list(zip(*lloyd(new, saved.centroids, 0)[1:]))
+    unmoved = assign_clusters(embeddings(spark, UNUSABLE_VECTORS), saved, rounds=1)
+    assert unmoved.members.isEmpty() and unmoved.centroids.tolist() == saved.centroids.tolist()
+
+
 def test_odd_rows(spark):
     usable = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, [1e7, 0])]
     rows = with_clashes(embeddings(spark, [*usable, (3, []), (4, [1, 2, 3]), *UNUSABLE_VECTORS]), "cluster", "distance")

@@ -3,7 +3,7 @@ import pytest
 
 from tallyhouse.llm import neighbours, queries
 from tallyhouse.llm.kmeans_tree import KMeansTree
-from tallyhouse.llm.neighbours import build_index, calibrate, search_index
+from tallyhouse.llm.neighbours import VectorIndex, add_vectors, build_index, calibrate, search_index
 from tests.llm.support import UNUSABLE_VECTORS, embeddings, stored_embeddings, with_clashes
 from tests.support.tables import values_of
 
@@ -65,6 +65,24 @@ def test_all_leaves_over_many_shelves_and_passes_equal_brute_force_with_a_hot_ve
     assert listed(found) == brute_force(matrix, range(0, 600, 10), 7)
 
 
+def test_a_saved_index_takes_new_and_changed_vectors(spark, tmp_path):
+    matrix = np.random.default_rng(4).normal(size=(300, 4))
+    built = build_index(embeddings(spark, matrix[:200]), leaf_size=10)
+    built.save(f"{tmp_path}/index")
+    index = VectorIndex.load(spark, f"{tmp_path}/index")
+    assert list(index.tree.best_bins(matrix[0])) == list(built.tree.best_bins(matrix[0]))
+    assert index.leaf_sizes.tolist() == built.leaf_sizes.tolist()
+
+    matrix[150:200] *= -2
+    rows = embeddings(spark, matrix)
+    index = add_vectors(add_vectors(index, rows.where("vec_id >= 150")), embeddings(spark, UNUSABLE_VECTORS))
+    assert values_of(index.rows.orderBy("id"), "id", "leaf") == list(enumerate(built.tree.leaves_of(matrix)))
+    found = search_index(index, rows.where("vec_id % 10 = 0"), 5, leaves=1_000)
+    assert listed(found) == brute_force(matrix, range(0, 300, 10), 5)
+    with pytest.raises(ValueError, match="cannot hold a vector of 5"):
+        add_vectors(index, embeddings(spark, np.ones((1, 5))))
+
+
 def test_odd_rows_and_a_query_that_needs_more_leaves_to_be_filled(spark):
     usable = [(1, [2, 3]), (1, [7, 7]), (2, [5]), (4, [1, 1, 9]), (4, [1, 1, 9]), (5, [1, 1]), (6, [-1, 0])]
     rows = with_clashes(embeddings(spark, [*usable, (7, []), (8, [0, -0.0]), *UNUSABLE_VECTORS]), "query_id")
