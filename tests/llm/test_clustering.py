@@ -7,7 +7,7 @@ from tallyhouse.llm import clustering, queries
 from tallyhouse.llm.clustering import Clustering, assign_clusters, cluster_vectors
 from tallyhouse.llm.gap_heaps import GapHeaps, drifted
 from tallyhouse.llm.vectors import floored_means
-from tests.llm.support import UNUSABLE_VECTORS, embeddings, lloyd, stored_embeddings, with_clashes
+from tests.llm.support import UNUSABLE_VECTORS, by_sql, embeddings, lloyd, stored_embeddings, with_clashes
 from tests.support.tables import assert_same_rows, values_of
 
 
@@ -41,6 +41,10 @@ def test_the_query_equals_plain_k_means(spark, large_sample):
     assert_same_rows(queries.embedding_clusters(spark, large_sample), expected)
 
 
+def test_the_query_matches_its_sql(spark, sample):
+    assert_same_rows(queries.embedding_clusters(spark, sample), by_sql(sample, "embedding_clusters"))
+
+
 def test_many_tiles_with_a_hot_vector_rescan_few_vectors_in_late_rounds(spark, monkeypatch):
     monkeypatch.setattr(clustering, "TILE_VALUES", 500)
     points = np.random.default_rng(3).integers(-5_000, 5_000, (3_000, 2))
