@@ -8,7 +8,8 @@ long vectors are opened in time.
 """
 
 import heapq
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -30,26 +31,40 @@ class KMeansTree(NamedTuple):
     leaf: dict[int, int]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> "KMeansTree":
-        """Split the sample's distinct vectors by k-means until no node has more than `leaf_size` of them."""
+    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int, max_nodes: float = math.inf) -> "KMeansTree":
+        """Split the sample's distinct vectors by k-means until no node has more than `leaf_size` of them.
+
+        The fullest node is split first, and there are at most `max_nodes` below the root.
+        """
         sample, random = np.unique(sample, axis=0), np.random.default_rng(0)
-        centroids, spread, children, leaf = [np.zeros(sample.shape[1])], [0.0], [range(0)], {}
-        waiting = [(0, sample)]
+        centroids, spread, children = [np.zeros(sample.shape[1])], [0.0], [range(0)]
+        waiting = [(-len(sample), 0, sample)]
         while waiting:
-            node, points = waiting.pop()
-            groups = _split(points, min(branching, -(-len(points) // leaf_size)), random)
+            _, node, points = heapq.heappop(waiting)
+            groups = _split(points, min(branching, -(-len(points) // leaf_size), max_nodes + 1 - len(children)), random)
             if len(groups) < 2:
-                leaf[node] = len(leaf)
                 continue
             children[node] = range(len(centroids), len(centroids) + len(groups))
             variance = points.var(axis=0).mean()
-            for centroid, members in groups:
+            for child, (centroid, members) in zip(children[node], groups):
                 # A few points understate their spread, so the parent's counts as one more of them.
                 spread.append(np.sqrt(((members - centroid) ** 2).mean() + variance / len(members)))
                 centroids.append(centroid)
                 children.append(range(0))
-            waiting += zip(children[node], (members for _, members in groups))
-        return cls(np.array(centroids), np.array(spread), children, leaf)
+                heapq.heappush(waiting, (-len(members), child, members))
+        return cls(np.array(centroids), np.array(spread), children, _numbered_leaves(children))
+
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """The tree in which the leaves with these numbers have become the roots of these subtrees."""
+        centroids, spread, children = [self.centroids], [self.spread], list(self.children)
+        for node, number in self.leaf.items():
+            if subtree := subtrees.get(number):
+                shift = len(children) - 1
+                children[node], *lower = (range(own.start + shift, own.stop + shift) for own in subtree.children)
+                children += lower
+                centroids.append(subtree.centroids[1:])
+                spread.append(subtree.spread[1:])
+        return KMeansTree(np.concatenate(centroids), np.concatenate(spread), children, _numbered_leaves(children))
 
     def as_lists(self) -> dict[str, list]:
         """The tree in plain lists of numbers, as JSON can hold it."""
@@ -90,6 +105,16 @@ class KMeansTree(NamedTuple):
                 yield self.leaf[node]
 
 
+def _numbered_leaves(children: list[range]) -> dict[int, int]:
+    leaf, waiting = {}, [0]
+    while waiting:
+        if below := children[node := waiting.pop()]:
+            waiting += below
+        else:
+            leaf[node] = len(leaf)
+    return leaf
+
+
 def _split(points: np.ndarray, groups: int, random: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
     """Up to so many centroids by Lloyd's algorithm, each with the points that are nearest to it."""
     if groups < 2:

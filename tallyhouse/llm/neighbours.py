@@ -1,17 +1,22 @@
 """Approximate search for the highest inner products, at a recall that is measured on the data.
 
-A `kmeans_tree` is fitted to a bounded sample, and every vector is filed under a leaf. For a sample
-of the queries, brute force then gives the true neighbours, and the number of leaves to visit is
-widened until it holds enough of them.
+The top of a `kmeans_tree` is fitted to a bounded sample. Where the whole table crowds a leaf, a task
+grows a subtree from that leaf's own vectors, and then every vector is filed under a leaf. For a sample
+of the queries, brute force gives the true neighbours, and the number of leaves to visit is widened
+until it holds enough of them.
 
 For the search, neighbouring leaves are put on *shelves* of about equal size, and a leaf too large for
 one is dealt over several. A query travels only to the shelves of its leaves, and a shelf that many
 queries visit is copied to several tasks. So no task is large, and no table passes through the driver.
 """
 
+import json
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -40,11 +45,14 @@ from tallyhouse.plans.parallelism import broadcast_if_few, cores
 SHELF_VALUES, TASK_QUERIES = 1 << 19, 2048
 # The visits to shelves that one pass may shuffle, unless the index has more vectors than this.
 PASS_VISITS = 1 << 22
+# By default: the components of a sample and of the tree's centroids, and the vectors that crowd a leaf.
+SAMPLE_VALUES, TREE_VALUES, LEAF_ROWS = 1 << 21, 1 << 21, 256
 
 _SCORES = "query_id bigint, vec_id bigint, score double"
 _VISIT = "shelf bigint, id bigint, vector array<double>, leaves array<int>"
 # The calibrated recall, less this many standard errors, must reach the target.
 _CONFIDENCE = 2
+_TICKETS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -89,11 +97,15 @@ def build_index(
     vector_column: str = "embedding",
     branching: int = 16,
     leaf_size: int = 48,
-    sample_values: int = 1 << 21,
+    sample_values: int = SAMPLE_VALUES,
+    leaf_rows: int = LEAF_ROWS,
+    tree_values: int = TREE_VALUES,
 ) -> VectorIndex:
-    """File every vector in a tree that is fitted to a sample of at most `sample_values` components.
+    """File every vector in a tree whose top is fitted to a sample of at most `sample_values` components.
 
     Each node has up to `branching` children, and each leaf up to `leaf_size` vectors of the sample.
+    Leaves with over `leaf_rows` vectors of the table are split further, as `deepen_index` describes.
+
     A row takes no part if its id, its vector or a component is null, if a component is not finite, or
     if all are zero. A shorter vector counts as padded with zeros. Of a repeated id the least vector
     stands. Other columns are ignored, and an empty table gives an index in which nothing is found.
@@ -103,7 +115,35 @@ def build_index(
     kept, width = kept if count == ids else vectors.one_per_id(kept), width or 1
     sample = bounded_sample(kept, max(sample_values // width, 1), "id").toArrow()["vector"]
     tree = KMeansTree.fit(vectors.as_matrix(sample, width), branching, leaf_size)
-    return VectorIndex.of(tree, _filed(kept, tree))
+    return deepen_index(VectorIndex.of(tree, _filed(kept, tree)), branching, sample_values, leaf_rows, tree_values)
+
+
+def deepen_index(
+    index: VectorIndex,
+    branching: int = 16,
+    sample_values: int = SAMPLE_VALUES,
+    leaf_rows: int = LEAF_ROWS,
+    tree_values: int = TREE_VALUES,
+) -> VectorIndex:
+    """The same vectors in a tree whose leaves of over `leaf_rows` vectors are split until they hold about that many.
+
+    Each such leaf is one task, which fits a subtree to a sample of about `sample_values` components at
+    most. The tree is broadcast, so it grows only until its centroids have `tree_values` components, and
+    the leaves share those by their size. Equal vectors cannot be parted, and stay in one leaf.
+    """
+    crowded = np.flatnonzero(index.leaf_sizes > leaf_rows)
+    sizes, spare = index.leaf_sizes[crowded], max(tree_values // index.width - len(index.tree.children), 0)
+    subtrees = {}
+    if len(crowded) and spare:
+        drawn = np.minimum(max(sample_values // index.width, 1) / sizes, 1)
+        plan = pa.table({"leaf": crowded, "drawn": drawn, "nodes": spare * sizes // sizes.sum()})
+        planned = index.rows.join(index.rows.sparkSession.createDataFrame(plan).hint("broadcast"), "leaf")
+        samples = planned.where(f"nodes > 1 AND pmod(xxhash64(leaf, id), {_TICKETS}) < drawn * {_TICKETS}")
+        grow = partial(_subtree, width=index.width, branching=branching, leaf_rows=leaf_rows)
+        grown = samples.groupBy("leaf").applyInArrow(lambda sample: grow(sample), "leaf bigint, tree string")
+        subtrees = {leaf: KMeansTree.from_lists(**json.loads(tree)) for leaf, tree in grown.collect()}
+    tree = index.tree.grafted(subtrees)
+    return VectorIndex.of(tree, written(_filed(index.rows, tree)))
 
 
 def add_vectors(
@@ -112,10 +152,10 @@ def add_vectors(
     """The index with these vectors filed in its tree as well. One with a known id replaces the former.
 
     Only the new vectors are written. Rows take part as in `build_index`, but one that is longer than
-    the index is wide is an error. The tree stays as it is, so calibrate again after adding many.
+    the index is wide is an error. The tree stays as it is, so deepen and calibrate it after adding many.
     """
     kept = vectors.one_per_id(_usable(rows, id_column, vector_column))
-    added = _filed(kept, index.tree)
+    added = written(_filed(kept, index.tree))
     count, longest = added.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count and longest > index.width:
         raise ValueError(f"an index of {index.width} components cannot hold a vector of {longest}")
@@ -147,14 +187,16 @@ def calibrate(
     if not len(truth):
         return Calibration(1, 1.0)
 
-    # By query, the share of its true neighbours that its first 1, 2, ... leaves hold.
     asker, leaf = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-    held = (np.bincount(leaf[asker == own], minlength=len(index.leaf_sizes)) for own in ids)
-    orders = (list(index.tree.best_bins(query)) for query in matrix)
-    found = np.array([np.cumsum(own[order]) / own.sum() for own, order in zip(held, orders) if own.any()])
-    surely_found = found.mean(axis=0) - _CONFIDENCE * found.std(axis=0) / np.sqrt(len(found))
-    enough = int(np.argmax(surely_found >= recall))
-    return Calibration(enough + 1, float(found[:, enough].mean()))
+    sought = [(query, leaves) for own, query in zip(ids, matrix) if (leaves := leaf[asker == own].tolist())]
+    finds = sorted((visit, number) for number, own in enumerate(sought) for visit in _visits_until(index.tree, *own))
+    found, wanted = np.zeros(len(sought)), np.array([len(leaves) for _, leaves in sought])
+    for visits, at_once in groupby(finds, itemgetter(0)):
+        np.add.at(found, [number for _, number in at_once], 1)
+        shares = found / wanted
+        if shares.mean() - _CONFIDENCE * shares.std() / np.sqrt(len(shares)) >= recall:
+            break
+    return Calibration(visits, float(shares.mean()))
 
 
 def search_index(
@@ -232,7 +274,23 @@ def _filed(kept: DataFrame, tree: KMeansTree) -> DataFrame:
     def leaf_of(lists: pa.Array) -> pa.Array:
         return pa.array(KMeansTree(*shared.value).leaves_of(vectors.as_matrix(lists, width)))
 
-    return written(kept.withColumn("leaf", leaf_of("vector")))
+    return kept.select("id", "vector", leaf_of("vector").alias("leaf"))
+
+
+def _subtree(sample: pa.Table, width: int, branching: int, leaf_rows: int) -> pa.Table:
+    (plan,) = sample.select(["leaf", "drawn", "nodes"])[:1].to_pylist()
+    leaf_size = max(int(leaf_rows * plan["drawn"]), 1)
+    tree = KMeansTree.fit(vectors.as_matrix(sample["vector"], width), branching, leaf_size, plan["nodes"])
+    return pa.table({"leaf": [plan["leaf"]], "tree": [json.dumps(tree.as_lists())]})
+
+
+def _visits_until(tree: KMeansTree, query: np.ndarray, leaves: list[int]) -> Iterator[int]:
+    """For each of these leaves, how many the query has visited when it gets there."""
+    missing = Counter(leaves)
+    for visits, leaf in enumerate(tree.best_bins(query), 1):
+        yield from [visits] * missing.pop(leaf, 0)
+        if not missing:
+            return
 
 
 def _brute_force(batches: Iterator[pa.RecordBatch], shared: Broadcast, k: int) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@ import pytest
 
 from tallyhouse.llm import neighbours, queries
 from tallyhouse.llm.kmeans_tree import KMeansTree
-from tallyhouse.llm.neighbours import VectorIndex, add_vectors, build_index, calibrate, search_index
+from tallyhouse.llm.neighbours import VectorIndex, add_vectors, build_index, calibrate, deepen_index, search_index
 from tests.llm.support import UNUSABLE_VECTORS, embeddings, stored_embeddings, with_clashes
 from tests.support.tables import values_of
 
@@ -55,6 +55,31 @@ def test_on_clusters_of_unequal_length_few_leaves_serve_queries_that_calibration
     assert 0.93 <= recall(found, brute_force(matrix, range(400), 10)) < 1
 
 
+def test_a_table_far_beyond_the_sample_gets_a_deeper_tree_that_spares_most_of_the_scan(spark):
+    numbers = np.random.default_rng(5)
+    matrix = numbers.normal(size=(400, 32))[numbers.integers(400, size=16_000)] + numbers.normal(0, 0.2, (16_000, 32))
+    rows = embeddings(spark, matrix)
+    shallow = build_index(rows, sample_values=800 * 32, tree_values=0)
+
+    def scanned(index: VectorIndex) -> float:
+        leaves = calibrate(index, rows.where("vec_id >= 200"), 10).leaves
+        found = listed(search_index(index, rows.where("vec_id < 200"), 10, leaves))
+        assert index.leaf_sizes.sum() == len(matrix) and recall(found, brute_force(matrix, range(200), 10)) >= 0.93
+        return np.mean([index.leaf_sizes[list(index.tree.best_bins(query))[:leaves]].sum() for query in matrix[:200]])
+
+    assert scanned(deepen_index(shallow, sample_values=800 * 32, leaf_rows=50)) < scanned(shallow) / 4
+
+
+def test_deepening_keeps_to_its_budget_whatever_the_partitioning_and_loses_no_copy_of_a_hot_vector(spark):
+    matrix = np.random.default_rng(6).normal(size=(3_000, 4))
+    matrix[::3] = matrix[0]
+    rows, sizes = embeddings(spark, matrix), {"sample_values": 200 * 4, "leaf_rows": 10, "tree_values": 100 * 4}
+    index, again = build_index(rows, **sizes), build_index(rows.repartition(5), **sizes)
+    assert 80 < len(index.tree.children) <= 100 and index.tree.as_lists() == again.tree.as_lists()
+    found = search_index(index, rows.where("vec_id < 30"), 5, leaves=100)
+    assert listed(found) == brute_force(matrix, range(30), 5)
+
+
 def test_all_leaves_over_many_shelves_and_passes_equal_brute_force_with_a_hot_vector(spark, monkeypatch):
     for name, value in {"SHELF_VALUES": 6 * 50, "TASK_QUERIES": 12, "PASS_VISITS": 1}.items():
         monkeypatch.setattr(neighbours, name, value)
