@@ -4,8 +4,16 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
-# HTML elements by how they lay text out.
+# HTML elements by how they lay text out. Any other is inline within running text, and else a block.
+_BLOCK_LEVEL = frozenset(
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot
+    th thead tr ul""".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_RUNNING_TEXT = _HEADINGS | {"p", "pre"}
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q
     ruby s samp source small span strike strong sub sup time tt u var wbr""".split()
@@ -13,7 +21,8 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ROOTS = frozenset({"html", "head", "body"})
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """annotation audio button canvas datalist iframe noembed noframes noscript object rp script select style svg
+    template textarea title video""".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -25,6 +34,8 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# The attributes in which authors say what an element is for.
+_NAMING = ("class", "id", "role", "itemprop", "aria-label", "data-component", "data-testid")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STEM_LETTERS = 6
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
@@ -34,7 +45,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """Its `marks` are `<tag`, `.word` for each word in its class, id or role, and `=word` for a name of one word."""
+    """Its `marks` are `<tag`, `.word` for each word in its names, and `=word` for a name of one word."""
 
     tag: str
     parent: "Element | None"
@@ -64,63 +75,88 @@ def leaf_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def name_marks(name: str) -> tuple[str, ...]:
+    """The marks that one class or id gives its element."""
+    stems = [word.lower().removesuffix("s")[:_STEM_LETTERS] for word in _NAME_WORD.findall(name)]
+    return tuple(f"{sign}{stem}" for stem in stems for sign in (".=" if len(stems) == 1 else "."))
+
+
 def _marks(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
-    marks = [f"<{tag}"]
-    for name in " ".join(attributes.get(kind) or "" for kind in ("class", "id", "role")).split() if attributes else ():
-        stems = [word.lower().removesuffix("s")[:_STEM_LETTERS] for word in _NAME_WORD.findall(name)]
-        marks += [f"{sign}{stem}" for stem in stems for sign in (".=" if len(stems) == 1 else ".")]
+    # A custom element such as <side-bar> is a plain box with that name.
+    marks = ["<div", *name_marks(tag)] if "-" in tag else [f"<{tag}"]
+    for name in " ".join(attributes.get(kind) or "" for kind in _NAMING).split() if attributes else ():
+        marks += name_marks(name)
     return tuple(marks)
 
 
+class _Open(NamedTuple):
+    """An open element, and the visible block-level element that it is or lies in as `around`.
+
+    `scope` is the same for hidden ones too: it is what the next start tag may end.
+    """
+
+    element: Element
+    around: Element
+    scope: Element
+    is_unseen: bool
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        # Each open element, the block-level element that it is or lies in, and whether it is unseen.
         root = Element("", None, 0, ("<",))
-        self._open = [(root, root, False)]
+        self._open = [_Open(root, root, root, False)]
         self._depths = defaultdict(list)
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._is_linked, self._link_chars = False, 0
         # The innermost element around all text of the block so far, and the least depth since that text began.
         self._holder, self._least_depth = None, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         attributes = dict(attrs)
-        hides = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         if tag == "br":
             self.handle_data(" ")
         elif tag == "hr":
             self._end_block()
+        elif tag == "a":
+            self._is_linked = "href" in attributes
         if tag in _VOID or tag in _ROOTS:
             return
 
-        _, around, is_unseen = self._open[-1]
-        starts_block = not (hides or is_unseen or tag in _INLINE)
-        if starts_block:
+        if is_block := self._is_block(tag):
+            while (scope := self._open[-1].scope).tag == "p" or scope.tag in _ENDS.get(tag, ()):
+                self._close(scope.depth)
+        parent, around, scope, is_unseen = self._open[-1]
+        hides = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        # A heading's id only repeats its words, and within a listing, names only colour the syntax.
+        if tag in _HEADINGS or scope.tag in _HEADINGS:
+            attributes.pop("id", None)
+        element = Element(tag, parent, len(self._open), _marks(tag, {} if self._depths["pre"] else attributes))
+        if is_block and not (hides or is_unseen):
             self._end_block()
-            while around.tag == "p" or around.tag in _ENDS.get(tag, ()):
-                self._close(around.depth)
-                around = self._open[-1][1]
-        element = Element(tag, self._open[-1][0], len(self._open), _marks(tag, attributes))
+            around = element
         self._depths[tag].append(element.depth)
-        self._open.append((element, element if starts_block else around, hides or is_unseen))
+        self._open.append(_Open(element, around, element if is_block or hides else scope, hides or is_unseen))
 
     def handle_endtag(self, tag: str) -> None:
+        self._is_linked &= tag != "a"
         if self._depths[tag]:
-            element, around, _ = self._open[self._depths[tag][-1]]
+            ended = self._open[self._depths[tag][-1]]
             # The end of an inline element does not end a block that began inside it.
-            if around in (element, self._open[-1][1]):
-                self._close(element.depth)
+            if ended.around in (ended.element, self._open[-1].around):
+                self._close(ended.element.depth)
+        elif tag in ("br", "p"):
+            self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
-        element, _, is_unseen = self._open[-1]
+        element, _, _, is_unseen = self._open[-1]
         if is_unseen or not data:
             return
         self._parts.append(data)
-        self._link_chars += len(data) if self._depths["a"] else 0
+        self._link_chars += len(data) if self._is_linked and self._depths["a"] else 0
         if not data.isspace():
-            self._holder = self._open[self._least_depth][0] if self._holder else element
+            self._holder = self._open[self._least_depth].element if self._holder else element
             self._least_depth = self._holder.depth
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
@@ -131,17 +167,27 @@ class _BlockReader(HTMLParser):
         if not _UNFINISHED_MARKUP.match(self.rawdata):
             super().close()
         self._end_block()
+        # Bare text between paragraphs shares their box. Any other block's box is the element above its own.
+        parents = {block.box.parent for block in self.blocks}
+        for block in self.blocks:
+            if block.box not in parents:
+                block.box = block.box.parent or block.box
+
+    def _is_block(self, tag: str) -> bool:
+        if tag in _INLINE or tag in _UNSEEN:
+            return False
+        return tag in _BLOCK_LEVEL or not (self._holder or self._open[-1].scope.tag in _RUNNING_TEXT)
 
     def _close(self, depth: int) -> None:
-        if self._open[depth - 1][1] is not self._open[-1][1]:
+        if self._open[depth - 1].around is not self._open[-1].around:
             self._end_block()
         while len(self._open) > depth:
-            self._depths[self._open.pop()[0].tag].pop()
+            self._depths[self._open.pop().element.tag].pop()
         self._least_depth = min(self._least_depth, depth - 1)
 
     def _end_block(self) -> None:
         if self._holder:
-            raw, around = "".join(self._parts), self._open[-1][1]
+            raw, around = "".join(self._parts), self._open[-1].around
             text = " ".join(raw.split())
-            self.blocks.append(Block(text, self._link_chars / len(raw), self._holder, around.parent or around))
+            self.blocks.append(Block(text, self._link_chars / len(raw), self._holder, around))
         self._parts, self._link_chars, self._holder = [], 0, None

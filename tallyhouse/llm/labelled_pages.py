@@ -10,7 +10,7 @@ from dataclasses import replace
 from importlib import resources
 from itertools import groupby
 
-from tallyhouse.llm.html_blocks import Block, Element, leaf_blocks
+from tallyhouse.llm.html_blocks import Block, Element, leaf_blocks, name_marks
 
 MAIN_SIGN = "¶"
 
@@ -19,6 +19,8 @@ Labelled = list[tuple[Block, bool]]
 # The HTML elements that tell what a part of the page is for, and that older pages lack.
 _LANDMARKS = {f"<{tag}" for tag in "article aside dialog footer header main menu nav section".split()}
 _TEXT_TAGS = ["<p", "<div", "<li", "<h1", "<h2", "<h3"]
+# Names that authors give to boxes of every kind.
+_IDLE_NAMES = "block body box column container content entry inner item main post row text wrapper".split()
 
 
 def hand_labelled_pages(variations: int) -> Iterator[Labelled]:
@@ -33,8 +35,8 @@ def hand_labelled_pages(variations: int) -> Iterator[Labelled]:
             page = _thinned(_read(html), draw)
             for other in draw.sample(pages, draw.randint(0, 2)):
                 page = _furnished(page, _read(other), draw)
-            if page := _resized(_remarked(page, words, draw), draw):
-                yield page
+            if page := _remarked(page, words, draw):
+                yield _resized(_idly_named(_nested(page, draw), draw), draw)
 
 
 def _read(html: str) -> Labelled:
@@ -131,9 +133,34 @@ def _rename_wrappers(article: list[Block], words: list[str], draw: random.Random
         draw.choice([inner, *outer] if inner.marks[0] == "<article" else outer).marks += tuple(draw.sample(words, 3))
 
 
+def _nested(page: Labelled, draw: random.Random) -> Labelled:
+    """With some of the article's blocks put into plain boxes of their own, as notes, listings and answers are."""
+    share = draw.choice([0, 0, 0.3])
+
+    def nested(block: Block) -> Block:
+        while block.element.parent is block.box and draw.random() < share:
+            box = Element("div", block.box, block.element.depth, ("<div",))
+            block = replace(block, element=replace(block.element, parent=box, depth=box.depth + 1), box=box)
+        return block
+
+    return [(nested(block) if is_main else block, is_main) for block, is_main in page]
+
+
+def _idly_named(page: Labelled, draw: random.Random) -> Labelled:
+    """With idle names on article and furniture alike, so that none is blamed for where these few pages have it."""
+    share = draw.choice([0, 0.15, 0.5])
+    for element in _elements(page):
+        if element.parent and draw.random() < share:
+            element.marks += name_marks("-".join(draw.sample(_IDLE_NAMES, draw.randint(1, 2))))
+    return page
+
+
 def _resized(page: Labelled, draw: random.Random) -> Labelled:
     """With the texts of the article, and those of the furniture, cut short or drawn out."""
-    scales = {True: draw.choice([[1], [1], [0.1, 1, 4], [0.1, 0.3]]), False: draw.choice([[1], [4], [0.5, 1, 3]])}
+    scales = {
+        True: draw.choice([[1], [1], [4], [0.1, 1, 4], [0.1, 0.3]]),
+        False: draw.choice([[1], [1], [4], [0.1, 1, 3]]),
+    }
 
     def resized(text: str, scale: float) -> str:
         words = text.split()

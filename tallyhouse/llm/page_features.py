@@ -76,7 +76,8 @@ class Page:
     def features_around(self, heart: int) -> Features:
         """Each block's features in relation to the heart.
 
-        Marks count by where they stand: on the block's own branch, on the heart's, or above both.
+        Marks count by where they stand: on the block's own branch, on the heart's, or above both. One
+        that both branches have sets neither apart, as where every paragraph has the same wrappers.
         """
         centre = self.blocks[heart]
         fork = {element: element.depth for element in _down_to(centre.element, {None})}
@@ -89,14 +90,20 @@ class Page:
             up, down = (min(max(own.box.depth - parted, 0), 2) for own in (centre, block))
             side = "before" if at < heart else "after" if at > heart else "heart"
             own = [f"up {up} down {down}", f"{side} up {up}", *(f"{name} apart {up + down > 0}" for name in shape)]
-            for mark, element in self._marked[block.element].items():
+            marked = self._marked[block.element]
+            on_branch = [mark for mark, above in on_heart.items() if centre.box.depth >= above.depth > parted]
+            outside = [mark for mark in on_branch if mark not in marked or marked[mark].depth <= parted]
+            if on_branch and not outside:
+                own[:2] = ["wrapped alike", f"wrapped alike {min(len(on_branch), 4)}"]
+            for mark, element in marked.items():
+                if mark in on_branch and element.depth > parted and mark[0] != "<":
+                    continue
                 if element.depth > min(parted, block.box.depth):
                     own += [f"own {mark}", f"own {mark} beside {up > 0} headline {at in self._headlines}"]
                 elif not up or element.depth == parted:
                     own.append(f"at fork {mark}" if up else f"shared {mark}")
             if at in self._headlines:
                 own.append(f"title {at == title}")
-            outside = [mark for mark, above in on_heart.items() if centre.box.depth >= above.depth > parted]
             found.append(own + [f"outside {mark}{kind}" for mark in outside for kind in ("", at in self._headlines)])
         return found
 
@@ -117,4 +124,6 @@ def _shape(block: Block) -> list[str]:
         f"links {int(3 * block.link_share + 0.9)}",
         "ends sentence" if text[-1] in '.!?…。"”' else "ends open",
     ]
+    if block.link_share > 0.5:
+        shape.append(f"link {shape[-1]}")
     return [*shape, "small print"] if len(text) < _SHORT_CHARS and _SMALL_PRINT.search(text.lower()) else shape

@@ -20,6 +20,7 @@ from tests.support.tables import assert_same_rows, values_of
 FIRST = "The bridge opened in May after three years of work, and the first cart crossed it at dawn."
 SECOND = "Tolls will be collected until the loan is repaid, which the mayor expects to take a decade."
 STORY = f"<p>{FIRST}</p><p>Few came.</p><p>{SECOND}</p>"
+PARTS = (FIRST, "Few came.", SECOND)
 LINKS = "".join(f"<li><a href='/{name}'>{name}</a></li>" for name in ("Home", "News", "Weather"))
 CHATTER = "<p>I crossed it yesterday and I must say that it sways far more than the old one ever did.</p>" * 4
 LAYOUTS = {
@@ -41,6 +42,19 @@ LAYOUTS = {
     "section with a telling id": f"""<article><p>{FIRST}</p><p>Few came.</p><section id="social-history">
         <p>{SECOND}</p></section></article>""",
     "highlighted word": f"<article>{STORY.replace('bridge', '<span class=search-highlight>bridge</span>')}</article>",
+    "a widget for each paragraph": f"""<header>{LINKS}</header>
+        {"".join(f"<section><div class='widget widget-editor'><p>{part}</p></div></section>" for part in PARTS)}""",
+    "line breaks": f"""<div class=header>{LINKS}</div><div class="post-body entry-content">{"<br>".join(PARTS)}</div>
+        <div class=comments>{CHATTER}</div>""",
+    "bare text": f"<nav>{LINKS}</nav><article>{' '.join(PARTS)}</article><footer>{CHATTER}</footer>",
+    "bare text after a paragraph": f"<article><p>{FIRST}</p>Few came.</p>{SECOND}</article>",
+    "custom elements": f"""<app-navbar>{LINKS}</app-navbar><app-story>{STORY}</app-story>
+        <app-comments>{CHATTER}</app-comments>""",
+    "named for screen readers": f"<main><div>{STORY}</div><section aria-label='Comments'>{CHATTER}</section></main>",
+    "named by microdata": f"<div><div itemprop=articleBody>{STORY}</div><div itemprop=comment>{CHATTER}</div></div>",
+    "open anchor": f"<nav>{LINKS}</nav><div><a name=top>{STORY}</div>",
+    "open link": f"<a href=/>Home <a href=/n>News</a><div class=story>{STORY}</div>",
+    "long notice": f"<div class=modal><div class=modal-body>{CHATTER}</div></div><div class=content>{STORY}</div>",
 }
 # Pieces of markup, many of them broken on purpose.
 FRAGMENTS = """
@@ -64,6 +78,9 @@ def model():
         ("</p></div>a < b <b><p>c</b>d</p><a href='", ["a < b", "cd"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", ["a", "b", "c", "d", "e"]),
         ("a<![foo]>b<![ if IE]>c<![1]", ["abc"]),
+        ("<p>a<p hidden>x<p>b<ul><li>c<li hidden>y<ul><li>z</ul><li>d</ul>", ["a", "b", "c", "d"]),
+        ("<p>a<noscript><div>x</div></noscript>b<datalist><option>y</datalist>c</br>d", ["abc d"]),
+        ("<p><x-date>a</x-date>, <o:b>b</o:b><math><mi>c</mi></math></p><x-box>d</x-box>e", ["a, bc", "d", "e"]),
         pytest.param(f"&#{'9' * 5_000};&#{'0' * 5_000}65;", ["\ufffdA"], id="long references"),
     ],
 )
@@ -71,6 +88,17 @@ def test_leaf_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
 
 
+def test_a_link_needs_a_target_and_ends_at_the_next_one():
+    blocks = leaf_blocks("<a name=top><p>a</p><p><a href=/>b<a href=/n>c</a></p><p>d</p><p><a href=/>e</a>f</p>")
+    assert [block.link_share for block in blocks] == [0, 1, 0, 0.5]
+
+
+def test_the_ids_of_headings_and_the_colours_of_listings_are_no_names(model):
+    page = f"""<article><p>{FIRST}</p><h2 id=comments>Comments</h2><pre><span class=comment># toll</span></pre>
+        <h2><span id=Navigation>Navigation</span></h2><p>{SECOND}</p></article>"""
+    assert main_text(page, model) == f"{FIRST} Comments # toll Navigation {SECOND}"
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_viterbi_and_forward_backward_equal_trying_every_labelling(seed):
     numbers = np.random.default_rng(seed)
