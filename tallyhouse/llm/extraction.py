@@ -7,6 +7,7 @@ neighbours, and Viterbi decoding gives the main text. So a misleading name above
 no harm, while the same name on a box beside it does. `page_features` has the features.
 """
 
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from tallyhouse.llm.tables import bounded_sample
 from tallyhouse.llm.words import whole_text
 
 _VARIATIONS = 100
+# What a caller's few pages weigh together, against all that come with the library.
+_GIVEN_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
@@ -42,14 +45,16 @@ def learn_extractor(
 
     The sample has at most `max_pages` pages of at most `max_page_bytes` each, chosen by their hash.
     The blocks that spell out a page's main text are its article. Pages whose html or main text is null
-    teach nothing, and neither does an empty table.
+    teach nothing, and neither does an empty table. A small sample is repeated, so that it can overrule
+    the library's pages.
     """
     examples = list(hand_labelled_pages(_VARIATIONS))
     if labelled is not None:
         given = labelled.select(whole_text(html_column).alias("html"), F.col(main_text_column).alias("text"))
         given = given.where(f"octet_length(html) <= {max_page_bytes} AND octet_length(text) <= {max_page_bytes}")
         sample = bounded_sample(given, max_pages, "html", "text").collect()
-        examples += filter(None, (_aligned(*page) for page in sample))
+        if aligned := list(filter(None, (_aligned(*page) for page in sample))):
+            examples += aligned * min(math.ceil(_GIVEN_WEIGHT * len(examples) / len(aligned)), _VARIATIONS)
     pages = [Page([block for block, _ in example]) for example in examples]
     labels = [[is_main for _, is_main in example] for example in examples]
     # Every other page hides the blocks' places, so that the marks learn to decide on their own.
