@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.accounts.validation import REQUEST_FIELDS, given_value
+from tallyhouse.accounts.validation import EDITABLE_FIELDS
 from tallyhouse.accounts.view import stored_rows
 from tallyhouse.functions.measures import as_text
 from tallyhouse.functions.sql_text import literals
@@ -30,7 +30,7 @@ EDIT_HISTORY = Table(
     optional=True,
 )
 
-_AUDITED = [(table, field) for table in ACCOUNT_TABLES for field in table.value_fields if field.name in REQUEST_FIELDS]
+_AUDITED = [(table, field) for field in EDITABLE_FIELDS for table in ACCOUNT_TABLES if field.name in table.columns]
 
 
 def changed_values(tables: Tables, accepted: DataFrame, count: int) -> DataFrame:
@@ -38,16 +38,16 @@ def changed_values(tables: Tables, accepted: DataFrame, count: int) -> DataFrame
 
     What a request leaves behind depends only on its own body and on which satellite rows the
     account has. So each is compared with the account's previous request, or else with what is stored.
+    A create or an update brings its `given_texts` as `sent`, and an update its body's names as `named`.
     """
-    sent = ", ".join(as_text(given_value(field.name), field.type) for _, field in _AUDITED)
     nothing = f"array_repeat(string(NULL), {len(_AUDITED)})"
     steps = accepted.selectExpr(
         "request_id",
         "account_id AS user_id",
         "operation",
         "received_at AS changed_at",
-        "map_keys(given) AS named",
-        f"IF(operation = 'delete', {nothing}, array({sent})) AS sent",
+        "named",
+        f"IF(operation = 'delete', {nothing}, sent) AS sent",
     )
     steps = running_counted(
         steps, count, ["user_id"], ["request_id"], before=previous("sent"), is_whole=running_max("operation = 'create'")
@@ -58,15 +58,13 @@ def changed_values(tables: Tables, accepted: DataFrame, count: int) -> DataFrame
         f"array({', '.join(as_text(f'{table.name}.{field.name}', field.type) for table, field in _AUDITED)}) AS stored",
         f"array({', '.join(f'{table.name} IS NOT NULL' for table, _ in _AUDITED)}) AS has_row",
     )
-    # A create gives the account all its rows. Until then, a field whose row is missing stays null.
-    differences = f"""filter(
-        arrays_zip(array{literals(field.name for _, field in _AUDITED)}, old, sent, has_row),
-        pair -> (is_whole OR pair.has_row) AND pair.old IS DISTINCT FROM pair.sent
-    )"""
-    kept = ("request_id", "user_id", "operation", "changed_at", "named")
+    names = f"array{literals(field.name for _, field in _AUDITED)}"
     return (
         steps.join(staged(stored), "user_id")
         .selectExpr("*", f"IF(operation = 'create', {nothing}, coalesce(before, stored)) AS old")
-        .selectExpr(*kept, f"inline({differences}) AS (field, old_value, new_value, has_row)")
+        .selectExpr("*", "posexplode(sent) AS (field_no, new_value)")
+        .selectExpr("*", f"{names}[field_no] AS field", "old[field_no] AS old_value")
+        # A create gives the account all its rows. Until then, a field whose row is missing stays null.
+        .where("(is_whole OR has_row[field_no]) AND old_value IS DISTINCT FROM new_value")
         .selectExpr("*", "operation = 'update' AND NOT array_contains(named, field) AS by_omission")
     )

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyhouse.accounts.queries import account_edit_history
 from tallyhouse.accounts.validation import validated
 from tallyhouse.accounts.view import account_view
 from tallyhouse.dashboard.queries import summary, top_cities
@@ -62,6 +63,18 @@ def test_cleansing_stays_in_the_jvm_and_a_filter_does_not_repeat_the_parse(spark
     assert not re.search("Python|Arrow|Exchange", rest)
 
 
+def test_neither_the_edited_tables_nor_their_history_search_the_bodies_again(spark, sample, monkeypatch, plan_of):
+    def explain_instead(tables, overwrite_ranges, append, notes):
+        plans.extend(map(plan_of, [*(ranges.rows for ranges in overwrite_ranges.values()), *append.values()]))
+        return tables
+
+    plans = []
+    monkeypatch.setattr(Tables, "publish", explain_instead)
+    account_edit_history(spark, sample)
+    assert len(plans) == 8
+    assert not any("given#" in plan for plan in plans)
+
+
 def test_the_account_view_shuffles_each_table_once(without_broadcasts, sample, plan_of):
     assert plan_of(account_view(Tables.open(without_broadcasts, sample))).count("Exchange") == 6
 
