Send batched_sink's full chunks from the task that numbers them

Symptom: batched_sink wrote and read 175 MB of shuffle for a ledger of 0.03 GB.
Evidence: Numbering the entries shuffled 84 MB. Grouping them into chunks then shuffled all their JSON again, 92 MB, although nearly every chunk already lay whole in one task.
Fix: Each slice of the numbering builds and sends its full chunks itself, and only the pieces at its two ends are shuffled and joined up. The JSON is made as a chunk is gathered, so the task sorts narrower rows.
Effect: at 1 GB of input CPU 485 -> 507 s, shuffle 1.81 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 13 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1598 -> 1578 s, shuffle 11.00 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 437 -> 479 s, shuffle 1.78 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 10 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -95,6 +95,11 @@ def previous(value: str) -> RunningMeasure:
     )
 
 
+def slice_number() -> RunningMeasure:
+    """The slice of its group into which `running` put the row. Grouping by both takes no further shuffle."""
+    return RunningMeasure("NULL", "count(*)", "sum({})", "_slice")
+
+
 def running(
     rows: DataFrame,
     group: Sequence[str],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import json_object
 from tallyhouse.functions.measures import money_sum
-from tallyhouse.operators.ordering import row_number, running
+from tallyhouse.operators.ordering import row_number, running, slice_number
 from tallyhouse.schema import LEDGER
 from tallyhouse.sources.chunks import CHUNK_ROWS, Receiver, deliver
 
@@ -14,18 +14,19 @@ def deliver_ledgers(ledger: DataFrame, receiver: Receiver, chunk_rows: int = CHU
     """Send each feed's entries, in order of time, as consecutive chunks; return their receipts."""
     if chunk_rows < 1:
         raise ValueError("a chunk holds at least one row")
-    entries = running(ledger, ["feed"], ["create_time", "user_id"], place=row_number()).selectExpr(
-        "*",
-        f"(place - 1) div {chunk_rows} AS chunk_no",
-        f"{json_object([name for name in LEDGER.columns if name != 'feed'])} AS item",
+    entries = running(ledger, ["feed"], ["create_time", "user_id"], place=row_number(), slice=slice_number())
+    entries = entries.selectExpr(
+        "*", f"(place - 1) div {chunk_rows} AS chunk_no", "create_time AS first_time", "create_time AS last_time"
     )
     return deliver(
         entries,
         ["feed", "chunk_no"],
         receiver,
-        "min(create_time) AS first_time",
-        "max(create_time) AS last_time",
+        "min(first_time) AS first_time",
+        "max(last_time) AS last_time",
         f"{money_sum('amount')} AS amount",
+        item=json_object([name for name in LEDGER.columns if name != "feed"]),
+        full_rows=chunk_rows,
     )
 
 

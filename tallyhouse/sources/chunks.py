@@ -42,34 +42,67 @@ class FolderReceiver:
 
 
 def deliver(
-    rows: DataFrame, chunk_key: Sequence[str], receiver: Receiver, *measures: str
+    rows: DataFrame,
+    chunk_key: Sequence[str],
+    receiver: Receiver,
+    *measures: str,
+    item: str = "item",
+    full_rows: int | None = None,
 ) -> DataFrame:
     """Send each chunk now and return one receipt for each. A refused chunk stops no other.
 
-    The rows of one `chunk_key` form a chunk, whose size the caller bounds. It holds their `item`,
+    The rows of one `chunk_key` form a chunk, whose size the caller bounds. It holds their `item`, SQL for
     a `json_object`, in the order of `place`, and is named `<first key>/<other keys joined by dashes>`.
     A receipt has the key, `row_count`, the SQL aggregates in `measures`, `accepted` and
     `accepted_rows`. Receipts are checkpointed, so reading them sends nothing again.
 
+    Rows that come from `running` with their `slice_number` as `slice` need not be shuffled again. Given
+    `full_rows`, the size of a full chunk, each slice sends its full chunks itself, and only the pieces at
+    its two ends are shuffled. The measures must then apply to their own results, as `sum(n) AS n` does.
+
     A task holds only a few chunks in Python at once. For that, the session's limit on the size of
     an Arrow batch is `BATCH_BYTES` until the call returns.
     """
-    items = "sort_array(collect_list(struct(place, item))).item"
-    payload = f"concat('[', array_join({items}, ','), ']')"
-    aggregates = ("CAST(count(*) AS int) AS row_count", *measures, f"{payload} AS _payload")
-    name = f"concat({chunk_key[0]}, '/', concat_ws('-', {', '.join(chunk_key[1:])})) AS _name"
-    chunks = rows.groupBy(*chunk_key).agg(*map(F.expr, aggregates)).selectExpr("*", name)
+    rows = rows.withColumn("row_count", F.lit(1))
+    if full_rows is None:
+        receipts = _sent(_gathered(rows, chunk_key, measures, item), chunk_key, receiver)
+    else:
+        is_full = f"row_count = {full_rows}"
+        pieces = _gathered(rows, [*chunk_key, "slice"], measures, item).drop("slice")
+        pieces = _sent(pieces, chunk_key, receiver, only=is_full)
+        ends = _gathered(pieces.where(f"NOT ({is_full})"), chunk_key, measures, "item")
+        receipts = pieces.where(is_full).unionByName(_sent(ends, chunk_key, receiver))
+    return receipts.selectExpr("* EXCEPT (place, item)", "IF(accepted, row_count, 0) AS accepted_rows")
+
+
+def _gathered(rows: DataFrame, key: Sequence[str], measures: Sequence[str], item: str) -> DataFrame:
+    """One row per key, with the items joined by commas. Such rows can be gathered again."""
+    items = f"sort_array(collect_list(struct(place, {item} AS item))).item"
+    own = ("min(place) AS place", f"array_join({items}, ',') AS item")
+    return rows.groupBy(*key).agg(*map(F.expr, ("CAST(sum(row_count) AS int) AS row_count", *measures, *own)))
+
+
+def _sent(gathered: DataFrame, chunk_key: Sequence[str], receiver: Receiver, only: str = "true") -> DataFrame:
+    """Send the rows that pass `only` as chunks, and add whether they were `accepted`. The others keep their `item`."""
+    chunks = gathered.selectExpr(
+        "* EXCEPT (item)",
+        f"concat({chunk_key[0]}, '/', concat_ws('-', {', '.join(chunk_key[1:])})) AS _name",
+        f"IF({only}, concat('[', item, ']'), NULL) AS _payload",
+        f"IF({only}, NULL, item) AS item",
+    )
     sent = ["_name", "_payload"]
     schema = StructType([field for field in chunks.schema if field.name not in sent])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = [receiver(name.as_py(), text.as_py()) for name, text in zip(*batch.select(sent).columns)]
+            answers = [
+                receiver(name.as_py(), text.as_py()) if text.is_valid else None
+                for name, text in zip(*batch.select(sent).columns)
+            ]
             yield batch.drop_columns(sent).append_column("accepted", pa.array(answers, pa.bool_()))
 
-    with _small_batches(rows.sparkSession):
-        receipts = staged(chunks.mapInArrow(send, schema.add("accepted", BooleanType())))
-    return receipts.selectExpr("*", "IF(accepted, row_count, 0) AS accepted_rows")
+    with _small_batches(gathered.sparkSession):
+        return staged(chunks.mapInArrow(send, schema.add("accepted", BooleanType())))
 
 
 @contextmanager

@@ -17,8 +17,10 @@ from tests.support.tables import (
     assert_matches_sql,
     assert_same_rows,
     expected_by_sql,
+    frame,
     rows_of,
     sql_rows,
+    values_of,
     write_tables,
 )
 
@@ -104,6 +106,36 @@ def test_tasks_that_fail_half_way_lose_and_double_no_chunk(spark, odd_site, tmp_
     assert sum(map(len, chunks)) == sum(receipt["accepted_rows"] for receipt in receipts) == ledger.count()
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 3, 25])
+def test_chunks_across_slices_are_sent_whole_and_once_despite_nulls_and_copies(
+    spark, tmp_path, as_if_large, chunk_rows
+):
+    def keeps_once(name, payload):
+        with open(tmp_path / str(name).replace("/", "-"), "x") as file:
+            file.write(payload)
+        return name != "deposits/1"
+
+    in_order = [entry(None, "deposits", None, None), entry(7, "deposits", None, 1)]
+    in_order += [entry(n // 2, "deposits", datetime(2024, 1, 1 + n // 6), n // 2) for n in range(99)]
+    ledger = frame(spark, LEDGER, [entry(1, None, "2024-01-01", 5), *reversed(in_order)])
+    receipts = rows_of(deliver_ledgers(ledger, keeps_once, chunk_rows).orderBy("feed", "chunk_no"))
+
+    chunks = [in_order[at : at + chunk_rows] for at in range(0, len(in_order), chunk_rows)]
+    assert (receipts[0]["feed"], receipts[0]["accepted_rows"]) == (None, 1)
+    for no, (receipt, chunk) in enumerate(zip(receipts[1:], chunks, strict=True)):
+        sent = json.loads((tmp_path / f"deposits-{no}").read_text())
+        assert [item["user_id"] for item in sent] == [row["user_id"] for row in chunk]
+        times = [row["create_time"] for row in chunk if row["create_time"]]
+        assert (receipt["first_time"], receipt["last_time"]) == (min(times, default=None), max(times, default=None))
+        assert (receipt["row_count"], receipt["amount"]) == (len(chunk), sum(row["amount"] or 0 for row in chunk))
+        assert receipt["accepted_rows"] == (0 if no == 1 else len(chunk))
+
+
+def test_an_empty_ledger_sends_nothing(spark, tmp_path):
+    assert values_of(queries.batched_sink(spark, write_tables(tmp_path / "site"), str(tmp_path / "out")), "feed") == []
+    assert not (tmp_path / "out" / "delivered").exists()
+
+
 @pytest.fixture(params=["large_sample", "odd_site"])
 def site(request) -> str:
     return request.getfixturevalue(request.param)

@@ -11,10 +11,11 @@ from tallyhouse.dashboard.queries import summary, top_cities
 from tallyhouse.feeds.records import IS_PAYMENT, normalized_json
 from tallyhouse.models.queries import withdrawal_rejection_risk
 from tallyhouse.network.queries import linked_accounts, referral_roots
-from tallyhouse.payments.queries import account_reconciliation, account_statement, withdrawal_review_queue
+from tallyhouse.payments.queries import account_reconciliation, account_statement, batched_sink, withdrawal_review_queue
 from tallyhouse.plans import parallelism, staging
 from tallyhouse.roster.cells import typed_rows
 from tallyhouse.schema import ACCOUNT_REQUESTS, FEED_RECORDS, ROSTER_ROWS
+from tallyhouse.sources import chunks
 from tallyhouse.sources.store import Tables
 from tests.support.inputs import entry
 from tests.support.tables import write_tables
@@ -90,6 +91,19 @@ def test_statements_filter_in_the_scan_and_run_per_slice_of_an_account(spark, sa
     assert not re.search("SinglePartition|NestedLoop|Cartesian", plan)
 
 
+def test_a_delivery_shuffles_only_the_ends_of_its_slices_again(spark, large_sample, monkeypatch, plan_of):
+    def explain_and_stage(rows):
+        steps.append((plan_of(rows), staging.staged(rows)))
+        return steps[-1][1]
+
+    steps = []
+    monkeypatch.setattr(chunks, "staged", explain_and_stage)
+    receipts = batched_sink(spark, large_sample, receiver=lambda name, payload: True)
+    plan, pieces = steps[0]
+    assert "Exchange" not in plan[: plan.index("Window")]
+    assert 0 < pieces.where("item IS NOT NULL").count() < receipts.count() / 10
+
+
 def test_running_totals_are_planned_at_once_for_a_large_cluster(without_broadcasts, sample, plan_of):
     without_broadcasts.conf.set("spark.sql.shuffle.partitions", "20000")
     assert len(plan_of(account_statement(without_broadcasts, sample))) < 100_000
