Land feed_day_scan's records with one shuffle

Symptom: feed_day_scan wrote and read 72 MB of shuffle for 14 MB of records.
Evidence: Whole records were shuffled twice, 37 MB by seq to drop copies and 35 MB by folder to write them.
Fix: One range shuffle by folder and seq does both, and still splits a very full day among tasks. A pass over the keys keeps the two shuffles if a seq comes under two folders or very often; adding to folders that exist keeps them too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 183 -> 215 s, shuffle 0.78 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 109 MB; at 6 GB of input CPU 390 -> 426 s, shuffle 4.78 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.83 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 180 -> 202 s, shuffle 0.78 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 151 -> 109 MB.

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.defaults import PACKAGE_ID
 from tallyhouse.operators.ordering import row_number, running
@@ -12,6 +13,8 @@ from tallyhouse.sources import filesystem
 from tallyhouse.sources.store import no_rows
 
 _FOLDERS = ("feed", "package_id", "query_day")
+# More copies of one `seq` than this are dropped before the shuffle, or they would crowd one task.
+_MAX_COPIES = 10_000
 
 
 def land_records(records: DataFrame, landing: str) -> None:
@@ -19,21 +22,35 @@ def land_records(records: DataFrame, landing: str) -> None:
 
     A copy belongs in the same folder as its original, so only the records' own folders are searched.
     """
-    spark = records.sparkSession
-    fresh = records.dropDuplicates(["seq"])
+    spark, folders = records.sparkSession, []
     if any(name.startswith("feed=") for name in filesystem.list_names(spark, landing)):
         own = records.selectExpr("feed", "package_id", "string(query_day)").distinct().collect()
-        if folders := [folder for names in own if filesystem.exists(spark, folder := _folder(landing, *names))]:
+        folders = [folder for names in own if filesystem.exists(spark, folder := _folder(landing, *names))]
+    # The time of a small landing goes into opening its many files, which all cores can share.
+    tasks = cores(spark) if has_few_splits(records) else None
+    if folders or _has_odd_copies(records):
+        fresh = records.dropDuplicates(["seq"])
+        if folders:
             fresh = fresh.join(spark.read.schema("seq bigint").parquet(*folders), "seq", "left_anti")
-    if has_few_splits(records):
-        # The time of a small landing goes into opening its many files, which all cores can share.
-        fresh = fresh.repartition(cores(spark), *_FOLDERS)
-    else:
         # Rebalancing gives each folder few files, yet lets several tasks write a very full one.
-        fresh = fresh.hint("rebalance", *_FOLDERS)
+        fresh = fresh.repartition(tasks, *_FOLDERS) if tasks else fresh.hint("rebalance", *_FOLDERS)
+    else:
+        # An empty feed shares the folder of a null one, so the two must sort together.
+        fresh = records.withColumn("feed", F.expr("nullif(feed, '')"))
+        # Ranges lay out the files as well and also bring copies together, so one shuffle is enough.
+        # They are uneven and each is sorted in one task, so a large input gets two for every split.
+        ranges = tasks or 2 * records.rdd.getNumPartitions()
+        fresh = fresh.repartitionByRange(ranges, *_FOLDERS, "seq").dropDuplicates([*_FOLDERS, "seq"])
     fresh.write.partitionBy(*_FOLDERS).parquet(landing, mode="append")
 
 
+def _has_odd_copies(records: DataFrame) -> bool:
+    """Whether some `seq` comes under two folders, or very often. Only the keys are read."""
+    folder = F.xxhash64(*_FOLDERS, *map(F.isnull, _FOLDERS))
+    is_odd = (F.min(folder) != F.max(folder)) | (F.count("*") > _MAX_COPIES)
+    return not records.groupBy("seq").agg(is_odd.alias("is_odd")).where("is_odd").isEmpty()
+
+
 def scan_day(
     spark: SparkSession,
     landing: str,

@@ -144,3 +144,21 @@ def test_landing_twice_keeps_one_copy_and_a_scan_reads_only_its_day(spark, tmp_p
     assert all("package_id=10" in path for path in scanned.inputFiles())
     assert sorted(values_of(scan_day(spark, landing, "wallet", day, max_rows=2), "seq")) == [2, 5]
     assert scan_day(spark, landing, "deposits", day).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [
+        [],
+        [(1, "wallet", 10), (1, "deposits", 10), (2, "wallet", 10)],
+        [(1, "wallet", 10), (1, "wallet", None)],
+        [(None, "wallet", 10), (None, "wallet", 11)],
+        [(None, "wallet", 10), (None, "wallet", 10), (1, "wallet", None), (1, "wallet", None)],
+        [(1, None, 10), (2, None, 11), (3, "", 10), (4, "", 11), *((seq, "wallet", 10) for seq in range(5, 30))],
+    ],
+)
+def test_each_seq_lands_once_even_if_its_copies_differ_or_keys_are_null(spark, tmp_path, keys):
+    records = [record(n, feed, None, package_id=package) | {"seq": seq} for n, (seq, feed, package) in enumerate(keys)]
+    land_records(frame(spark, FEED_RECORDS, records), str(tmp_path))
+    landed = values_of(spark.read.schema(FEED_RECORDS.ddl).parquet(str(tmp_path)), "seq")
+    assert sorted(landed, key=str) == sorted({seq for seq, _, _ in keys}, key=str)

@@ -2,12 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.accounts.queries import account_edit_history
 from tallyhouse.accounts.validation import validated
 from tallyhouse.accounts.view import account_view
 from tallyhouse.dashboard.queries import summary, top_cities
+from tallyhouse.feeds.landing import land_records
 from tallyhouse.feeds.records import IS_PAYMENT, normalized_json
 from tallyhouse.models.queries import withdrawal_rejection_risk
 from tallyhouse.network.queries import linked_accounts, referral_roots
@@ -104,6 +107,25 @@ def test_a_delivery_shuffles_only_the_ends_of_its_slices_again(spark, large_samp
     assert 0 < pieces.where("item IS NOT NULL").count() < receipts.count() / 10
 
 
+def one_days_records(spark, seq: str = "id"):
+    folder = ("'wallet' AS feed", "10 AS package_id", "date_add(DATE'2024-02-01', int(id div 59990)) AS query_day")
+    return staging.staged(spark.range(60_000, numPartitions=4).selectExpr(f"{seq} AS seq", *folder, "'{}' AS record"))
+
+
+@pytest.mark.parametrize(("seq", "shuffles"), [("id div 2", 1), ("IF(id < 12000, 0, id)", 2)])
+def test_a_landing_shuffles_once_unless_one_seq_dominates(spark, tmp_path, monkeypatch, plan_of, seq, shuffles):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path, mode: plans.append(plan_of(writer._df)))
+    land_records(one_days_records(spark, seq), str(tmp_path))
+    assert [plan.count("Exchange") for plan in plans] == [shuffles]
+
+
+def test_several_tasks_land_a_dominant_day(skew_session, tmp_path):
+    land_records(one_days_records(skew_session), str(tmp_path))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == 60_000 and max(sizes) < 20_000
+
+
 def test_running_totals_are_planned_at_once_for_a_large_cluster(without_broadcasts, sample, plan_of):
     without_broadcasts.conf.set("spark.sql.shuffle.partitions", "20000")
     assert len(plan_of(account_statement(without_broadcasts, sample))) < 100_000
